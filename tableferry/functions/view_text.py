@@ -1,0 +1,195 @@
+"""Reading ``CREATE VIEW`` statements: where the query starts and which objects it names.
+
+No syntax tree is built. One fold over a statement's brackets, commas and keywords tracks whether
+each open bracket is inside a ``FROM`` list, which is all it takes to tell a table from a column.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tableferry.functions.names import CatalogAddress, dotted
+from tableferry.functions.sql_text import (
+    DOT,
+    DOTTED_NAME,
+    OBJECT_NAME,
+    PART,
+    THEN,
+    bare_tokens,
+    let,
+    spelled_tokens,
+    stripped,
+    unquoted,
+)
+
+# Group 1 is the statement from the view's name on, so that the name is always token 0.
+_HEADER = (
+    rf"(?is)\A\s*+CREATE{THEN}(?:OR{THEN}REPLACE{THEN})?+VIEW{THEN}"
+    rf"(?:IF{THEN}NOT{THEN}EXISTS{THEN})?+({OBJECT_NAME}.*+)"
+)
+
+_FUNCTIONS_WITH_FROM = ["extract", "trim", "substring", "substr", "overlay"]
+_FROM_LIST_ENDS = ["select", "with", "values", "where", "by", "having", "window"]
+_STRUCTURE = ["(", ")", ",", "as", "from", "join", *_FROM_LIST_ENDS]
+
+# What the innermost bracket is in. The fold keeps one letter per open bracket, innermost first.
+_FROM_LIST, _FUNCTION_WITH_FROM, _ELSEWHERE = "F", "X", "E"
+
+
+def _outline(words: Column) -> Column:
+    """A struct of ``cut``, the index of the ``AS`` before the query, and ``tables``, the indexes at
+    which a table may stand. Null if there is no query or something is left unclosed.
+    """
+
+    def state(stack: Column, cut: Column, tables: Column) -> Column:
+        return F.struct(stack.alias("stack"), cut.alias("cut"), tables.alias("tables"))
+
+    def step(seen: Column, at: Column) -> Column:
+        stack, cut, tables = seen["stack"], seen["cut"], seen["tables"]
+        word, before = words[at], F.get(words, at - 1)
+        outer = F.substr(stack, F.lit(2))
+        and_next = F.concat(tables, F.array(at + 1))
+
+        def enter(place: Column | str, within: Column, found: Column = tables) -> Column:
+            return state(F.concat(F.lit(place), within), cut, found)
+
+        table_follows = enter(_FROM_LIST, outer, and_next)
+        call = F.when(before.isin(_FUNCTIONS_WITH_FROM), _FUNCTION_WITH_FROM).otherwise(_ELSEWHERE)
+        opened = F.when(
+            F.try_element_at(tables, F.lit(-1)) == at, enter(_FROM_LIST, stack, and_next)
+        ).otherwise(enter(call, stack))
+        leads_to_table = (
+            F.when(word == ",", stack.startswith(_FROM_LIST))
+            .when(word == "from", ~stack.startswith(_FUNCTION_WITH_FROM) & (before != "distinct"))
+            .otherwise(word == "join")
+        )
+        return (
+            F.when(leads_to_table & (cut > 0), table_follows)
+            .when(word == "(", opened)
+            .when(word == ")", state(F.when(outer != "", outer), cut, tables))
+            .when((word == "as") & (cut == 0) & (outer == ""), state(stack, at, tables))
+            .when(word.isin(_FROM_LIST_ENDS), enter(_ELSEWHERE, outer))
+            .otherwise(seen)
+        )
+
+    def finish(seen: Column) -> Column:
+        is_closed = (F.length(seen["stack"]) == 1) & (F.try_element_at(words, F.lit(-1)) != "")
+        return F.when(is_closed & seen["cut"].between(1, F.size(words) - 2), seen)
+
+    marks = F.transform(words, lambda word, at: F.when(word.isin(_STRUCTURE), at))
+    start = state(F.lit(_ELSEWHERE), F.lit(0), F.array().cast("array<int>"))
+    return F.aggregate(F.filter(marks, lambda at: at > 0), start, step, finish)
+
+
+def read_view(ddl: Column, read: Callable[[Column, Column, Column], Column]) -> Column:
+    """``read(text, words, outline)`` for a readable view statement, and null for any other.
+
+    ``text`` starts at the view's name and ``words`` are its bare tokens.
+    """
+
+    def with_words(text: Column, words: Column) -> Column:
+        return let(_outline(words), lambda found: F.when(found.isNotNull(), read(text, words, found)))
+
+    return let(
+        F.regexp_extract(ddl, _HEADER, 1),
+        lambda text: let(bare_tokens(text), lambda words: with_words(text, words)),
+    )
+
+
+def _between(tokens: Column, after: Column | int, before: Column) -> Column:
+    """The text of the tokens strictly between two indexes."""
+    return F.array_join(F.slice(tokens, after + 2, before - after - 1), "")
+
+
+def _after_name(token: Column, name_pattern: str = rf"\A{DOTTED_NAME}") -> Column:
+    return F.regexp_replace(token, name_pattern, "")
+
+
+def header_and_body(ddl: Column) -> Column:
+    """A struct of ``header_tail``, the text between the name and ``AS``, and ``body`` after it."""
+
+    def split(tokens: Column, cut: Column) -> Column:
+        header = F.concat(_after_name(tokens[0]), _between(tokens, 0, cut))
+        body = F.concat(_after_name(tokens[cut]), _between(tokens, cut, F.size(tokens)))
+        return F.struct(stripped(header).alias("header_tail"), stripped(body).alias("body"))
+
+    return read_view(
+        ddl, lambda text, _, found: let(spelled_tokens(text), lambda ts: split(ts, found["cut"]))
+    )
+
+
+def _object_pattern(source: CatalogAddress) -> str:
+    catalog = rf"\Q{source.catalog}\E"
+    return rf"(?iu)\A(?:(?:{catalog}|`{catalog}`){DOT})?({PART}){DOT}({PART})"
+
+
+def _object_name(word: Column, pattern: str, source: CatalogAddress) -> Column:
+    name = dotted(*(unquoted(F.regexp_extract(word, pattern, group)) for group in (1, 2)))
+    if prefix := source.database_prefix:
+        name = F.when(name.startswith(prefix), F.substr(name, F.lit(len(prefix) + 1)))
+    return F.when(word.rlike(pattern), name)
+
+
+def source_object(word: Column, source: CatalogAddress = CatalogAddress()) -> Column:
+    """``database.table`` if a bare token is a qualified name in the source catalog, else null."""
+    return _object_name(word, rf"{_object_pattern(source)}\z", source)
+
+
+def _tables(words: Column, outline: Column, source: CatalogAddress) -> Column:
+    """Structs of ``at`` and ``name`` for each source object that stands as a table."""
+
+    def table(at: Column) -> Column:
+        is_function = F.get(words, at + 1).eqNullSafe("(")
+        name = F.when(~is_function, source_object(F.get(words, at), source))
+        return F.struct(at.alias("at"), name.alias("name"))
+
+    return F.filter(F.transform(outline["tables"], table), lambda found: found["name"].isNotNull())
+
+
+def objects_read(ddl: Column, source: CatalogAddress = CatalogAddress()) -> Column:
+    """The ``database.table`` of every source object that a view reads; null if it is unreadable."""
+    return read_view(ddl, lambda _, words, outline: _tables(words, outline, source)["name"])
+
+
+def split_at_names(ddl: Column, view_name: Column, source: CatalogAddress) -> Column:
+    """A view statement as structs of an object's ``name`` and the ``text`` up to the next name.
+
+    The first name is the view's own. The others are the tables it reads, also where they qualify
+    a column. Putting new names before the texts gives the statement for a new place.
+    """
+    qualifier_pattern = rf"{_object_pattern(source)}(?={DOT})"
+
+    def mention(at: Column, name: Column, rest: Column) -> Column:
+        return F.struct(at.alias("at"), name.alias("name"), rest.alias("rest"))
+
+    def mentions(tokens: Column, words: Column, tables: Column) -> Column:
+        def qualifier(word: Column, at: Column) -> Column:
+            name = _object_name(word, qualifier_pattern, source)
+            has_three_parts = F.substring_index(word, ".", 2) != word
+            return F.when(has_three_parts, mention(at, name, _after_name(tokens[at], qualifier_pattern)))
+
+        own = F.array(mention(F.lit(0), view_name, _after_name(tokens[0])))
+        read = F.transform(tables, lambda t: mention(t["at"], t["name"], _after_name(tokens[t["at"]])))
+        qualifiers = F.filter(
+            F.transform(words, qualifier),
+            lambda q: q.isNotNull() & F.array_contains(tables["name"], q["name"]),
+        )
+        return F.sort_array(F.concat(own, read, qualifiers))
+
+    def pieces(tokens: Column, found: Column) -> Column:
+        def piece(this: Column, index: Column) -> Column:
+            until = F.coalesce(F.get(found, index + 1)["at"], F.size(tokens))
+            text = F.concat(this["rest"], _between(tokens, this["at"], until))
+            return F.struct(this["name"].alias("name"), text.alias("text"))
+
+        return F.transform(found, piece)
+
+    def split(text: Column, words: Column, outline: Column) -> Column:
+        def with_tokens(tokens: Column) -> Column:
+            found = let(_tables(words, outline, source), lambda ts: mentions(tokens, words, ts))
+            return let(found, lambda ordered: pieces(tokens, ordered))
+
+        return let(spelled_tokens(text), with_tokens)
+
+    return read_view(ddl, split)

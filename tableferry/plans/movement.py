@@ -1,0 +1,206 @@
+"""Carrying out moves in live catalogs: registering, re-creating and copying tables, creating views.
+
+Every move can be repeated. Its statement is built before the old target goes, no source is ever
+changed, and a table's rows travel in an ordinary Spark job, without a shuffle.
+"""
+
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from tableferry.errors import MigrationError
+from tableferry.functions.log_rows import ERROR, SUCCESS
+from tableferry.functions.names import SOURCE_CATALOG, SOURCE_PARTS, TARGET_PARTS, quote_text
+from tableferry.operators.definitions import REPLACE_VIEW, dependencies, object_targets, rewrite_views
+from tableferry.operators.lineage import require_order
+from tableferry.operators.mapping import (
+    CONVERT,
+    COPY,
+    CREATE_VIEW,
+    RECREATE,
+    REGISTER,
+    SERDE_PROVIDER,
+    UNROUTED,
+    UNSUPPORTED,
+    phase_of,
+)
+from tableferry.schemas import OUTCOMES
+from tableferry.sources.catalog_reader import fetch_view_definitions
+from tableferry.sources.catalogs import Catalogs
+from tableferry.sources.scratch import checkpointed, checkpointed_with
+from tableferry.sources.statements import DEFAULT_WORKERS, OBJECT_FAILURES, gather, in_parallel
+from tableferry.sources.table_specs import TableSpec, replayed_definition
+from tableferry.sources.tables import drop_partitions, partition_clause, table_details
+
+CONVERTED_FORMAT = "parquet"
+
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+class _Attempt:
+    """One step of a work list, and the statements issued for it."""
+
+    def __init__(self, catalogs: Catalogs, step: Row):
+        self.catalogs, self.spark, self.step = catalogs, catalogs.spark, step
+        self.source = catalogs.identifier(*(step[part] for part in SOURCE_PARTS))
+        self.target = catalogs.identifier(*(step[part] for part in TARGET_PARTS))
+        self.issued: list[str] = []
+
+    def outcome(self) -> dict:
+        step = self.step
+        actions = {
+            REGISTER: self._expose_files,
+            RECREATE: self._expose_files,
+            COPY: self._copy,
+            CONVERT: self._copy,
+            CREATE_VIEW: self._create_view,
+            UNSUPPORTED: self._refuse,
+        }
+        try:
+            if self.source == self.target:
+                raise MigrationError(f"{step.target_name} is the source itself in this session")
+            status, description = SUCCESS, actions[step.action]()
+        except OBJECT_FAILURES as failure:
+            status, description = ERROR, str(failure)
+        is_view = step.action == CREATE_VIEW
+        return {
+            "source_table": step.source_name,
+            "target_table": step.target_name,
+            "table_location": "" if is_view else step.table_location,
+            "table_type": step.table_type,
+            "table_provider": "" if is_view else step.table_provider,
+            "command": ";\n".join(self.issued),
+            "status": status,
+            "description": description,
+        }
+
+    def _expose_files(self) -> str:
+        spec = TableSpec.of(self.spark, self.source)
+        if not spec.location:
+            raise MigrationError(f"{self.step.source_name} has no files to register")
+        is_serde = spec.provider == SERDE_PROVIDER
+        if self.step.action == RECREATE or is_serde:
+            statement = replayed_definition(self.spark, self.source, self.target, is_serde)
+            if spec.kind == "MANAGED":
+                statement += f"LOCATION {quote_text(spec.location)}"
+        else:
+            statement = spec.create_statement(self.target)
+        self._replace_target(statement, spec, replaceable=("EXTERNAL",))
+        if spec.partition_columns:
+            self._mirror_partitions()
+        warning = "; dropping the managed source would delete them" if spec.kind == "MANAGED" else ""
+        return f"{self.step.target_name} now reads the source's files{warning}"
+
+    def _copy(self) -> str:
+        spec = TableSpec.of(self.spark, self.source)
+        must_convert = self.step.action == CONVERT or spec.provider == SERDE_PROVIDER
+        copy = spec.as_managed(CONVERTED_FORMAT if must_convert else None)
+        # The table is declared before it is filled, so a stop leaves no files that no table owns.
+        self._replace_target(copy.create_statement(self.target), spec, ("MANAGED", "EXTERNAL"))
+        self._issue(f"INSERT INTO {self.target} BY NAME SELECT * FROM {self.source}")
+        return f"{self.step.target_name} now holds its own copy, as {copy.provider}"
+
+    def _create_view(self) -> str:
+        command = self.step.command
+        if command is None or not command.startswith(REPLACE_VIEW + self.target):
+            unusable = f"The definition of {self.step.source_name} gives no view in the target catalog"
+            raise MigrationError(self.step.error or unusable)
+        self.catalogs.create_database(self.step.target_catalog, self.step.target_database)
+        self._issue(command)
+        return f"{self.step.target_name} now reads the migrated objects"
+
+    def _refuse(self) -> str:
+        raise MigrationError(
+            f"The policy neither copies nor converts managed {self.step.table_provider} tables"
+        )
+
+    def _issue(self, statement: str) -> None:
+        self.issued.append(statement)
+        self.spark.sql(statement)
+
+    def _replace_target(self, statement: str, source: TableSpec, replaceable: tuple[str, ...]) -> None:
+        self.catalogs.create_database(self.step.target_catalog, self.step.target_database)
+        if self.spark.catalog.tableExists(self.target):
+            old = table_details(self.spark, self.target)
+            if old["Type"] not in replaceable:
+                raise MigrationError(f"{self.step.target_name} exists as a {old['Type']} object")
+            owns_source = f"{source.location}/".startswith(f"{old.get('Location')}/")
+            if old["Type"] == "MANAGED" and owns_source:
+                raise MigrationError(f"Replacing {self.step.target_name} would delete the source's files")
+            self._issue(f"DROP TABLE {self.target}")
+        self._issue(statement)
+
+    def _mirror_partitions(self) -> None:
+        """Give the target the source's partitions, also those kept outside the table's folder."""
+        self._issue(f"ALTER TABLE {self.target} RECOVER PARTITIONS")
+        if table_details(self.spark, self.source).get("Partition Provider") != "Catalog":
+            return
+        wanted, found = (
+            {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
+            for table in (self.source, self.target)
+        )
+        drop_partitions(self.spark, self.target, map(_partition_values, found - wanted))
+        for name in sorted(wanted - found):
+            partition = partition_clause(_partition_values(name))
+            lines = self.spark.sql(f"DESCRIBE EXTENDED {self.source} {partition}").collect()
+            location = next(value for key, value, _ in lines if key == "Location" and "/" in value)
+            self._issue(f"ALTER TABLE {self.target} ADD {partition} LOCATION {quote_text(location)}")
+
+
+def _partition_values(name: str) -> dict[str, str | None]:
+    pairs = (level.partition("=") for level in name.split("/"))
+    return {unquote(key): None if value == _NULL_PARTITION else unquote(value) for key, _, value in pairs}
+
+
+def prepare_steps(catalogs: Catalogs, moves: DataFrame, source_catalog: str = SOURCE_CATALOG) -> DataFrame:
+    """The work list for the moves: one step per target, with its ``phase`` and ``level``.
+
+    View definitions are fetched, ordered and rewritten here, so that a cycle is found before
+    anything is written. A view with several targets keeps one.
+    """
+    ranked = moves.where(F.col("action") != UNROUTED).withColumn("phase", phase_of(F.col("action")))
+    details = ["phase", *(name for name in moves.columns if name != "target_name")]
+    steps, found = checkpointed_with(
+        ranked.groupBy("target_name")
+        .agg(F.min(F.struct(*details)).alias("step"))
+        .select("target_name", "step.*"),
+        views=F.count_if(F.col("action") == CREATE_VIEW),
+    )
+    table_steps = steps.where(F.col("action") != CREATE_VIEW).withColumn("level", F.lit(0))
+    if not found["views"]:
+        return table_steps
+
+    source = catalogs.address(source_catalog)
+    targets = checkpointed(object_targets(moves))
+    views = targets.where("is_view").select(F.col("object_name").alias("view_name"))
+    definitions = fetch_view_definitions(catalogs, views, source_catalog)
+    commands = (
+        rewrite_views(definitions, targets, source, catalogs.spell)
+        .join(require_order(views, dependencies(definitions, source)), "view_name")
+        .join(definitions.drop("ddl"), "view_name")
+        .withColumnRenamed("view_name", "object_name")
+    )
+    view_steps = steps.where(F.col("action") == CREATE_VIEW).join(commands, ["object_name", "target_name"])
+    return checkpointed(table_steps.unionByName(view_steps, allowMissingColumns=True))
+
+
+def in_working_order(steps: DataFrame) -> Iterator[Row]:
+    """The steps by phase and level, fetched one partition at a time."""
+    return steps.orderBy("phase", "level", "target_name").toLocalIterator()
+
+
+def attempt_steps(
+    catalogs: Catalogs, ordered_steps: Iterable[Row], workers: int = DEFAULT_WORKERS
+) -> Iterator[dict]:
+    """Yield one outcome per step. Steps of one level run side by side; a failure stops no other."""
+    for _, level in groupby(ordered_steps, itemgetter("phase", "level")):
+        yield from in_parallel(catalogs.spark, level, lambda s: _Attempt(catalogs, s).outcome(), workers)
+
+
+def carry_out(catalogs: Catalogs, steps: DataFrame, workers: int = DEFAULT_WORKERS) -> DataFrame:
+    """Attempt every step of a work list and return the outcomes, without a log."""
+    return gather(catalogs.spark, attempt_steps(catalogs, in_working_order(steps), workers), OUTCOMES)

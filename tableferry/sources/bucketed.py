@@ -1,0 +1,87 @@
+"""A Parquet table that takes upserts by rewriting only the partitions that they touch."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+from tableferry.functions.names import quote_text
+from tableferry.sources.folders import Folder, OwnFolder
+from tableferry.sources.scratch import checkpointed_with
+from tableferry.sources.tables import create_if_absent, read_table, table_details
+
+BUCKET = "key_bucket"
+DEFAULT_BUCKETS = 8
+
+_BUCKETS_PROPERTY = "tableferry.buckets"
+
+
+def read_buckets(spark: SparkSession, table: str, buckets: Sequence[int] | None = None) -> DataFrame:
+    """The rows of a :class:`BucketedTable`, or of some of its buckets."""
+    rows = read_table(spark, table)
+    return (rows if buckets is None else rows.where(F.col(BUCKET).isin(list(buckets)))).drop(BUCKET)
+
+
+class BucketedTable:
+    """A table partitioned by the hash of its keys, for one writer.
+
+    New contents go to a new folder, and each partition is then pointed there, so a partition is
+    always wholly old or wholly new. An existing table keeps the number of buckets it was made with.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        table: str,
+        schema: StructType,
+        keys: Sequence[str],
+        buckets: int = DEFAULT_BUCKETS,
+    ):
+        self.table = table
+        create_if_absent(spark, table, StructType([*schema, StructField(BUCKET, IntegerType())]), [BUCKET])
+        properties = dict(spark.sql(f"SHOW TBLPROPERTIES {table}").collect())
+        self.buckets = int(properties.get(_BUCKETS_PROPERTY, buckets))
+        if _BUCKETS_PROPERTY not in properties:
+            partitions = " ".join(f"PARTITION ({BUCKET} = {n})" for n in range(self.buckets))
+            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
+            spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{_BUCKETS_PROPERTY}' = '{self.buckets}')")
+        self._columns = schema.names
+        self._bucket = F.pmod(F.xxhash64(*keys), F.lit(self.buckets)).cast("int").alias(BUCKET)
+        self._root = table_details(spark, table)["Location"]
+        self._written: dict[int, OwnFolder] = {}
+        self._retired: set[OwnFolder] = set()
+
+    def upsert(self, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> list[int]:
+        """Replace the touched buckets by the ``merge`` of their rows and the changes; return them.
+
+        If merging the same changes twice equals merging them once, a stopped upsert can be repeated.
+        """
+        changes, found = checkpointed_with(changes, buckets=F.collect_set(self._bucket))
+        touched = sorted(found["buckets"])
+        stored = read_buckets(changes.sparkSession, self.table, touched)
+        self.replace(merge(stored.unionByName(changes)), touched)
+        return touched
+
+    def replace(self, rows: DataFrame, buckets: Sequence[int]) -> None:
+        """Make the rows, whose keys must all fall in these buckets, their whole contents."""
+        if not buckets:
+            return
+        spark = rows.sparkSession
+        version = OwnFolder(spark, self._root, "version")
+        placed = rows.select(*self._columns, self._bucket).hint("rebalance", BUCKET)
+        placed.write.mode("append").partitionBy(BUCKET).parquet(version.url)
+        for bucket in buckets:
+            folder = Folder(spark, f"{version.url}/{BUCKET}={bucket}")
+            folder.create()
+            partition = f"PARTITION ({BUCKET} = {bucket})"
+            spark.sql(f"ALTER TABLE {self.table} {partition} SET LOCATION {quote_text(folder.url)}")
+        self._retire_unused(dict.fromkeys(buckets, version))
+
+    def _retire_unused(self, replaced: dict[int, OwnFolder]) -> None:
+        """Remove this writer's own superseded folders, one write late so that readers can finish."""
+        for folder in self._retired:
+            folder.remove()
+        before = set(self._written.values())
+        self._written.update(replaced)
+        self._retired = before - set(self._written.values())
