@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.functions.log_rows import DRY_RUN_PASSED, NOT_ASSESSED, or_empty
+from tableferry.functions.log_rows import DRY_RUN_PASSED, ERROR, NOT_ASSESSED, or_empty
+from tableferry.functions.names import SOURCE_PARTS, TARGET_PARTS
 from tableferry.operators.definitions import (
     dependencies,
     object_targets,
@@ -48,6 +49,18 @@ def _with_is_listed(moves: DataFrame, listing: DataFrame) -> DataFrame:
     return lookup(moves, listed_objects(listing).toDF(*source).withColumn("is_listed", F.lit(True)), source)
 
 
+def refusals(invalid: DataFrame) -> DataFrame:
+    """An error outcome for each mapping row with a ``reason``, under its names as they were typed."""
+    outcome = {
+        "source_table": F.concat_ws(".", *SOURCE_PARTS),
+        "target_table": F.concat_ws(".", *TARGET_PARTS),
+        "command": F.lit(""),
+        "status": F.lit(ERROR),
+        "description": F.concat(F.lit("Invalid mapping row: "), "reason"),
+    }
+    return invalid.withColumns(outcome).select(*OUTCOMES.names)
+
+
 def assess_in_place(
     moves: DataFrame, listing: DataFrame, target_objects: DataFrame, policy: Policy = Policy()
 ) -> DataFrame:

@@ -22,17 +22,16 @@ from tableferry.schemas import MIGRATION_LOG
 _MICROS_PER_HOUR = 3_600_000_000
 
 
-def latest_batch_id(log: DataFrame) -> int | None:
-    return log.agg(F.max("batch_id")).first()[0]
-
-
 def next_batch(log: DataFrame) -> DataFrame:
     """One row with the ``batch_id`` of the next run: the highest plus one, but never null or 0."""
     following = F.max("batch_id") + 1
     return log.agg(F.when(following != 0, following).otherwise(1).alias("batch_id"))
 
 
-def rows_of_batch(log: DataFrame, batch_id: int | None) -> DataFrame:
+def rows_of_batch(log: DataFrame, batch_id: int | None = None) -> DataFrame:
+    """One batch, by default the latest. Its id is a literal, so the scan skips other row groups."""
+    if batch_id is None:
+        batch_id = log.agg(F.max("batch_id")).first()[0]
     return log.where(F.col("batch_id") == F.lit(batch_id))
 
 
@@ -42,7 +41,7 @@ def require_owner(owner: str | None) -> str:
     return owner
 
 
-def ownership_changes(log: DataFrame, batch_id: int | None, owner: str | None) -> DataFrame:
+def ownership_changes(log: DataFrame, owner: str | None, batch_id: int | None = None) -> DataFrame:
     """The targets of a real batch with their new owner. ``status`` lets callers skip failed ones."""
     new_owner = F.lit(require_owner(owner)).alias("owner")
     return rows_of_batch(log, batch_id).where(is_real()).select("target_table", "status", new_owner)

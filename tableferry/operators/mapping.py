@@ -55,11 +55,15 @@ COPY_PROVIDERS = ("delta",)
 
 @dataclass(frozen=True)
 class Policy:
-    """The rules that route a mapping row. Provider lists are in lower case and match any case."""
+    """The rules that route a mapping row.
+
+    Managed tables of the ``copy_providers``, given in lower case, are copied in their own format.
+    Other managed tables are refused, unless ``convert_others`` has them rewritten as Parquet.
+    """
 
     in_place_prefixes: tuple[str, ...] = IN_PLACE_PREFIXES
     copy_providers: tuple[str, ...] = COPY_PROVIDERS
-    convert_providers: tuple[str, ...] = ()
+    convert_others: bool = False
 
     def stays_in_place(self) -> Column:
         return (F.col("table_type") == "EXTERNAL") | self._on_lasting_storage()
@@ -71,11 +75,8 @@ class Policy:
     def action(self) -> Column:
         provider = F.col("table_provider")
         in_place = F.when(provider == SERDE_PROVIDER, RECREATE).otherwise(REGISTER)
-        copied = (
-            F.when(F.lower(provider).isin(list(self.copy_providers)), COPY)
-            .when(F.lower(provider).isin(list(self.convert_providers)), CONVERT)
-            .otherwise(UNSUPPORTED)
-        )
+        is_copied = F.lower(provider).isin(list(self.copy_providers))
+        copied = F.when(is_copied, COPY).otherwise(CONVERT if self.convert_others else UNSUPPORTED)
         return (
             F.when(is_view(), CREATE_VIEW)
             .when(self.stays_in_place(), in_place)

@@ -8,9 +8,9 @@ from operator import itemgetter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.functions.log_rows import ERROR, is_real_success
-from tableferry.functions.names import SOURCE_CATALOG, SOURCE_PARTS, TARGET_PARTS, dotted
-from tableferry.operators.assessment import assess_in_place
+from tableferry.functions.log_rows import is_real_success
+from tableferry.functions.names import SOURCE_PARTS, TARGET_PARTS, dotted
+from tableferry.operators.assessment import assess_in_place, refusals
 from tableferry.operators.audit import ownership_changes, require_owner
 from tableferry.operators.descriptions import OBJECT, current_details
 from tableferry.operators.mapping import (
@@ -22,7 +22,7 @@ from tableferry.operators.mapping import (
     require_allowed_targets,
     with_reason,
 )
-from tableferry.plans.movement import attempt_steps, carry_out, in_working_order, prepare_steps
+from tableferry.plans.movement import attempt_steps, in_working_order, prepare_steps
 from tableferry.schemas import OUTCOMES, TARGET_OBJECTS
 from tableferry.sources.catalog_reader import describe_in_bulk, list_objects
 from tableferry.sources.catalogs import Catalogs
@@ -46,12 +46,12 @@ def is_dry(flag: bool | str) -> bool:
 
 
 def migrate(
-    catalogs: Catalogs,
     mapping: DataFrame,
     *,
     owner: str,
     log_table: str,
     dry_run: bool | str = True,
+    catalogs: Catalogs | None = None,
     policy: Policy = Policy(),
     quarantine_table: str | None = None,
     worklist_table: str | None = None,
@@ -68,11 +68,11 @@ def migrate(
     the run before any target or log row is written.
 
     Args:
-        catalogs: Where the mapping's names live in the session.
         mapping: Rows with the nine mapping columns.
         owner: The principal that should own the targets.
         log_table: The migration log, created if absent and compacted afterwards.
         dry_run: The run is real only if this is ``False`` or that word in any case.
+        catalogs: Where the mapping's names live. By default, the session's own catalogs.
         policy: Which locations stay in place, and which formats are copied or converted.
         quarantine_table: If given, invalid mapping rows are set aside here with their reason and
             the run goes on. Otherwise those that do not stop the run are logged as errors.
@@ -82,8 +82,9 @@ def migrate(
         last_phase: Stop after this phase: 1 in place, 2 copies, 3 views.
         workers: How many objects are moved at once.
     """
-    spark = catalogs.spark
+    spark = mapping.sparkSession
     require_owner(owner)
+    catalogs = catalogs or Catalogs.of_session(spark)
     # The mapping is fixed first, so that the rows that are checked are the rows that are applied.
     checked, found = checkpointed_with(
         with_reason(checkpointed(as_mapping(mapping))), invalid=F.count("reason")
@@ -99,7 +100,7 @@ def migrate(
     log = MigrationLog(spark, log_table)
     batch = log.begin(is_dry(dry_run))
     if found["invalid"] and not quarantine_table:
-        log.record(_refusals(invalid), batch)
+        log.record(refusals(invalid), batch)
     if batch.dry_run:
         seen = snapshot or take_snapshot(catalogs, moves)
         log.record(assess_in_place(moves, seen.listing, seen.target_objects, policy), batch)
@@ -109,7 +110,7 @@ def migrate(
 
     log.compact()
     if worklist_table:
-        store(ownership_changes(log.rows(), batch.batch_id, owner), worklist_table)
+        store(ownership_changes(log.rows(), owner, batch.batch_id), worklist_table)
     return log.rows(batch)
 
 
@@ -127,9 +128,13 @@ def take_snapshot(catalogs: Catalogs, moves: DataFrame) -> Snapshot:
 
 
 def copy_database(
-    catalogs: Catalogs, source: tuple[str, str], target: tuple[str, str], workers: int = DEFAULT_WORKERS
+    catalogs: Catalogs,
+    source: tuple[str, str],
+    target: tuple[str, str],
+    log_table: str,
+    workers: int = DEFAULT_WORKERS,
 ) -> DataFrame:
-    """Copy every table of one ``(catalog, database)`` to another, and return the outcomes.
+    """Copy every table of one ``(catalog, database)`` to another, and return the log rows.
 
     Each becomes a managed table in its own format, whatever its type and schema. Views are left out.
     """
@@ -140,18 +145,17 @@ def copy_database(
         {**places, "source_table": F.col("table_name"), "target_table": F.col("table_name")}
     )
     moves = as_moves(as_mapping(mapping)).withColumn("action", F.lit(COPY))
-    return carry_out(catalogs, prepare_steps(catalogs, moves), workers)
-
-
-def _refusals(invalid: DataFrame) -> DataFrame:
-    outcome = {
-        "source_table": F.concat_ws(".", *SOURCE_PARTS),
-        "target_table": F.concat_ws(".", *TARGET_PARTS),
-        "command": F.lit(""),
-        "status": F.lit(ERROR),
-        "description": F.concat(F.lit("Invalid mapping row: "), "reason"),
-    }
-    return invalid.withColumns(outcome).select(*OUTCOMES.names)
+    return run_steps(catalogs, prepare_steps(catalogs, moves), log_table, workers)
+
+
+def run_steps(
+    catalogs: Catalogs, steps: DataFrame, log_table: str, workers: int = DEFAULT_WORKERS
+) -> DataFrame:
+    """Carry out a prepared work list as one real batch, and return its log rows."""
+    log = MigrationLog(catalogs.spark, log_table)
+    batch = log.begin(dry_run=False)
+    _run_phases(catalogs, steps, log, batch, workers)
+    return log.rows(batch)
 
 
 def _without_successes(steps: DataFrame, log: DataFrame) -> DataFrame:

@@ -199,8 +199,3 @@ def attempt_steps(
     """Yield one outcome per step. Steps of one level run side by side; a failure stops no other."""
     for _, level in groupby(ordered_steps, itemgetter("phase", "level")):
         yield from in_parallel(catalogs.spark, level, lambda s: _Attempt(catalogs, s).outcome(), workers)
-
-
-def carry_out(catalogs: Catalogs, steps: DataFrame, workers: int = DEFAULT_WORKERS) -> DataFrame:
-    """Attempt every step of a work list and return the outcomes, without a log."""
-    return gather(catalogs.spark, attempt_steps(catalogs, in_working_order(steps), workers), OUTCOMES)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.names import SOURCE_CATALOG
@@ -73,8 +73,9 @@ def start_current_inventory(appended: DataFrame, table: str) -> DataFrame:
     return tables.store(one_row_per_object(appended).withColumn("change", F.lit("INSERTED")), table)
 
 
-def upsert_scan(spark: SparkSession, listing: DataFrame, lines: DataFrame, table: str) -> DataFrame:
+def upsert_scan(listing: DataFrame, lines: DataFrame, table: str) -> DataFrame:
     """Merge a scan into a table of one row per object. A stop leaves the table as it was."""
+    spark = listing.sparkSession
     tables.create_if_absent(spark, table, CURRENT_INVENTORY)
     tables.switch_contents(merge_scan(tables.read_table(spark, table), listing, lines), table)
     return spark.table(table)

@@ -20,12 +20,16 @@ DECLARED_SCHEMAS = {
 }
 
 
+def dataset_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, with its declared schema if it has one."""
     reader = spark.read
     if name in DECLARED_SCHEMAS:
         reader = reader.schema(DECLARED_SCHEMAS[name])
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+    return reader.parquet(dataset_path(data_dir, name))
 
 
 def read_datasets(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

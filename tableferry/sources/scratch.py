@@ -43,13 +43,18 @@ def new_database(spark: SparkSession, label: str) -> str:
     return name
 
 
+def new_table_name(spark: SparkSession, label: str) -> str:
+    """The name for a table in a new database, for a job whose caller has named none."""
+    return f"{new_database(spark, label)}.{label}"
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once, store them reliably and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def checkpointed_with(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+def checkpointed_with(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict]:
     """:func:`checkpointed`, along with aggregates that are measured in the same job."""
     observation = Observation()
     named = (metric.alias(name) for name, metric in metrics.items())

@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructField, StructType
 
+from tableferry.functions.log_rows import or_empty
 from tableferry.operators.descriptions import (
     CALL,
     OBJECT,
@@ -18,6 +20,7 @@ from tableferry.operators.descriptions import (
     telling_lines,
 )
 from tableferry.operators.mapping import Policy, as_mapping, row_fault, with_plan
+from tableferry.schemas import TEXT
 from tableferry.sources import tables
 from tableferry.streaming.sinks import StreamOptions, keep_current
 
@@ -75,6 +78,20 @@ def plan_arriving_rows(
     return options.writer(mapping).foreachBatch(apply).start()
 
 
+def count_outcomes(plan: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """How many of the rows handed in for each target catalog got each action or reason."""
+
+    def outcomes(rows: DataFrame, outcome: str, is_quarantined: bool) -> DataFrame:
+        return rows.select(
+            F.lower(F.trim(or_empty("target_catalog"))).alias("target_catalog"),
+            F.col(outcome).alias("outcome"),
+            F.lit(is_quarantined).alias("is_quarantined"),
+        )
+
+    both = outcomes(plan, "action", False).union(outcomes(quarantine, "reason", True))
+    return both.groupBy(*both.columns).agg(F.count("*").alias("mapping_rows"))
+
+
 def copy_arriving_rows(
     rows: DataFrame, targets: DataFrame, folder: str, partition_by: Sequence[str], options: StreamOptions
 ) -> StreamingQuery:
@@ -85,3 +102,8 @@ def copy_arriving_rows(
     """
     routed = rows.join(targets.select("object_name", "target_name"), "object_name", "left")
     return options.writer(routed).format("parquet").partitionBy("target_name", *partition_by).start(folder)
+
+
+def read_copied_rows(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """What :func:`copy_arriving_rows` has stored. The schema keeps a partition '007' as text."""
+    return spark.read.schema(StructType([*schema, StructField("target_name", TEXT)])).parquet(folder)
