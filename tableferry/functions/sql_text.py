@@ -9,21 +9,19 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WORD_CHARACTER = r"[\w\p{L}\p{M}\p{N}]"
+WORD_CHARACTERS = r"\w\p{L}\p{M}\p{N}"
 
-WORD_END = rf"(?!{_WORD_CHARACTER})"
+WORD_END = rf"(?![{WORD_CHARACTERS}])"
 STRING = r"""(?s:'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+")"""
-COMMENT = r"(?s:--[^\r\n]*+|/\*(?:[^*]++|\*(?!/))*+\*/)"
-GAP = rf"(?:\s++|{COMMENT})*+"
+COMMENT = r"(?:--[^\r\n]*+|/\*(?:[^*]++|\*(?!/))*+\*/)"
+GAP = rf"\s*+(?:{COMMENT}\s*+)*+"
 THEN = WORD_END + GAP
 DOT = rf"{GAP}\.{GAP}"
-PART = rf"(?:{_WORD_CHARACTER}++|(?:`[^`]*+`)++)"
+PART = rf"(?:[{WORD_CHARACTERS}]++|(?:`[^`]*+`)++)"
 OBJECT_NAME = rf"{PART}(?:{DOT}{PART}){{0,2}}+(?!\.)"
-DOTTED_NAME = rf"{PART}(?:{DOT}(?:{PART}|\*))*+"
-NUMBER = rf"[0-9]++(?:\.[0-9]*+)?+{WORD_END}"
 
-# One token and the gap after it. An unclosed quote or comment takes the rest of the text instead.
-_TOKEN = rf"""(?s)({NUMBER}|{DOTTED_NAME}|{STRING}|(?!/\*)[^'"`]){GAP}|.++"""
+# Anything but a name, a round bracket or a comma. It stops at an unclosed string or comment.
+FILLER = rf"""[^{WORD_CHARACTERS}(),'"`/-]++|{STRING}|{COMMENT}|-|/(?!\*)"""
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -31,29 +29,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def spelled_tokens(text: Column) -> Column:
-    """The tokens as written, each with the gap after it, so that joining them gives the text."""
-    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
-
-
-def bare_tokens(text: Column) -> Column:
-    """The same tokens lower-cased and without gaps. The last is '' if something is left unclosed.
-
-    The text must not start with a gap.
-    """
-    return F.regexp_extract_all(F.lower(text), F.lit(_TOKEN), 1)
-
-
 def unquoted(part: Column) -> Column:
     """A name part without its backticks."""
     return F.regexp_replace(part, r"\A`|`\z|`(`)", "$1")
 
 
-def name_parts(token: Column) -> Column:
-    """The unquoted parts of a dotted name; empty for a string or an operator."""
-    return F.transform(F.regexp_extract_all(token, F.lit(rf"\G({PART}|\*)(?:{DOT})?"), 1), unquoted)
-
-
 def stripped(text: Column) -> Column:
     """The text without leading and trailing spaces, tabs and line breaks."""
     return F.btrim(text, F.lit(" \t\r\n"))

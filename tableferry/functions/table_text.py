@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tableferry.functions.sql_text import (
     COMMENT,
+    FILLER,
     GAP,
     OBJECT_NAME,
     PART,
@@ -15,51 +16,59 @@ from tableferry.functions.sql_text import (
     unquoted,
 )
 
-_CREATE_TABLE = rf"\A\s*+CREATE{THEN}(?:EXTERNAL{THEN})?+TABLE{THEN}"
-_HEADER = rf"(?is)({_CREATE_TABLE}(?:IF{THEN}NOT{THEN}EXISTS{THEN})?+){OBJECT_NAME}(.*+)"
+_CREATE_TABLE = rf"(?i)\A\s*+CREATE{THEN}(?:EXTERNAL{THEN})?+TABLE{THEN}"
+_HEADER = rf"({_CREATE_TABLE}(?:IF{THEN}NOT{THEN}EXISTS{THEN})?+){OBJECT_NAME}"
+
+_CLAUSE = "|".join(
+    (
+        rf"USING{THEN}{PART}",
+        rf"ROW{THEN}FORMAT{WORD_END}",
+        rf"STORED{THEN}AS{WORD_END}",
+        rf"PARTITIONED{THEN}BY{THEN}\({GAP}{PART}?+",
+        rf"INTO{THEN}[0-9]++{THEN}BUCKETS{WORD_END}",
+        rf"LOCATION{THEN}{STRING}",
+    )
+)
 
-_CLAUSES = (
-    rf"USING{THEN}{PART}",
-    rf"ROW{THEN}FORMAT{WORD_END}",
-    rf"STORED{THEN}AS{WORD_END}",
-    rf"PARTITIONED{THEN}BY{WORD_END}",
-    rf"INTO{THEN}[0-9]++{THEN}BUCKETS{WORD_END}",
-    rf"LOCATION{THEN}{STRING}",
+# Brackets nested up to two deep, like nearly every column list, are skipped whole by the pattern.
+# Deeper ones leave marks, from which the fold counts the depth.
+_NO_BRACKET = rf"""[^()'"`/-]++|{STRING}|`[^`]*+`|{COMMENT}|[/-]"""
+_SHALLOW_BRACKETS = rf"\((?:{_NO_BRACKET}|\((?:{_NO_BRACKET})*+\))*+\)"
+_MARK = (
+    rf"(?i)\G(?:{FILLER}|{_SHALLOW_BRACKETS}|(?!{_CLAUSE}){PART})*+"
+    rf"([()]|,{GAP}{PART}?+|{_CLAUSE})"
 )
-# Group 1 is a clause, a closing bracket, or an opening bracket or comma with the name after it.
-_MARK = rf"(?i)([(,]{GAP}{PART}?+|\)|{'|'.join(_CLAUSES)})|(?:{PART}|{STRING}|{COMMENT})\s*+"
 
 
 def renamed_table(ddl: Column, new_name: Column) -> Column:
     """The statement with only the name in its header replaced; null without such a header."""
-    before, after = (F.regexp_extract(ddl, _HEADER, group) for group in (1, 2))
-    return F.when(ddl.rlike(_HEADER), F.concat(before, new_name, after))
+    header, before_name = (F.regexp_extract(ddl, _HEADER, group) for group in (0, 1))
+    after_name = F.substr(ddl, F.length(header) + 1)
+    return F.when(header != "", F.concat(before_name, new_name, after_name))
 
 
-def _is_list_item(mark: Column) -> Column:
-    return mark.startswith("(") | mark.startswith(",")
+def _starts_partitions(mark: Column) -> Column:
+    return mark.rlike(r"(?i)\APARTITIONED")
 
 
 def _outer_marks(ddl: Column) -> Column:
-    """The clauses outside all brackets, and the items of the list after ``PARTITIONED BY``."""
-
-    def step(state: Column, mark: Column) -> Column:
-        depth, kept = state["depth"], state["kept"]
-        last = F.try_element_at(kept, F.lit(-1))
-        opens, closes = mark.startswith("("), mark == ")"
-        keep = (
-            F.when(opens, (depth == 0) & last.ilike("partitioned%"))
-            .when(closes | mark.startswith(","), (depth == 1) & _is_list_item(last))
-            .otherwise(depth == 0)
-        )
-        return F.struct(
-            (depth + opens.cast("int") - closes.cast("int")).alias("depth"),
-            F.when(keep, F.concat(kept, F.array(mark))).otherwise(kept).alias("kept"),
+    """The clauses outside all brackets, and a comma with its name for each further partition."""
+
+    def state(depth: Column, in_partitions: Column, kept: Column) -> Column:
+        return F.struct(depth.alias("depth"), in_partitions.alias("listing"), kept.alias("kept"))
+
+    def step(seen: Column, mark: Column) -> Column:
+        depth, in_partitions, kept = seen["depth"], seen["listing"], seen["kept"]
+        opens = (mark == "(") | _starts_partitions(mark)
+        keep = F.when(mark.startswith(","), in_partitions & (depth == 1)).otherwise(depth == 0)
+        return state(
+            depth + opens.cast("int") - (mark == ")").cast("int"),
+            F.when(depth == 0, _starts_partitions(mark)).otherwise(in_partitions),
+            F.when(keep, F.array_append(kept, mark)).otherwise(kept),
         )
 
-    marks = F.array_remove(F.regexp_extract_all(ddl, F.lit(_MARK), 1), "")
-    start = F.struct(F.lit(0).alias("depth"), F.array().cast("array<string>").alias("kept"))
-    return F.aggregate(marks, start, step)["kept"]
+    start = state(F.lit(0), F.lit(False), F.array().cast("array<string>"))
+    return F.aggregate(F.regexp_extract_all(ddl, F.lit(_MARK), 1), start, step)["kept"]
 
 
 def table_clauses(ddl: Column) -> Column:
@@ -69,20 +78,21 @@ def table_clauses(ddl: Column) -> Column:
     """
 
     def read(marks: Column) -> Column:
-        def argument(pattern: str) -> Column:
+        def arguments(pattern: str) -> Column:
             anchored = rf"(?is)\A{pattern}"
-            return F.regexp_extract(F.get(F.filter(marks, lambda m: m.rlike(anchored)), 0), anchored, 1)
-
-        serde = F.when(argument("(ROW|STORED)").isNotNull(), "hive").otherwise("")
-        partitions = F.transform(
-            F.filter(marks, _is_list_item),
-            lambda item: unquoted(F.regexp_extract(item, rf"\A[(,]{GAP}({PART})", 1)),
-        )
+            matching = F.filter(marks, lambda mark: mark.rlike(anchored))
+            return F.transform(matching, lambda mark: F.regexp_extract(mark, anchored, 1))
+
+        provider = F.lower(unquoted(F.get(arguments(rf"USING{GAP}(.+)"), 0)))
+        serde = F.when(F.size(arguments("(ROW|STORED)")) > 0, "hive").otherwise("")
+        names = arguments(rf"(?:,|PARTITIONED{GAP}BY{GAP}\(){GAP}({PART})")
+        buckets = F.get(arguments(rf"INTO{GAP}([0-9]+)"), 0).try_cast("int")
+        location = F.get(arguments(rf"LOCATION{GAP}.(.*)."), 0)
         return F.struct(
-            F.coalesce(F.lower(unquoted(argument(rf"USING{GAP}(.+)"))), serde).alias("table_format"),
-            F.lower(F.array_join(partitions, ",")).alias("partition_columns"),
-            F.coalesce(argument(rf"INTO{GAP}([0-9]+)").try_cast("int"), F.lit(0)).alias("buckets"),
-            F.coalesce(argument(rf"LOCATION{GAP}.(.*)."), F.lit("")).alias("table_location"),
+            F.coalesce(provider, serde).alias("table_format"),
+            F.lower(F.array_join(F.transform(names, unquoted), ",")).alias("partition_columns"),
+            F.zeroifnull(buckets).alias("buckets"),
+            F.coalesce(location, F.lit("")).alias("table_location"),
         )
 
-    return F.when(ddl.rlike(f"(?i){_CREATE_TABLE}"), let(_outer_marks(ddl), read))
+    return F.when(ddl.rlike(_CREATE_TABLE), let(_outer_marks(ddl), read))

@@ -1,195 +1,216 @@
 """Reading ``CREATE VIEW`` statements: where the query starts and which objects it names.
 
-No syntax tree is built. One fold over a statement's brackets, commas and keywords tracks whether
-each open bracket is inside a ``FROM`` list, which is all it takes to tell a table from a column.
+No syntax tree is built. A pattern cuts the statement into *pieces*, each starting with a *lead*: a
+bracket, a comma or one of a few keywords. A fold over the leads then tracks whether the innermost
+bracket is in a ``FROM`` list, which is all it takes to tell a table from a column.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tableferry.functions.names import CatalogAddress, dotted
 from tableferry.functions.sql_text import (
+    COMMENT,
     DOT,
-    DOTTED_NAME,
+    FILLER,
+    GAP,
     OBJECT_NAME,
     PART,
     THEN,
-    bare_tokens,
+    WORD_END,
     let,
-    spelled_tokens,
     stripped,
     unquoted,
 )
 
-# Group 1 is the statement from the view's name on, so that the name is always token 0.
+REPLACE_VIEW = "CREATE OR REPLACE VIEW "
+
+# Functions whose arguments may hold the word FROM, and the words that start a list of columns.
+_FUNCTIONS_WITH_FROM = ("extract", "trim", "substring", "substr", "overlay")
+_COLUMN_LISTS = ("select", "by")
+
+
+def _keyword(*words: str) -> str:
+    """A pattern for any of the words, unless it is the first part of a dotted name."""
+    return rf"(?:{'|'.join(words)}){WORD_END}(?!{DOT}\D)"
+
+
 _HEADER = (
-    rf"(?is)\A\s*+CREATE{THEN}(?:OR{THEN}REPLACE{THEN})?+VIEW{THEN}"
-    rf"(?:IF{THEN}NOT{THEN}EXISTS{THEN})?+({OBJECT_NAME}.*+)"
+    rf"\A\s*+CREATE{THEN}(?:OR{THEN}REPLACE{THEN})?+VIEW{THEN}"
+    rf"(?:IF{THEN}NOT{THEN}EXISTS{THEN})?+{OBJECT_NAME}"
+)
+_LEAD_WORD = _keyword("as", "from", "join", *_COLUMN_LISTS, *_FUNCTIONS_WITH_FROM)
+_LEAD = rf"(?:{_HEADER}|(?:[(),]|{_LEAD_WORD})(?:{GAP}\()*+{GAP})"
+_FRACTION = r"[0-9]++\.[0-9]*+"
+_DISTINCT_FROM = rf"distinct{THEN}from{WORD_END}"
+_ANY_NAME = rf"(?!{_LEAD_WORD}|{_FRACTION}|{_DISTINCT_FROM}){PART}(?:{DOT}(?:{PART}|\*))*+"
+# A name of three or more parts may be a column qualified by its table, so it starts a piece.
+_SHORT_NAME = rf"(?!{_LEAD_WORD}){PART}(?:{DOT}(?:{PART}|\*)(?!{DOT}(?:{PART}|\*))|(?!{DOT}{PART}))"
+_PLAIN = rf"{FILLER}|{_FRACTION}|{_DISTINCT_FROM}|{_SHORT_NAME}"
+_COMMA_WITHOUT_TABLE = rf",(?!{GAP}(?:\(|{PART}{DOT}))"
+_PIECE = (
+    rf"(?i)\G(?:{_keyword(*_COLUMN_LISTS)}(?:{_PLAIN}|,)*+"
+    rf"|(?:{_LEAD}(?:{_ANY_NAME})?+|{_ANY_NAME})(?:{_PLAIN}|{_COMMA_WITHOUT_TABLE})*+)"
 )
 
-_FUNCTIONS_WITH_FROM = ["extract", "trim", "substring", "substr", "overlay"]
-_FROM_LIST_ENDS = ["select", "with", "values", "where", "by", "having", "window"]
-_STRUCTURE = ["(", ")", ",", "as", "from", "join", *_FROM_LIST_ENDS]
+# Where a bracket stands. The fold keeps one such letter per open bracket, innermost first.
+_IN_HEADER, _IN_FROM_LIST, _IN_FUNCTION_WITH_FROM, _ELSEWHERE = "HFXE"
+# What a lead is: the AS before the query, the last thing before a table, or neither.
+_STARTS_QUERY, _STARTS_TABLE, _NO_ROLE = "QT-"
 
-# What the innermost bracket is in. The fold keeps one letter per open bracket, innermost first.
-_FROM_LIST, _FUNCTION_WITH_FROM, _ELSEWHERE = "F", "X", "E"
 
+def _roles(leads: Column) -> Column:
+    """The role of each lead, given like 'from(('. Null if the brackets do not balance."""
 
-def _outline(words: Column) -> Column:
-    """A struct of ``cut``, the index of the ``AS`` before the query, and ``tables``, the indexes at
-    which a table may stand. Null if there is no query or something is left unclosed.
-    """
+    def state(stack: Column, roles: Column) -> Column:
+        return F.struct(stack.alias("stack"), roles.alias("roles"))
 
-    def state(stack: Column, cut: Column, tables: Column) -> Column:
-        return F.struct(stack.alias("stack"), cut.alias("cut"), tables.alias("tables"))
-
-    def step(seen: Column, at: Column) -> Column:
-        stack, cut, tables = seen["stack"], seen["cut"], seen["tables"]
-        word, before = words[at], F.get(words, at - 1)
-        outer = F.substr(stack, F.lit(2))
-        and_next = F.concat(tables, F.array(at + 1))
-
-        def enter(place: Column | str, within: Column, found: Column = tables) -> Column:
-            return state(F.concat(F.lit(place), within), cut, found)
-
-        table_follows = enter(_FROM_LIST, outer, and_next)
-        call = F.when(before.isin(_FUNCTIONS_WITH_FROM), _FUNCTION_WITH_FROM).otherwise(_ELSEWHERE)
-        opened = F.when(
-            F.try_element_at(tables, F.lit(-1)) == at, enter(_FROM_LIST, stack, and_next)
-        ).otherwise(enter(call, stack))
-        leads_to_table = (
-            F.when(word == ",", stack.startswith(_FROM_LIST))
-            .when(word == "from", ~stack.startswith(_FUNCTION_WITH_FROM) & (before != "distinct"))
+    def step(seen: Column, lead: Column) -> Column:
+        stack, word = seen["stack"], F.rtrim(lead, F.lit("("))
+        place, outer = F.substring(stack, 1, 1), F.substr(stack, F.lit(2))
+        starts_query = (word == "as") & (stack == _IN_HEADER)
+        starts_table = ~stack.endswith(_IN_HEADER) & (
+            F.when(word == ",", place == _IN_FROM_LIST)
+            .when(word == "from", place != _IN_FUNCTION_WITH_FROM)
             .otherwise(word == "join")
         )
+
+        def then(role: str, inside: Column, around: Column) -> Column:
+            opened = F.repeat(inside, F.length(lead) - F.length(word))
+            return state(F.concat(opened, around), F.concat(seen["roles"], F.lit(role)))
+
+        in_list, elsewhere = F.lit(_IN_FROM_LIST), F.lit(_ELSEWHERE)
+        call = F.when(word.isin(*_FUNCTIONS_WITH_FROM), _IN_FUNCTION_WITH_FROM).otherwise(elsewhere)
+        around = (
+            F.when(word == ")", F.when(outer != "", outer))
+            .when(word.isin(*_COLUMN_LISTS) & (place == _IN_FROM_LIST), F.concat(elsewhere, outer))
+            .otherwise(stack)
+        )
         return (
-            F.when(leads_to_table & (cut > 0), table_follows)
-            .when(word == "(", opened)
-            .when(word == ")", state(F.when(outer != "", outer), cut, tables))
-            .when((word == "as") & (cut == 0) & (outer == ""), state(stack, at, tables))
-            .when(word.isin(_FROM_LIST_ENDS), enter(_ELSEWHERE, outer))
-            .otherwise(seen)
+            F.when(starts_table, then(_STARTS_TABLE, in_list, F.concat(in_list, outer)))
+            .when(starts_query, then(_STARTS_QUERY, elsewhere, elsewhere))
+            .otherwise(then(_NO_ROLE, call, around))
         )
 
     def finish(seen: Column) -> Column:
-        is_closed = (F.length(seen["stack"]) == 1) & (F.try_element_at(words, F.lit(-1)) != "")
-        return F.when(is_closed & seen["cut"].between(1, F.size(words) - 2), seen)
+        return F.when(seen["stack"].isin(_IN_FROM_LIST, _ELSEWHERE), F.split(seen["roles"], ""))
 
-    marks = F.transform(words, lambda word, at: F.when(word.isin(_STRUCTURE), at))
-    start = state(F.lit(_ELSEWHERE), F.lit(0), F.array().cast("array<int>"))
-    return F.aggregate(F.filter(marks, lambda at: at > 0), start, step, finish)
+    return F.aggregate(leads, state(F.lit(_IN_HEADER), F.lit("")), step, finish)
 
 
-def read_view(ddl: Column, read: Callable[[Column, Column, Column], Column]) -> Column:
-    """``read(text, words, outline)`` for a readable view statement, and null for any other.
+def view_pieces(ddl: Column) -> Column:
+    """A view statement as structs of ``role``, ``lead`` and ``rest``, which join to its text.
 
-    ``text`` starts at the view's name and ``words`` are its bare tokens.
+    The first lead is the header up to and with the view's name. The result is null without such a
+    header or without a query, and if a string, backtick, comment or bracket is left unclosed.
     """
 
-    def with_words(text: Column, words: Column) -> Column:
-        return let(_outline(words), lambda found: F.when(found.isNotNull(), read(text, words, found)))
+    def cut_at_lead(text: Column) -> Column:
+        def parts(lead: Column) -> Column:
+            return F.struct(lead.alias("lead"), F.substr(text, F.length(lead) + 1).alias("rest"))
 
-    return let(
-        F.regexp_extract(ddl, _HEADER, 1),
-        lambda text: let(bare_tokens(text), lambda words: with_words(text, words)),
-    )
+        return let(F.regexp_extract(text, rf"(?i)\A{_LEAD}", 0), parts)
 
+    def with_roles(pieces: Column) -> Column:
+        leads = F.transform(
+            pieces["lead"], lambda lead: F.lower(F.regexp_replace(lead, rf"\s|{COMMENT}", ""))
+        )
+        return F.zip_with(pieces, _roles(leads), lambda piece, role: piece.withField("role", role))
 
-def _between(tokens: Column, after: Column | int, before: Column) -> Column:
-    """The text of the tokens strictly between two indexes."""
-    return F.array_join(F.slice(tokens, after + 2, before - after - 1), "")
+    def read(texts: Column) -> Column:
+        is_whole = F.array_join(texts, "") == ddl
+        return F.when(is_whole, let(F.transform(texts, cut_at_lead), with_roles))
 
+    def unless_empty(pieces: Column) -> Column:
+        last = F.try_element_at(pieces, F.lit(-1))
+        is_bare = F.length(stripped(F.concat(last["lead"], last["rest"]))) == len("as")
+        return F.when(~(is_bare & (last["role"] == _STARTS_QUERY)), pieces)
 
-def _after_name(token: Column, name_pattern: str = rf"\A{DOTTED_NAME}") -> Column:
-    return F.regexp_replace(token, name_pattern, "")
+    texts = F.when(ddl.rlike(f"(?i){_HEADER}"), F.regexp_extract_all(ddl, F.lit(_PIECE), 0))
+    return let(let(texts, read), unless_empty)
 
 
 def header_and_body(ddl: Column) -> Column:
     """A struct of ``header_tail``, the text between the name and ``AS``, and ``body`` after it."""
 
-    def split(tokens: Column, cut: Column) -> Column:
-        header = F.concat(_after_name(tokens[0]), _between(tokens, 0, cut))
-        body = F.concat(_after_name(tokens[cut]), _between(tokens, cut, F.size(tokens)))
-        return F.struct(stripped(header).alias("header_tail"), stripped(body).alias("body"))
+    def split(pieces: Column) -> Column:
+        header = F.slice(pieces, 1, F.array_position(pieces["role"], _STARTS_QUERY).cast("int") - 1)
+        as_at = F.length(F.array_join(F.concat(header["lead"], header["rest"]), ""))
+        header_tail = F.substr(F.left(ddl, as_at), F.length(pieces[0]["lead"]) + 1)
+        body = F.substr(ddl, as_at + len("as") + 1)
+        return F.struct(stripped(header_tail).alias("header_tail"), stripped(body).alias("body"))
 
-    return read_view(
-        ddl, lambda text, _, found: let(spelled_tokens(text), lambda ts: split(ts, found["cut"]))
-    )
+    return let(view_pieces(ddl), split)
 
 
-def _object_pattern(source: CatalogAddress) -> str:
+def _source_name(source: CatalogAddress, followed_by: str) -> str:
+    """A pattern for a leading name in the source catalog. Its groups are database and table."""
     catalog = rf"\Q{source.catalog}\E"
-    return rf"(?iu)\A(?:(?:{catalog}|`{catalog}`){DOT})?({PART}){DOT}({PART})"
+    prefix = rf"(?:(?:{catalog}|`{catalog}`){DOT})?"
+    return rf"(?iu)\A(?!{_FRACTION}){prefix}({PART}){DOT}({PART}){followed_by}"
 
 
-def _object_name(word: Column, pattern: str, source: CatalogAddress) -> Column:
-    name = dotted(*(unquoted(F.regexp_extract(word, pattern, group)) for group in (1, 2)))
-    if prefix := source.database_prefix:
-        name = F.when(name.startswith(prefix), F.substr(name, F.lit(len(prefix) + 1)))
-    return F.when(word.rlike(pattern), name)
+def _as_table(source: CatalogAddress) -> str:
+    return _source_name(source, rf"(?!{GAP}[.(])")
+
 
+def _as_qualifier(source: CatalogAddress) -> str:
+    return _source_name(source, rf"(?={DOT})")
 
-def source_object(word: Column, source: CatalogAddress = CatalogAddress()) -> Column:
-    """``database.table`` if a bare token is a qualified name in the source catalog, else null."""
-    return _object_name(word, rf"{_object_pattern(source)}\z", source)
+
+def _leading_object(text: Column, pattern: str, source: CatalogAddress) -> Column:
+    """The ``database.table`` with which the text starts, or null."""
+    name = F.lower(dotted(*(unquoted(F.regexp_extract(text, pattern, group)) for group in (1, 2))))
+    if prefix := source.database_prefix:
+        name = F.when(name.startswith(prefix), F.substr(name, F.lit(len(prefix) + 1)))
+    return F.when(text.rlike(pattern), name)
 
 
-def _tables(words: Column, outline: Column, source: CatalogAddress) -> Column:
-    """Structs of ``at`` and ``name`` for each source object that stands as a table."""
+def _tables(pieces: Column, source: CatalogAddress) -> Column:
+    """For each piece, the source object that it starts with as a table, or null."""
 
-    def table(at: Column) -> Column:
-        is_function = F.get(words, at + 1).eqNullSafe("(")
-        name = F.when(~is_function, source_object(F.get(words, at), source))
-        return F.struct(at.alias("at"), name.alias("name"))
+    def table(piece: Column, index: Column) -> Column:
+        # The next lead tells a table from a table function, whose bracket it would be.
+        text = F.concat_ws("", piece["rest"], F.get(pieces, index + 1)["lead"])
+        name = _leading_object(text, _as_table(source), source)
+        return F.when(piece["role"] == _STARTS_TABLE, name)
 
-    return F.filter(F.transform(outline["tables"], table), lambda found: found["name"].isNotNull())
+    return F.transform(pieces, table)
 
 
 def objects_read(ddl: Column, source: CatalogAddress = CatalogAddress()) -> Column:
     """The ``database.table`` of every source object that a view reads; null if it is unreadable."""
-    return read_view(ddl, lambda _, words, outline: _tables(words, outline, source)["name"])
+    return F.array_compact(_tables(view_pieces(ddl), source))
 
 
-def split_at_names(ddl: Column, view_name: Column, source: CatalogAddress) -> Column:
-    """A view statement as structs of an object's ``name`` and the ``text`` up to the next name.
+def view_template(ddl: Column, view_name: Column, source: CatalogAddress) -> Column:
+    """A view statement with the names of source objects taken out; null if it is unreadable.
 
-    The first name is the view's own. The others are the tables it reads, also where they qualify
-    a column. Putting new names before the texts gives the statement for a new place.
+    It is structs of ``lead``, ``name`` and ``rest``. Joining them, with a new name for each name
+    that is not null, gives the statement that creates or replaces the view in a new place. The
+    names are the view's own and those of its tables, also where they qualify a column.
     """
-    qualifier_pattern = rf"{_object_pattern(source)}(?={DOT})"
-
-    def mention(at: Column, name: Column, rest: Column) -> Column:
-        return F.struct(at.alias("at"), name.alias("name"), rest.alias("rest"))
-
-    def mentions(tokens: Column, words: Column, tables: Column) -> Column:
-        def qualifier(word: Column, at: Column) -> Column:
-            name = _object_name(word, qualifier_pattern, source)
-            has_three_parts = F.substring_index(word, ".", 2) != word
-            return F.when(has_three_parts, mention(at, name, _after_name(tokens[at], qualifier_pattern)))
-
-        own = F.array(mention(F.lit(0), view_name, _after_name(tokens[0])))
-        read = F.transform(tables, lambda t: mention(t["at"], t["name"], _after_name(tokens[t["at"]])))
-        qualifiers = F.filter(
-            F.transform(words, qualifier),
-            lambda q: q.isNotNull() & F.array_contains(tables["name"], q["name"]),
-        )
-        return F.sort_array(F.concat(own, read, qualifiers))
-
-    def pieces(tokens: Column, found: Column) -> Column:
-        def piece(this: Column, index: Column) -> Column:
-            until = F.coalesce(F.get(found, index + 1)["at"], F.size(tokens))
-            text = F.concat(this["rest"], _between(tokens, this["at"], until))
-            return F.struct(this["name"].alias("name"), text.alias("text"))
-
-        return F.transform(found, piece)
 
-    def split(text: Column, words: Column, outline: Column) -> Column:
-        def with_tokens(tokens: Column) -> Column:
-            found = let(_tables(words, outline, source), lambda ts: mentions(tokens, words, ts))
-            return let(found, lambda ordered: pieces(tokens, ordered))
+    def take_names_out(pieces: Column, tables: Column) -> Column:
+        def slot(lead: Column, name: Column, rest: Column) -> Column:
+            return F.struct(lead.alias("lead"), name.alias("name"), rest.alias("rest"))
+
+        def template(piece: Column, index: Column) -> Column:
+            lead, rest, table = piece["lead"], piece["rest"], tables[index]
+            qualifier = _leading_object(rest, _as_qualifier(source), source)
+            qualifies = (piece["role"] != _STARTS_TABLE) & F.array_contains(tables, qualifier)
+            after_table = F.regexp_replace(rest, _as_table(source), "")
+            after_qualifier = F.regexp_replace(rest, _as_qualifier(source), "")
+            return (
+                F.when(index == 0, slot(F.lit(REPLACE_VIEW), view_name, rest))
+                .when(table.isNotNull(), slot(lead, table, after_table))
+                .when(qualifies, slot(lead, qualifier, after_qualifier))
+                .otherwise(slot(lead, F.lit(None), rest))
+            )
+
+        return F.transform(pieces, template)
 
-        return let(spelled_tokens(text), with_tokens)
-
-    return read_view(ddl, split)
+    return let(
+        view_pieces(ddl),
+        lambda pieces: let(_tables(pieces, source), lambda tables: take_names_out(pieces, tables)),
+    )

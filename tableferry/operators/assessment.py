@@ -95,7 +95,7 @@ def script_steps(
     """
     action = F.col("action")
     step = ["source_name", "target_name", "action"]
-    targets = checkpointed(object_targets(moves))
+    targets = object_targets(moves)
     steps = moves.where(action != UNROUTED).select(*step, "object_name", "source_database", "source_table")
     steps = checkpointed(_with_is_listed(steps.dropDuplicates(step), listing))
 

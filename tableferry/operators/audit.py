@@ -1,4 +1,8 @@
-"""Reports on the migration log alone: batches, failures, and how attempts followed each other."""
+"""Reports on the migration log alone: batches, failures, and how attempts followed each other.
+
+Before any window over a target's history, the log is reduced to a row per target and run. However
+many log rows one target has, a window therefore sees no more rows than there were runs.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +20,7 @@ from tableferry.functions.log_rows import (
     or_empty,
 )
 from tableferry.functions.names import first_part
-from tableferry.operators.skew import greatest_before, hour_of, least_after, lookup, with_running
+from tableferry.operators.skew import lookup
 from tableferry.schemas import MIGRATION_LOG
 
 _MICROS_PER_HOUR = 3_600_000_000
@@ -123,14 +127,10 @@ def score_dry_runs(log: DataFrame) -> DataFrame:
     events = log.groupBy(lowered("target_table"), time, "dry_run", dry_status).agg(
         F.bool_and(F.col("status") == SUCCESS).alias("succeeded")
     )
-    # Ordering by dry_run too puts an attempt before an assessment of the same instant.
-    matched = with_running(
-        events,
-        ["target_table"],
-        ["execution_time", "dry_run"],
-        hour_of("execution_time"),
-        attempt=least_after(F.when(~is_assessment, F.struct(time, "succeeded"))),
-    )
+    # Ordering by dry_run too keeps an attempt of the same instant from counting as later.
+    from_newest = Window.partitionBy("target_table").orderBy(time.desc(), is_assessment.desc())
+    next_attempt = F.min(F.when(~is_assessment, F.struct(time, "succeeded"))).over(from_newest)
+    matched = events.withColumn("attempt", next_attempt)
     outcome = (
         F.when(F.col("attempt").isNull(), "NOT_RUN")
         .when(F.col("attempt.succeeded"), "SUCCEEDED")
@@ -149,24 +149,27 @@ def find_failure_spells(log: DataFrame) -> DataFrame:
     """One row per unbroken run of failed attempts at a target."""
     time = F.col("execution_time")
     success_time = F.when(F.col("succeeded"), time)
-    attempts = with_running(
-        real_attempts(log, "target_table"),
-        ["target_table"],
-        ["execution_time"],
-        hour_of("execution_time"),
-        succeeded_at=greatest_before(success_time),
-        recovered_at=least_after(success_time),
+    history = Window.partitionBy("target_table")
+    attempts = real_attempts(log, "target_table").select(
+        "*",
+        F.bool_or("succeeded").over(history.orderBy(time)).alias("is_regression"),
+        F.min(success_time).over(history.orderBy(time.desc())).alias("recovered_at"),
     )
     return (
         attempts.where(~F.col("succeeded"))
-        .groupBy("target_table", "recovered_at", F.isnotnull("succeeded_at").alias("is_regression"))
+        .groupBy("target_table", "recovered_at", "is_regression")
         .agg(
             F.min(time).alias("started_at"),
             F.max(time).alias("last_failed_at"),
             F.count("*").alias("attempts"),
         )
         .select(
-            "target_table", "started_at", "last_failed_at", "attempts", "recovered_at", "is_regression"
+            "target_table",
+            "started_at",
+            "last_failed_at",
+            "attempts",
+            "recovered_at",
+            "is_regression",
         )
     )
 

@@ -9,21 +9,13 @@ from tableferry.operators.descriptions import (
     DETAILS_MARKER,
     OBJECT,
     PARTITIONS_MARKER,
+    call_timeline,
     first_line,
     has_error,
     latest_per_object,
 )
-from tableferry.operators.skew import (
-    greatest_before,
-    hour_of,
-    least_after,
-    lookup,
-    sum_before,
-    with_running,
-)
-from tableferry.sources.scratch import checkpointed
+from tableferry.operators.skew import greatest_before, least_after, lookup
 
-_LINES_PER_SLICE = 65_536
 _SKETCH_BITS = 12
 
 
@@ -55,43 +47,34 @@ def _complete_layouts(lines: DataFrame) -> DataFrame:
 def current_columns(lines: DataFrame) -> DataFrame:
     """One row per column of each object's latest complete call."""
     ordinal = F.col("ordinal")
-    layouts = checkpointed(latest_per_object(_complete_layouts(lines)))
-    current = lookup(lines, layouts, CALL, "inner")
-    columns = checkpointed(
-        current.where(ordinal < F.col("break_at"))
-        .select(*OBJECT, "ordinal", "col_name", "data_type", "col_comment")
-        .distinct()
-    )
-    partition_columns = (
-        current.where((ordinal > F.col("partitions_at")) & (ordinal < F.col("marker_at")))
-        .select(*OBJECT, "col_name", F.lit(True).alias("is_partition"))
-        .distinct()
-    )
-    numbered = with_running(
-        columns,
-        OBJECT,
-        ["ordinal"],
-        F.floor(ordinal / _LINES_PER_SLICE),
-        column_position=sum_before(F.lit(1)),
+    is_column = ordinal < F.col("break_at")
+    is_partition = (ordinal > F.col("partitions_at")) & (ordinal < F.col("marker_at"))
+    column = F.struct("ordinal", "col_name", "data_type", "col_comment")
+    # A set holds the columns of one table. Copies of a line collapse before the shuffle.
+    tables = (
+        lookup(lines, latest_per_object(_complete_layouts(lines)), CALL, "inner")
+        .where(is_column | is_partition)
+        .groupBy(*OBJECT)
+        .agg(
+            F.sort_array(F.collect_set(F.when(is_column, column))).alias("columns"),
+            F.collect_set(F.when(is_partition, F.col("col_name"))).alias("partition_columns"),
+        )
     )
-    return lookup(numbered, partition_columns, [*OBJECT, "col_name"]).select(
+    return tables.select("*", F.posexplode("columns").alias("column_position", "line")).select(
         *OBJECT,
-        F.col("column_position").cast("int"),
-        F.col("col_name").alias("column_name"),
-        "data_type",
-        "col_comment",
-        F.isnotnull("is_partition").alias("is_partition"),
+        "column_position",
+        F.col("line.col_name").alias("column_name"),
+        "line.data_type",
+        "line.col_comment",
+        F.array_contains("partition_columns", F.col("line.col_name")).alias("is_partition"),
     )
 
 
 def column_changes(lines: DataFrame) -> DataFrame:
     """Columns added, dropped or retyped from one complete call of an object to the next."""
     time = F.col("described_at")
-    calls = with_running(
+    calls = call_timeline(lines).with_running(
         _complete_layouts(lines).select(*CALL, "break_at"),
-        OBJECT,
-        ["described_at"],
-        hour_of("described_at"),
         previous_at=greatest_before(time),
         next_at=least_after(time),
     ).where(F.coalesce("previous_at", "next_at").isNotNull())

@@ -6,12 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.names import TARGET_PARTS, CatalogAddress, dotted, first_part
+from tableferry.functions.sql_text import let
 from tableferry.functions.table_text import renamed_table, table_clauses
-from tableferry.functions.view_text import header_and_body, objects_read, split_at_names
+from tableferry.functions.view_text import (
+    REPLACE_VIEW,
+    header_and_body,
+    objects_read,
+    view_template,
+)
 from tableferry.operators.mapping import ACTIONS_WITHOUT_TARGET, RECREATE, is_view
 from tableferry.operators.skew import lookup, spread
-
-REPLACE_VIEW = "CREATE OR REPLACE VIEW "
+from tableferry.sources.scratch import checkpointed
 
 Spelling = Callable[[Column, Column, Column], Column]
 
@@ -41,7 +46,8 @@ def view_reads(view_defs: DataFrame, source: CatalogAddress = CatalogAddress())
     """One row per view with the distinct other objects that it ``reads``; null if unreadable."""
     reads = F.array_except(objects_read(F.col("ddl"), source), F.array(F.lower("view_name")))
     # A generator keeps later filters from being pushed below it and reading the text again.
-    return spread(view_defs, "view_name").select("view_name", F.explode(F.array(reads)).alias("reads"))
+    once = F.explode(F.array(reads)).alias("reads")
+    return spread(view_defs, "view_name").select("view_name", once)
 
 
 def dependencies(view_defs: DataFrame, source: CatalogAddress = CatalogAddress()) -> DataFrame:
@@ -57,9 +63,8 @@ def view_targets(moves: DataFrame) -> DataFrame:
         moves.where(is_view())
         .groupBy(F.col("object_name").alias("view_name"))
         .agg(chosen.alias("chosen"), F.count_distinct("target_name").alias("candidates"))
-        .select(
-            "view_name", "chosen.target_catalog", "chosen.target_name", "candidates", "chosen.is_renamed"
-        )
+        .select("view_name", "chosen.*", "candidates")
+        .select("view_name", "target_catalog", "target_name", "candidates", "is_renamed")
     )
 
 
@@ -68,13 +73,15 @@ def object_targets(moves: DataFrame) -> DataFrame:
 
     ``target`` is a struct of the name that stands for it from now on, and that name's parts.
     ``is_view`` tells whether it moves as a view, and ``gets_target`` whether it moves at all.
+    Every use joins the result more than once, so it is checkpointed.
     """
     target = F.struct("target_name", *TARGET_PARTS)
-    return moves.groupBy("object_name").agg(
+    targets = moves.groupBy("object_name").agg(
         F.coalesce(F.min(F.when(is_view(), target)), F.min(target)).alias("target"),
         (F.count_if(is_view()) > 0).alias("is_view"),
         F.bool_or(~F.col("action").isin(*ACTIONS_WITHOUT_TARGET)).alias("gets_target"),
     )
+    return checkpointed(targets)
 
 
 def rewrite_views(
@@ -89,39 +96,40 @@ def rewrite_views(
     target's three parts as SQL. The command is null for a view without a readable definition, and
     for one whose new text would not create the view's own target.
     """
+    target = F.col("target")
+    new_name = spell(*(target[part] for part in TARGET_PARTS))
 
-    def spell_target(target: Column) -> Column:
-        return spell(*(target[part] for part in TARGET_PARTS))
+    def items(template: Column) -> Column:
+        """The template once, and each name in it once, so that only names need to be joined."""
+        names = F.array_distinct(F.array_compact(template["name"]))
+        return F.arrays_zip(names.alias("object_name"), F.array(template).alias("template"))
 
-    pieces = spread(view_defs, "view_name").select(
-        "view_name",
-        F.posexplode(split_at_names(F.col("ddl"), F.col("view_name"), source)).alias("at", "piece"),
-    )
-    pieces = pieces.select("view_name", "at", F.col("piece.name").alias("object_name"), "piece.text")
-    new_names = targets.select("object_name", spell_target(F.col("target")).alias("new_name"))
-    # A group holds the pieces of one statement, so it is no larger than the row they came from.
+    template = view_template(F.col("ddl"), F.col("view_name"), source)
+    named = spread(view_defs, "view_name").select("view_name", F.inline(let(template, items)))
+    # A group holds the names of one statement, so it is no larger than the row they came from.
     statements = (
-        lookup(pieces, new_names, "object_name")
+        lookup(named, targets.select("object_name", new_name.alias("new_name")), "object_name")
         .groupBy("view_name")
-        .agg(F.collect_list(F.struct("at", "object_name", "new_name", "text")).alias("pieces"))
+        .agg(
+            F.first("template", ignorenulls=True).alias("template"),
+            F.map_from_entries(F.collect_list(F.struct("object_name", "new_name"))).alias("names"),
+        )
     )
 
-    def piece_text(piece: Column) -> Column:
-        database = first_part(piece["object_name"])
-        table = F.substr(piece["object_name"], F.length(database) + 2)
-        unmapped = spell(F.col("target.target_catalog"), database, table)
-        return F.concat(F.coalesce(piece["new_name"], unmapped), piece["text"])
+    def filled(slot: Column) -> Column:
+        name = slot["name"]
+        database = first_part(name)
+        unmapped = spell(target["target_catalog"], database, F.substr(name, F.length(database) + 2))
+        spelled = F.coalesce(F.try_element_at("names", name), unmapped, F.lit(""))
+        return F.concat(slot["lead"], spelled, slot["rest"])
+
+    def checked(command: Column) -> Column:
+        return F.when(command.startswith(F.concat(F.lit(REPLACE_VIEW), new_name)), command)
 
-    text = F.array_join(F.transform(F.sort_array("pieces"), piece_text), "")
-    creates_target = F.col("text").startswith(spell_target(F.col("target")))
+    command = let(F.array_join(F.transform("template", filled), ""), checked)
     return (
         targets.where("is_view")
         .withColumnRenamed("object_name", "view_name")
         .join(statements, "view_name", "left")
-        .withColumn("text", text)
-        .select(
-            "view_name",
-            "target.target_name",
-            F.when(creates_target, F.concat(F.lit(REPLACE_VIEW), "text")).alias("command"),
-        )
+        .select("view_name", "target.target_name", command.alias("command"))
     )

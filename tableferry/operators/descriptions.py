@@ -1,7 +1,7 @@
 """Reading the lines that a catalog gives when it describes an object.
 
 One description is a *call*. It lists the object's columns, then its partition columns, then a
-marker line, then *details* as key and value. A call is *complete* if it has the marker and no error.
+marker line, then *details* as key and value. It is *complete* if it has the marker and no error.
 
 Calls are folded with ``min`` and ``max`` only. Those combine before the shuffle and ignore repeats,
 so an enormous or endlessly repeated call costs no task more than its share of the scan.
@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableferry.operators.skew import Timeline, has_hot_key
+
 # Section headings in the output of DESCRIBE EXTENDED.
 DETAILS_MARKER = "# Detailed Table Information"
 PARTITIONS_MARKER = "# Partition Information"
@@ -104,6 +106,12 @@ def current_details(lines: DataFrame, details: Sequence[str] = STORAGE_DETAILS)
     return latest_per_object(complete_calls(lines, details))
 
 
+def call_timeline(lines: DataFrame) -> Timeline:
+    """Each object's calls in order of time, split up if some object was described very often."""
+    markers = lines.where(F.col("col_name") == DETAILS_MARKER)
+    return Timeline(OBJECT, "described_at", has_hot_key(markers, OBJECT))
+
+
 def size_in_bytes() -> Column:
     """The size that the ``statistics`` detail states; null if it states none."""
     return F.regexp_extract("statistics", r"\A([0-9]{1,18}) bytes", 1).try_cast("bigint")

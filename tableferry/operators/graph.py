@@ -1,15 +1,15 @@
 """Graph algorithms as iterated joins. An edge is a row of ``node`` and ``next``.
 
 Values travel against the edges, from ``next`` to ``node``. Each pass also joins the hops with
-themselves, so the stride doubles and a path of length *n* takes about log2(*n*) passes. Doubling
-stops for good where a hub would multiply the hops beyond a budget; the passes then go on at the
+themselves, so their stride doubles and a path of length *n* takes about log2(*n*) passes. Nodes
+that no hop touches any more are set aside, so later passes see only the deep parts of the graph.
+Doubling stops where a hub would multiply the hops beyond a budget; the passes then go on at the
 stride reached. There is no depth limit, and every pass ends in a reliable checkpoint.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,14 +19,17 @@ from tableferry.sources.scratch import checkpointed, checkpointed_with, spooled
 
 # Doubling may produce this many hops per original edge, or the floor if that is more.
 HOP_BUDGET_PER_EDGE = 8
-HOP_BUDGET_FLOOR = 4_000_000
+HOP_BUDGET_FLOOR = 8_000_000
 
+_ROW_OVERHEAD_BYTES = 32
 _SKETCH_BITS = 12
+# Spark's size estimate of a checkpoint squares with every self-join; a written table resets it.
+_PASSES_PER_SPOOL = 8
 
 
 @dataclass(frozen=True)
 class _Outcome:
-    """``values`` reflect every walk of up to ``length`` edges; ``hops`` are left if walks go on."""
+    """``values`` reflect every walk of up to ``length`` edges. ``hops`` are left if walks go on."""
 
     values: DataFrame
     length: int
@@ -46,72 +49,79 @@ def _propagate(
     values: DataFrame,
     *,
     per: Sequence[str] = (),
-    extend: Callable[[Column, int], Column],
-    merge: Callable[[Column], Column],
+    extended: Column,
+    merged: Column,
     is_open: Callable[[int], Column],
 ) -> _Outcome:
-    """Give each node the merge of the ``value`` of all nodes it reaches, one for each ``per``.
+    """Give each node the ``merged`` ``value`` of all nodes that it reaches, one for each ``per``.
 
-    ``extend`` carries a value over a number of edges. The passes go on while ``is_open`` holds for
-    some row, given the walk length covered so far; it may read ``value`` and ``previous``.
+    ``extended`` is a ``value`` after it has travelled ``stride`` edges. The passes go on while
+    ``is_open`` holds for some row, given the walk length covered; it may also read ``previous``.
 
     Hops and values share one DataFrame, told apart by ``next``, so that one join advances both.
     """
     is_hop = F.col("next").isNotNull()
-    state = values.unionByName(edges, allowMissingColumns=True)
-    state, counts = checkpointed_with(state, hops=F.count("next"), open=F.count("value"))
-    budget = max(HOP_BUDGET_FLOOR, HOP_BUDGET_PER_EDGE * counts["hops"])
-    length, stride, doubling = 0, 1, True
-
-    while counts["hops"] and counts["open"]:
+    hop_bytes = F.expr("octet_length(string(node)) + octet_length(string(next))")
+    measures = {"hops": F.count("next"), "bytes": F.sum(hop_bytes + _ROW_OVERHEAD_BYTES)}
+    arrival = [F.expr("origin AS node"), "next", F.expr("stride + steps AS steps"), *per]
+    arrival.append(extended.alias("value"))
+    merges = [merged.alias("value"), F.max("previous").alias("previous")]
+
+    first_hops = edges.selectExpr("node", "next", "1 AS steps")
+    state = values.unionByName(first_hops, allowMissingColumns=True)
+    state, found = checkpointed_with(state, **measures, open=F.count("value"))
+    budget = max(HOP_BUDGET_FLOOR, HOP_BUDGET_PER_EDGE * found["hops"])
+    states, length, stride, doubling = [state], 0, 1, True
+
+    while found["hops"] and found["open"]:
         hops, known = state.where(is_hop), state.where(~is_hop)
-        doubling = doubling and _doubling_fits(hops, counts["hops"], budget)
-        kept, onward = (known, state) if doubling else (state, known)
-        arrived = lookup(
-            hops.select("node", F.col("next").alias("via")),
-            onward.withColumnRenamed("node", "via"),
-            "via",
-            "inner",
-        ).select("node", "next", *per, extend(F.col("value"), stride).alias("value"))
-        merged = (
-            kept.withColumn("previous", F.col("value"))
+        doubling = doubling and _doubling_fits(hops, found["hops"], budget)
+        ends = hops.selectExpr("explode(array(node, next)) AS node")
+        kept = lookup(known, ends, "node", "left_semi", found["bytes"])
+        kept, onward = (kept, state) if doubling else (kept.unionByName(hops), known)
+        backwards = hops.selectExpr("next AS node", "node AS origin", "steps AS stride")
+        arrived = lookup(onward, backwards, "node", "inner", found["bytes"]).select(*arrival)
+        state = (
+            kept.selectExpr("*", "value AS previous")
             .unionByName(arrived, allowMissingColumns=True)
-            .groupBy("node", "next", *per)
-            .agg(merge(F.col("value")).alias("value"), F.max("previous").alias("previous"))
+            .groupBy("node", "next", "steps", *per)
+            .agg(*merges)
         )
         length += stride
         stride *= 2 if doubling else 1
-        merged = merged.withColumn("is_open", ~is_hop & is_open(length)).drop("previous")
-        state, counts = checkpointed_with(merged, hops=F.count("next"), open=F.count_if("is_open"))
-        state = state.drop("is_open")
+        state, found = checkpointed_with(state, **measures, open=F.count_if(is_open(length)))
+        state = state.drop("previous")
+        if len(states) % _PASSES_PER_SPOOL == 0:
+            state = spooled(state)
+        states.append(state)
 
-    hops = state.where(is_hop).select("node", "next") if counts["hops"] else None
-    return _Outcome(state.where(~is_hop).drop("next"), length, hops)
+    versions = reduce(DataFrame.unionByName, states).where(~is_hop)
+    last_hops = state.where(is_hop).select("node", "next") if found["hops"] else None
+    return _Outcome(versions.groupBy("node", *per).agg(merges[0]), length, last_hops)
 
 
 def within(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """The edges whose two ends are both among the nodes."""
     starting = lookup(edges, nodes.select("node"), "node", "left_semi")
-    return lookup(starting, nodes.select(F.col("node").alias("next")), "next", "left_semi")
+    return lookup(starting, nodes.selectExpr("node AS next"), "next", "left_semi")
 
 
 def reversed_edges(edges: DataFrame) -> DataFrame:
-    return edges.select(F.col("next").alias("node"), F.col("node").alias("next"))
+    return edges.selectExpr("next AS node", "node AS next")
 
 
 def _leading_on(edges: DataFrame) -> DataFrame:
     """The edges that end where another edge starts."""
-    starts = edges.select(F.col("node").alias("next")).distinct()
-    return lookup(edges.select("node", "next"), starts, "next", "left_semi")
+    return lookup(edges, edges.selectExpr("node AS next").distinct(), "next", "left_semi")
 
 
 def _longest_walks(nodes: DataFrame, edges: DataFrame) -> _Outcome:
     # Levels leave no gaps, so once none is just below the length covered, no finite one is above.
     return _propagate(
         edges,
-        nodes.select("node", F.lit(0).alias("value")),
-        extend=lambda level, steps: level + steps,
-        merge=F.max,
+        nodes.selectExpr("node", "0 AS value"),
+        extended=F.expr("value + stride"),
+        merged=F.max("value"),
         is_open=lambda length: F.col("value") == length - 1,
     )
 
@@ -136,25 +146,21 @@ def distances(edges: DataFrame, last_edges: DataFrame) -> DataFrame:
     """
     return _propagate(
         _leading_on(edges),
-        last_edges.select("node", F.col("next").alias("goal"), F.lit(1).alias("value")),
+        last_edges.selectExpr("node", "next AS goal", "1 AS value"),
         per=["goal"],
-        extend=lambda distance, steps: distance + steps,
-        merge=F.min,
+        extended=F.expr("value + stride"),
+        merged=F.min("value"),
         is_open=lambda length: F.col("value") == length + 1,
-    ).values.select("node", "goal", F.col("value").alias("distance"))
+    ).values.toDF("node", "goal", "distance")
 
 
 def least_reached(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """For each ``node``, the least ``label`` among its own and those of the nodes it reaches."""
-
-    def tagged(label: Column, distance: Column) -> Column:
-        return F.struct(label.alias("label"), distance.alias("distance"))
-
     return _propagate(
         edges,
-        labels.select("node", tagged(F.col("label"), F.lit(0)).alias("value")),
-        extend=lambda value, steps: tagged(value["label"], value["distance"] + steps),
-        merge=F.min,
+        labels.selectExpr("node", "struct(label, 0 AS distance) AS value"),
+        extended=F.col("value").withField("distance", F.expr("value.distance + stride")),
+        merged=F.min("value"),
         is_open=lambda length: F.col("value.distance") == length,
     ).values.select("node", "value.label")
 
@@ -166,13 +172,13 @@ def estimate_reached(edges: DataFrame) -> DataFrame:
     """
     size = F.theta_sketch_estimate
     # Each node is put in its own sketch, so that lying on a cycle changes nothing.
-    members = edges.select("node", F.explode(F.array("node", "next")).alias("member"))
+    members = edges.selectExpr("node", "explode(array(node, next)) AS member")
     sketch = F.theta_sketch_agg(F.xxhash64("member"), _SKETCH_BITS)
     return _propagate(
         _leading_on(edges),
         members.groupBy("node").agg(sketch.alias("value")),
-        extend=lambda value, _: value,
-        merge=lambda value: F.theta_union_agg(value, _SKETCH_BITS),
+        extended=F.col("value"),
+        merged=F.theta_union_agg("value", _SKETCH_BITS),
         is_open=lambda _: size("value") != size("previous"),
     ).values.select("node", (F.round(size("value")).cast("bigint") - 1).alias("reached"))
 
@@ -185,27 +191,26 @@ def _strong_components(edges: DataFrame) -> DataFrame:
     cut, and the rest are looked at again.
     """
 
-    def facing(column: str, ahead: bool) -> Column:
-        return F.struct(F.col(column).alias("name"), F.lit(ahead).alias("ahead"))
+    def facing(directed: DataFrame, ahead: bool) -> DataFrame:
+        ends = (f"struct({end} AS name, {ahead} AS ahead) AS {end}" for end in ("node", "next"))
+        return directed.selectExpr(*ends)
 
-    found = []
+    least_pair = F.expr(
+        "array(min(label) FILTER (WHERE node.ahead), min(label) FILTER (WHERE NOT node.ahead))"
+    )
+    is_complete = F.expr("pair[0] = pair[1]")
+    complete = []
     while True:
-        both_ways = edges.select(facing("node", True), facing("next", True)).union(
-            edges.select(facing("next", False), facing("node", False))
-        )
-        both_ways = both_ways.toDF("node", "next")
-        ends = both_ways.select(F.explode(F.array("node", "next")).alias("node")).distinct()
+        both_ways = facing(edges, True).union(facing(reversed_edges(edges), False))
+        ends = both_ways.selectExpr("explode(array(node, next)) AS node").distinct()
         least = least_reached(both_ways, ends.withColumn("label", F.col("node.name")))
-        ahead = F.col("node.ahead")
-        pair = F.array(*(F.min(F.when(side, F.col("label"))) for side in (ahead, ~ahead)))
-        pairs = least.groupBy(F.col("node.name").alias("node")).agg(pair.alias("pair"))
+        pairs = least.groupBy(F.col("node.name").alias("node")).agg(least_pair.alias("pair"))
         inner = lookup(edges, pairs, "node", "inner")
-        inner = lookup(inner, pairs.withColumnRenamed("node", "next"), ["next", "pair"], "left_semi")
-        is_complete = F.col("pair")[0] == F.col("pair")[1]
-        inner, counts = checkpointed_with(inner, undecided=F.count_if(~is_complete))
-        found.append(inner.where(is_complete).select("node", F.col("pair")[0].alias("label")))
-        if not counts["undecided"]:
-            return reduce(DataFrame.union, found).distinct()
+        inner = lookup(inner, pairs.toDF("next", "pair"), ["next", "pair"], "left_semi")
+        inner, found = checkpointed_with(inner, undecided=F.count_if(~is_complete))
+        complete.append(inner.where(is_complete).selectExpr("node", "pair[0] AS label"))
+        if not found["undecided"]:
+            return reduce(DataFrame.union, complete).distinct()
         edges = spooled(inner.where(~is_complete).select("node", "next"))
 
 
@@ -217,46 +222,62 @@ def cycles(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     walks = _longest_walks(nodes, edges)
     if walks.hops is None:
-        return nodes.limit(0).select(
-            "node", F.lit(False).alias("on_cycle"), F.col("node").alias("cycle_id")
-        )
-    endless = spooled(within(edges, walks.values.where(F.col("value") == walks.length)))
-    # Long walks arrive at every node of a cycle, but at few of the nodes that merely wait on one.
-    arrivals = walks.hops.select(F.col("next").alias("node")).distinct()
-    members = _strong_components(spooled(within(endless, arrivals)))
-    least = least_reached(endless, spooled(members))
-    return least.join(members.withColumnRenamed("label", "own"), "node", "left").select(
-        "node", F.isnotnull("own").alias("on_cycle"), F.coalesce("own", "label").alias("cycle_id")
+        return nodes.where(F.lit(False)).selectExpr("node", "false AS on_cycle", "node AS cycle_id")
+    # Long walks start and arrive at every node of a cycle, but do both at few other nodes.
+    endless = spooled(within(edges, walks.hops.select("node").distinct()))
+    arrivals = walks.hops.selectExpr("next AS node").distinct()
+    members = spooled(_strong_components(spooled(within(endless, arrivals))))
+    return (
+        least_reached(endless, members)
+        .join(members.toDF("node", "own"), "node", "left")
+        .selectExpr("node", "own IS NOT NULL AS on_cycle", "coalesce(own, label) AS cycle_id")
     )
 
 
-def components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` with an edge, and a ``label`` that it shares with all nodes connected to it.
+def _contract(links: DataFrame, node_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """Merge each node into the lowest hash within two links: the labels, and the links left."""
+    both_ways = links.union(reversed_edges(links))
+    # On a single 64-bit number xxhash64 is one-to-one, so different nodes never share a hash.
+    lowest = F.min(F.least(F.xxhash64("node"), F.xxhash64("next")))
+    near = both_ways.groupBy("next").agg(lowest.alias("label"))
+    reached = lookup(both_ways, near, "next", "inner", node_bytes)
+    labels = checkpointed(reached.groupBy("node").agg(F.min("label").alias("label")))
+    for end in ("node", "next"):
+        links = lookup(links, labels.toDF(end, f"new_{end}"), end, "inner", node_bytes)
+    ends = ("least(new_node, new_next) AS node", "greatest(new_node, new_next) AS next")
+    return labels, links.where("new_node <> new_next").selectExpr(*ends).distinct()
+
+
+def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each distinct ``node`` with a ``label`` shared by all nodes connected to it; null if none is.
 
-    Direction is ignored. Each pass merges every node into the one of lowest hash within two edges,
-    which shrinks any graph by a constant factor in expectation (Łącki, Mirrokni and Włodarczyk,
-    "Connected Components at Scale via Local Contractions", 2018).
+    Direction is ignored, and so are edges with an end outside the nodes. Each pass shrinks any
+    graph by a constant factor in expectation (Łącki, Mirrokni and Włodarczyk, "Connected Components
+    at Scale via Local Contractions", 2018).
     """
-    links = spooled(edges.select("node", "next").union(reversed_edges(edges)))
-    merges = []
-    for seed in count():
-
-        def rank(column: str, seed: int = seed) -> Column:
-            return F.struct(F.xxhash64(column, F.lit(seed)).alias("hash"), F.col(column).alias("name"))
-
-        near = links.groupBy("node").agg(F.least(rank("node"), F.min(rank("next"))).alias("near"))
-        merge = lookup(links, near.withColumnRenamed("node", "next"), "next", "inner")
-        merge = checkpointed(merge.groupBy("node").agg(F.min("near")["name"].alias("label")))
-        merges.append(merge)
-        for end in ("node", "next"):
-            links = lookup(links, merge.withColumnRenamed("node", end), end, "inner")
-            links = links.withColumn(end, F.col("label")).drop("label")
-        links = spooled(links.where(F.col("node") != F.col("next")).distinct())
-        if links.isEmpty():
-            break
-
-    def follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        joined = lookup(earlier, later.toDF("label", "final"), "label")
-        return joined.select("node", F.coalesce("final", "label").alias("label"))
-
-    return reduce(follow, reversed(merges))
+    numbered = checkpointed(nodes.selectExpr("node AS name", "monotonically_increasing_id() AS id"))
+    links = edges.select("node", "next")
+    for end in ("node", "next"):
+        links = lookup(links, numbered.toDF(end, "id"), end, "inner")
+        links = links.drop(end).withColumnRenamed("id", end)
+    links, found = checkpointed_with(links, links=F.count("*"))
+
+    passes = []
+    while found["links"] or not passes:
+        node_bytes = 2 * found["links"] * _ROW_OVERHEAD_BYTES
+        labels, links = _contract(links, node_bytes)
+        passes.append((labels, node_bytes))
+        links, found = checkpointed_with(links, links=F.count("*"))
+        if len(passes) % (_PASSES_PER_SPOOL // 2) == 0:
+            links = spooled(links)
+
+    # Labels of different passes may be equal by chance, so each is paired with its pass.
+    final, final_bytes = None, None
+    for number, (labels, node_bytes) in reversed(list(enumerate(passes))):
+        own = F.struct(F.lit(number).alias("pass"), "label")
+        if final is not None:
+            labels = lookup(labels, final.toDF("label", "later"), "label", "left", final_bytes)
+            own = F.coalesce("later", own)
+        final, final_bytes = labels.select("node", own), node_bytes
+    named = lookup(numbered, final.toDF("id", "label"), "id", "left", final_bytes)
+    return named.selectExpr("name AS node", "label")

@@ -11,6 +11,7 @@ from tableferry.operators.descriptions import (
     DETAILS_MARKER,
     OBJECT,
     STORAGE_DETAILS,
+    call_timeline,
     complete_calls,
     current_details,
     has_error,
@@ -20,8 +21,7 @@ from tableferry.operators.descriptions import (
     size_in_bytes,
     summarize_calls,
 )
-from tableferry.operators.skew import greatest_before, hour_of, least_after, with_running
-from tableferry.sources.scratch import checkpointed
+from tableferry.operators.skew import greatest_before, least_after
 
 NOT_DESCRIBED = "not described"
 ALL = "(all)"
@@ -108,15 +108,14 @@ def merge_scan(stored: DataFrame, listing: DataFrame, lines: DataFrame) -> DataF
 def validity_periods(lines: DataFrame) -> DataFrame:
     """One row per stretch of complete calls that agree in type, provider and location."""
     time = F.col("described_at")
-    timeline = (OBJECT, ["described_at"], hour_of("described_at"))
+    timeline = call_timeline(lines)
     details = F.struct("table_type", "table_provider", "table_location").alias("details")
-    calls = checkpointed(complete_calls(lines).select(*CALL, details))
-    marked = with_running(calls, *timeline, previous=greatest_before(F.struct(time, "details")))
+    calls = complete_calls(lines).select(*CALL, details)
+    marked = timeline.with_running(calls, previous=greatest_before(F.struct(time, "details")))
     changed_at = F.when(~F.col("details").eqNullSafe(F.col("previous.details")), time)
     marked = marked.select(*CALL, "details", changed_at.alias("changed_at"))
-    placed = with_running(
+    placed = timeline.with_running(
         marked,
-        *timeline,
         last_change=greatest_before(F.col("changed_at")),
         valid_to=least_after(F.col("changed_at")),
     )

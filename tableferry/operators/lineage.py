@@ -63,7 +63,6 @@ def require_order(views: DataFrame, dependencies: DataFrame) -> DataFrame:
 
 def _judged_reads(dependencies: DataFrame, targets: DataFrame, listing: DataFrame) -> DataFrame:
     """Every direct read of a view in scope, with a ``finding`` that is null if it is sound."""
-    targets = checkpointed(targets)
     readers = targets.where("is_view").select(
         F.col("object_name").alias("view_name"), F.col("target.target_catalog").alias("catalog")
     )
@@ -102,9 +101,8 @@ def find_blocked(dependencies: DataFrame, targets: DataFrame, listing: DataFrame
 def missing_from_scope(dependencies: DataFrame, targets: DataFrame, listing: DataFrame) -> DataFrame:
     """The objects outside the mapping that views in scope need, at any depth."""
     edges = checkpointed(_as_edges(dependencies))
-    in_scope = checkpointed(targets.select("object_name", "is_view"))
-    leaving = lookup(edges, in_scope.select(F.col("object_name").alias("next")), "next", "left_anti")
-    starts = in_scope.where("is_view").select(F.col("object_name").alias("node"))
+    leaving = lookup(edges, targets.selectExpr("object_name AS next"), "next", "left_anti")
+    starts = targets.where("is_view").selectExpr("object_name AS node")
     return (
         lookup(graph.distances(edges, leaving), starts, "node", "left_semi")
         .groupBy(F.col("goal").alias("object_name"))
@@ -155,16 +153,15 @@ def estimate_impact(dependencies: DataFrame) -> DataFrame:
 def independent_groups(dependencies: DataFrame, listing: DataFrame) -> DataFrame:
     """Each listed object with the least name and the size of the group that views tie it to."""
     objects = _listed_names(listing, "node")
-    labels = graph.components(graph.within(_as_edges(dependencies), objects))
-    members = checkpointed(
-        objects.join(labels, "node", "left").select(
-            F.col("node").alias("object_name"), F.coalesce("label", "node").alias("label")
-        )
-    )
-    groups = members.groupBy("label").agg(
-        F.min("object_name").alias("group_name"), F.count("*").alias("group_size")
+    members = checkpointed(graph.components(objects, _as_edges(dependencies)))
+    linked, alone = members.where("label IS NOT NULL"), members.where("label IS NULL")
+    groups = linked.groupBy("label").agg(F.min("node"), F.count("*"))
+    return (
+        lookup(linked, groups, "label", "inner")
+        .drop("label")
+        .union(alone.select("node", "node", F.lit(1)))
+        .toDF("object_name", "group_name", "group_size")
     )
-    return lookup(members, groups, "label", "inner").drop("label")
 
 
 def reads_between_databases(dependencies: DataFrame) -> DataFrame:

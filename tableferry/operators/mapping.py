@@ -102,7 +102,7 @@ def as_mapping(rows: DataFrame) -> DataFrame:
     missing = [name for name in MAPPING.names if name not in present]
     if missing:
         raise InvalidMapping(f"The mapping lacks the column(s): {', '.join(missing)}")
-    return rows.select(*(F.col(name).cast("string").alias(name) for name in MAPPING.names))
+    return rows.selectExpr(*(f"CAST({name} AS STRING) AS {name}" for name in MAPPING.names))
 
 
 def mapping_from_query(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
@@ -137,16 +137,14 @@ def row_fault() -> Column:
 
 def with_reason(mapping: DataFrame) -> DataFrame:
     """The mapping with ``reason``: why each row must not be migrated, or null."""
-    rows = as_mapping(mapping).select(
-        "*",
-        row_fault().alias("fault"),
-        F.array(*map(clean_part, SOURCE_PARTS)).alias("source"),
-        F.array(*map(clean_part, TARGET_PARTS)).alias("target"),
-    )
+    source, target = (map(clean_part, parts) for parts in (SOURCE_PARTS, TARGET_PARTS))
+    rows = as_mapping(mapping).withColumns({"fault": row_fault(), "target": F.struct(*target)})
+    # Comparing the sources by their hashes keeps this a hash aggregate of fixed width.
+    source_hash = F.xxhash64(*source)
     contested = (
-        rows.where(F.col("fault").isNull())
+        rows.where("fault IS NULL")
         .groupBy("target")
-        .agg((F.min("source") != F.max("source")).alias("is_contested"))
+        .agg((F.min(source_hash) != F.max(source_hash)).alias("is_contested"))
         .where("is_contested")
     )
     reason = F.coalesce("fault", F.when(F.col("is_contested"), DUPLICATE_TARGET))

@@ -1,37 +1,61 @@
 """Joins and running aggregates that stay parallel when one key holds a large share of the rows."""
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-_SECONDS_PER_HOUR = 3_600
+from tableferry.sources.scratch import checkpointed
+
+# A key with about this many rows is no longer left to a single task.
+HOT_KEY_ROWS = 10_000
+
+_SAMPLED_ROWS_PER_HOT_KEY = 100
+_SIZE_UNITS = "bkmgtp"
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's limit in bytes for a broadcast side; negative if it allows none."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").lower()
+    number, unit = re.match(rf"\s*(-?\d+)([{_SIZE_UNITS}]?)", setting).groups()
+    return int(number) * 1024 ** _SIZE_UNITS.index(unit)
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: str | Sequence[str],
+    how: str = "left",
+    table_bytes: int | None = None,
 ) -> DataFrame:
-    """Equi-join ``rows``, whose keys may be skewed, to ``table``.
+    """Equi-join ``rows`` to ``table`` on keys that may be skewed.
 
-    Adaptive execution broadcasts a side that it has measured to be small, and otherwise splits
-    oversized partitions. It can split only if both sides come straight from a shuffle and nothing
-    later relies on the join's partitioning, which fails next to an aggregate on the same keys.
-    Joining on the keys' hash as well gives the join shuffles of its own.
+    A table whose measured ``table_bytes`` are within the session's limit is broadcast. Otherwise
+    adaptive execution splits oversized partitions. It can do so only if both sides come straight
+    from a shuffle and nothing later relies on the join's partitioning, which fails next to an
+    aggregate on the same keys. Joining on the keys' hash as well gives the join its own shuffles.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    left, right = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, table))
-    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
+    if table_bytes is not None and table_bytes <= broadcast_limit(rows.sparkSession):
+        return rows.join(F.broadcast(table), keys, how)
+    key_hash = F.xxhash64(*keys)
+    left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, table))
+    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of the rows before heavy per-row work, unless each has one."""
+    """Give every core a share of the rows before heavy per-row work, unless each has a file."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() >= cores:
-        return rows
-    return rows.repartition(cores, key)
+    return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores, key)
+
+
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether a sample shows a key with over ``HOT_KEY_ROWS`` rows. Only for choosing a plan."""
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
+    counts = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
+    return not counts.where(F.col("count") > fraction * HOT_KEY_ROWS).isEmpty()
 
 
 @dataclass(frozen=True)
@@ -41,57 +65,65 @@ class Running:
     value: Column
     aggregate: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
-    looks_back: bool
+    direction: Callable[[str], Column]
 
-    def over(self, value: Column, keys: Sequence[str], order: Sequence[str]) -> Column:
-        direction = F.asc if self.looks_back else F.desc
-        window = Window.partitionBy(*keys).orderBy(*map(direction, order))
+    def over(self, value: Column, keys: Sequence[str], order: str) -> Column:
+        window = Window.partitionBy(*keys).orderBy(self.direction(order))
         return self.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
 
 def greatest_before(value: Column) -> Running:
-    return Running(value, F.max, F.greatest, looks_back=True)
+    return Running(value, F.max, F.greatest, F.asc)
 
 
 def least_after(value: Column) -> Running:
-    return Running(value, F.min, F.least, looks_back=False)
+    return Running(value, F.min, F.least, F.desc)
 
 
-def sum_before(value: Column) -> Running:
-    return Running(value, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b), looks_back=True)
+@dataclass(frozen=True)
+class Timeline:
+    """The rows of each key in the sequence of a column that is unique within the key.
 
+    Keys are not null. ``is_skewed`` changes how the work is split, never the result.
+    """
 
-def hour_of(instant: str) -> Column:
-    """A ``slices`` argument of :func:`with_running` for rows ordered by time."""
-    return F.floor(F.unix_seconds(instant) / _SECONDS_PER_HOUR)
+    keys: Sequence[str]
+    order: str
+    is_skewed: bool
+
+    def with_running(self, rows: DataFrame, **columns: Running) -> DataFrame:
+        """Add running aggregates per key.
+
+        Skewed rows are first cut into even ranges of key and order. One window then runs inside
+        each piece of a key, and a second one over a single summary row per piece.
+        """
+        if not self.is_skewed:
+            return _windowed(rows, self.keys, self.order, columns)
+
+        piece = [*self.keys, "_range"]
+        ranges = rows.repartitionByRange(*self.keys, self.order)
+        ranges = checkpointed(ranges.withColumn("_range", F.spark_partition_id()))
+        summaries = ranges.groupBy(*piece).agg(
+            *(spec.aggregate(spec.value).alias(name) for name, spec in columns.items())
+        )
+        carried = (
+            spec.over(F.col(name), self.keys, "_range").alias(name)
+            for name, spec in columns.items()
+        )
+        whole = {
+            name: spec.combine(F.col(name), F.col("_carried")[name])
+            for name, spec in columns.items()
+        }
+        return (
+            _windowed(ranges, piece, self.order, columns)
+            .join(summaries.select(*piece, F.struct(*carried).alias("_carried")), piece)
+            .withColumns(whole)
+            .drop("_range", "_carried")
+        )
 
 
-def with_running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: Column, **columns: Running
+def _windowed(
+    rows: DataFrame, keys: Sequence[str], order: str, columns: dict[str, Running]
 ) -> DataFrame:
-    """Add running aggregates per key, without sorting all rows of a key in one task.
-
-    ``slices`` cuts each key's rows into pieces and must never decrease along ``order``. One window
-    runs inside each piece, and a second one over a single summary row per piece. Keys are not null.
-    """
-    piece = [*keys, "_slice"]
-    sliced = rows.withColumn("_slice", slices)
-    summaries = sliced.groupBy(*piece).agg(
-        *(spec.aggregate(spec.value).alias(name) for name, spec in columns.items())
-    )
-    outside = {name: f"_outside_{name}" for name in columns}
-    carried = summaries.select(
-        *piece,
-        *(
-            spec.over(F.col(name), keys, ["_slice"]).alias(outside[name])
-            for name, spec in columns.items()
-        ),
-    ).where(reduce(or_, (F.col(name).isNotNull() for name in outside.values())))
-    inside = {name: spec.over(spec.value, piece, order) for name, spec in columns.items()}
-    whole = {name: spec.combine(F.col(name), F.col(outside[name])) for name, spec in columns.items()}
-    return (
-        sliced.withColumns(inside)
-        .join(carried, piece, "left")
-        .withColumns(whole)
-        .drop("_slice", *outside.values())
-    )
+    running = {name: spec.over(spec.value, keys, order) for name, spec in columns.items()}
+    return rows.withColumns(running)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tableferry.errors import MigrationError
 from tableferry.functions.log_rows import ERROR, SUCCESS
 from tableferry.functions.names import SOURCE_CATALOG, SOURCE_PARTS, TARGET_PARTS, quote_text
-from tableferry.operators.definitions import REPLACE_VIEW, dependencies, object_targets, rewrite_views
+from tableferry.functions.view_text import REPLACE_VIEW
+from tableferry.operators.definitions import dependencies, object_targets, rewrite_views
 from tableferry.operators.lineage import require_order
 from tableferry.operators.mapping import (
     CONVERT,
@@ -175,7 +176,7 @@ def prepare_steps(catalogs: Catalogs, moves: DataFrame, source_catalog: str = SO
         return table_steps
 
     source = catalogs.address(source_catalog)
-    targets = checkpointed(object_targets(moves))
+    targets = object_targets(moves)
     views = targets.where("is_view").select(F.col("object_name").alias("view_name"))
     definitions = fetch_view_definitions(catalogs, views, source_catalog)
     commands = (

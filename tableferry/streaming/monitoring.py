@@ -1,6 +1,6 @@
 """Streams that follow the migration log while runs are under way."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,7 +14,6 @@ from tableferry.functions.log_rows import (
     utc_day,
 )
 from tableferry.functions.names import first_part
-from tableferry.operators.skew import greatest_before, hour_of, with_running
 from tableferry.schemas import MIGRATION_LOG
 from tableferry.sources import tables
 from tableferry.sources.scratch import checkpointed_with
@@ -129,24 +128,20 @@ def flag_unassessed(
         (~is_real() & (status == DRY_RUN_PASSED)).alias("passed"),
     )
 
+    def is_recent(condition: Column) -> Column:
+        # The events are distinct, so a target has at most three of them per run.
+        history = Window.partitionBy("target_table").orderBy(time)
+        age = F.unix_micros(time) - F.unix_micros(F.max(F.when(condition, time)).over(history))
+        return age <= within_hours * _MICROS_PER_HOUR
+
+    finding = (
+        F.when(~is_attempt | is_recent(F.col("passed")), None)
+        .when(is_recent(~is_attempt), "FAILED_DRY_RUN")
+        .otherwise("NOT_ASSESSED")
+    )
+
     def findings(known: DataFrame) -> DataFrame:
-        def is_recent(instant: str) -> Column:
-            age = F.unix_micros(time) - F.unix_micros(instant)
-            return F.coalesce(age <= within_hours * _MICROS_PER_HOUR, F.lit(False))
-
-        # Ordering by is_attempt too puts a dry run before an attempt of the same instant.
-        placed = with_running(
-            known,
-            ["target_table"],
-            ["execution_time", "is_attempt"],
-            hour_of("execution_time"),
-            assessed_at=greatest_before(F.when(~is_attempt, time)),
-            passed_at=greatest_before(F.when(F.col("passed"), time)),
-        )
-        finding = F.when(is_recent("assessed_at"), "FAILED_DRY_RUN").otherwise("NOT_ASSESSED")
-        return placed.where(is_attempt & ~is_recent("passed_at")).select(
-            "target_table", time, finding.alias("finding")
-        )
+        return known.select("target_table", time, finding.alias("finding")).dropna(subset="finding")
 
     return keep_current(
         events, findings_table, options, keys=["target_table"], summarize=_distinct, merge=_distinct, derive=findings
