@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.log_rows import or_empty
+from tableferry.functions.names import dotted
 from tableferry.operators.descriptions import (
     CALL,
     DETAILS_MARKER,
@@ -44,14 +45,14 @@ def _complete_layouts(lines: DataFrame) -> DataFrame:
     return _layouts(lines).where(F.col("marker_at").isNotNull() & ~F.col("failed")).drop("failed")
 
 
-def current_columns(lines: DataFrame) -> DataFrame:
-    """One row per column of each object's latest complete call."""
+def _column_lines(lines: DataFrame) -> DataFrame:
+    """Each object's ``columns`` in order and its ``partition_columns``, as last described."""
     ordinal = F.col("ordinal")
     is_column = ordinal < F.col("break_at")
     is_partition = (ordinal > F.col("partitions_at")) & (ordinal < F.col("marker_at"))
     column = F.struct("ordinal", "col_name", "data_type", "col_comment")
     # A set holds the columns of one table. Copies of a line collapse before the shuffle.
-    tables = (
+    return (
         lookup(lines, latest_per_object(_complete_layouts(lines)), CALL, "inner")
         .where(is_column | is_partition)
         .groupBy(*OBJECT)
@@ -60,7 +61,19 @@ def current_columns(lines: DataFrame) -> DataFrame:
             F.collect_set(F.when(is_partition, F.col("col_name"))).alias("partition_columns"),
         )
     )
-    return tables.select("*", F.posexplode("columns").alias("column_position", "line")).select(
+
+
+def column_lists(lines: DataFrame) -> DataFrame:
+    """Each ``object_name`` with its ``columns``, structs of lower-cased name and ``data_type``."""
+    columns = F.expr("transform(columns, c -> struct(lower(c.col_name) AS name, c.data_type))")
+    return _column_lines(lines).select(dotted(*OBJECT), columns).toDF("object_name", "columns")
+
+
+def current_columns(lines: DataFrame) -> DataFrame:
+    """One row per column of each object's latest complete call."""
+    numbered = F.posexplode("columns").alias("column_position", "line")
+    columns = _column_lines(lines).select("*", numbered)
+    return columns.select(
         *OBJECT,
         "column_position",
         F.col("line.col_name").alias("column_name"),

@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.operators import definitions, lineage, mapping
+from tableferry.operators.column_lineage import trace_columns
+from tableferry.operators.columns import column_lists
+from tableferry.operators.compile_check import check_views
+from tableferry.operators.view_columns import resolve_views
 from tableferry.sources.datasets import read_dataset
+from tableferry.sources.scratch import spooled
 
 
 def _definitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +32,10 @@ def _scope(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, Da
     )
 
 
+def _described(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spooled(column_lists(read_dataset(spark, data_dir, "describe_rows")))
+
+
 def view_body(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each view's definition into the rest of its header and its query."""
     return definitions.split_views(_definitions(spark, data_dir))
@@ -98,3 +107,16 @@ def migration_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def database_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which databases read from which others, to decide the order in which teams move."""
     return lineage.reads_between_databases(view_dependencies(spark, data_dir))
+
+
+def view_column_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace each column of every view, through all layers of views, to base table columns."""
+    resolved = resolve_views(view_body(spark, data_dir), _described(spark, data_dir))
+    return trace_columns(resolved, _definitions(spark, data_dir))
+
+
+def view_compile_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each view in scope would compile after its rewrite, which no dry run tries."""
+    described = _described(spark, data_dir)
+    targets = definitions.object_targets(_moves(spark, data_dir))
+    return check_views(resolve_views(view_body(spark, data_dir), described), described, targets)
