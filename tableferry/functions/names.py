@@ -63,3 +63,8 @@ def quote_text(text: str | None) -> str:
     if text is None:
         return "NULL"
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def text_list(*texts: str) -> str:
+    """SQL string literals joined by commas, as for ``IN (...)``."""
+    return ", ".join(map(quote_text, texts))

@@ -180,7 +180,7 @@ def _tables(pieces: Column, source: CatalogAddress) -> Column:
 
 def objects_read(ddl: Column, source: CatalogAddress = CatalogAddress()) -> Column:
     """The ``database.table`` of every source object that a view reads; null if it is unreadable."""
-    return F.array_compact(_tables(view_pieces(ddl), source))
+    return F.array_compact(let(view_pieces(ddl), lambda pieces: _tables(pieces, source)))
 
 
 def view_template(ddl: Column, view_name: Column, source: CatalogAddress) -> Column:

@@ -4,50 +4,47 @@ A column of a view or subquery is a node, with an edge to each column that its e
 The paths through subqueries and through other views are then one closure over that graph.
 """
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tableferry.operators import graph
 from tableferry.operators.outline import MAIN_QUERY
 from tableferry.operators.skew import lookup
-from tableferry.operators.view_columns import ResolvedViews, subquery
+from tableferry.operators.view_columns import READS_SUBQUERY, ResolvedViews, subquery
 from tableferry.sources.scratch import checkpointed
 
-_ITEM = ["view_name", "block", "item"]
+_ITEM = ["view_name", "item"]
 
 
-def _node(relation: Column, *, name: str = "NULL", position: str = "NULL") -> Column:
-    """A column: of an object by its name, and of a subquery by its position."""
-    keys = (F.expr(f"string({name}) AS name"), F.expr(f"int({position}) AS position"))
-    return F.struct(relation.alias("relation"), *keys)
+def _node(relation: str, *, name: str = "NULL", position: str = "NULL") -> str:
+    """SQL for a column: that of an object goes by its name, that of a subquery by its position."""
+    return f"struct({relation} AS relation, string({name}) AS name, int({position}) AS position)"
 
 
 def _edges(resolved: ResolvedViews, outputs: DataFrame) -> DataFrame:
-    source = F.col("source")
-    reads_subquery = source.startswith(subquery(F.lit("")))
-    by_position, by_name = _node(source, position="offset"), _node(source, name="name")
-    read = F.when(reads_subquery, by_position).otherwise(by_name).alias("next")
-
+    by_position, by_name = _node("source", position="offset"), _node("source", name="name")
+    read = f"if({READS_SUBQUERY}, {by_position}, {by_name})"
     # A qualified name says where it comes from, even if the description is missing or outdated.
-    is_stated = (F.col("qualifier") != "") & ~reads_subquery
-    named = resolved.mentions.where("clause = 'select'").where(F.col("is_found") | is_stated)
-    scalars = resolved.words.where("clause = 'select' AND opens_query")
-    reads = named.select(*_ITEM, read).union(scalars.select(*_ITEM, _node(subquery("at"), position="0")))
-
+    named = (
+        resolved.mentions.where("clause = 'select'")
+        .where(f"is_found OR qualifier <> '' AND NOT {READS_SUBQUERY}")
+        .selectExpr(*_ITEM, f"{read} AS mentioned")
+    )
+    scalars = resolved.words.where("clause = 'select' AND opens_query").selectExpr(
+        *_ITEM, _node(subquery("at"), position="0")
+    )
+    inner_column = _node(subquery("query"), position="position")
     # Behind a star of unknown width, no position can be trusted.
-    so_far = Window.partitionBy("view_name", "block").orderBy("position")
-    columns = resolved.columns.withColumn("is_open", F.bool_or("is_open").over(so_far))
-    own = F.when(F.col("query") == MAIN_QUERY, F.col("node"))
+    is_adrift = "bool_or(is_open) OVER (PARTITION BY view_name, block ORDER BY position)"
     return (
-        columns.where("NOT is_open")
-        .join(reads, _ITEM, "left")
-        .join(outputs.select("view_name", "position", "node"), ["view_name", "position"], "left")
-        .select(
-            own.otherwise(_node(F.col("relation"), position="position")).alias("node"),
-            F.when(source.isNotNull(), read).otherwise(F.col("next")).alias("next"),
+        resolved.columns.selectExpr("*", f"{is_adrift} AS is_adrift")
+        .where("NOT is_adrift")
+        .join(named.union(scalars), _ITEM, "left")
+        .join(outputs.drop("name"), ["view_name", "position"], "left")
+        .selectExpr(
+            f"if(query = {MAIN_QUERY}, node, {inner_column}) AS node",
+            f"if(source IS NULL, mentioned, {read}) AS next",
         )
         .dropna()
-        .distinct()
     )
 
 
@@ -57,10 +54,10 @@ def trace_columns(resolved: ResolvedViews, views: DataFrame) -> DataFrame:
     A base table is an object that is not among the ``views``. Columns that only filter or join are
     not traced. A column that leads to no known base column, like a constant, has one row of nulls.
     """
-    outputs = resolved.outputs.withColumn("node", _node(F.col("view_name"), name="name"))
+    outputs = resolved.outputs.selectExpr("*", f"{_node('view_name', name='name')} AS node")
     edges = checkpointed(_edges(resolved, outputs))
-    arrivals = edges.where("next.name IS NOT NULL").withColumn("view_name", F.col("next.relation"))
-    to_tables = lookup(arrivals, views.select("view_name"), "view_name", "left_anti")
+    to_objects = edges.where("next.name IS NOT NULL").selectExpr("*", "next.relation AS view_name")
+    to_tables = lookup(to_objects, views.select("view_name"), "view_name", "left_anti")
     return outputs.join(graph.distances(edges, to_tables), "node", "left").selectExpr(
         "view_name",
         "position AS column_position",

@@ -1,7 +1,7 @@
 """Foretelling which views the target catalogs would refuse, without a catalog call per view.
 
 Each check is an aggregate over :class:`tableferry.operators.view_columns.ResolvedViews` that gives
-rows of ``view_name`` and ``detail``. They err towards passing: functions are not looked up, and
+rows of a view, a problem and a detail. They err towards passing: functions are not looked up, and
 only the types of plain columns and literals are compared, by Spark's ANSI rules.
 """
 
@@ -10,12 +10,25 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableferry.functions.names import text_list
 from tableferry.operators.columns import type_family
-from tableferry.operators.outline import BOUNDARIES, COMPARISONS, MAIN_QUERY, NAME
+from tableferry.operators.outline import BOUNDARIES, COMPARISONS, MAIN_QUERY
 from tableferry.operators.skew import lookup
-from tableferry.operators.view_columns import ResolvedViews
-
-UNCHECKED = "UNCHECKED_SOURCE"
+from tableferry.operators.view_columns import READS_SUBQUERY, ResolvedViews
+
+# A view is reported with the first of these that it has. The last is no fault, only a doubt.
+PROBLEMS = (
+    "NO_DEFINITION",
+    "READS_ITSELF",
+    "UNDESCRIBED_OBJECT",
+    "UNKNOWN_COLUMN",
+    "AMBIGUOUS_COLUMN",
+    "STALE_QUALIFIER",
+    "COLUMN_COUNT",
+    "DUPLICATE_COLUMN",
+    "TYPE_MISMATCH",
+    "UNCHECKED_SOURCE",
+)
 
 # Families of types whose members convert into each other by themselves.
 _TYPE_CLASSES = {
@@ -24,17 +37,18 @@ _TYPE_CLASSES = {
     "time": ("date", "timestamp", "timestamp_ntz"),
 }
 # Functions whose arguments need a common type.
-_COMBINING = ("coalesce", "nvl", "ifnull", "array", "greatest", "least")
-
+_COMBINING = text_list("coalesce", "nvl", "ifnull", "array", "greatest", "least")
 
-def _stands_alone() -> Column:
-    return F.col("before").isin(BOUNDARIES) & F.col("after").isin(BOUNDARIES)
 
-
-def _undescribed_objects(resolved: ResolvedViews, described: DataFrame) -> DataFrame:
-    objects = resolved.sources.where("is_object").selectExpr("view_name", "source AS object_name")
-    missing = lookup(objects, described.select("object_name"), "object_name", "left_anti")
-    return missing.select("view_name", "object_name")
+def _unusable_sources(resolved: ResolvedViews, described: DataFrame) -> DataFrame:
+    known = described.selectExpr("object_name AS source", "true AS is_described")
+    problem = f"""CASE
+        WHEN source IS NULL THEN 'UNCHECKED_SOURCE'
+        WHEN source = view_name THEN 'READS_ITSELF'
+        WHEN is_described IS NULL AND NOT {READS_SUBQUERY} THEN 'UNDESCRIBED_OBJECT'
+    END"""
+    entries = lookup(resolved.sources.where("clause = 'from'"), known, "source")
+    return entries.selectExpr("view_name", problem, "coalesce(source, written)")
 
 
 def _stale_qualifiers(resolved: ResolvedViews, targets: DataFrame) -> DataFrame:
@@ -42,120 +56,130 @@ def _stale_qualifiers(resolved: ResolvedViews, targets: DataFrame) -> DataFrame:
     renamed = targets.selectExpr("object_name AS source", "target.target_table AS new_name")
     bare = resolved.mentions.where("qualifier_parts = 1 AND NOT is_aliased")
     stale = lookup(bare, renamed, "source", "inner").where("qualifier <> new_name")
-    return stale.select("view_name", "word")
+    return stale.selectExpr("view_name", "'STALE_QUALIFIER'", "word")
 
 
-def _matches(resolved: ResolvedViews) -> DataFrame:
-    """For each word that is surely a column of known sources, in how many it is ``found``."""
+def _unmatched_columns(resolved: ResolvedViews) -> DataFrame:
+    """Words that are surely columns, yet belong to none of their sources or to several."""
     doubts = resolved.words.groupBy("view_name").agg(
-        F.collect_set(F.when(F.col("is_label"), F.btrim("word", F.lit("`")))).alias("labels"),
-        F.expr("bool_or(word = '->' OR clause = 'using') AS binds_names"),
-    )
-    is_operand = F.col("before").isin(*BOUNDARIES, *COMPARISONS) & F.col("after").isin(
-        *BOUNDARIES, *COMPARISONS
+        F.expr("collect_set(if(is_label, btrim(word, '`'), NULL)) AS labels"),
+        F.expr("bool_or(word IN ('->', 'natural') OR clause = 'using') AS binds_names"),
     )
     # Any other bare word may be an alias, a lambda's variable or a column of an outer query.
-    is_sure = (F.col("qualifier") != "") | (
-        is_operand
-        & (F.col("query") == MAIN_QUERY)
-        & F.expr("NOT (binds_names OR array_contains(labels, name))")
-    )
+    is_column = f"""qualifier <> '' OR (
+        before IN ({BOUNDARIES}, {COMPARISONS}) AND after IN ({BOUNDARIES}, {COMPARISONS})
+        AND query = {MAIN_QUERY} AND NOT binds_names AND NOT array_contains(labels, name)
+    )"""
+    problem = """CASE
+        WHEN count_if(is_found) > 1 AND clause <> 'order by' THEN 'AMBIGUOUS_COLUMN'
+        WHEN count_if(NOT is_found) = count(*) THEN 'UNKNOWN_COLUMN'
+    END"""
     return (
-        resolved.mentions.where(F.col("kind") == NAME)
-        .join(doubts, "view_name")
-        .where(is_sure)
+        resolved.mentions.join(doubts, "view_name")
+        .where(is_column)
         .groupBy("view_name", "at", "word", "clause")
-        .agg(F.count_if("is_found").alias("found"), F.bool_or(F.isnull("is_found")).alias("unsure"))
-        .where("NOT unsure")
+        .agg(F.expr(problem).alias("problem"))
+        .select("view_name", "problem", "word")
     )
 
 
 def _uneven_widths(resolved: ResolvedViews) -> DataFrame:
     """Queries whose blocks differ in their number of columns, or from the view's column list."""
-    widths = (
+    declared = resolved.views.selectExpr("view_name", f"{MAIN_QUERY}", "nullif(size(declared), 0)")
+    return (
         resolved.columns.groupBy("view_name", "query", "block")
-        .agg(F.when(~F.bool_or("is_open"), F.count("*")).alias("width"))
+        .agg(F.expr("if(bool_or(is_open), NULL, count(*)) AS width"))
         .drop("block")
-    )
-    declared = resolved.views.selectExpr("view_name", str(MAIN_QUERY), "nullif(size(declared), 0)")
-    return (
-        widths.union(declared)
+        .union(declared)
         .groupBy("view_name", "query")
         .agg(F.min("width").alias("fewest"), F.max("width").alias("most"))
         .where("fewest < most")
-        .select("view_name", F.format_string("%d against %d columns", "fewest", "most"))
+        .selectExpr("view_name", "'COLUMN_COUNT'", "printf('%d against %d columns', fewest, most)")
     )
 
 
-def _type_class(data_type: Column) -> Column:
+def _repeated_names(resolved: ResolvedViews) -> DataFrame:
+    repeated = resolved.outputs.groupBy("view_name", "name").count().where("count > 1")
+    return repeated.selectExpr("view_name", "'DUPLICATE_COLUMN'", "name")
+
+
+def _type_class(data_type: str) -> Column:
     """What two types must share to have a common one. Nested types keep only their outer shape."""
     family = type_family(data_type)
     shape = F.regexp_extract(F.lower(data_type), r"\A(?:array<)*(?:map<|struct<)?", 0)
     type_class = F.when(shape != "", shape)
     for name, families in _TYPE_CLASSES.items():
         type_class = type_class.when(family.isin(*families), name)
-    return type_class.otherwise(F.when(family != "void", family))
+    return type_class.when(family != "void", family)
 
 
 def _operands(mentions: DataFrame) -> DataFrame:
-    """The typed words that meet at an operator or in a call, which is their ``place``."""
-    at, before, after, called = map(F.col, ("at", "before", "after", "called"))
-    is_extreme = called.isin("min", "max")
-    is_sole_result = (F.col("clause") == "select") & (F.col("query") != MAIN_QUERY) & (
-        F.expr("before = 'select' AND after = 'from'") | (is_extreme & (at == F.col("block") + 3))
-    )
-    compared_at = (
-        F.when(after.isin(COMPARISONS) & before.isin(BOUNDARIES), at + 1)
-        .when(before.isin(COMPARISONS) & after.isin(BOUNDARIES), at - 1)
-        .when(_stands_alone() & (called == "in") & F.col("is_nested"), F.col("bracket") - 1)
-    )
-    combined_at = (
-        F.when(is_sole_result, F.col("query") - 1)
-        .when(called.isin(*_COMBINING), F.col("bracket"))
-        .otherwise(at)
-    )
-    wanted_type = (
-        F.when(called == "extract", "date")
-        .when(called.isin("substring", "substr") & (before != "("), "int")
-        .when(called.isin("substring", "substr", "trim"), "string")
-    )
-    is_sorted = F.expr("clause = 'order by' AND NOT is_nested")
-    return mentions.where(compared_at.isNotNull() | _stands_alone()).select(
-        "view_name",
-        F.array(F.coalesce(compared_at, combined_at)).alias("place"),
-        "word",
-        F.explode(F.array("data_type", F.when(_stands_alone(), wanted_type))).alias("data_type"),
-        (compared_at.isNotNull() | is_extreme | is_sorted).alias("needs_order"),
+    """The typed words that meet at an operator or in a call, which is their ``place``.
+
+    A function's argument also meets the type that the function wants there.
+    """
+    compared_at = f"""CASE
+        WHEN after IN ({COMPARISONS}) AND before IN ({BOUNDARIES}) THEN at + 1
+        WHEN before IN ({COMPARISONS}) AND after IN ({BOUNDARIES}) THEN at - 1
+        WHEN is_alone AND is_nested AND called = 'in' THEN bracket - 1
+    END"""
+    # The one result of a subquery meets the operator before the subquery's bracket.
+    combined_at = f"""CASE
+        WHEN before = 'select' AND after = 'from' OR called IN ('min', 'max') AND at = block + 3
+            THEN query - 1
+        WHEN called IN ({_COMBINING}) THEN bracket
+        ELSE at
+    END"""
+    wanted_type = """CASE
+        WHEN NOT is_alone THEN NULL
+        WHEN called = 'extract' THEN 'date'
+        WHEN called IN ('substring', 'substr') THEN if(before = '(', 'string', 'int')
+        WHEN called = 'trim' THEN 'string'
+    END"""
+    is_sorted = "called IN ('min', 'max') OR clause = 'order by' AND NOT is_nested"
+    return (
+        mentions.selectExpr("*", f"before IN ({BOUNDARIES}) AND after IN ({BOUNDARIES}) AS is_alone")
+        .selectExpr("*", f"{compared_at} AS compared_at")
+        .where("compared_at IS NOT NULL OR is_alone")
+        .selectExpr(
+            "view_name",
+            f"array(coalesce(compared_at, {combined_at})) AS place",
+            "word",
+            f"explode(array(data_type, {wanted_type})) AS data_type",
+            f"compared_at IS NOT NULL OR {is_sorted} AS needs_order",
+        )
     )
 
 
 def _type_mismatches(resolved: ResolvedViews) -> DataFrame:
     """Values without a common type, and maps where an order is needed. Text fits any flat type."""
-    set_columns = resolved.columns.selectExpr(
-        "view_name", "array(query, position)", "name", "data_type", "false"
-    )
-    plain_columns = (
-        resolved.mentions.where("clause = 'select' AND at = item + 1 AND after IN (',', 'from')")
-        .join(resolved.columns.select("view_name", "item", "position"), ["view_name", "item"])
-        .selectExpr("view_name", "array(query, position)", "word", "data_type", "false")
-    )
-    type_class = F.col("type_class")
-    other_class = F.when(type_class != "string", type_class)
-    clashes = (
-        (F.min(other_class) != F.max(other_class))
-        | (F.bool_or(type_class == "string") & F.bool_or(type_class.endswith("<")))
-        | (F.bool_or("needs_order") & F.bool_or(F.col("data_type").ilike("%map<%")))
-    )
-    example = F.struct("type_class", F.format_string("%s (%s)", "word", "data_type").alias("text"))
-    examples = F.array_distinct(F.array(F.min(example)["text"], F.max(example)["text"]))
+    plain_items = resolved.mentions.where(
+        "clause = 'select' AND at = item + 1 AND after IN (',', 'as', 'from')"
+    ).selectExpr("view_name", "item", "word", "data_type AS item_type")
+    # The columns at one position of a query's blocks meet in a set operator.
+    results = resolved.columns.join(plain_items, ["view_name", "item"], "left").selectExpr(
+        "view_name",
+        "array(query, position)",
+        "coalesce(word, name)",
+        "coalesce(item_type, data_type)",
+        "false",
+    )
+    clashes = """
+        min(nullif(type_class, 'string')) <> max(nullif(type_class, 'string'))
+        OR bool_or(type_class = 'string') AND bool_or(endswith(type_class, '<'))
+        OR bool_or(needs_order) AND bool_or(data_type ILIKE '%map<%')
+    """
+    example = "struct(type_class, word || ' as ' || data_type AS text)"
+    examples = f"array_distinct(array(min({example}).text, max({example}).text))"
     return (
-        reduce(DataFrame.union, [_operands(resolved.mentions), set_columns, plain_columns])
+        _operands(resolved.mentions)
+        .union(results)
         .where("data_type IS NOT NULL")
-        .withColumn("type_class", _type_class(F.col("data_type")))
+        .withColumn("type_class", _type_class("data_type"))
         .groupBy("view_name", "place")
-        .agg(F.when(clashes, F.array_join(examples, " with ")).alias("detail"))
-        .where("detail IS NOT NULL")
-        .drop("place")
+        .agg(F.expr(clashes).alias("clashes"), F.expr(examples).alias("examples"))
+        .where("clashes")
+        .selectExpr("view_name", "'TYPE_MISMATCH'", "array_join(examples, ' with ')")
     )
 
 
@@ -166,29 +190,27 @@ def check_views(resolved: ResolvedViews, described: DataFrame, targets: DataFram
     the descriptions. Each view is judged by itself, as if all that it reads had been moved.
     """
     views = targets.where("is_view").selectExpr("object_name AS view_name", "target.target_name")
-    sources, matches = resolved.sources, _matches(resolved)
-    repeated = resolved.outputs.groupBy("view_name", "name").count().where("count > 1")
-    findings = {
-        "NO_DEFINITION": views.join(resolved.views, "view_name", "left_anti"),
-        "READS_ITSELF": sources.where("source = view_name").select("view_name", "written"),
-        "UNDESCRIBED_OBJECT": _undescribed_objects(resolved, described),
-        "UNKNOWN_COLUMN": matches.where("found = 0").select("view_name", "word"),
-        "AMBIGUOUS_COLUMN": matches.where("found > 1 AND clause <> 'order by'").select("view_name", "word"),
-        "STALE_QUALIFIER": _stale_qualifiers(resolved, targets),
-        "COLUMN_COUNT": _uneven_widths(resolved),
-        "DUPLICATE_COLUMN": repeated.select("view_name", "name"),
-        "TYPE_MISMATCH": _type_mismatches(resolved),
-        UNCHECKED: sources.where("source IS NULL AND clause = 'from'").select("view_name", "written"),
-    }
-    ranked = (
-        rows.toDF("view_name", "detail").selectExpr(
-            "view_name", f"struct({rank} AS rank, '{problem}' AS problem, detail) AS finding"
-        )
-        for rank, (problem, rows) in enumerate(findings.items())
-    )
-    first = reduce(DataFrame.union, ranked).groupBy("view_name").agg(F.min("finding").alias("first"))
-    problem = F.col("first.problem")
-    compiles = F.when(problem.isNull(), True).when(problem != UNCHECKED, False)
-    return views.join(first, "view_name", "left").select(
-        "view_name", "target_name", compiles.alias("compiles"), problem, "first.detail"
+    unreadable = views.join(resolved.views, "view_name", "left_anti")
+    findings = [
+        unreadable.selectExpr("view_name", "'NO_DEFINITION' AS problem", "string(NULL) AS detail"),
+        _unusable_sources(resolved, described),
+        _unmatched_columns(resolved),
+        _stale_qualifiers(resolved, targets),
+        _uneven_widths(resolved),
+        _repeated_names(resolved),
+        _type_mismatches(resolved),
+    ]
+    rank = f"array_position(array({text_list(*PROBLEMS)}), problem)"
+    gravest = (
+        reduce(DataFrame.union, findings)
+        .where("problem IS NOT NULL")
+        .groupBy("view_name")
+        .agg(F.expr(f"min(struct({rank}, problem, detail)) AS found"))
+    )
+    return views.join(gravest, "view_name", "left").selectExpr(
+        "view_name",
+        "target_name",
+        f"if(found.problem = '{PROBLEMS[-1]}', NULL, found IS NULL) AS compiles",
+        "found.problem",
+        "found.detail",
     )

@@ -1,7 +1,7 @@
 """The words of view queries as rows, each placed in its ``SELECT``, clause and list item.
 
-Running sums over brackets and "last keyword so far" windows do the placing. A window sees one
-statement, so it is never larger than the row that held the text. Parts of a statement are
+Running sums over brackets and "latest keyword so far" windows do the placing. A window sees one
+statement, so it is never larger than the row that held the text. The parts of a statement are
 identified by the position ``at`` which they start:
 
 - ``query``: the bracket around a subquery, or ``MAIN_QUERY``;
@@ -9,26 +9,34 @@ identified by the position ``at`` which they start:
 - ``item``: one entry of the block's select list or ``FROM`` list.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tableferry.functions.names import text_list
 from tableferry.functions.sql_text import COMMENT, PART, STRING, WORD_END
+from tableferry.operators.skew import spread
 
 MAIN_QUERY = -1
-NAME = "name"
 
-# SQL words and signs, by the part that they play here.
-SET_OPERATORS = ["union", "intersect", "except", "minus"]
-COMPARISONS = ["=", "==", "<>", "!=", "<", "<=", ">", ">=", "<=>", "in", "distinct from"]
-CLAUSES = ["with", "select", "from", "join", "on", "using", "lateral view", "where", "group by"]
-CLAUSES += ["having", "window", "order by", "sort by", "cluster by", "distribute by", "limit"]
-CLAUSES += ["pivot", "unpivot", "tablesample", *SET_OPERATORS]
-ITEM_ENDS = ["", ")", ",", *CLAUSES]
-BOUNDARIES = ["(", "and", "or", "when", "then", "else", "end", "for", *ITEM_ENDS]
-_OTHER_KEYWORDS = ["as", "case", "between", "like", "ilike", "rlike", "div", "partition by", "null"]
-_OTHER_KEYWORDS += ["true", "false", "current_date", "current_timestamp", "current_user"]
-_IGNORED = "all|anti|asc|both|cross|desc|distinct|full|inner|is|lateral|leading|left|natural|not"
-_IGNORED += "|outer|recursive|right|semi|trailing"
+# SQL words and signs by the part that they play here, as lists for IN (...).
+SET_OPERATORS = text_list("union", "intersect", "except", "minus")
+COMPARISONS = text_list("=", "==", "<>", "!=", "<", "<=", ">", ">=", "<=>", "in", "distinct from")
+CLAUSES = text_list(
+    *("with", "select", "from", "join", "on", "using", "tablesample", "pivot", "unpivot"),
+    *("lateral view", "where", "group by", "having", "window"),
+    *("order by", "sort by", "cluster by", "distribute by", "limit"),
+)
+ITEM_ENDS = f"'', ')', ',', {CLAUSES}, {SET_OPERATORS}"
+BOUNDARIES = f"'(', 'and', 'or', 'when', 'then', 'else', 'end', 'for', {ITEM_ENDS}"
+_OTHER_KEYWORDS = text_list(
+    *("as", "case", "between", "like", "ilike", "rlike", "div", "partition by"),
+    *("null", "true", "false", "current_date", "current_timestamp", "current_user"),
+)
+_BEFORE_RELATION = text_list("from", "join", "as", "in", "exists")
+_IGNORED = (
+    "all|anti|asc|both|cross|desc|distinct|full|inner|is|lateral|leading|left|not|outer|recursive"
+    "|right|semi|trailing"
+)
 
 _NUMBER = rf"[0-9]++(?:\.[0-9]*+)?+(?:e[+-]?[0-9]++)?+(?:bd|[lsyfd])?+{WORD_END}"
 _PHRASE = rf"(?:[a-z]++\s++by|lateral\s++view|distinct\s++from){WORD_END}"
@@ -37,107 +45,90 @@ _WORD = (
     rf"({STRING}|{_NUMBER}|{_PHRASE}|{PART}(?:\.(?:{PART}|\*))*+|->|[<>=!]++|.)"
 )
 
+# Brackets around the whole query or around a branch of a set operator open no subquery. The
+# brackets of a subquery count as words of the query around it.
+_OUTLINE = f"""
+WITH neighboured AS (
+    SELECT *,
+        lag(word, 1, '') OVER text AS before,
+        lag(word, 2, '') OVER text AS second_before,
+        lead(word, 1, '') OVER text AS after,
+        lead(word, 2, '') OVER text AS second_after,
+        lag(kind) OVER text AS kind_before,
+        sum(int(word = '(') - int(word = ')')) OVER text + int(word = ')') AS depth
+    FROM {{words}}
+    WINDOW text AS (PARTITION BY view_name ORDER BY at)
+), marked AS (
+    SELECT *,
+        kind <=> 'name' AND (kind_before IS NOT NULL OR before IN ('as', 'end', ')', ']'))
+            AS is_label,
+        word = '(' AND CASE
+            WHEN after = '('
+                THEN before IN ({_BEFORE_RELATION}) AND second_after IN ('select', 'with')
+            WHEN before = '(' AND second_before IN ('', {_BEFORE_RELATION}) THEN false
+            ELSE after IN ('select', 'with') AND before NOT IN ('', ')', {SET_OPERATORS})
+        END AS opens_query
+    FROM neighboured
+), bracketed AS (
+    SELECT *,
+        max(if(word = '(', at, NULL)) OVER same_depth AS bracket,
+        last(if(word = '(', before, NULL), true) OVER same_depth AS called,
+        word = ')' AND last(if(word = '(', opens_query, NULL), true) OVER same_depth AS closes_query
+    FROM marked
+    WINDOW same_depth AS (PARTITION BY view_name, depth ORDER BY at)
+), layered AS (
+    SELECT *,
+        sum(int(opens_query) - int(closes_query)) OVER text - int(opens_query) AS layer,
+        lag(opens_query, 1, true) OVER text AS starts_query,
+        depth - int(word = '(') AS outer_depth
+    FROM bracketed
+    WINDOW text AS (PARTITION BY view_name ORDER BY at)
+), blocked AS (
+    SELECT *,
+        max(if(starts_query, at - 1, NULL)) OVER same_layer AS query,
+        max(if(word IN ('select', 'with'), at, NULL)) OVER same_layer AS block,
+        outer_depth > last(if(word IN ('select', 'with'), outer_depth, NULL), true) OVER same_layer
+            AS is_nested,
+        if(word IN (',', {CLAUSES}, {SET_OPERATORS}), word, NULL) AS separator
+    FROM layered
+    WINDOW same_layer AS (PARTITION BY view_name, layer ORDER BY at)
+), listed AS (
+    SELECT *,
+        max(if(is_nested OR separator IS NULL, NULL, at)) OVER same_layer AS item,
+        last(if(is_nested, NULL, separator), true) OVER same_layer AS item_start,
+        last(if(is_nested, NULL, nullif(separator, ',')), true) OVER same_layer AS keyword
+    FROM blocked
+    WINDOW same_layer AS (PARTITION BY view_name, layer ORDER BY at)
+)
+SELECT view_name, query, block, item, at, word, kind, before, after, bracket, called,
+    is_label, is_nested, opens_query,
+    if(keyword = 'join' OR keyword IN ('on', 'using') AND item_start = ',', 'from', keyword)
+        AS clause
+FROM listed
+WHERE kind IS NOT NULL OR opens_query OR word = '->' OR at = item + 1
+"""
+
+
+def outline_queries(bodies: DataFrame) -> DataFrame:
+    """The names, literals, subqueries and first words of items in each ``body``, with their places.
 
-def _words(bodies: DataFrame) -> DataFrame:
-    """One row per word, whose ``kind`` is ``NAME``, the type of a literal, or null."""
-    words = F.regexp_extract_all(F.lower("body"), F.lit(_WORD), 1)
+    ``kind`` is 'name', the type of a literal, or null. ``before`` and ``after`` are the words next
+    to it. ``bracket`` is the innermost open bracket and ``called`` the word in front of that.
+    ``is_label`` marks a name that only labels what it follows, such as an alias, and ``is_nested``
+    a word within brackets of its own ``SELECT``.
+    """
     word = F.col("word")
     kind = (
-        F.when(word.isin(*BOUNDARIES, *COMPARISONS, *_OTHER_KEYWORDS), None)
-        .when(word.rlike(rf"\A(?!{_NUMBER}){PART}"), NAME)
+        F.when(F.expr(f"word IN ({BOUNDARIES}, {COMPARISONS}, {_OTHER_KEYWORDS})"), None)
+        .when(word.rlike(rf"\A(?!{_NUMBER}){PART}"), "name")
         .when(word.rlike(r"\A[0-9]"), "int")
         .when(word.rlike("\\A['\"]"), "string")
     )
-    return (
-        bodies.select("view_name", F.posexplode(words).alias("at", "word"))
+    found = F.posexplode(F.regexp_extract_all(F.lower("body"), F.lit(_WORD), 1))
+    words = (
+        spread(bodies, "view_name")
+        .select("view_name", found.alias("at", "word"))
         .withColumn("word", F.regexp_replace(word, r"\s++", " "))
         .withColumn("kind", kind)
     )
-
-
-def _so_far(*within: str) -> WindowSpec:
-    in_order = Window.partitionBy("view_name", *within).orderBy("at")
-    return in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def _latest(value: Column, condition: Column, *within: str) -> Column:
-    return F.last(F.when(condition, value), ignorenulls=True).over(_so_far(*within))
-
-
-def outline_queries(bodies: DataFrame) -> DataFrame:
-    """The names, literals, stars and subqueries of each view's ``body``, and where they stand.
-
-    ``before`` and ``after`` are the neighbouring words. ``bracket`` is the innermost open bracket
-    and ``called`` the word in front of that. ``is_label`` marks a name that only labels what it
-    follows, such as an alias, and ``is_nested`` a word within brackets of its own ``SELECT``.
-    """
-    at, word, before, after = map(F.col, ("at", "word", "before", "after"))
-    text = Window.partitionBy("view_name").orderBy("at")
-    opens, closes = word == "(", word == ")"
-
-    # Brackets around the whole query or around a branch of a set operator open no subquery.
-    starts_block, starts_relation = ["select", "with"], ["from", "join", "as", "in", "exists"]
-    wraps_branch = before.isin("", ")", *SET_OPERATORS) | (
-        (before == "(") & F.lag(word, 2, "").over(text).isin("", *starts_relation)
-    )
-    holds_branches = before.isin(starts_relation) & F.lead(word, 2, "").over(text).isin(starts_block)
-    follows_value = F.lag("kind").over(text).isNotNull() | before.isin("as", ")", "end", "]")
-    placed = (
-        _words(bodies)
-        .withColumns(
-            {
-                "before": F.lag(word, 1, "").over(text),
-                "after": F.lead(word, 1, "").over(text),
-                "depth": F.sum(opens.cast("int") - closes.cast("int")).over(_so_far())
-                + closes.cast("int"),
-            }
-        )
-        .withColumns(
-            {
-                "is_label": F.col("kind").eqNullSafe(NAME) & follows_value,
-                "opens_query": opens
-                & F.when(after == "(", holds_branches).otherwise(
-                    after.isin(starts_block) & ~wraps_branch
-                ),
-            }
-        )
-    )
-
-    opens_query = F.col("opens_query")
-    placed = placed.withColumns(
-        {
-            "bracket": _latest(at, opens, "depth"),
-            "called": _latest(before, opens, "depth"),
-            "closes_query": closes & _latest(opens_query, opens, "depth"),
-        }
-    )
-
-    # A subquery's own brackets count as words of the query around it.
-    change = opens_query.cast("int") - F.col("closes_query").cast("int")
-    placed = placed.withColumns(
-        {
-            "nesting": F.sum(change).over(_so_far()) - opens_query.cast("int"),
-            "is_first": F.lag(opens_query, 1, True).over(text),
-        }
-    )
-    level = F.col("depth") - opens.cast("int")
-    placed = placed.withColumns(
-        {
-            "query": _latest(at - 1, F.col("is_first"), "nesting"),
-            "block": _latest(at, word.isin(starts_block), "nesting"),
-            "is_nested": level > _latest(level, word.isin(starts_block), "nesting"),
-        }
-    )
-    starts_clause = ~F.col("is_nested") & word.isin(CLAUSES)
-    starts_item = starts_clause | (~F.col("is_nested") & (word == ","))
-    keyword = _latest(word, starts_clause, "nesting")
-    resumes_list = keyword.isin("on", "using") & (_latest(word, starts_item, "nesting") == ",")
-    placed = placed.withColumns(
-        {
-            "clause": F.when((keyword == "join") | resumes_list, "from").otherwise(keyword),
-            "item": _latest(at, starts_item, "nesting"),
-        }
-    )
-    is_telling = F.col("kind").isNotNull() | opens_query | word.isin("*", "->")
-    is_item_head = (at == F.col("item") + 1) & F.col("clause").isin("select", "from")
-    return placed.where(is_telling | is_item_head).drop("depth", "closes_query", "nesting", "is_first")
+    return bodies.sparkSession.sql(_OUTLINE, words=words)

@@ -46,9 +46,15 @@ def lookup(
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of the rows before heavy per-row work, unless each has a file."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores, key)
+    """Give every core a share of the rows before heavy per-row work, unless each has a file.
+
+    The number of partitions is stated, so that they are not merged again for being small.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if len(rows.inputFiles()) >= cores:
+        return rows
+    return rows.repartition(cores, key)
 
 
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:

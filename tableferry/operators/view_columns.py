@@ -1,6 +1,6 @@
 """Matching the column names in view queries to the described columns of what the views read.
 
-A *relation* is a catalog object, named ``database.table``, or a subquery, named ``view#position``.
+A *source* is a catalog object, named ``database.table``, or a subquery, named ``view#position``.
 One that cannot be known from here is null: an object of another catalog or without a database, a
 table function, a lateral view, a pivot, a join in brackets, or one whose columns are renamed.
 """
@@ -8,16 +8,18 @@ table function, a lateral view, a pivot, a join in brackets, or one whose column
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.names import SOURCE_CATALOG
 from tableferry.functions.sql_text import FILLER, GAP, PART, unquoted
 from tableferry.operators import graph
-from tableferry.operators.outline import ITEM_ENDS, MAIN_QUERY, NAME, outline_queries
+from tableferry.operators.outline import ITEM_ENDS, MAIN_QUERY, outline_queries
 from tableferry.operators.skew import lookup
 from tableferry.sources.scratch import checkpointed, checkpointed_with, spooled
 
+READS_SUBQUERY = "startswith(source, view_name || '#')"
+
 _BLOCK = ["view_name", "block"]
 _DECLARED_COLUMN = rf"\G(?:\A{GAP}\(|,){GAP}({PART})(?:{FILLER}|{PART})*+"
 
@@ -30,10 +32,10 @@ class ResolvedViews:
         views: Each ``view_name`` with the ``declared`` names of its column list, possibly none.
         words: The result of :func:`tableferry.operators.outline.outline_queries`.
         sources: Each entry of a ``FROM`` list, with its ``alias`` and the ``source`` it reads.
-        columns: Each result column of each block, at its ``position`` in its ``relation``. One that
-            a star brought in has the ``source`` whose column of the same ``name`` it is.
+        columns: Each result column of each block, at its ``position``. One that a star brought in
+            is the column at ``offset`` of its ``source``.
         outputs: The ``position`` and ``name`` of each column of a view itself.
-        mentions: Each column name and literal of the outline, once per ``source`` that it may
+        mentions: Each column name and literal among the words, once per ``source`` that it may
             belong to. ``is_found`` is null if that source's columns are not all known.
     """
 
@@ -45,60 +47,58 @@ class ResolvedViews:
     mentions: DataFrame
 
 
-def subquery(position: Column | str) -> Column:
-    """The relation name of the query that starts at a position of the row's view."""
-    return F.concat_ws("#", "view_name", position)
+def subquery(position: str) -> str:
+    """SQL for the name of the query that starts at a position of the row's view."""
+    return f"view_name || '#' || {position}"
 
 
-def _parts(word: Column | str) -> Column:
-    return F.transform(F.regexp_extract_all(word, F.lit(rf"{PART}|\*"), 0), unquoted)
+def _parts(word: str) -> Column:
+    with_backticks = F.transform(F.regexp_extract_all(word, F.lit(rf"{PART}|\*"), 0), unquoted)
+    return F.when(F.col(word).contains("`"), with_backticks).otherwise(F.split(word, r"\."))
 
 
 def _list_items(words: DataFrame) -> DataFrame:
-    """One row per entry of a list, with its ``first`` and ``last`` telling word."""
-    word = F.struct("at", _parts("word").alias("parts"), "word", "after", "is_label", "opens_query")
-    is_label = F.col("is_label") & (F.col("before") != "as")
+    """One row per entry of a list, with its first and last word: its ``head`` and ``tail``."""
+    word = "struct(at, word, kind, after, is_label, opens_query)"
     return (
-        words.where(~F.col("is_nested"))
-        .where(F.col("clause").isin("with", "select", "from", "lateral view", "pivot", "unpivot"))
+        words.where("clause IN ('with', 'select', 'from', 'lateral view', 'pivot', 'unpivot')")
+        .where("NOT is_nested AND word <> 'natural'")
         .groupBy(*_BLOCK, "query", "clause", "item")
         .agg(
-            F.min(word.withField("kind", F.col("kind"))).alias("first"),
-            F.max(word).alias("last"),
-            F.min(F.when(is_label, word)).alias("first_label"),
+            F.expr(f"min({word}) AS head"),
+            F.expr(f"max({word}) FILTER (WHERE clause <> 'lateral view' OR before = ')') AS tail"),
         )
+        .withColumns({"parts": _parts("head.word"), "label": _parts("tail.word")})
+        .withColumn("label", F.expr("try_element_at(label, -1)"))
     )
 
 
 def _sources(items: DataFrame) -> DataFrame:
-    """What each entry of a ``FROM`` list reads. ``is_object`` tells a catalog object."""
-    parts = F.col("first.parts")
+    """What each entry of a ``FROM`` list reads."""
     common_tables = (
-        items.where("clause = 'with' AND last.opens_query AND first.after = 'as'")
-        .groupBy("view_name", parts.alias("parts"))
-        .agg(F.min("last.at").alias("defined_at"))
-    )
-    is_ours = (F.size(parts) == 2) | ((F.size(parts) == 3) & (F.get(parts, 0) == SOURCE_CATALOG))
-    is_plain = F.expr("clause = 'from' AND last.after <> '(' AND first.after <> '('")
-    source = (
-        F.when(F.expr("first.opens_query AND NOT (last.is_label AND last.after = '(')"), subquery("first.at"))
-        .when(is_plain & F.col("defined_at").isNotNull(), subquery("defined_at"))
-        .when(is_plain & is_ours, F.array_join(F.slice(parts, -2, 2), "."))
+        items.where("clause = 'with' AND head.after = 'as' AND tail.opens_query")
+        .groupBy("view_name", "parts")
+        .agg(F.min("tail.at").alias("defined_at"))
     )
-    alias = F.expr("try_element_at(if(clause = 'from', last.parts, first_label.parts), -1)")
+    source = f"""CASE
+        WHEN clause <> 'from' OR tail.kind = 'name' AND tail.after = '(' THEN NULL
+        WHEN head.opens_query THEN {subquery("head.at")}
+        WHEN head.after = '(' THEN NULL
+        WHEN size(parts) = 2 OR size(parts) = 3 AND parts[0] = '{SOURCE_CATALOG}'
+            THEN array_join(slice(parts, -2, 2), '.')
+        ELSE {subquery("defined_at")}
+    END"""
     return (
         items.where("clause NOT IN ('with', 'select')")
-        .withColumn("parts", parts)
         .join(common_tables, ["view_name", "parts"], "left")
-        .select(
+        .selectExpr(
             *_BLOCK,
-            F.col("item").alias("entry"),
             "clause",
-            F.col("first.word").alias("written"),
-            F.col("last.is_label").alias("is_aliased"),
-            alias.alias("alias"),
-            source.alias("source"),
-            (is_plain & is_ours).alias("is_object"),
+            "item AS entry",
+            "head.word AS written",
+            "tail.is_label AS is_aliased",
+            "label AS alias",
+            f"{source} AS source",
         )
     )
 
@@ -110,99 +110,88 @@ def _by_qualifier(sources: DataFrame) -> DataFrame:
 
 
 def _select_lists(items: DataFrame, sources: DataFrame) -> DataFrame:
-    """One row per entry of a select list. A star has one per ``source`` that it stands for."""
-    is_column = (F.col("first.kind") == NAME) & F.col("first.after").isin(ITEM_ENDS)
-    is_star = F.col("first.word").endswith("*")
-    name = F.when(F.col("last.is_label") | is_column, F.expr("try_element_at(last.parts, -1)"))
-    qualifier = F.when(is_star, F.expr("coalesce(try_element_at(first.parts, -2), '')"))
-    return (
-        items.where("clause = 'select'")
-        .select(
-            *_BLOCK, "query", "item", subquery("query").alias("relation"), name.alias("name"), qualifier.alias("qualifier")
-        )
-        .join(_by_qualifier(sources), [*_BLOCK, "qualifier"], "left")
+    """One row per entry of a select list. A star has a ``qualifier``, and a row per source."""
+    is_column = f"head.kind = 'name' AND head.after IN ({ITEM_ENDS})"
+    entries = items.where("clause = 'select'").selectExpr(
+        *_BLOCK,
+        "query",
+        "item",
+        f"if(tail.is_label OR {is_column}, label, NULL) AS name",
+        "if(endswith(head.word, '*'), coalesce(try_element_at(parts, -2), ''), NULL) AS qualifier",
     )
+    return entries.join(_by_qualifier(sources), [*_BLOCK, "qualifier"], "left")
 
 
 def _expand_stars(entries: DataFrame, schemas: DataFrame) -> DataFrame:
     """Number the columns of each block. A star over an unknown source is one that ``is_open``."""
-    in_block = Window.partitionBy(*_BLOCK).orderBy("item", "entry", "offset")
+    in_block = "PARTITION BY view_name, block ORDER BY item, entry, offset"
+    stars = lookup(entries.where("source IS NOT NULL"), schemas, "source")
     return (
-        lookup(entries, schemas, "source")
-        .select("*", F.posexplode_outer("columns").alias("offset", "column"))
-        .select(
+        entries.where("source IS NULL")
+        .unionByName(stars, allowMissingColumns=True)
+        .selectExpr("*", "posexplode_outer(columns) AS (offset, found)")
+        .selectExpr(
             *_BLOCK,
-            "query",
-            "relation",
-            "item",
-            "source",
-            "offset",
-            (F.row_number().over(in_block) - 1).alias("position"),
-            F.expr("if(qualifier IS NULL, name, column.name) AS name"),
-            F.expr("qualifier IS NOT NULL AND column.name IS NULL AS is_open"),
-            "column.data_type",
+            *("query", "item", "source", "offset", "found.data_type"),
+            f"row_number() OVER ({in_block}) - 1 AS position",
+            "if(qualifier IS NULL, name, found.name) AS name",
+            "qualifier IS NOT NULL AND found.name IS NULL AS is_open",
         )
     )
 
 
-def _schemas(columns: DataFrame) -> DataFrame:
+def _subquery_schemas(columns: DataFrame) -> DataFrame:
     """The columns of each subquery as its first block names them; an open one has no name."""
-    column = F.expr("struct(if(is_open, NULL, coalesce(name, '')) AS name, data_type)")
-    listed = F.sort_array(F.collect_list(F.struct("position", column.alias("column"))))["column"]
+    column = "struct(if(is_open, NULL, coalesce(name, '')) AS name, data_type)"
     return (
-        columns.where(F.col("query") != MAIN_QUERY)
-        .groupBy(F.col("relation").alias("source"), "block")
-        .agg(listed.alias("columns"))
+        columns.where(f"query <> {MAIN_QUERY}")
+        .groupBy(F.expr(f"{subquery('query')} AS source"), "block")
+        .agg(F.expr(f"sort_array(collect_list(struct(position, {column} AS found))) AS listed"))
         .groupBy("source")
-        .agg(F.min_by("columns", "block").alias("columns"))
+        .agg(F.min_by("listed.found", "block"))
     )
 
 
-def _columns(entries: DataFrame, schemas: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """All result columns, and the schemas with those of subqueries added, innermost stars first."""
-    entries = checkpointed(entries)
-    stars = entries.where("source IS NOT NULL").selectExpr("relation AS node", "source AS next")
-    relations = entries.selectExpr("relation AS node").distinct()
-    levels = graph.levels(relations, lookup(stars, relations.toDF("next"), "next", "left_semi"))
-    entries = entries.join(levels.toDF("relation", "level"), "relation").fillna(0, subset="level")
-    entries, found = checkpointed_with(entries, highest=F.max("level"))
-
-    expanded = []
-    for level in range((found["highest"] or 0) + 1):
-        expanded.append(spooled(_expand_stars(entries.where(F.col("level") == level), schemas)))
-        schemas = schemas.union(_schemas(expanded[-1]))
-    return reduce(DataFrame.union, expanded), schemas
+def _by_star_depth(entries: DataFrame) -> list[DataFrame]:
+    """The entries in groups, such that a star only stands for subqueries of earlier groups."""
+    entries, found = checkpointed_with(entries, nested=F.expr(f"count_if({READS_SUBQUERY})"))
+    if not found["nested"]:
+        return [entries]
+    entries = entries.withColumn("node", F.expr(subquery("query")))
+    stars = entries.where(READS_SUBQUERY).selectExpr("node", "source AS next")
+    queries = entries.select("node").distinct()
+    levels = graph.levels(queries, graph.within(stars, queries)).fillna(0)
+    entries, found = checkpointed_with(entries.join(levels, "node"), highest=F.max("level"))
+    return [entries.where(f"level = {level}") for level in range(found["highest"] + 1)]
 
 
 def _mentions(words: DataFrame, sources: DataFrame, schemas: DataFrame) -> DataFrame:
     """Join each column name to the sources of its own block, or else to its alias further out."""
-    only_source = F.expr(
-        "if(count(source) = count(*) AND min(source) = max(source), min(source), NULL)"
-    )
+    is_one_source = "count(source) = count(*) AND min(source) = max(source)"
     aliases = (
         sources.where("alias IS NOT NULL")
         .groupBy("view_name", "alias")
-        .agg(only_source.alias("source"))
+        .agg(F.expr(f"if({is_one_source}, min(source), NULL) AS source"))
         .groupBy("view_name")
-        .agg(F.map_from_entries(F.collect_list(F.struct("alias", "source"))).alias("aliases"))
+        .agg(F.expr("map_from_entries(collect_list(struct(alias, source))) AS aliases"))
     )
     # Up to three parts qualify a column; what follows the column are fields of a struct.
-    qualifier_parts = F.expr(
-        "coalesce(array_max(filter(array(1, 2, 3),"
-        " n -> n < size(parts) AND map_contains_key(aliases, parts[n - 1]))), 0)"
+    longest_first = " ".join(
+        f"WHEN size(parts) > {size} AND map_contains_key(aliases, parts[{size - 1}]) THEN {size}"
+        for size in (3, 2, 1)
     )
     named = (
         words.where("kind IS NOT NULL AND NOT is_label AND clause NOT IN ('with', 'from')")
-        .where("after <> '(' AND before <> '.' AND NOT (called <=> 'extract' AND before = '(')")
-        .where(~F.col("word").endswith("*"))
-        .withColumn("parts", F.when(F.col("kind") == NAME, _parts("word")))
+        .where("after <> '(' AND before <> '.' AND NOT endswith(word, '*')")
+        .where("NOT (called <=> 'extract' AND before = '(')")
+        .withColumn("parts", F.when(F.expr("kind = 'name'"), _parts("word")))
         .join(aliases, "view_name", "left")
-        .withColumn("cut", qualifier_parts)
+        .withColumn("cut", F.expr(f"CASE {longest_first} WHEN kind = 'name' THEN 0 END"))
         .selectExpr(
             *words.columns,
             "parts[cut] AS name",
             "cut AS qualifier_parts",
-            "CASE WHEN cut > 0 THEN parts[cut - 1] WHEN parts IS NOT NULL THEN '' END AS qualifier",
+            "if(cut = 0, '', get(parts, cut - 1)) AS qualifier",
             "try_element_at(aliases, get(parts, cut - 1)) AS outer_source",
         )
         .join(_by_qualifier(sources), [*_BLOCK, "qualifier"], "left")
@@ -210,27 +199,21 @@ def _mentions(words: DataFrame, sources: DataFrame, schemas: DataFrame) -> DataF
     )
     return (
         lookup(named, schemas, "source")
-        .withColumn("offset", F.expr("CAST(array_position(columns.name, name) AS INT) - 1"))
+        .withColumn("offset", F.expr("int(array_position(columns.name, name)) - 1"))
         .selectExpr(
-            *words.columns,
-            "name",
-            "qualifier",
-            "qualifier_parts",
-            "is_aliased",
-            "source",
-            "offset",
+            "* EXCEPT (columns, entry, outer_source)",
             "array_contains(columns.name, name) AS is_found",
-            f"if(kind = '{NAME}', get(columns, offset).data_type, kind) AS data_type",
+            "if(kind = 'name', get(columns, offset).data_type, kind) AS data_type",
         )
     )
 
 
 def _outputs(views: DataFrame, columns: DataFrame) -> DataFrame:
     """A view's columns are named by its column list, or else by the first block of its query."""
-    declared = views.selectExpr("view_name", "-1 AS block", "posexplode(declared) AS (position, name)")
-    selected = columns.where(F.col("query") == MAIN_QUERY).select(*declared.columns)
+    names = "posexplode(declared) AS (position, name)"
+    declared = views.selectExpr("view_name", "-1 AS block", names)
     return (
-        declared.union(selected)
+        declared.union(columns.where(f"query = {MAIN_QUERY}").select(*declared.columns))
         .groupBy("view_name", "position")
         .agg(F.expr("coalesce(min_by(name, block), '_c' || position) AS name"))
     )
@@ -238,12 +221,17 @@ def _outputs(views: DataFrame, columns: DataFrame) -> DataFrame:
 
 def resolve_views(bodies: DataFrame, described: DataFrame) -> ResolvedViews:
     """Match the views' ``header_tail`` and ``body`` to the ``columns`` of each ``object_name``."""
-    declared = F.regexp_extract_all(F.lower("header_tail"), F.lit(_DECLARED_COLUMN), 1)
     bodies = checkpointed(bodies.where("body IS NOT NULL"))
-    words = spooled(outline_queries(bodies.repartition("view_name")))
-    items = checkpointed(_list_items(words))
-    sources = checkpointed(_sources(items))
-    columns, schemas = _columns(_select_lists(items, sources), described.toDF("source", "columns"))
+    declared = F.regexp_extract_all(F.lower("header_tail"), F.lit(_DECLARED_COLUMN), 1)
     views = bodies.select("view_name", F.transform(declared, unquoted).alias("declared"))
-    outputs, mentions = _outputs(views, columns), spooled(_mentions(words, sources, schemas))
-    return ResolvedViews(views, words, sources, columns, outputs, mentions)
+    words = spooled(outline_queries(bodies))
+    items = spooled(_list_items(words))
+    sources = checkpointed(_sources(items))
+
+    schemas, expanded = described.toDF("source", "columns"), []
+    for entries in _by_star_depth(_select_lists(items, sources)):
+        expanded.append(spooled(_expand_stars(entries, schemas)))
+        schemas = schemas.union(_subquery_schemas(expanded[-1]))
+    columns = reduce(DataFrame.union, expanded)
+    mentions = spooled(_mentions(words, sources, schemas))
+    return ResolvedViews(views, words, sources, columns, _outputs(views, columns), mentions)
