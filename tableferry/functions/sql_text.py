@@ -20,7 +20,7 @@ DOT = rf"{GAP}\.{GAP}"
 PART = rf"(?:[{WORD_CHARACTERS}]++|(?:`[^`]*+`)++)"
 OBJECT_NAME = rf"{PART}(?:{DOT}{PART}){{0,2}}+(?!\.)"
 
-# Anything but a name, a round bracket or a comma. It stops at an unclosed string or comment.
+# Anything but a name, a bracket or a comma. It stops at an unclosed string or comment.
 FILLER = rf"""[^{WORD_CHARACTERS}(),'"`/-]++|{STRING}|{COMMENT}|-|/(?!\*)"""
 
 

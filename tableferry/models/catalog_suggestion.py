@@ -58,7 +58,8 @@ def suggest_catalogs(moves: DataFrame, listing: DataFrame) -> DataFrame:
     mapped = moves.groupBy("source_database", "source_table").agg(F.min("target_catalog"))
     objects = listed_objects(listing).join(mapped.toDF(*OBJECT, "catalog"), list(OBJECT), "left")
     objects = checkpointed(objects)
-    votes = checkpointed(objects.groupBy("db_name", "catalog").agg((F.count("*") * _VOTE).alias("votes")))
+    votes = objects.groupBy("db_name", "catalog").agg((F.count("*") * _VOTE).alias("votes"))
+    votes = checkpointed(votes)
 
     # Taking one vote away can only let the second catalog pass the first, so two are enough.
     contender = F.struct((-F.col("votes")).alias("deficit"), "catalog")

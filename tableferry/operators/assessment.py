@@ -5,12 +5,8 @@ from pyspark.sql import functions as F
 
 from tableferry.functions.log_rows import DRY_RUN_PASSED, ERROR, NOT_ASSESSED, or_empty
 from tableferry.functions.names import SOURCE_PARTS, TARGET_PARTS
-from tableferry.operators.definitions import (
-    dependencies,
-    object_targets,
-    retarget_tables,
-    rewrite_views,
-)
+from tableferry.functions.table_text import renamed_table
+from tableferry.operators.definitions import dependencies, object_targets, rewrite_views
 from tableferry.operators.descriptions import listed_objects
 from tableferry.operators.lineage import view_levels
 from tableferry.operators.mapping import (
@@ -46,11 +42,12 @@ def _instruction(action: Column) -> Column:
 
 def _with_is_listed(moves: DataFrame, listing: DataFrame) -> DataFrame:
     source = ["source_database", "source_table"]
-    return lookup(moves, listed_objects(listing).toDF(*source).withColumn("is_listed", F.lit(True)), source)
+    listed = listed_objects(listing).toDF(*source).withColumn("is_listed", F.lit(True))
+    return lookup(moves, listed, source)
 
 
 def refusals(invalid: DataFrame) -> DataFrame:
-    """An error outcome for each mapping row with a ``reason``, under its names as they were typed."""
+    """An error outcome for each mapping row with a ``reason``, under its names as typed."""
     outcome = {
         "source_table": F.concat_ws(".", *SOURCE_PARTS),
         "target_table": F.concat_ws(".", *TARGET_PARTS),
@@ -66,7 +63,8 @@ def assess_in_place(
 ) -> DataFrame:
     """One outcome for each move whose files stay in place: would registering it be refused?"""
     existing = target_objects.select("target_name", F.col("table_type").alias("existing_type"))
-    rows = lookup(_with_is_listed(moves.where(policy.stays_in_place()), listing), existing, "target_name")
+    in_place = _with_is_listed(moves.where(policy.stays_in_place()), listing)
+    rows = lookup(in_place, existing, "target_name")
     status = (
         F.when(F.col("table_provider") == SERDE_PROVIDER, NOT_ASSESSED)
         .when(F.col("is_listed").isNull(), SOURCE_MISSING)
@@ -86,7 +84,11 @@ def assess_in_place(
 
 
 def script_steps(
-    moves: DataFrame, views: DataFrame, listing: DataFrame, table_defs: DataFrame, view_defs: DataFrame
+    moves: DataFrame,
+    views: DataFrame,
+    listing: DataFrame,
+    table_defs: DataFrame,
+    view_defs: DataFrame,
 ) -> DataFrame:
     """One step per distinct move, with its ``phase``, ``level``, ``state`` and ``command``.
 
@@ -95,23 +97,23 @@ def script_steps(
     """
     action = F.col("action")
     step = ["source_name", "target_name", "action"]
-    targets = object_targets(moves)
-    steps = moves.where(action != UNROUTED).select(*step, "object_name", "source_database", "source_table")
-    steps = checkpointed(_with_is_listed(steps.dropDuplicates(step), listing))
+    distinct = moves.select(*step, "object_name", "source_database", "source_table").distinct()
+    steps = checkpointed(_with_is_listed(distinct.where(action != UNROUTED), listing))
 
-    recreated = retarget_tables(steps, table_defs).withColumn("action", F.lit(RECREATE))
-    command = F.when(action == RECREATE, F.col("command")).otherwise(_instruction(action))
+    replayed = renamed_table(F.col("ddl"), F.col("target_name"))
+    recreated = lookup(steps.where(action == RECREATE), table_defs, "source_name")
     table_steps = (
-        steps.where(action != CREATE_VIEW)
-        .join(recreated, step, "left")
-        .withColumns({"command": command, "level": F.lit(0)})
+        steps.where(~action.isin(RECREATE, CREATE_VIEW))
+        .withColumn("command", _instruction(action))
+        .unionByName(recreated.withColumn("command", replayed).drop("ddl"))
+        .withColumn("level", F.lit(0))
     )
-    view_commands = (
-        rewrite_views(view_defs, targets)
+    view_steps = (
+        rewrite_views(view_defs, object_targets(moves))
         .join(view_levels(views, dependencies(view_defs)), "view_name", "left")
         .withColumnRenamed("view_name", "object_name")
+        .join(steps.where(action == CREATE_VIEW), ["object_name", "target_name"])
     )
-    view_steps = steps.where(action == CREATE_VIEW).join(view_commands, ["object_name", "target_name"])
 
     state = (
         F.when(action == UNSUPPORTED, UNSUPPORTED)

@@ -46,7 +46,7 @@ def require_owner(owner: str | None) -> str:
 
 
 def ownership_changes(log: DataFrame, owner: str | None, batch_id: int | None = None) -> DataFrame:
-    """The targets of a real batch with their new owner. ``status`` lets callers skip failed ones."""
+    """The targets of a real batch with their new owner. ``status`` tells the failed ones."""
     new_owner = F.lit(require_owner(owner)).alias("owner")
     return rows_of_batch(log, batch_id).where(is_real()).select("target_table", "status", new_owner)
 
@@ -55,7 +55,8 @@ def summarize_batches(log: DataFrame) -> DataFrame:
     """One row per batch. More than one of ``runs`` means that two runs took the same id."""
     status = F.col("status")
     facts = ("batch_id", "execution_time", "dry_run", "status", lowered("target_table"))
-    distinct_rows = log.groupBy(*facts, *row_digest(MIGRATION_LOG)).agg(F.count("*").alias("copies"))
+    copies = F.count("*").alias("copies")
+    distinct_rows = log.groupBy(*facts, *row_digest(MIGRATION_LOG)).agg(copies)
     return distinct_rows.groupBy("batch_id").agg(
         F.count_distinct("execution_time").alias("runs"),
         F.min("execution_time").alias("started_at"),
@@ -184,7 +185,8 @@ def sample_migrated(log: DataFrame, per_group: int = 10, seed: int = 0) -> DataF
         .withColumn("target_catalog", first_part("target_table"))
     )
     # Spark applies a limit on row_number in every task before the shuffle.
-    lottery = Window.partitionBy(*group).orderBy(F.xxhash64(F.lit(seed), "target_table"), "target_table")
-    drawn = targets.withColumn("draw", F.row_number().over(lottery)).where(F.col("draw") <= per_group)
+    ticket = F.xxhash64(F.lit(seed), "target_table")
+    draw = F.row_number().over(Window.partitionBy(*group).orderBy(ticket, "target_table"))
+    drawn = targets.withColumn("draw", draw).where(F.col("draw") <= per_group)
     populations = targets.groupBy(*group).agg(F.count("*").alias("population"))
     return drawn.join(populations, group).select("target_table", *group, "population")

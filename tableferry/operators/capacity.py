@@ -15,8 +15,9 @@ _QUANTILE_SKETCH_SIZE = 8_192
 
 
 def sized_copies(moves: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each table to be copied, with the ``size_bytes`` of its latest description; null if unknown."""
-    sizes = current_details(lines, ["statistics"]).select(*OBJECT, size_in_bytes().alias("size_bytes"))
+    """Each table to be copied, with the ``size_bytes`` last described; null if unknown."""
+    size = size_in_bytes().alias("size_bytes")
+    sizes = current_details(lines, ["statistics"]).select(*OBJECT, size)
     copies = moves.where(F.col("action") == COPY).select("source_database", "source_table")
     return copies.distinct().toDF(*OBJECT).join(sizes, list(OBJECT), "left")
 

@@ -137,8 +137,9 @@ def _operands(mentions: DataFrame) -> DataFrame:
         WHEN called = 'trim' THEN 'string'
     END"""
     is_sorted = "called IN ('min', 'max') OR clause = 'order by' AND NOT is_nested"
+    is_alone = f"before IN ({BOUNDARIES}) AND after IN ({BOUNDARIES})"
     return (
-        mentions.selectExpr("*", f"before IN ({BOUNDARIES}) AND after IN ({BOUNDARIES}) AS is_alone")
+        mentions.selectExpr("*", f"{is_alone} AS is_alone")
         .selectExpr("*", f"{compared_at} AS compared_at")
         .where("compared_at IS NOT NULL OR is_alone")
         .selectExpr(

@@ -252,8 +252,8 @@ def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each distinct ``node`` with a ``label`` shared by all nodes connected to it; null if none is.
 
     Direction is ignored, and so are edges with an end outside the nodes. Each pass shrinks any
-    graph by a constant factor in expectation (Łącki, Mirrokni and Włodarczyk, "Connected Components
-    at Scale via Local Contractions", 2018).
+    graph by a constant factor in expectation (Łącki, Mirrokni and Włodarczyk, "Connected
+    Components at Scale via Local Contractions", 2018).
     """
     numbered = checkpointed(nodes.selectExpr("node AS name", "monotonically_increasing_id() AS id"))
     links = edges.select("node", "next")

@@ -87,7 +87,7 @@ def check_reads(dependencies: DataFrame, targets: DataFrame, listing: DataFrame)
 
 
 def find_blocked(dependencies: DataFrame, targets: DataFrame, listing: DataFrame) -> DataFrame:
-    """The views in scope that read, at any depth, an object that will not be in the new catalogs."""
+    """The views in scope that read, at any depth, an object that will not be moved."""
     edges = checkpointed(_as_edges(_judged_reads(dependencies, targets, listing)))
     reached = graph.distances(edges, edges.where(F.col("finding").isin(*BLOCKING_FINDINGS)))
     nearest = F.min(F.struct("distance", F.col("goal").alias("nearest_blocker")))
@@ -98,7 +98,9 @@ def find_blocked(dependencies: DataFrame, targets: DataFrame, listing: DataFrame
     )
 
 
-def missing_from_scope(dependencies: DataFrame, targets: DataFrame, listing: DataFrame) -> DataFrame:
+def missing_from_scope(
+    dependencies: DataFrame, targets: DataFrame, listing: DataFrame
+) -> DataFrame:
     """The objects outside the mapping that views in scope need, at any depth."""
     edges = checkpointed(_as_edges(dependencies))
     leaving = lookup(edges, targets.selectExpr("object_name AS next"), "next", "left_anti")
@@ -113,7 +115,7 @@ def missing_from_scope(dependencies: DataFrame, targets: DataFrame, listing: Dat
 
 
 def base_tables(views: DataFrame, dependencies: DataFrame) -> DataFrame:
-    """The objects, other than ``views``, that each view finally reads, and how far away they are."""
+    """The objects, other than ``views``, that each view finally reads, and their distance."""
     edges = checkpointed(_as_edges(dependencies))
     to_tables = lookup(edges, views.select(F.col("view_name").alias("next")), "next", "left_anti")
     return graph.distances(edges, to_tables).toDF("view_name", "base_table", "distance")

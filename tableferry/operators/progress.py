@@ -17,7 +17,8 @@ def open_moves(moves: DataFrame, log: DataFrame) -> DataFrame:
     time = F.col("execution_time")
     history = (
         real_attempts(log, "source_table", "target_table")
-        .groupBy(F.col("source_table").alias("source_name"), F.col("target_table").alias("target_name"))
+        .withColumnsRenamed({"source_table": "source_name", "target_table": "target_name"})
+        .groupBy("source_name", "target_name")
         .agg(
             F.count("*").alias("attempts"),
             F.max(time).alias("last_attempt"),
@@ -39,7 +40,7 @@ def open_moves(moves: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def daily_progress(moves: DataFrame, log: DataFrame) -> DataFrame:
-    """For each target catalog and day: targets first migrated, their running total, and the rest."""
+    """Per target catalog and day: targets first migrated, their running total, and the rest."""
     first_success = (
         log.where(is_real_success())
         .groupBy(F.lower("target_table").alias("target_name"))

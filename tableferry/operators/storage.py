@@ -38,8 +38,9 @@ def find_overlaps(external_rows: DataFrame) -> DataFrame:
     parents = enclosing.groupBy("folder").agg(F.max("path").alias("parent_path"))
     return (
         lookup(paths.join(enclosed, "path", "left"), parents, "folder")
-        .select("path", "sources", F.zeroifnull("enclosed_paths").alias("enclosed_paths"), "parent_path")
-        .where((F.col("sources") > 1) | (F.col("enclosed_paths") > 0) | F.isnotnull("parent_path"))
+        .where("sources > 1 OR enclosed_paths > 0 OR parent_path IS NOT NULL")
+        .select("path", "sources", "enclosed_paths", "parent_path")
+        .fillna(0, subset="enclosed_paths")
     )
 
 
@@ -50,7 +51,8 @@ def _with_covering_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
         F.min(F.struct(folder, "root_url", "points_to")).alias("root")
     )
     candidates = rows.withColumn("folder", F.explode(path_and_ancestors(F.col("url"))))
-    return lookup(candidates, per_folder, "folder").groupBy(*rows.columns).agg(F.max("root").alias("root"))
+    covered = lookup(candidates, per_folder, "folder")
+    return covered.groupBy(*rows.columns).agg(F.max("root").alias("root"))
 
 
 def check_coverage(external_rows: DataFrame, storage_roots: DataFrame) -> DataFrame:

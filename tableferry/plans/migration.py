@@ -1,14 +1,11 @@
 """The migration run: check the mapping, assess or move every object, and log each outcome."""
 
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import groupby
-from operator import itemgetter
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.functions.log_rows import is_real_success
 from tableferry.functions.names import SOURCE_PARTS, TARGET_PARTS, dotted
 from tableferry.operators.assessment import assess_in_place, refusals
 from tableferry.operators.audit import ownership_changes, require_owner
@@ -22,13 +19,13 @@ from tableferry.operators.mapping import (
     require_allowed_targets,
     with_reason,
 )
-from tableferry.plans.movement import attempt_steps, in_working_order, prepare_steps
-from tableferry.schemas import OUTCOMES, TARGET_OBJECTS
+from tableferry.plans.work_list import prepare_steps, without_successes, work_through
+from tableferry.schemas import TARGET_OBJECTS
 from tableferry.sources.catalog_reader import describe_in_bulk, list_objects
 from tableferry.sources.catalogs import Catalogs
-from tableferry.sources.migration_log import Batch, MigrationLog
+from tableferry.sources.migration_log import MigrationLog
 from tableferry.sources.scratch import checkpointed, checkpointed_with
-from tableferry.sources.statements import DEFAULT_WORKERS, local_rows, write_in_chunks
+from tableferry.sources.statements import DEFAULT_WORKERS, local_rows
 from tableferry.sources.tables import store
 
 
@@ -70,7 +67,7 @@ def migrate(
     Args:
         mapping: Rows with the nine mapping columns.
         owner: The principal that should own the targets.
-        log_table: The migration log, created if absent and compacted afterwards.
+        log_table: The migration log, created if absent and compacted after a real run.
         dry_run: The run is real only if this is ``False`` or that word in any case.
         catalogs: Where the mapping's names live. By default, the session's own catalogs.
         policy: Which locations stay in place, and which formats are copied or converted.
@@ -105,10 +102,10 @@ def migrate(
         seen = snapshot or take_snapshot(catalogs, moves)
         log.record(assess_in_place(moves, seen.listing, seen.target_objects, policy), batch)
     else:
-        steps = _without_successes(steps, log.rows()) if resume else steps
-        _run_phases(catalogs, steps.where(F.col("phase") <= last_phase), log, batch, workers)
+        steps = without_successes(steps, log.rows()) if resume else steps
+        work_through(catalogs, steps.where(F.col("phase") <= last_phase), log, batch, workers)
+        log.compact()
 
-    log.compact()
     if worklist_table:
         store(ownership_changes(log.rows(), owner, batch.batch_id), worklist_table)
     return log.rows(batch)
@@ -124,7 +121,8 @@ def take_snapshot(catalogs: Catalogs, moves: DataFrame) -> Snapshot:
 
     names = (row[0] for row in moves.select("target_catalog").distinct().toLocalIterator())
     nothing = local_rows(catalogs.spark, [], TARGET_OBJECTS).select("target_name", "table_type")
-    return Snapshot(list_objects(catalogs), reduce(DataFrame.union, map(objects_of, names), nothing))
+    target_objects = reduce(DataFrame.union, map(objects_of, names), nothing)
+    return Snapshot(list_objects(catalogs), target_objects)
 
 
 def copy_database(
@@ -136,7 +134,7 @@ def copy_database(
 ) -> DataFrame:
     """Copy every table of one ``(catalog, database)`` to another, and return the log rows.
 
-    Each becomes a managed table in its own format, whatever its type and schema. Views are left out.
+    Each becomes a managed table in its own format, whatever its schema. Views are left out.
     """
     listing = list_objects(catalogs, source[0], databases=[source[1]])
     tables = current_details(describe_in_bulk(catalogs, listing, source[0]))
@@ -154,21 +152,5 @@ def run_steps(
     """Carry out a prepared work list as one real batch, and return its log rows."""
     log = MigrationLog(catalogs.spark, log_table)
     batch = log.begin(dry_run=False)
-    _run_phases(catalogs, steps, log, batch, workers)
+    work_through(catalogs, steps, log, batch, workers)
     return log.rows(batch)
-
-
-def _without_successes(steps: DataFrame, log: DataFrame) -> DataFrame:
-    done = log.where(is_real_success()).select(
-        F.lower("source_table").alias("source_name"), F.lower("target_table").alias("target_name")
-    )
-    return checkpointed(steps.join(done.distinct(), done.columns, "left_anti"))
-
-
-def _run_phases(
-    catalogs: Catalogs, steps: DataFrame, log: MigrationLog, batch: Batch, workers: int
-) -> None:
-    """Attempt the steps; each phase is wholly in the log before the next one starts."""
-    for _, phase in groupby(in_working_order(steps), itemgetter("phase")):
-        outcomes = attempt_steps(catalogs, phase, workers)
-        write_in_chunks(catalogs.spark, outcomes, OUTCOMES, partial(log.record, batch=batch))

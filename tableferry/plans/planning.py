@@ -25,13 +25,19 @@ from tableferry.sources.tables import store
 UNKNOWN = "UNKNOWN"
 
 
-def store_mapping(spark: SparkSession, query: str, mapping_table: str, **tables: DataFrame) -> DataFrame:
+def store_mapping(
+    spark: SparkSession, query: str, mapping_table: str, **tables: DataFrame
+) -> DataFrame:
     """Run the query that chooses what moves where, and store it so that later steps agree."""
     return store(mapping_from_query(spark, query, **tables), mapping_table)
 
 
 def plan_from_scan(
-    listing: DataFrame, lines: DataFrame, target_catalog: str, database: str, policy: Policy = Policy()
+    listing: DataFrame,
+    lines: DataFrame,
+    target_catalog: str,
+    database: str,
+    policy: Policy = Policy(),
 ) -> DataFrame:
     """Plan to move every listed object to one catalog, and count the actions of each database.
 
@@ -43,13 +49,20 @@ def plan_from_scan(
     mapping = store(same_name_mapping(inventory, target_catalog), f"{database}.mapping")
     require_allowed_targets(mapping)
 
-    unknown = inventory.where(F.col("error") != "").select(*OBJECT, F.lit(UNKNOWN)).toDF(*source, "instead")
-    plan = with_plan(mapping, policy).join(unknown, source, "left")
-    plan = plan.withColumn("action", F.coalesce("instead", "action"))
-    plan = store(plan.select(*MAPPING.names, "source_name", "target_name", "action", "phase"), f"{database}.plan")
-
-    counts = plan.groupBy(F.col("source_database").alias("db_name"), "action").agg(F.count("*").alias("objects"))
-    return counts.withColumn("share", F.col("objects") / F.sum("objects").over(Window.partitionBy("db_name")))
+    undescribed = inventory.where("error <> ''").select(*OBJECT, "error").toDF(*source, "error")
+    action = F.when(F.col("error").isNull(), F.col("action")).otherwise(UNKNOWN)
+    plan = (
+        with_plan(mapping, policy)
+        .join(undescribed, source, "left")
+        .select(*MAPPING.names, "source_name", "target_name", action.alias("action"), "phase")
+    )
+    share = F.col("objects") / F.sum("objects").over(Window.partitionBy("db_name"))
+    return (
+        store(plan, f"{database}.plan")
+        .groupBy(F.col("source_database").alias("db_name"), "action")
+        .agg(F.count("*").alias("objects"))
+        .withColumn("share", share)
+    )
 
 
 def write_script(

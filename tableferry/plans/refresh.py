@@ -1,25 +1,31 @@
 """Bringing an outdated copy in line with its source before cut-over."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tableferry.errors import MigrationError
 from tableferry.functions.names import quote_name
 from tableferry.operators.comparison import as_stored_partitions, compare_partitions, in_partitions
 from tableferry.sources import tables
+from tableferry.sources.partitions import drop_partitions
 from tableferry.sources.scratch import checkpointed_with
+from tableferry.sources.table_specs import TableSpec
 
 ADDED, REMOVED, KEPT, REWRITTEN = "ADDED", "REMOVED", "KEPT", "REWRITTEN"
 
 
-def refresh_copy(source: DataFrame, target_table: str, partition_by: Sequence[str]) -> DataFrame:
+def refresh_copy(source: DataFrame, target_table: str) -> DataFrame:
     """Rewrite only the partitions of the target that differ, and return each one's ``change``.
 
     Outdated partitions are dropped and then written from the source. What a stop leaves undone
     still differs, so running the refresh again finishes it.
     """
     spark = source.sparkSession
+    spec = TableSpec.of(spark, target_table)
+    partition_by = spec.partition_columns
+    # Dropping a partition of an external table would leave its files to be read again.
+    if spec.kind != "MANAGED" or not partition_by:
+        raise MigrationError(f"{target_table} is not a partitioned managed table; copy it anew")
     keys = [quote_name(name) for name in partition_by]
     change = (
         F.when(F.col("is_equal"), KEPT)
@@ -34,7 +40,7 @@ def refresh_copy(source: DataFrame, target_table: str, partition_by: Sequence[st
     )
 
     outdated = changes.where(is_outdated).select(*(F.col(key).cast("string") for key in keys))
-    tables.drop_partitions(spark, target_table, (row.asDict() for row in outdated.toLocalIterator()))
+    drop_partitions(spark, target_table, map(Row.asDict, outdated.toLocalIterator()))
     if found["wanted"]:
         rows = as_stored_partitions(source, partition_by)
         rows = in_partitions(rows, changes.where(is_wanted).select(*keys))

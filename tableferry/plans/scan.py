@@ -19,6 +19,7 @@ from tableferry.sources import tables
 from tableferry.sources.catalog_reader import describe_each, describe_in_bulk, list_objects
 from tableferry.sources.catalogs import Catalogs
 from tableferry.sources.scratch import checkpointed
+from tableferry.sources.versions import switch_contents
 
 CURRENT_INVENTORY = struct_of(**dict.fromkeys((*OBJECT, *STORAGE_DETAILS, "change"), TEXT))
 
@@ -77,7 +78,7 @@ def upsert_scan(listing: DataFrame, lines: DataFrame, table: str) -> DataFrame:
     """Merge a scan into a table of one row per object. A stop leaves the table as it was."""
     spark = listing.sparkSession
     tables.create_if_absent(spark, table, CURRENT_INVENTORY)
-    tables.switch_contents(merge_scan(tables.read_table(spark, table), listing, lines), table)
+    switch_contents(merge_scan(tables.read_table(spark, table), listing, lines), table)
     return spark.table(table)
 
 

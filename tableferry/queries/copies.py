@@ -1,7 +1,6 @@
 """Whether copied tables hold the rows of their sources, and making them do so."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +40,7 @@ def copy_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     source, outdated = read_datasets(spark, data_dir, *_SIDES)
     table = new_table_name(spark, "copy")
     store(outdated, table, _PARTITION)
-    changes = refresh_copy(source, table, _PARTITION).fillna("", subset="site")
+    changes = refresh_copy(source, table).fillna("", subset="site")
     contents = (
         read_table(spark, table)
         .fillna("", subset="site")
@@ -68,9 +67,5 @@ def copy_database(
         spark.catalog.createTable(catalogs.identifier(*source, name), path, "parquet")
 
     migration.copy_database(catalogs, source, target, new_table_name(spark, "migration_log"))
-
-    def profile(name: str) -> DataFrame:
-        copy = spark.table(catalogs.identifier(*target, name))
-        return comparison.profile_columns(copy).select(F.lit(name).alias("table_name"), "*")
-
-    return reduce(DataFrame.union, map(profile, tables))
+    copies = {name: spark.table(catalogs.identifier(*target, name)) for name in tables}
+    return comparison.profile_columns(copies)

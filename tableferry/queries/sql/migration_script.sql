@@ -7,7 +7,8 @@ WITH steps AS (
     FROM valid_moves m
     LEFT JOIN view_rewrite v ON v.view_name = m.object_name
     LEFT JOIN view_order o ON o.view_name = m.object_name
-    LEFT JOIN table_ddl_retarget t ON t.source_name = m.source_name AND t.target_name = m.target_name
+    LEFT JOIN table_ddl_retarget t
+        ON t.source_name = m.source_name AND t.target_name = m.target_name
     WHERE action <> 'UNROUTED' AND (action <> 'CREATE_VIEW' OR m.target_name = v.target_name)
 )
 SELECT source_name, target_name, action, phase, level,

@@ -1,7 +1,8 @@
 -- uses: call_lines, calls
 WITH pairs AS (
     SELECT db_name, table_name, described_at,
-        lag(described_at) OVER (PARTITION BY db_name, table_name ORDER BY described_at) AS earlier_at
+        lag(described_at) OVER (PARTITION BY db_name, table_name ORDER BY described_at)
+            AS earlier_at
     FROM calls
     WHERE is_complete
     QUALIFY earlier_at IS NOT NULL

@@ -33,7 +33,8 @@ WITH tokens AS (
             ''
         ) AS partition_columns,
         coalesce(
-            max(TRY_CAST(word AS INT)) FILTER (depth = 0 AND earlier = 'into' AND later = 'buckets'),
+            max(TRY_CAST(word AS INT))
+                FILTER (depth = 0 AND earlier = 'into' AND later = 'buckets'),
             0
         ) AS buckets,
         coalesce(

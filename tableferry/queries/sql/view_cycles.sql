@@ -2,7 +2,8 @@
 WITH RECURSIVE reach(view_name, reached) AS (
     SELECT * FROM mapped_view_edges
     UNION
-    SELECT r.view_name, e.dependency FROM reach r JOIN mapped_view_edges e ON e.view_name = r.reached
+    SELECT r.view_name, e.dependency
+    FROM reach r JOIN mapped_view_edges e ON e.view_name = r.reached
 ), members AS (
     SELECT a.view_name, min(a.reached) AS cycle_id
     FROM reach a JOIN reach b ON b.view_name = a.reached AND b.reached = a.view_name

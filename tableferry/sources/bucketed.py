@@ -17,7 +17,9 @@ DEFAULT_BUCKETS = 8
 _BUCKETS_PROPERTY = "tableferry.buckets"
 
 
-def read_buckets(spark: SparkSession, table: str, buckets: Sequence[int] | None = None) -> DataFrame:
+def read_buckets(
+    spark: SparkSession, table: str, buckets: Sequence[int] | None = None
+) -> DataFrame:
     """The rows of a :class:`BucketedTable`, or of some of its buckets."""
     rows = read_table(spark, table)
     return (rows if buckets is None else rows.where(F.col(BUCKET).isin(list(buckets)))).drop(BUCKET)
@@ -39,13 +41,14 @@ class BucketedTable:
         buckets: int = DEFAULT_BUCKETS,
     ):
         self.table = table
-        create_if_absent(spark, table, StructType([*schema, StructField(BUCKET, IntegerType())]), [BUCKET])
+        with_bucket = StructType([*schema, StructField(BUCKET, IntegerType())])
+        create_if_absent(spark, table, with_bucket, [BUCKET])
         properties = dict(spark.sql(f"SHOW TBLPROPERTIES {table}").collect())
         self.buckets = int(properties.get(_BUCKETS_PROPERTY, buckets))
         if _BUCKETS_PROPERTY not in properties:
-            partitions = " ".join(f"PARTITION ({BUCKET} = {n})" for n in range(self.buckets))
+            partitions = " ".join(f"PARTITION ({BUCKET} = {n})" for n in range(buckets))
             spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
-            spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{_BUCKETS_PROPERTY}' = '{self.buckets}')")
+            spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{_BUCKETS_PROPERTY}' = {buckets})")
         self._columns = schema.names
         self._bucket = F.pmod(F.xxhash64(*keys), F.lit(self.buckets)).cast("int").alias(BUCKET)
         self._root = table_details(spark, table)["Location"]
@@ -55,7 +58,7 @@ class BucketedTable:
     def upsert(self, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> list[int]:
         """Replace the touched buckets by the ``merge`` of their rows and the changes; return them.
 
-        If merging the same changes twice equals merging them once, a stopped upsert can be repeated.
+        If merging changes twice equals merging them once, a stopped upsert can be repeated.
         """
         changes, found = checkpointed_with(changes, buckets=F.collect_set(self._bucket))
         touched = sorted(found["buckets"])
@@ -79,7 +82,7 @@ class BucketedTable:
         self._retire_unused(dict.fromkeys(buckets, version))
 
     def _retire_unused(self, replaced: dict[int, OwnFolder]) -> None:
-        """Remove this writer's own superseded folders, one write late so that readers can finish."""
+        """Remove this writer's own superseded folders, one write late to let readers finish."""
         for folder in self._retired:
             folder.remove()
         before = set(self._written.values())

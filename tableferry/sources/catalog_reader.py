@@ -1,9 +1,13 @@
-"""Reading a live catalog as DataFrames: its objects, their descriptions and their definitions."""
+"""Reading a live catalog as DataFrames: its objects, their descriptions and their definitions.
+
+A description ends with the object's database and name as they were listed. A catalog may store a
+database under another name, and some catalogs leave both out of their descriptions.
+"""
 
 import re
 from collections.abc import Iterator, Sequence
-from datetime import datetime, timezone
-from itertools import chain, groupby
+from datetime import UTC, datetime
+from itertools import batched, chain, groupby
 from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Row
@@ -19,7 +23,7 @@ from tableferry.operators.descriptions import (
 )
 from tableferry.schemas import DESCRIBE_ROWS, OBJECT_LISTING, TEXT, struct_of
 from tableferry.sources.catalogs import Catalogs
-from tableferry.sources.statements import OBJECT_FAILURES, chunks, gather, in_parallel
+from tableferry.sources.statements import OBJECT_FAILURES, gather, in_parallel
 
 OBJECTS_PER_SUMMARY = 200
 
@@ -48,22 +52,26 @@ def list_objects(
             for row in shown
         ]
 
-    return gather(spark, chain.from_iterable(in_parallel(spark, databases, objects_of)), OBJECT_LISTING)
+    answers = in_parallel(spark, databases, objects_of)
+    return gather(spark, chain.from_iterable(answers), OBJECT_LISTING)
 
 
-def describe_each(catalogs: Catalogs, objects: DataFrame, catalog: str = SOURCE_CATALOG) -> DataFrame:
+def describe_each(
+    catalogs: Catalogs, objects: DataFrame, catalog: str = SOURCE_CATALOG
+) -> DataFrame:
     """Full descriptions, columns included, by one call per object. A failure is an error line."""
     spark = catalogs.spark
 
     def lines_of(found: Row) -> list[dict]:
-        call = {**found.asDict(), "described_at": datetime.now(timezone.utc)}
+        call = {**found.asDict(), "described_at": datetime.now(UTC)}
         try:
-            answer = spark.sql(f"DESCRIBE EXTENDED {catalogs.identifier(catalog, *found)}").collect()
+            lines = spark.sql(f"DESCRIBE EXTENDED {catalogs.identifier(catalog, *found)}").collect()
         except OBJECT_FAILURES as failure:
             return [{**call, "ordinal": 0, "error": str(failure)}]
+        lines += [("Database", found.db_name, ""), ("Table", found.table_name, "")]
         return [
-            {**call, "ordinal": ordinal, "col_name": key, "data_type": value, "col_comment": comment}
-            for ordinal, (key, value, comment) in enumerate(answer)
+            {**call, "ordinal": ordinal, "col_name": key, "data_type": value, "col_comment": note}
+            for ordinal, (key, value, note) in enumerate(lines)
         ]
 
     answers = in_parallel(spark, objects.select(*OBJECT).toLocalIterator(), lines_of)
@@ -78,7 +86,7 @@ def _summaries(catalogs: Catalogs, objects: DataFrame, catalog: str) -> DataFram
         in_order = objects.orderBy(*OBJECT).toLocalIterator()
         for database, members in groupby(in_order, itemgetter("db_name")):
             plain = (m.table_name for m in members if re.fullmatch(r"[a-z0-9_]+", m.table_name))
-            yield from ((database, names) for names in chunks(plain, OBJECTS_PER_SUMMARY))
+            yield from ((database, names) for names in batched(plain, OBJECTS_PER_SUMMARY))
 
     def fetch(request: tuple[str, list[str]]) -> list[dict]:
         database, names = request
@@ -87,7 +95,7 @@ def _summaries(catalogs: Catalogs, objects: DataFrame, catalog: str) -> DataFram
             shown = spark.sql(f"SHOW TABLE EXTENDED IN {place} LIKE {pattern}").collect()
         except OBJECT_FAILURES:
             return []
-        call = {"db_name": database, "described_at": datetime.now(timezone.utc)}
+        call = {"db_name": database, "described_at": datetime.now(UTC)}
         return [
             {**call, "table_name": row.tableName, "information": row.information}
             for row in shown
@@ -97,7 +105,9 @@ def _summaries(catalogs: Catalogs, objects: DataFrame, catalog: str) -> DataFram
     return gather(spark, chain.from_iterable(in_parallel(spark, requests(), fetch)), _SUMMARIES)
 
 
-def describe_in_bulk(catalogs: Catalogs, listing: DataFrame, catalog: str = SOURCE_CATALOG) -> DataFrame:
+def describe_in_bulk(
+    catalogs: Catalogs, listing: DataFrame, catalog: str = SOURCE_CATALOG
+) -> DataFrame:
     """Descriptions without columns, by one call per ``OBJECTS_PER_SUMMARY`` objects.
 
     A summary is lines of ``Key: value``, which a comment or a view's text could imitate. It is
@@ -116,11 +126,12 @@ def describe_in_bulk(catalogs: Catalogs, listing: DataFrame, catalog: str = SOUR
         trusted = trusted.where(occurrences(key) == times)
 
     key = F.substring_index("line", ": ", 1)
-    lines = F.array_prepend(F.split("information", "\n"), DETAILS_MARKER)
+    value = F.substr("line", F.length(key) + len(": ") + 1)
+    text = F.format_string(f"{DETAILS_MARKER}\n%s\nDatabase: %s\nTable: %s", "information", *OBJECT)
     summarized = (
-        trusted.select(*CALL, F.posexplode(lines).alias("ordinal", "line"))
+        trusted.select(*CALL, F.posexplode(F.split(text, "\n")).alias("ordinal", "line"))
         .where(key.isin(DETAILS_MARKER, *DETAIL_KEYS.values()))
-        .select(*CALL, "ordinal", key.alias("col_name"), F.substr("line", F.length(key) + 3).alias("data_type"))
+        .select(*CALL, "ordinal", key.alias("col_name"), value.alias("data_type"))
     )
     singly = describe_each(catalogs, objects.join(trusted, list(OBJECT), "left_anti"), catalog)
     return singly.unionByName(summarized, allowMissingColumns=True)

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,8 @@ from tableferry.functions.names import (
 from tableferry.sources.scratch import new_folder, unique_name
 
 SESSION_CATALOG = "spark_catalog"
+CATALOG_SETTING = "spark.sql.catalog."
 
-_CATALOG_SETTING = "spark.sql.catalog."
 _FOLD_SEPARATOR = "__"
 
 
@@ -36,16 +37,16 @@ class Catalogs:
     warehouse: str | None = None
 
     @classmethod
-    def of_session(cls, spark: SparkSession, warehouse: str | None = None) -> "Catalogs":
+    def of_session(cls, spark: SparkSession, warehouse: str | None = None) -> Self:
         """The session's own catalogs. Unless it has one so named, the source is its default one."""
-        settings = (key for key in spark.conf.getAll if key.startswith(_CATALOG_SETTING))
-        names = {key.removeprefix(_CATALOG_SETTING).partition(".")[0] for key in settings}
+        settings = (key for key in spark.conf.getAll if key.startswith(CATALOG_SETTING))
+        names = {key.removeprefix(CATALOG_SETTING).partition(".")[0] for key in settings}
         names.update(row[0] for row in spark.sql("SHOW CATALOGS").collect())
         known = {SOURCE_CATALOG: SESSION_CATALOG, **{name.lower(): name for name in names}}
         return cls(spark, known, warehouse=warehouse)
 
     @classmethod
-    def sandbox(cls, spark: SparkSession) -> "Catalogs":
+    def sandbox(cls, spark: SparkSession) -> Self:
         """Empty catalogs in scratch storage, apart from all others, for a rehearsal."""
         return cls(spark, {}, f"{unique_name('sandbox')}_", new_folder(spark, "sandbox"))
 
@@ -64,7 +65,8 @@ class Catalogs:
         folded = F.concat(F.lit(self.prefix), catalog, F.lit(_FOLD_SEPARATOR), database)
         name = quoted(F.lit(SESSION_CATALOG), folded, table)
         for logical, actual in self.known.items():
-            name = F.when(catalog == logical, quoted(F.lit(actual), database, table)).otherwise(name)
+            as_known = quoted(F.lit(actual), database, table)
+            name = F.when(catalog == logical, as_known).otherwise(name)
         return name
 
     def create_database(self, catalog: str, database: str) -> None:

@@ -7,11 +7,13 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tableferry.sources.catalogs import CATALOG_SETTING
 from tableferry.sources.tables import store
 
 ROWS_PER_FETCH = 10_000
 
 _CELLS_PER_SPLIT = 16
+_JDBC_CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
 
 
 @dataclass(frozen=True)
@@ -28,11 +30,23 @@ class Connection:
     credentials: Callable[[], Mapping[str, str]] = field(default=dict, repr=False)
     identifier_quote: str = field(default='"', repr=False)
 
+    def declare(self, spark: SparkSession) -> None:
+        """Make the database a catalog of the session, so SQL can say ``name.schema.table``.
+
+        The credentials are fetched now and kept in the session's settings, where Spark hides them.
+        """
+        setting = CATALOG_SETTING + self.name
+        for option, value in {"url": self.url, **self._properties()}.items():
+            spark.conf.set(f"{setting}.{option}", value)
+        spark.conf.set(setting, _JDBC_CATALOG)
+
     def read_query(self, spark: SparkSession, query: str) -> DataFrame:
         """The result of a query that the remote database runs, over one connection."""
         return spark.read.jdbc(self.url, f"({query}) answer", properties=self._properties())
 
-    def read_table(self, spark: SparkSession, table: str, split_on: str, splits: int = 8) -> DataFrame:
+    def read_table(
+        self, spark: SparkSession, table: str, split_on: str, splits: int = 8
+    ) -> DataFrame:
         """A remote table, read over at most ``splits`` connections with about equal row counts.
 
         ``split_on`` is an integer column, best an indexed one. Its values may be null, repeated and
@@ -48,7 +62,8 @@ class Connection:
                 *(f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts)),
                 f"{key} >= {cuts[-1]}",
             ]
-        return spark.read.jdbc(self.url, table, predicates=predicates, properties=self._properties())
+        properties = self._properties()
+        return spark.read.jdbc(self.url, table, predicates=predicates, properties=properties)
 
     def land_table(
         self, spark: SparkSession, table: str, target: str, split_on: str, splits: int = 8
@@ -77,7 +92,8 @@ class Connection:
                 f"SELECT {key}, FLOOR({key} / {width} - ({low // width})) AS cell "
                 f"FROM {table} WHERE {key} BETWEEN {low} AND {high}"
             )
-            found = self.read_query(spark, f"{extent} FROM ({placed}) placed GROUP BY cell").collect()
+            histogram = f"{extent} FROM ({placed}) placed GROUP BY cell"
+            found = self.read_query(spark, histogram).collect()
             for first, last, rows in sorted(found):
                 if rows > share / 2 and first < last and len(found) > 1:
                     yield from cells(int(first), int(last))

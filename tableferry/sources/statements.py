@@ -5,10 +5,9 @@ therefore streamed to the session a chunk at a time, and the answers streamed ba
 """
 
 import time
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor, as_completed
-from itertools import islice
-from typing import TypeVar
+from itertools import batched
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
@@ -29,17 +28,8 @@ CALLS_PER_CHUNK = 1_000
 ROWS_PER_WRITE = 100_000
 SECONDS_BETWEEN_WRITES = 60
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
 
-
-def chunks(items: Iterable[Item], size: int) -> Iterator[list[Item]]:
-    remaining = iter(items)
-    while chunk := list(islice(remaining, size)):
-        yield chunk
-
-
-def in_parallel(
+def in_parallel[Item, Result](
     spark: SparkSession,
     items: Iterable[Item],
     call: Callable[[Item], Result],
@@ -48,7 +38,7 @@ def in_parallel(
     """The results of ``call`` for all items, in the order in which they finish."""
     pool = ThreadPoolExecutor(workers)
     try:
-        for chunk in chunks(items, CALLS_PER_CHUNK):
+        for chunk in batched(items, CALLS_PER_CHUNK):
             running = [pool.submit(inheritable_thread_target(spark)(call), item) for item in chunk]
             for finished in as_completed(running):
                 yield finished.result()
@@ -56,21 +46,25 @@ def in_parallel(
         pool.shutdown(cancel_futures=True)
 
 
-def local_rows(spark: SparkSession, rows: list[dict], schema: StructType) -> DataFrame:
+def local_rows(spark: SparkSession, rows: Sequence[dict], schema: StructType) -> DataFrame:
     """A DataFrame of rows held by the session. Going through Arrow starts no Python worker."""
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
 
 
 def write_in_chunks(
-    spark: SparkSession, rows: Iterable[dict], schema: StructType, write: Callable[[DataFrame], None]
+    spark: SparkSession,
+    rows: Iterable[dict],
+    schema: StructType,
+    write: Callable[[DataFrame], None],
 ) -> None:
-    """Hand the rows to ``write`` as they come. If producing them stops, those so far are written."""
+    """Hand the rows to ``write`` as they come. If they stop coming, those held are written."""
     held: list[dict] = []
     last_write = time.monotonic()
     try:
         for row in rows:
             held.append(row)
-            if len(held) >= ROWS_PER_WRITE or time.monotonic() - last_write > SECONDS_BETWEEN_WRITES:
+            is_due = time.monotonic() - last_write > SECONDS_BETWEEN_WRITES
+            if is_due or len(held) >= ROWS_PER_WRITE:
                 chunk, held = held, []
                 write(local_rows(spark, chunk, schema).coalesce(1))
                 last_write = time.monotonic()
@@ -81,7 +75,7 @@ def write_in_chunks(
 
 def gather(spark: SparkSession, rows: Iterable[dict], schema: StructType) -> DataFrame:
     """A DataFrame of any number of rows. More than one chunk of them go through shared storage."""
-    pending = chunks(rows, ROWS_PER_WRITE)
+    pending = batched(rows, ROWS_PER_WRITE)
     first = next(pending, [])
     if len(first) < ROWS_PER_WRITE:
         return local_rows(spark, first, schema)

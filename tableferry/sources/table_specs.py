@@ -3,7 +3,9 @@
 import json
 import re
 from dataclasses import dataclass, field, replace
+from typing import Self
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -11,23 +13,29 @@ from pyspark.sql.types import StructField, StructType
 from tableferry.errors import MigrationError
 from tableferry.functions.names import quote_name, quote_text
 from tableferry.functions.table_text import renamed_table
+from tableferry.sources.tables import read_table, table_details
 
-# What Spark shows in place of a secret, and where it keeps a column's declared CHAR or VARCHAR type.
+# What Spark shows in place of a secret, and where it keeps a column's CHAR or VARCHAR type.
 _REDACTED = "*********(redacted)"
 _DECLARED_TYPE = "__CHAR_VARCHAR_TYPE_STRING"
 
 # Properties that a metastore maintains itself and that would be wrong on another table.
-_BOOKKEEPING = {"transient_lastDdlTime", "EXTERNAL", "external.table.purge", "TRANSLATED_TO_EXTERNAL"}
+_BOOKKEEPING = {
+    "transient_lastDdlTime",
+    "EXTERNAL",
+    "external.table.purge",
+    "TRANSLATED_TO_EXTERNAL",
+}
 
 _PROPERTY_LINE = re.compile(r"^(  '[^']*' = )'(.*)'([,)])$", re.MULTILINE)
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """How a table is declared and stored."""
+    """How a table is declared and stored. A table without files has no provider or location."""
 
     kind: str
-    provider: str
+    provider: str | None
     location: str | None
     schema: StructType
     partition_columns: tuple[str, ...] = ()
@@ -39,17 +47,16 @@ class TableSpec:
     properties: dict[str, str] = field(default_factory=dict)
 
     @classmethod
-    def of(cls, spark: SparkSession, table: str) -> "TableSpec":
-        found = json.loads(spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").collect()[0][0])
+    def of(cls, spark: SparkSession, table: str) -> Self:
+        found = _description(spark, table)
         if found["type"] == "VIEW":
-            raise MigrationError(f"{table} is a view, but is mapped as a table")
-        spark.catalog.refreshTable(table)
+            raise MigrationError(f"{table} is a view, not a table")
         options, properties = found.get("storage_properties", {}), found.get("table_properties", {})
         return cls(
             kind=found["type"],
-            provider=found["provider"].lower(),
+            provider=found.get("provider", "").lower() or None,
             location=found.get("location"),
-            schema=spark.table(table).schema,
+            schema=read_table(spark, table).schema,
             partition_columns=tuple(found.get("partition_columns", ())),
             bucket_columns=tuple(found.get("bucket_columns", ())),
             sort_columns=tuple(found.get("sort_columns", ())),
@@ -59,10 +66,12 @@ class TableSpec:
             properties={key: value for key, value in properties.items() if key not in _BOOKKEEPING},
         )
 
-    def as_managed(self, provider: str | None = None) -> "TableSpec":
+    def as_managed(self, provider: str | None = None) -> Self:
         """The same table with files of its own. Another format takes none of the old options."""
         managed = replace(self, kind="MANAGED", location=None)
-        return managed if provider in (None, self.provider) else replace(managed, provider=provider, options={})
+        if provider in (None, self.provider):
+            return managed
+        return replace(managed, provider=provider, options={})
 
     def create_statement(self, table: str) -> str:
         clauses = [
@@ -83,7 +92,7 @@ class TableSpec:
 def replayed_definition(spark: SparkSession, source: str, target: str, as_serde: bool) -> str:
     """The source's stored ``CREATE TABLE`` statement with only the name changed."""
     shown = spark.sql(f"SHOW CREATE TABLE {source}{' AS SERDE' if as_serde else ''}")
-    statement = shown.select(renamed_table(shown[0], F.lit(target))).collect()[0][0]
+    statement = shown.select(renamed_table(shown[0], F.lit(target))).first()[0]
     if statement is None:
         raise MigrationError(f"The definition of {source} does not create a table")
 
@@ -94,17 +103,36 @@ def replayed_definition(spark: SparkSession, source: str, target: str, as_serde:
     return _without_secrets(_PROPERTY_LINE.sub(escaped, statement))
 
 
+def _description(spark: SparkSession, table: str) -> dict:
+    """What ``DESCRIBE ... AS JSON`` gives, pieced together for catalog plugins that lack it."""
+    try:
+        return json.loads(spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").collect()[0][0])
+    except AnalysisException as failure:
+        if failure.getCondition() != "NOT_SUPPORTED_COMMAND_FOR_V2_TABLE":
+            raise
+    columns = spark.catalog.listColumns(table)
+    return {
+        **{key.lower(): value for key, value in table_details(spark, table).items()},
+        "partition_columns": [column.name for column in columns if column.isPartition],
+        "table_properties": dict(spark.sql(f"SHOW TBLPROPERTIES {table}").collect()),
+    }
+
+
 def _without_secrets(statement: str) -> str:
     if _REDACTED in statement:
-        raise MigrationError("The catalog hides a secret in this definition, so it cannot be replayed")
+        raise MigrationError("The definition cannot be replayed, as the catalog hides a secret")
     return statement
 
 
 def _column_definition(column: StructField) -> str:
-    declared = column.metadata.get(_DECLARED_TYPE)
-    data_type = declared or StructType().add("c", column.dataType).toDDL().removeprefix("c ")
-    comment = column.metadata.get("comment")
-    return f"{quote_name(column.name)} {data_type}" + (f" COMMENT {quote_text(comment)}" if comment else "")
+    data_type = column.metadata.get(_DECLARED_TYPE, column.dataType.simpleString())
+    if "struct<" in data_type:
+        # Only this longer way quotes the names of nested fields.
+        data_type = StructType().add("c", column.dataType).toDDL().removeprefix("c ")
+    definition = f"{quote_name(column.name)} {data_type}"
+    if comment := column.metadata.get("comment"):
+        definition += f" COMMENT {quote_text(comment)}"
+    return definition
 
 
 def _names(names: tuple[str, ...]) -> str:
@@ -112,4 +140,5 @@ def _names(names: tuple[str, ...]) -> str:
 
 
 def _pairs(entries: dict[str, str]) -> str:
-    return f"({', '.join(f'{quote_text(key)} = {quote_text(value)}' for key, value in entries.items())})"
+    pairs = (f"{quote_text(key)} = {quote_text(value)}" for key, value in entries.items())
+    return f"({', '.join(pairs)})"

@@ -3,31 +3,22 @@
 Table names are SQL identifiers as the session knows them, quoted where they need it.
 """
 
-import logging
-import math
 import re
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from tableferry.errors import MigrationError
-from tableferry.functions.names import quote_name, quote_text
+from tableferry.functions.names import quote_name
 from tableferry.operators.descriptions import DETAILS_MARKER
 from tableferry.schemas import TEXT
-from tableferry.sources.folders import Folder
+from tableferry.sources.partitions import partition_clause
 from tableferry.sources.scratch import unique_name
-from tableferry.sources.statements import chunks
 
-TARGET_FILE_BYTES = 256 * 1024 * 1024
 DELIVERY = "delivery_id"
 
-_PARTITIONS_PER_STATEMENT = 100
 _LAST_PART = re.compile(r"\.(?:\w+|(?:`[^`]*`)+)\Z")
-_VERSION_SUFFIX = re.compile(r"__version_[0-9a-f]+\Z")
-
-logger = logging.getLogger(__name__)
 
 
 def table_details(spark: SparkSession, table: str) -> dict[str, str]:
@@ -78,6 +69,8 @@ def store(rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> Data
 def create_for_deliveries(spark: SparkSession, table: str, schema: StructType) -> None:
     """Create, if absent, a table for :func:`append_once`."""
     create_if_absent(spark, table, StructType([*schema, StructField(DELIVERY, TEXT)]), [DELIVERY])
+    if DELIVERY not in spark.table(table).columns:
+        raise MigrationError(f"{table} needs the partition column {DELIVERY} to take each row once")
 
 
 def append_once(rows: DataFrame, table: str, delivery_id: str) -> None:
@@ -94,74 +87,3 @@ def append_once(rows: DataFrame, table: str, delivery_id: str) -> None:
 def read_deliveries(spark: SparkSession, table: str) -> DataFrame:
     """All rows that :func:`append_once` has stored."""
     return read_table(spark, table).drop(DELIVERY)
-
-
-def partition_clause(values: Mapping[str, str | None]) -> str:
-    pairs = (f"{quote_name(column)} = {quote_text(value)}" for column, value in values.items())
-    return f"PARTITION ({', '.join(pairs)})"
-
-
-def drop_partitions(
-    spark: SparkSession, table: str, partitions: Iterable[Mapping[str, str | None]]
-) -> None:
-    for chunk in chunks(partitions, _PARTITIONS_PER_STATEMENT):
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(map(partition_clause, chunk))}")
-
-
-def switch_contents(rows: DataFrame, table: str, expected_rows: int | None = None) -> str:
-    """Replace the rows of an unpartitioned Parquet table in one step; they may be read from it.
-
-    The rows go to a new folder beside the old one, and a single catalog update then points the
-    table there. The old folder is left for readers that are still on it, and its path is returned.
-    """
-    spark = rows.sparkSession
-    old = table_details(spark, table)["Location"].rstrip("/")
-    if not _is_plain_parquet(spark, table):
-        raise MigrationError(f"{table} is not an unpartitioned Parquet table")
-    new = f"{_VERSION_SUFFIX.sub('', old)}__{unique_name('version')}"
-    schema = spark.table(table).schema
-    rows.select(*map(quote_name, schema.names)).write.parquet(new)
-    if expected_rows is not None:
-        written = spark.read.schema(schema).parquet(new).count()
-        if not written == expected_rows == read_table(spark, table).count():
-            raise MigrationError(f"{table} keeps its files: {written} rows in {new} do not match it")
-    spark.sql(f"ALTER TABLE {table} SET LOCATION {quote_text(new)}")
-    spark.catalog.refreshTable(table)
-    logger.info("%s no longer uses the folder %s", table, old)
-    return old
-
-
-def _is_plain_parquet(spark: SparkSession, table: str) -> bool:
-    details = table_details(spark, table)
-    has_sections = any(row[0].startswith("#") for row in spark.sql(f"DESCRIBE {table}").collect())
-    return details.get("Provider", "").lower() == "parquet" and not (has_sections or "Num Buckets" in details)
-
-
-@dataclass(frozen=True)
-class Compaction:
-    """What :func:`compact` did. ``retired_folder`` is None if it left the table alone."""
-
-    files_before: int
-    files_after: int
-    retired_folder: str | None = None
-
-
-def compact(
-    spark: SparkSession, table: str, sort_by: Sequence[str] = (), file_bytes: int = TARGET_FILE_BYTES
-) -> Compaction:
-    """Rewrite an unpartitioned Parquet table into few files of even size, keeping every row.
-
-    Nothing is done unless that at least halves the number of files, so a large table is rewritten
-    rarely. Other kinds of table are left to their own format's maintenance.
-    """
-    rows = read_table(spark, table)
-    files = len(rows.inputFiles())
-    if files < 2 or not _is_plain_parquet(spark, table):
-        return Compaction(files, files)
-    size = Folder(spark, table_details(spark, table)["Location"]).size_in_bytes()
-    wanted = math.ceil(size / file_bytes)
-    if files < 2 * wanted:
-        return Compaction(files, files)
-    even = rows.repartition(wanted)
-    even = even.sortWithinPartitions(*sort_by) if sort_by else even
-    return Compaction(files, wanted, switch_contents(even, table, rows.count()))

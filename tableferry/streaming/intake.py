@@ -20,14 +20,16 @@ from tableferry.operators.descriptions import (
     telling_lines,
 )
 from tableferry.operators.mapping import Policy, as_mapping, row_fault, with_plan
-from tableferry.schemas import TEXT
+from tableferry.schemas import MAPPING, TEXT
 from tableferry.sources import tables
 from tableferry.streaming.sinks import StreamOptions, keep_current
 
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
 
-def follow_descriptions(lines: DataFrame, inventory_table: str, options: StreamOptions) -> StreamingQuery:
+def follow_descriptions(
+    lines: DataFrame, inventory_table: str, options: StreamOptions
+) -> StreamingQuery:
     """Keep one row per object, from its latest complete call, while description lines arrive.
 
     A summary of every call is kept, since a late error line can put an older call back in force.
@@ -59,12 +61,12 @@ def plan_arriving_rows(
 
     Colliding targets take the whole mapping to find, and are left to the run's own check.
     """
+    checked = with_plan(as_mapping(mapping), policy).withColumn("reason", row_fault())
 
     def outputs(rows: DataFrame) -> dict[str, DataFrame]:
-        checked, reason = as_mapping(rows).withColumn("reason", row_fault()), F.col("reason")
         return {
-            plan_table: with_plan(checked.where(reason.isNull()).drop("reason"), policy),
-            quarantine_table: checked.where(reason.isNotNull()),
+            plan_table: rows.where("reason IS NULL").drop("reason"),
+            quarantine_table: rows.where("reason IS NOT NULL").select(*MAPPING.names, "reason"),
         }
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -73,9 +75,9 @@ def plan_arriving_rows(
         for table, rows in outputs(batch).items():
             tables.append_once(rows, table, f"{query_id}-{batch_id}")
 
-    for table, rows in outputs(mapping).items():
+    for table, rows in outputs(checked).items():
         tables.create_for_deliveries(mapping.sparkSession, table, rows.schema)
-    return options.writer(mapping).foreachBatch(apply).start()
+    return options.writer(checked).foreachBatch(apply).start()
 
 
 def count_outcomes(plan: DataFrame, quarantine: DataFrame) -> DataFrame:
@@ -93,7 +95,11 @@ def count_outcomes(plan: DataFrame, quarantine: DataFrame) -> DataFrame:
 
 
 def copy_arriving_rows(
-    rows: DataFrame, targets: DataFrame, folder: str, partition_by: Sequence[str], options: StreamOptions
+    rows: DataFrame,
+    targets: DataFrame,
+    folder: str,
+    partition_by: Sequence[str],
+    options: StreamOptions,
 ) -> StreamingQuery:
     """Append each row once to a folder partitioned by ``target_name`` and the given columns.
 
@@ -101,9 +107,11 @@ def copy_arriving_rows(
     sink's own manifest hides the files of a batch that did not finish.
     """
     routed = rows.join(targets.select("object_name", "target_name"), "object_name", "left")
-    return options.writer(routed).format("parquet").partitionBy("target_name", *partition_by).start(folder)
+    writer = options.writer(routed).format("parquet").partitionBy("target_name", *partition_by)
+    return writer.start(folder)
 
 
 def read_copied_rows(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """What :func:`copy_arriving_rows` has stored. The schema keeps a partition '007' as text."""
-    return spark.read.schema(StructType([*schema, StructField("target_name", TEXT)])).parquet(folder)
+    with_target = StructType([*schema, StructField("target_name", TEXT)])
+    return spark.read.schema(with_target).parquet(folder)

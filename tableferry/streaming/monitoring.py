@@ -25,7 +25,7 @@ _MICROS_PER_HOUR = 3_600_000_000
 def collect_log(arriving: DataFrame, log_table: str, options: StreamOptions) -> StreamingQuery:
     """Append to a log table, created if absent, the rows that it does not hold yet.
 
-    The table itself is the memory, so a repeat is caught however late it comes. Only the stored rows
+    The table itself is the memory, so a repeat is caught however late it comes. Only stored rows
     within the batch's range of ids and times are read, and only their digests are shuffled.
     """
     tables.create_if_absent(arriving.sparkSession, log_table, MIGRATION_LOG)
@@ -75,41 +75,31 @@ def _merge_statuses(statuses: DataFrame) -> DataFrame:
 
 def track_statuses(log: DataFrame, status_table: str, options: StreamOptions) -> StreamingQuery:
     """Keep each target's latest real status, and the time of its first success."""
-    success_time = F.when(F.col("status") == SUCCESS, F.col("execution_time"))
+    time = F.col("execution_time")
+    success_time = F.when(F.col("status") == SUCCESS, time).alias("first_success_at")
     statuses = log.where(is_real()).select(
-        lowered("target_table"), "status", "batch_id", "execution_time", success_time.alias("first_success_at")
+        lowered("target_table"), "status", "batch_id", time, success_time
     )
-    return keep_current(
-        statuses, status_table, options, keys=["target_table"], summarize=_merge_statuses, merge=_merge_statuses
-    )
-
-
-def _distinct(rows: DataFrame) -> DataFrame:
-    return rows.distinct()
+    return keep_current(statuses, status_table, options, ["target_table"], merge=_merge_statuses)
 
 
 def watch_failure_rate(
     log: DataFrame, rates_table: str, options: StreamOptions, alert_above: float = 0.5
 ) -> StreamingQuery:
     """Keep the share of failed real outcomes per target catalog and UTC day, flagging bad days."""
-    keys = ["target_catalog", "day"]
-    outcomes = (
-        log.where(is_real())
-        .select(lowered("target_table"), "execution_time", "status")
-        .withColumns({"target_catalog": first_part("target_table"), "day": utc_day("execution_time")})
-    )
+    keys = {"target_catalog": first_part("target_table"), "day": utc_day("execution_time")}
+    outcomes = log.where(is_real()).select(lowered("target_table"), "execution_time", "status")
+    failures = F.count_if(F.col("status") != SUCCESS)
+    rate = F.col("failures") / F.col("outcomes")
 
     def rates(known: DataFrame) -> DataFrame:
-        rate = F.col("failures") / F.col("outcomes")
         return (
             known.groupBy(*keys)
-            .agg(F.count("*").alias("outcomes"), F.count_if(F.col("status") != SUCCESS).alias("failures"))
+            .agg(F.count("*").alias("outcomes"), failures.alias("failures"))
             .withColumns({"failure_rate": rate, "is_alert": rate > alert_above})
         )
 
-    return keep_current(
-        outcomes, rates_table, options, keys=keys, summarize=_distinct, merge=_distinct, derive=rates
-    )
+    return keep_current(outcomes.withColumns(keys), rates_table, options, [*keys], derive=rates)
 
 
 def flag_unassessed(
@@ -120,7 +110,8 @@ def flag_unassessed(
     A dry run that arrives after its attempt withdraws the finding.
     """
     time, status, is_attempt = F.col("execution_time"), F.col("status"), F.col("is_attempt")
-    is_relevant = F.when(is_real(), F.col("table_type") == "EXTERNAL").otherwise(status != NOT_ASSESSED)
+    is_external = F.col("table_type") == "EXTERNAL"
+    is_relevant = F.when(is_real(), is_external).otherwise(status != NOT_ASSESSED)
     events = log.where(is_relevant).select(
         lowered("target_table"),
         time,
@@ -143,6 +134,4 @@ def flag_unassessed(
     def findings(known: DataFrame) -> DataFrame:
         return known.select("target_table", time, finding.alias("finding")).dropna(subset="finding")
 
-    return keep_current(
-        events, findings_table, options, keys=["target_table"], summarize=_distinct, merge=_distinct, derive=findings
-    )
+    return keep_current(events, findings_table, options, ["target_table"], derive=findings)

@@ -1,8 +1,8 @@
 """What the streaming jobs share: how they are started, and how they keep a table current.
 
 These jobs drop no row for lateness, so no watermark could ever free their state. They keep it in
-tables instead of executor memory, and merge with ``min``, ``max`` and ``distinct`` only. A batch that
-is delivered again after a restart therefore changes nothing.
+tables instead of executor memory, and merge with ``min``, ``max`` and ``distinct`` only. A batch
+that is delivered again after a restart therefore changes nothing.
 """
 
 from collections.abc import Callable, Sequence
@@ -21,9 +21,11 @@ Step = Callable[[DataFrame], DataFrame]
 class StreamOptions:
     """How a streaming job runs.
 
-    ``checkpoint`` is the shared folder from which a restart resumes. With an ``interval`` such as
-    '1 minute' the job keeps running; without one it works off what has arrived and ends. ``buckets``
-    is the number of partitions of a new upserted table; aim at about a gigabyte in each.
+    Attributes:
+        checkpoint: The shared folder from which a restart resumes.
+        interval: Such as '1 minute'. Without one, the job works off what has arrived and ends.
+        buckets: The number of partitions of a new upserted table. A batch rewrites those that it
+            touches, so aim at a few hundred megabytes in each.
     """
 
     checkpoint: str
@@ -35,35 +37,39 @@ class StreamOptions:
         return stream.writeStream.option("checkpointLocation", self.checkpoint).trigger(**trigger)
 
 
-def no_rows_of(stream: DataFrame) -> DataFrame:
-    """An empty batch of a stream, from which the schemas of its results can be derived."""
-    return local_rows(stream.sparkSession, [], stream.schema)
+def _distinct(rows: DataFrame) -> DataFrame:
+    return rows.distinct()
 
 
 def keep_current(
     stream: DataFrame,
     table: str,
     options: StreamOptions,
-    *,
     keys: Sequence[str],
-    summarize: Step,
-    merge: Step,
+    *,
+    merge: Step = _distinct,
+    summarize: Step | None = None,
     derive: Step | None = None,
 ) -> StreamingQuery:
-    """After each batch, upsert its summary, rewriting only the buckets of ``keys`` that it touches.
-
-    Without ``derive``, the merged summaries are the table. With it they are kept in
-    ``<table>_state``, and the table's touched buckets are derived from them anew, so a late row can
-    also withdraw a result.
+    """Upsert a summary of each batch, rewriting only the buckets of ``keys`` that it touches.
+
+    Args:
+        merge: Combines stored and new summaries. Doing so twice must change nothing.
+        summarize: Reduces a batch to summaries, if ``merge`` cannot do that too.
+        derive: Computes the table from the summaries, which are then kept in ``<table>_state``.
+            The touched buckets are derived anew, so a late row can also withdraw a result.
+            Without it, the summaries are the table.
     """
-    spark, summary = stream.sparkSession, summarize(no_rows_of(stream))
+    spark, summarize = stream.sparkSession, summarize or merge
+    no_summaries = summarize(local_rows(spark, [], stream.schema))
     state_table = f"{table}_state" if derive else table
-    state = BucketedTable(spark, state_table, summary.schema, keys, options.buckets)
-    result = BucketedTable(spark, table, derive(summary).schema, keys, state.buckets) if derive else None
+    state = BucketedTable(spark, state_table, no_summaries.schema, keys, options.buckets)
+    if derive:
+        result = BucketedTable(spark, table, derive(no_summaries).schema, keys, state.buckets)
 
     def apply(batch: DataFrame, _: int) -> None:
         touched = state.upsert(summarize(batch), merge)
-        if result:
+        if derive:
             result.replace(derive(read_buckets(batch.sparkSession, state_table, touched)), touched)
 
     return options.writer(stream).foreachBatch(apply).start()
