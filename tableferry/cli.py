@@ -187,7 +187,7 @@ def build_parser() -> argparse.ArgumentParser:
     option = command("verify", _verify)
     option("source")
     option("target")
-    option("--by", nargs="+", required=True, help="the partition columns")
+    option("--by", nargs="+", default=[], help="the partition columns")
 
     option = command("refresh", _refresh)
     option("source")

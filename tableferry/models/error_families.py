@@ -25,6 +25,19 @@ def wording(description: Column | str) -> Column:
     return F.sort_array(F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}_]++"), 0)))
 
 
+def _cluster(wordings: DataFrame, families: int, seed: int) -> DataFrame:
+    if wordings.count() <= families:
+        in_order = wordings.coalesce(1).sortWithinPartitions("words")
+        return in_order.withColumn("cluster_id", F.monotonically_increasing_id().cast("int"))
+    stages = [
+        HashingTF(inputCol="words", outputCol="counts", numFeatures=_HASHED_WORDS),
+        IDF(inputCol="counts", outputCol="weighted"),
+        Normalizer(inputCol="weighted", outputCol="features"),
+        KMeans(k=families, seed=seed, weightCol="weight", predictionCol="cluster_id"),
+    ]
+    return Pipeline(stages=stages).fit(wordings).transform(wordings)
+
+
 def cluster_failures(log: DataFrame, families: int = 16, seed: int = 0) -> DataFrame:
     """Each distinct failure message, its number of ``failures`` and its ``cluster_id``."""
     messages = checkpointed(
@@ -35,15 +48,5 @@ def cluster_failures(log: DataFrame, families: int = 16, seed: int = 0) -> DataF
     )
     # The square root lets common wordings count for more without crowding out the rare ones.
     wordings = messages.groupBy("words").agg(F.sqrt(F.count("*")).alias("weight"))
-    wordings, total_weight = in_fixed_order(wordings, weight="weight")
-    if not total_weight:
-        return messages.select("description", "failures", F.lit(0).alias("cluster_id"))
-
-    stages = [
-        HashingTF(inputCol="words", outputCol="counts", numFeatures=_HASHED_WORDS),
-        IDF(inputCol="counts", outputCol="weighted"),
-        Normalizer(inputCol="weighted", outputCol="features"),
-        KMeans(k=families, seed=seed, weightCol="weight", predictionCol="cluster_id"),
-    ]
-    clustered = Pipeline(stages=stages).fit(wordings).transform(wordings)
+    clustered = _cluster(in_fixed_order(wordings), families, seed)
     return lookup(messages, clustered.select("words", "cluster_id"), "words").drop("words")

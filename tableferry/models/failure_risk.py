@@ -42,7 +42,8 @@ def train(log: DataFrame) -> PipelineModel:
     label = (F.col("status") != SUCCESS).cast("double").alias("label")
     counted = log.where(is_real()).withColumns(traits).groupBy(*traits, label).count()
     one_of_each = log.sparkSession.range(2).selectExpr(*["''"] * len(traits), "double(id)", "1L")
-    examples, attempts = in_fixed_order(counted.union(one_of_each), weight="count")
+    examples = in_fixed_order(counted.union(one_of_each))
+    attempts = examples.agg(F.sum("count")).first()[0]
     hasher = FeatureHasher(inputCols=[*traits], outputCol="features", numFeatures=_HASHED_FEATURES)
     regression = LogisticRegression(
         weightCol="count", regParam=_PRIOR_ATTEMPTS / attempts, standardization=False, maxIter=25

@@ -8,12 +8,11 @@ from tableferry.sources.scratch import checkpointed, checkpointed_with
 _EXAMPLES_PER_PARTITION = 50_000
 
 
-def in_fixed_order(examples: DataFrame, weight: str) -> tuple[DataFrame, float]:
-    """The examples, partitioned and sorted by their values alone, and their total weight.
+def in_fixed_order(examples: DataFrame) -> DataFrame:
+    """The examples, partitioned and sorted by their values alone.
 
     Seeded sampling and floating-point sums both depend on the order of the rows.
     """
-    examples, found = checkpointed_with(examples, rows=F.count("*"), weight=F.sum(weight))
-    partitions = found["rows"] // _EXAMPLES_PER_PARTITION + 1
-    ordered = examples.repartition(partitions, *examples.columns)
-    return checkpointed(ordered.sortWithinPartitions(*examples.columns)), found["weight"] or 0
+    examples, found = checkpointed_with(examples, rows=F.count("*"))
+    ordered = examples.repartition(found["rows"] // _EXAMPLES_PER_PARTITION + 1, *examples.columns)
+    return checkpointed(ordered.sortWithinPartitions(*examples.columns))

@@ -26,6 +26,7 @@ PROBLEMS = (
     "STALE_QUALIFIER",
     "COLUMN_COUNT",
     "DUPLICATE_COLUMN",
+    "UNNAMED_COLUMN",
     "TYPE_MISMATCH",
     "UNCHECKED_SOURCE",
 )
@@ -98,9 +99,14 @@ def _uneven_widths(resolved: ResolvedViews) -> DataFrame:
     )
 
 
-def _repeated_names(resolved: ResolvedViews) -> DataFrame:
-    repeated = resolved.outputs.groupBy("view_name", "name").count().where("count > 1")
-    return repeated.selectExpr("view_name", "'DUPLICATE_COLUMN'", "name")
+def _badly_named(resolved: ResolvedViews) -> DataFrame:
+    """A view must give every computed column an alias, and no two columns the same name."""
+    problem = """CASE
+        WHEN count(*) > 1 THEN 'DUPLICATE_COLUMN'
+        WHEN bool_or(lacks_name) THEN 'UNNAMED_COLUMN'
+    END"""
+    named = resolved.outputs.groupBy("view_name", "name").agg(F.expr(problem).alias("problem"))
+    return named.select("view_name", "problem", "name")
 
 
 def _type_class(data_type: str) -> Column:
@@ -198,7 +204,7 @@ def check_views(resolved: ResolvedViews, described: DataFrame, targets: DataFram
         _unmatched_columns(resolved),
         _stale_qualifiers(resolved, targets),
         _uneven_widths(resolved),
-        _repeated_names(resolved),
+        _badly_named(resolved),
         _type_mismatches(resolved),
     ]
     rank = f"array_position(array({text_list(*PROBLEMS)}), problem)"

@@ -28,10 +28,9 @@ CLAUSES = text_list(
 )
 ITEM_ENDS = f"'', ')', ',', {CLAUSES}, {SET_OPERATORS}"
 BOUNDARIES = f"'(', 'and', 'or', 'when', 'then', 'else', 'end', 'for', {ITEM_ENDS}"
-_OTHER_KEYWORDS = text_list(
-    *("as", "case", "between", "like", "ilike", "rlike", "div", "partition by"),
-    *("null", "true", "false", "current_date", "current_timestamp", "current_user"),
-)
+_VALUE_ENDS = text_list("end", "null", "true", "false", "current_date", "current_timestamp")
+_OTHER_KEYWORDS = text_list("as", "case", "between", "like", "ilike", "rlike", "partition by")
+_KEYWORDS = f"{BOUNDARIES}, {COMPARISONS}, {_VALUE_ENDS}, {_OTHER_KEYWORDS}"
 _BEFORE_RELATION = text_list("from", "join", "as", "in", "exists")
 _IGNORED = (
     "all|anti|asc|both|cross|desc|distinct|full|inner|is|lateral|leading|left|not|outer|recursive"
@@ -60,7 +59,7 @@ WITH neighboured AS (
     WINDOW text AS (PARTITION BY view_name ORDER BY at)
 ), marked AS (
     SELECT *,
-        kind <=> 'name' AND (kind_before IS NOT NULL OR before IN ('as', 'end', ')', ']'))
+        kind <=> 'name' AND (kind_before IS NOT NULL OR before IN ('as', ')', ']', {_VALUE_ENDS}))
             AS is_label,
         word = '(' AND CASE
             WHEN after = '('
@@ -119,7 +118,7 @@ def outline_queries(bodies: DataFrame) -> DataFrame:
     """
     word = F.col("word")
     kind = (
-        F.when(F.expr(f"word IN ({BOUNDARIES}, {COMPARISONS}, {_OTHER_KEYWORDS})"), None)
+        F.when(F.expr(f"word IN ({_KEYWORDS})"), None)
         .when(word.rlike(rf"\A(?!{_NUMBER}){PART}"), "name")
         .when(word.rlike(r"\A[0-9]"), "int")
         .when(word.rlike("\\A['\"]"), "string")

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.functions.names import SOURCE_CATALOG
+from tableferry.functions.names import SOURCE_CATALOG, text_list
 from tableferry.functions.sql_text import FILLER, GAP, PART, unquoted
 from tableferry.operators import graph
 from tableferry.operators.outline import ITEM_ENDS, MAIN_QUERY, outline_queries
@@ -21,6 +21,10 @@ from tableferry.sources.scratch import checkpointed, checkpointed_with, spooled
 READS_SUBQUERY = "startswith(source, view_name || '#')"
 
 _BLOCK = ["view_name", "block"]
+_SELF_NAMING_FUNCTIONS = text_list(
+    *("cast", "try_cast", "explode", "explode_outer", "posexplode", "posexplode_outer"),
+    *("inline", "inline_outer", "json_tuple", "stack"),
+)
 _DECLARED_COLUMN = rf"\G(?:\A{GAP}\(|,){GAP}({PART})(?:{FILLER}|{PART})*+"
 
 
@@ -34,7 +38,8 @@ class ResolvedViews:
         sources: Each entry of a ``FROM`` list, with its ``alias`` and the ``source`` it reads.
         columns: Each result column of each block, at its ``position``. One that a star brought in
             is the column at ``offset`` of its ``source``.
-        outputs: The ``position`` and ``name`` of each column of a view itself.
+        outputs: The ``position`` and ``name`` of each column of a view itself, and whether its
+            expression ``lacks_name``.
         mentions: Each column name and literal among the words, once per ``source`` that it may
             belong to. ``is_found`` is null if that source's columns are not all known.
     """
@@ -112,11 +117,16 @@ def _by_qualifier(sources: DataFrame) -> DataFrame:
 def _select_lists(items: DataFrame, sources: DataFrame) -> DataFrame:
     """One row per entry of a select list. A star has a ``qualifier``, and a row per source."""
     is_column = f"head.kind = 'name' AND head.after IN ({ITEM_ENDS})"
+    is_computed = f"""head.word = 'case' OR CASE head.after
+        WHEN '(' THEN head.kind = 'name' AND head.word NOT IN ({_SELF_NAMING_FUNCTIONS})
+        ELSE head.at < tail.at AND head.after NOT IN ('[', ':')
+    END"""
     entries = items.where("clause = 'select'").selectExpr(
         *_BLOCK,
         "query",
         "item",
         f"if(tail.is_label OR {is_column}, label, NULL) AS name",
+        f"NOT tail.is_label AND ({is_computed}) AS lacks_name",
         "if(endswith(head.word, '*'), coalesce(try_element_at(parts, -2), ''), NULL) AS qualifier",
     )
     return entries.join(_by_qualifier(sources), [*_BLOCK, "qualifier"], "left")
@@ -132,7 +142,7 @@ def _expand_stars(entries: DataFrame, schemas: DataFrame) -> DataFrame:
         .selectExpr("*", "posexplode_outer(columns) AS (offset, found)")
         .selectExpr(
             *_BLOCK,
-            *("query", "item", "source", "offset", "found.data_type"),
+            *("query", "item", "source", "offset", "lacks_name", "found.data_type"),
             f"row_number() OVER ({in_block}) - 1 AS position",
             "if(qualifier IS NULL, name, found.name) AS name",
             "qualifier IS NOT NULL AND found.name IS NULL AS is_open",
@@ -213,9 +223,12 @@ def _outputs(views: DataFrame, columns: DataFrame) -> DataFrame:
     names = "posexplode(declared) AS (position, name)"
     declared = views.selectExpr("view_name", "-1 AS block", names)
     return (
-        declared.union(columns.where(f"query = {MAIN_QUERY}").select(*declared.columns))
+        declared.unionByName(columns.where(f"query = {MAIN_QUERY}"), allowMissingColumns=True)
         .groupBy("view_name", "position")
-        .agg(F.expr("coalesce(min_by(name, block), '_c' || position) AS name"))
+        .agg(
+            F.expr("coalesce(min_by(name, block), '_c' || position) AS name"),
+            F.expr("min_by(lacks_name, item) AS lacks_name"),
+        )
     )
 
 

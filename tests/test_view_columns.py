@@ -1,0 +1,171 @@
+"""Column lineage against known answers, and the compile check against Spark's own analyzer."""
+
+from collections import defaultdict
+
+import pytest
+from pyspark.errors import AnalysisException
+
+from tableferry.operators.column_lineage import trace_columns
+from tableferry.operators.columns import column_lists
+from tableferry.operators.compile_check import check_views
+from tableferry.operators.definitions import object_targets, split_views
+from tableferry.operators.mapping import as_moves
+from tableferry.operators.view_columns import resolve_views
+from tableferry.queries import views as reports
+from tableferry.queries.sql import statement
+from tableferry.schemas import DESCRIBE_ROWS, MAPPING, VIEW_DEFS
+from tableferry.sources.scratch import checkpointed
+from tests.support import bag, complete_call, frame, move, run_sql
+
+TABLES = {
+    "shop.sale": {"id": "bigint", "Total": "decimal(9,2)", "day": "date", "buyer": "int"},
+    "shop.buyer": {"id": "int", "name": "string", "home": "struct<city:string>"},
+    "shop.extra": {"tags": "array<string>", "attrs": "map<string,string>", "flag": "boolean"},
+    "shop.renamed": {"id": "int"},
+}
+
+# Each view's statement after its name, and the base columns of each of its columns.
+LINEAGES = {
+    "plain": (
+        "AS SELECT id, s.total AS `the sum` FROM shop.sale s",
+        {"id": "sale.id", "the sum": "sale.total"},
+    ),
+    "listed": (
+        "(a COMMENT 'x, y', `B`) AS (SELECT 1, upper(b.name) || home.city c FROM shop.buyer b)",
+        {"a": "", "b": "buyer.name buyer.home"},
+    ),
+    "star": (
+        "AS SELECT b.*, total t FROM shop.sale s JOIN shop.buyer b ON b.id = s.buyer",
+        {"id": "buyer.id", "name": "buyer.name", "home": "buyer.home", "t": "sale.total"},
+    ),
+    "layered": (
+        "AS SELECT `the sum` * 2 AS twice, shop.listed.b FROM shop.plain, shop.listed",
+        {"twice": "sale.total", "b": "buyer.name buyer.home"},
+    ),
+    "nested": (
+        "AS WITH a AS (SELECT id AS k, day FROM shop.sale), b AS (SELECT * FROM a) "
+        "SELECT x.* FROM (SELECT * FROM b) x",
+        {"k": "sale.id", "day": "sale.day"},
+    ),
+    "branches": (
+        "AS SELECT u.id FROM ((SELECT t.id FROM shop.buyer t) UNION ALL "
+        "(SELECT t.buyer FROM shop.sale t)) u UNION SELECT * FROM shop.renamed",
+        {"id": "buyer.id sale.buyer renamed.id"},
+    ),
+    "scalar": (
+        "AS SELECT coalesce((SELECT max(total) FROM shop.sale s WHERE s.buyer = b.id), b.id) top, "
+        "CASE WHEN name LIKE 'a%' THEN CAST(id AS string) END label FROM shop.buyer b",
+        {"top": "sale.total buyer.id", "label": "buyer.name buyer.id"},
+    ),
+    "counted": (
+        "AS SELECT count(*) n, EXTRACT(YEAR FROM day) AS y FROM shop.sale GROUP BY y ORDER BY n",
+        {"n": "", "y": "sale.day"},
+    ),
+}
+
+# Further queries, with the problem that each has.
+PROBLEMS = {
+    "SELECT transform(tags, (x, i) -> x) AS t FROM shop.extra": None,
+    "SELECT id FROM shop.sale JOIN shop.buyer USING (id)": None,
+    "SELECT id FROM shop.sale NATURAL JOIN shop.buyer": None,
+    "SELECT e.tag, n FROM shop.extra LATERAL VIEW posexplode(tags) e AS n, tag": None,
+    "SELECT id FROM shop.sale WHERE day > date '2025-01-01' - INTERVAL 1 day AND id = '7'": None,
+    "SELECT sum(id) OVER (PARTITION BY buyer ORDER BY day DESC NULLS LAST) s FROM shop.sale": None,
+    "SELECT id FROM shop.sale WHERE buyer IN (SELECT id FROM shop.buyer WHERE total > 0)": None,
+    "SELECT s.id FROM shop.sale s JOIN shop.buyer b ON b.id = 1, shop.extra e WHERE e.flag": None,
+    "SELECT * FROM shop.absent": "UNDESCRIBED_OBJECT",
+    "SELECT s.absent FROM shop.sale s": "UNKNOWN_COLUMN",
+    "SELECT id FROM shop.sale WHERE absent = 1": "UNKNOWN_COLUMN",
+    "SELECT x.total FROM (SELECT id FROM shop.sale) x": "UNKNOWN_COLUMN",
+    "SELECT id FROM shop.sale, shop.buyer": "AMBIGUOUS_COLUMN",
+    "SELECT id FROM shop.sale UNION SELECT * FROM shop.buyer": "COLUMN_COUNT",
+    "SELECT * FROM shop.sale, shop.buyer": "DUPLICATE_COLUMN",
+    "SELECT upper(name) FROM shop.buyer": "UNNAMED_COLUMN",
+    "SELECT id + 1 FROM shop.buyer": "UNNAMED_COLUMN",
+    "SELECT 1, CAST(id AS int), home.city, name IS NULL unnamed FROM shop.buyer": None,
+    "SELECT id FROM shop.sale WHERE day = buyer": "TYPE_MISMATCH",
+    "SELECT id FROM shop.sale WHERE day <= (SELECT max(b.id) FROM shop.buyer b)": "TYPE_MISMATCH",
+    "SELECT day FROM shop.sale UNION ALL SELECT flag FROM shop.extra": "TYPE_MISMATCH",
+    "SELECT flag FROM shop.extra WHERE tags NOT IN ('a', 'b')": "TYPE_MISMATCH",
+    "SELECT flag FROM shop.extra WHERE EXTRACT(YEAR FROM flag) > 1": "TYPE_MISMATCH",
+    "SELECT flag FROM shop.extra ORDER BY attrs": "TYPE_MISMATCH",
+}
+
+# Views on which the analyzer of the source catalog has no say.
+OTHERS = {
+    "stale": ("AS SELECT renamed.id FROM shop.renamed", False, "STALE_QUALIFIER"),
+    "foreign": ("AS SELECT f.x FROM far.away.t f", None, "UNCHECKED_SOURCE"),
+    "selfish": ("AS SELECT v.a FROM shop.selfish v", False, "READS_ITSELF"),
+    "cut": ("AS SELECT (", False, "NO_DEFINITION"),
+}
+
+TEXTS = {
+    **{name: text for name, (text, *_) in (LINEAGES | OTHERS).items()},
+    **{f"check{number}": f"AS {query}" for number, query in enumerate(PROBLEMS)},
+}
+
+
+@pytest.fixture(scope="module")
+def accepted(spark) -> dict[str, bool]:
+    """Whether Spark creates each view over real tables."""
+    spark.sql("CREATE DATABASE shop")
+    for name, columns in TABLES.items():
+        listed = ", ".join(f"{column} {kind}" for column, kind in columns.items())
+        spark.sql(f"CREATE TABLE {name} ({listed}) USING parquet")
+
+    def creates(name: str) -> bool:
+        try:
+            return spark.sql(f"CREATE VIEW shop.{name} {TEXTS[name]}") is not None
+        except AnalysisException:
+            return False
+
+    return {f"shop.{name}": creates(name) for name in TEXTS if name not in OTHERS}
+
+
+@pytest.fixture(scope="module")
+def described(spark, accepted):
+    names = [*TABLES, *filter(accepted.get, accepted)]
+    calls = (complete_call(name, 1, dict(spark.table(name).dtypes)) for name in names)
+    lines = (line for call in calls for line in call)
+    return checkpointed(column_lists(frame(spark, DESCRIBE_ROWS, *lines)))
+
+
+@pytest.fixture(scope="module")
+def definitions(spark):
+    rows = ((f"shop.{name}", f"CREATE VIEW shop.{name} {text}") for name, text in TEXTS.items())
+    return frame(spark, VIEW_DEFS, *rows)
+
+
+@pytest.fixture(scope="module")
+def resolved(definitions, described):
+    return resolve_views(split_views(definitions), described)
+
+
+def test_columns_are_traced_to_their_base_columns(resolved, definitions):
+    found = defaultdict(lambda: defaultdict(set))
+    for row in trace_columns(resolved, definitions).orderBy("column_position").collect():
+        origins = found[row.view_name][row.column_name]
+        if row.base_table:
+            origins.add(f"{row.base_table.removeprefix('shop.')}.{row.base_column}")
+    for name, (_, expected) in LINEAGES.items():
+        wanted = [(column, set(origins.split())) for column, origins in expected.items()]
+        assert list(found[f"shop.{name}"].items()) == wanted, name
+
+
+def test_the_check_agrees_with_the_analyzer(spark, resolved, described, accepted):
+    moves = [move(f"shop.{name}", kind="VIEW") for name in TEXTS]
+    mapping = frame(spark, MAPPING, move("shop.renamed", "main.shop.other"), *moves)
+    checked = check_views(resolved, described, object_targets(as_moves(mapping))).collect()
+    found = {row.view_name: row for row in checked}
+
+    assert {name: found[name].compiles for name in accepted} == accepted
+    assert {query: found[f"shop.check{n}"].problem for n, query in enumerate(PROBLEMS)} == PROBLEMS
+    for name, (_, *verdict) in OTHERS.items():
+        assert [found[f"shop.{name}"].compiles, found[f"shop.{name}"].problem] == verdict
+
+
+def test_sample_columns_come_from_the_views_base_tables(spark, data_dir):
+    traced = reports.view_column_lineage(spark, data_dir).select("view_name", "base_table")
+    found, tables = bag(traced), bag(run_sql(data_dir, statement("view_base_tables")))
+    assert {pair for pair in found if pair[1]} <= {row[:2] for row in tables}
+    assert sum(count for pair, count in found.items() if pair[1]) > 0.9 * found.total()
