@@ -1,20 +1,21 @@
 """Storage URLs as text. Nothing here touches a file system."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tableferry.functions.names import quote_text
+
 # Locations on mounted or cloud storage. Files under them stay where they are in a migration.
 MOUNT_PREFIX = "dbfs:/mnt"
 IN_PLACE_PREFIXES = (MOUNT_PREFIX, "abfss://")
 
 
-def starts_with_any(location: Column, prefixes: Sequence[str] = IN_PLACE_PREFIXES) -> Column:
-    """Whether the location begins with one of the prefixes, by exact case."""
-    return reduce(or_, (location.startswith(prefix) for prefix in prefixes), F.lit(False))
+def starts_with_any(column: str, prefixes: Sequence[str]) -> Column:
+    """Whether a location begins with one of the prefixes, by exact case."""
+    tests = (f"startswith({column}, {quote_text(prefix)})" for prefix in prefixes)
+    return F.expr(" OR ".join(tests) or "false")
 
 
 def without_trailing_slashes(url: Column | str) -> Column:

@@ -13,26 +13,26 @@ _SECONDS_PER_DAY = 86_400
 
 
 def is_real() -> Column:
-    return ~F.col("dry_run")
+    return F.expr("NOT dry_run")
 
 
 def is_real_success() -> Column:
-    return is_real() & (F.col("status") == SUCCESS)
+    return F.expr(f"NOT dry_run AND status = '{SUCCESS}'")
 
 
 def is_failure() -> Column:
     """An error or refusal, in a dry or a real run."""
-    return ~F.col("status").isin(SUCCESS, DRY_RUN_PASSED, NOT_ASSESSED)
+    return F.expr(f"status NOT IN ('{SUCCESS}', '{DRY_RUN_PASSED}', '{NOT_ASSESSED}')")
 
 
 def lowered(column: str) -> Column:
     """A name column in lower case, under its own name. The log keeps names as they were typed."""
-    return F.lower(column).alias(column)
+    return F.expr(f"lower({column}) AS {column}")
 
 
 def or_empty(column: str) -> Column:
     """A text column with null as '', under its own name."""
-    return F.coalesce(column, F.lit("")).alias(column)
+    return F.expr(f"coalesce({column}, '') AS {column}")
 
 
 def utc_day(instant: Column | str) -> Column:

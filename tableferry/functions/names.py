@@ -20,21 +20,16 @@ class CatalogAddress:
     database_prefix: str = ""
 
 
-def clean_part(part: Column | str) -> Column:
-    """A name part trimmed of spaces and lower-cased; null if nothing is left."""
-    trimmed = F.trim(part)
-    return F.when(trimmed != "", F.lower(trimmed))
+def clean_name(*parts: str) -> Column:
+    """The named columns trimmed of spaces, lower-cased and joined by dots; null if one is blank."""
+    cleaned = (f"if(trim({part}) <> '', lower(trim({part})), NULL)" for part in parts)
+    return F.expr(" || '.' || ".join(cleaned))
 
 
 def dotted(*parts: Column | str) -> Column:
     """The parts joined by dots; null if any part is null."""
-    pieces = [piece for part in parts for piece in (F.lit("."), part)]
-    return F.concat(*pieces[1:])
-
-
-def clean_name(*parts: Column | str) -> Column:
-    """The cleaned parts joined by dots; null if any part is null or blank."""
-    return dotted(*map(clean_part, parts))
+    dot = F.lit(".")
+    return F.concat(*[piece for part in parts for piece in (dot, part)][1:])
 
 
 def in_source_catalog(*parts: Column | str) -> Column:

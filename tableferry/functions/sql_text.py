@@ -19,6 +19,8 @@ THEN = WORD_END + GAP
 DOT = rf"{GAP}\.{GAP}"
 PART = rf"(?:[{WORD_CHARACTERS}]++|(?:`[^`]*+`)++)"
 OBJECT_NAME = rf"{PART}(?:{DOT}{PART}){{0,2}}+(?!\.)"
+# The backticks around a name part, and a doubled one within it, which stands for its group.
+BACKTICKS = r"\A`|`\z|`(`)"
 
 # Anything but a name, a bracket or a comma. It stops at an unclosed string or comment.
 FILLER = rf"""[^{WORD_CHARACTERS}(),'"`/-]++|{STRING}|{COMMENT}|-|/(?!\*)"""
@@ -31,9 +33,4 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def unquoted(part: Column) -> Column:
     """A name part without its backticks."""
-    return F.regexp_replace(part, r"\A`|`\z|`(`)", "$1")
-
-
-def stripped(text: Column) -> Column:
-    """The text without leading and trailing spaces, tabs and line breaks."""
-    return F.btrim(text, F.lit(" \t\r\n"))
+    return F.regexp_replace(part, BACKTICKS, "$1")

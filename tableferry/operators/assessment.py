@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tableferry.functions.log_rows import DRY_RUN_PASSED, ERROR, NOT_ASSESSED, or_empty
 from tableferry.functions.names import SOURCE_PARTS, TARGET_PARTS
 from tableferry.functions.table_text import renamed_table
-from tableferry.operators.definitions import dependencies, object_targets, rewrite_views
+from tableferry.operators.definitions import object_targets, rewrite_views
 from tableferry.operators.descriptions import listed_objects
 from tableferry.operators.lineage import view_levels
 from tableferry.operators.mapping import (
@@ -17,9 +17,10 @@ from tableferry.operators.mapping import (
     UNROUTED,
     UNSUPPORTED,
     Policy,
-    phase_of,
+    phase,
 )
 from tableferry.operators.skew import lookup
+from tableferry.operators.view_text import dependencies
 from tableferry.schemas import OUTCOMES
 from tableferry.sources.scratch import checkpointed
 
@@ -124,7 +125,7 @@ def script_steps(
     )
     return table_steps.unionByName(view_steps).select(
         *step,
-        phase_of(action).alias("phase"),
+        phase(),
         "level",
         state.alias("state"),
         F.when(state == "READY", F.col("command")).alias("command"),

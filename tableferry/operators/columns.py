@@ -7,42 +7,36 @@ from tableferry.functions.log_rows import or_empty
 from tableferry.functions.names import dotted
 from tableferry.operators.descriptions import (
     CALL,
-    DETAILS_MARKER,
+    IS_MARKER,
     OBJECT,
     PARTITIONS_MARKER,
     call_timeline,
     first_line,
-    has_error,
     latest_per_object,
 )
 from tableferry.operators.skew import greatest_before, least_after, lookup
 
+# A line that ends the list of columns.
+_IS_BREAK = "(col_name IS NULL OR col_name = '' OR startswith(col_name, '#'))"
 _SKETCH_BITS = 12
 
 
-def _is_break() -> Column:
-    """Whether a line ends the list of columns."""
-    name = F.col("col_name")
-    return name.isNull() | (name == "") | name.startswith("#")
-
-
 def _layouts(lines: DataFrame) -> DataFrame:
     """Where the sections of each call start. A call that is all columns gives no row."""
-    name = F.col("col_name")
     return (
-        lines.where(_is_break() | (F.col("error") != ""))
+        lines.where(f"{_IS_BREAK} OR error <> ''")
         .groupBy(*CALL)
         .agg(
-            first_line(_is_break()).alias("break_at"),
-            first_line(name == PARTITIONS_MARKER).alias("partitions_at"),
-            first_line(name == DETAILS_MARKER).alias("marker_at"),
-            F.bool_or(has_error()).alias("failed"),
+            first_line(_IS_BREAK, "break_at"),
+            first_line(f"col_name = '{PARTITIONS_MARKER}'", "partitions_at"),
+            first_line(IS_MARKER, "marker_at"),
+            first_line("error <> ''", "error_at"),
         )
     )
 
 
 def _complete_layouts(lines: DataFrame) -> DataFrame:
-    return _layouts(lines).where(F.col("marker_at").isNotNull() & ~F.col("failed")).drop("failed")
+    return _layouts(lines).where("marker_at IS NOT NULL AND error_at IS NULL").drop("error_at")
 
 
 def _column_lines(lines: DataFrame) -> DataFrame:
@@ -137,7 +131,7 @@ def estimate_type_usage(lines: DataFrame) -> DataFrame:
 
     breaks = _layouts(lines).select(*CALL, "break_at")
     return (
-        lookup(lines.where(~_is_break()), breaks, CALL)
+        lookup(lines.where(f"NOT {_IS_BREAK}"), breaks, CALL)
         .where(F.col("break_at").isNull() | (F.col("ordinal") < F.col("break_at")))
         .groupBy(type_family(or_empty("data_type")).alias("type_family"))
         .agg(

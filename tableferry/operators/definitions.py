@@ -1,4 +1,4 @@
-"""Table and view definitions: what they declare, what they read, and their text for a new place."""
+"""Table and view definitions: what they declare, and their text for a new place."""
 
 from collections.abc import Callable
 
@@ -6,16 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.names import TARGET_PARTS, CatalogAddress, dotted, first_part
-from tableferry.functions.sql_text import let
 from tableferry.functions.table_text import renamed_table, table_clauses
-from tableferry.functions.view_text import (
-    REPLACE_VIEW,
-    header_and_body,
-    objects_read,
-    view_template,
-)
 from tableferry.operators.mapping import ACTIONS_WITHOUT_TARGET, RECREATE, is_view
 from tableferry.operators.skew import lookup, spread
+from tableferry.operators.view_text import REPLACE_VIEW, view_templates
 from tableferry.sources.scratch import checkpointed
 
 Spelling = Callable[[Column, Column, Column], Column]
@@ -36,25 +30,6 @@ def retarget_tables(plan: DataFrame, table_defs: DataFrame) -> DataFrame:
     )
 
 
-def split_views(view_defs: DataFrame) -> DataFrame:
-    """Each view's ``header_tail`` and ``body``; both are null if its text is unreadable."""
-    parts = F.inline(F.array(header_and_body(F.col("ddl"))))
-    return spread(view_defs, "view_name").select("view_name", parts)
-
-
-def view_reads(view_defs: DataFrame, source: CatalogAddress = CatalogAddress()) -> DataFrame:
-    """One row per view with the distinct other objects that it ``reads``; null if unreadable."""
-    reads = F.array_except(objects_read(F.col("ddl"), source), F.array(F.lower("view_name")))
-    # A generator keeps later filters from being pushed below it and reading the text again.
-    once = F.explode(F.array(reads)).alias("reads")
-    return spread(view_defs, "view_name").select("view_name", once)
-
-
-def dependencies(view_defs: DataFrame, source: CatalogAddress = CatalogAddress()) -> DataFrame:
-    """One row per view and ``dependency``, a source object that the view reads directly."""
-    return view_reads(view_defs, source).select("view_name", F.explode("reads").alias("dependency"))
-
-
 def view_targets(moves: DataFrame) -> DataFrame:
     """The one target of each view among the moves: the least name, if it was given several."""
     is_renamed = F.array("source_database", "source_table") != F.array(*TARGET_PARTS[1:])
@@ -98,21 +73,18 @@ def rewrite_views(
     """
     target = F.col("target")
     new_name = spell(*(target[part] for part in TARGET_PARTS))
-
-    def items(template: Column) -> Column:
-        """The template once, and each name in it once, so that only names need to be joined."""
-        names = F.array_distinct(F.array_compact(template["name"]))
-        return F.arrays_zip(names.alias("object_name"), F.array(template).alias("template"))
-
-    template = view_template(F.col("ddl"), F.col("view_name"), source)
-    named = spread(view_defs, "view_name").select("view_name", F.inline(let(template, items)))
+    # The template travels with the first of its names, so only the other names are repeated.
+    names = "array_distinct(array_compact(template.name))"
+    named = view_templates(view_defs, source).selectExpr(
+        "view_name", f"inline(arrays_zip({names}, array(template))) AS (object_name, template)"
+    )
     # A group holds the names of one statement, so it is no larger than the row they came from.
     statements = (
         lookup(named, targets.select("object_name", new_name.alias("new_name")), "object_name")
         .groupBy("view_name")
         .agg(
-            F.first("template", ignorenulls=True).alias("template"),
-            F.map_from_entries(F.collect_list(F.struct("object_name", "new_name"))).alias("names"),
+            F.expr("first(template, true) AS template"),
+            F.expr("map_from_entries(collect_list(struct(object_name, new_name))) AS new_names"),
         )
     )
 
@@ -120,16 +92,16 @@ def rewrite_views(
         name = slot["name"]
         database = first_part(name)
         unmapped = spell(target["target_catalog"], database, F.substr(name, F.length(database) + 2))
-        spelled = F.coalesce(F.try_element_at("names", name), unmapped, F.lit(""))
+        spelled = F.coalesce(F.try_element_at("new_names", name), unmapped, F.lit(""))
         return F.concat(slot["lead"], spelled, slot["rest"])
 
-    def checked(command: Column) -> Column:
-        return F.when(command.startswith(F.concat(F.lit(REPLACE_VIEW), new_name)), command)
-
-    command = let(F.array_join(F.transform("template", filled), ""), checked)
+    text = F.array_join(F.transform("template", filled), "")
     return (
         targets.where("is_view")
         .withColumnRenamed("object_name", "view_name")
         .join(statements, "view_name", "left")
-        .select("view_name", "target.target_name", command.alias("command"))
+        .withColumns({"text": text, "start": F.concat(F.lit(REPLACE_VIEW), new_name)})
+        .selectExpr(
+            "view_name", "target.target_name", "if(startswith(text, start), text, NULL) AS command"
+        )
     )

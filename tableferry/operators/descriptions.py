@@ -12,11 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableferry.functions.names import text_list
 from tableferry.operators.skew import Timeline, has_hot_key
 
 # Section headings in the output of DESCRIBE EXTENDED.
 DETAILS_MARKER = "# Detailed Table Information"
 PARTITIONS_MARKER = "# Partition Information"
+IS_MARKER = f"col_name = '{DETAILS_MARKER}'"
 
 # The detail keys that are read, by the name of the column that holds each.
 DETAIL_KEYS = {
@@ -33,36 +35,29 @@ CALL = (*OBJECT, "described_at")
 STORAGE_DETAILS = ("table_type", "table_location", "table_provider")
 
 
-def has_error() -> Column:
-    return F.coalesce(F.col("error") != "", F.lit(False))
-
-
-def first_line(condition: Column) -> Column:
-    """Aggregate: the ordinal of a call's first line that meets the condition."""
-    return F.min(F.when(condition, F.col("ordinal")))
+def first_line(condition: str, name: str) -> Column:
+    """Aggregate: the ordinal of a call's first line that meets a SQL condition."""
+    return F.expr(f"min(if({condition}, ordinal, NULL)) AS {name}")
 
 
 def is_complete() -> Column:
     """Whether a row of :func:`summarize_calls` stands for a complete call."""
-    return F.col("marker_at").isNotNull() & F.col("error").isNull()
+    return F.expr("marker_at IS NOT NULL AND error IS NULL")
 
 
 def telling_lines(lines: DataFrame, details: Sequence[str]) -> DataFrame:
     """The few lines that decide a complete call's details. The filter reaches the file scan."""
-    wanted = [DETAILS_MARKER, *(DETAIL_KEYS[name] for name in details)]
-    return lines.where(F.col("col_name").isin(wanted) | (F.col("error") != ""))
+    wanted = text_list(DETAILS_MARKER, *(DETAIL_KEYS[name] for name in details))
+    return lines.where(f"col_name IN ({wanted}) OR error <> ''")
 
 
 def summarize_calls(lines: DataFrame, details: Sequence[str]) -> DataFrame:
     """One row per call: where its marker is, its greatest error, and each detail's last line."""
-    line = F.struct("ordinal", "data_type")
+    last_line = "max(if(col_name = '{key}', struct(ordinal, data_type), NULL)) AS {name}"
     return lines.groupBy(*CALL).agg(
-        first_line(F.col("col_name") == DETAILS_MARKER).alias("marker_at"),
-        F.max(F.when(has_error(), F.col("error"))).alias("error"),
-        *(
-            F.max(F.when(F.col("col_name") == DETAIL_KEYS[name], line)).alias(name)
-            for name in details
-        ),
+        first_line(IS_MARKER, "marker_at"),
+        F.expr("max(if(error <> '', error, NULL)) AS error"),
+        *(F.expr(last_line.format(key=DETAIL_KEYS[name], name=name)) for name in details),
     )
 
 
@@ -79,13 +74,8 @@ def read_details(summaries: DataFrame, details: Sequence[str]) -> DataFrame:
 
     A line above the marker is a data column that merely shares a key's name.
     """
-
-    def value(name: str) -> Column:
-        line, marker_at = F.col(name), F.col("marker_at")
-        is_detail = marker_at.isNull() | (line["ordinal"] > marker_at)
-        return F.coalesce(F.when(is_detail, line["data_type"]), F.lit(""))
-
-    return summaries.withColumns({name: value(name) for name in details})
+    value = "coalesce(if(marker_at IS NULL OR {0}.ordinal > marker_at, {0}.data_type, NULL), '')"
+    return summaries.withColumns({name: F.expr(value.format(name)) for name in details})
 
 
 def complete_calls(lines: DataFrame, details: Sequence[str] = STORAGE_DETAILS) -> DataFrame:
@@ -108,7 +98,7 @@ def current_details(lines: DataFrame, details: Sequence[str] = STORAGE_DETAILS)
 
 def call_timeline(lines: DataFrame) -> Timeline:
     """Each object's calls in order of time, split up if some object was described very often."""
-    markers = lines.where(F.col("col_name") == DETAILS_MARKER)
+    markers = lines.where(IS_MARKER)
     return Timeline(OBJECT, "described_at", has_hot_key(markers, OBJECT))
 
 
@@ -119,4 +109,4 @@ def size_in_bytes() -> Column:
 
 def listed_objects(listing: DataFrame) -> DataFrame:
     """The distinct catalog objects of a listing. A session's temporary views are none."""
-    return listing.where(~F.col("is_temporary")).select(*OBJECT).distinct()
+    return listing.where("NOT is_temporary").select(*OBJECT).distinct()

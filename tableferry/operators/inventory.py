@@ -5,16 +5,15 @@ from pyspark.sql import functions as F
 
 from tableferry.functions.locations import storage_scheme, without_trailing_slashes
 from tableferry.functions.log_rows import or_empty
-from tableferry.functions.names import SOURCE_CATALOG, clean_part, dotted
+from tableferry.functions.names import SOURCE_CATALOG, clean_name, dotted
 from tableferry.operators.descriptions import (
     CALL,
-    DETAILS_MARKER,
+    IS_MARKER,
     OBJECT,
     STORAGE_DETAILS,
     call_timeline,
     complete_calls,
     current_details,
-    has_error,
     latest_per_object,
     listed_objects,
     read_details,
@@ -129,22 +128,21 @@ def validity_periods(lines: DataFrame) -> DataFrame:
 
 def scan_states(listing: DataFrame, lines: DataFrame) -> DataFrame:
     """Each listed object's ``state`` after its latest call, and whether any call of it failed."""
-    time = F.col("described_at")
     times = lines.groupBy(*OBJECT).agg(
-        F.max(time).alias("last_call"),
-        F.max(F.when(has_error(), time)).alias("last_failure"),
-        F.max(F.when(F.col("col_name") == DETAILS_MARKER, time)).alias("last_marker"),
-    )
-    state = (
-        F.when(F.col("last_call").isNull(), "undescribed")
-        .when(F.col("last_failure") == F.col("last_call"), "failed")
-        .when(F.col("last_marker") == F.col("last_call"), "complete")
-        .otherwise("cut_short")
-    )
+        F.expr("max(described_at) AS last_call"),
+        F.expr("max(described_at) FILTER (WHERE error <> '') AS last_failure"),
+        F.expr(f"max(described_at) FILTER (WHERE {IS_MARKER}) AS last_marker"),
+    )
+    state = """CASE
+        WHEN last_call IS NULL THEN 'undescribed'
+        WHEN last_call = last_failure THEN 'failed'
+        WHEN last_call = last_marker THEN 'complete'
+        ELSE 'cut_short'
+    END"""
     return (
         listed_objects(listing)
         .join(times, list(OBJECT), "left")
-        .select(*OBJECT, state.alias("state"), F.isnotnull("last_failure").alias("has_failed"))
+        .selectExpr(*OBJECT, f"{state} AS state", "last_failure IS NOT NULL AS has_failed")
     )
 
 
@@ -198,8 +196,8 @@ def compare_with_mapping(mapping: DataFrame, listing: DataFrame, lines: DataFram
     # Some row differs from a value exactly when the least or the greatest of the rows does.
     mapped = (
         mapping.groupBy(
-            clean_part("source_database").alias("db_name"),
-            clean_part("source_table").alias("table_name"),
+            clean_name("source_database").alias("db_name"),
+            clean_name("source_table").alias("table_name"),
         )
         .agg(
             F.count("*").alias("mapping_rows"),

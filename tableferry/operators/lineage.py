@@ -1,6 +1,6 @@
 """What follows from views reading other objects: order, cycles, blockers, impact and groups.
 
-``dependencies`` is the result of :func:`tableferry.operators.definitions.dependencies`, and
+``dependencies`` is the result of :func:`tableferry.operators.view_text.dependencies`, and
 ``targets`` that of :func:`tableferry.operators.definitions.object_targets`.
 """
 

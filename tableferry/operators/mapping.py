@@ -4,6 +4,7 @@ Mappings are edited by hand, so name parts are compared trimmed and lower-cased.
 location come from the catalog and are compared as they are.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,14 +12,7 @@ from pyspark.sql import functions as F
 
 from tableferry.errors import InvalidMapping
 from tableferry.functions.locations import IN_PLACE_PREFIXES, starts_with_any
-from tableferry.functions.names import (
-    SOURCE_CATALOG,
-    SOURCE_PARTS,
-    TARGET_PARTS,
-    clean_name,
-    clean_part,
-    dotted,
-)
+from tableferry.functions.names import SOURCE_CATALOG, SOURCE_PARTS, TARGET_PARTS, clean_name
 from tableferry.operators.skew import lookup
 from tableferry.schemas import MAPPING
 
@@ -65,17 +59,19 @@ class Policy:
     copy_providers: tuple[str, ...] = COPY_PROVIDERS
     convert_others: bool = False
 
+    def on_lasting_storage(self) -> Column:
+        return starts_with_any("table_location", self.in_place_prefixes)
+
     def stays_in_place(self) -> Column:
-        return (F.col("table_type") == "EXTERNAL") | self._on_lasting_storage()
+        return F.expr("table_type = 'EXTERNAL'") | self.on_lasting_storage()
 
     def needs_copy(self) -> Column:
-        located = F.col("table_location").isNotNull()
-        return (F.col("table_type") == "MANAGED") & located & ~self._on_lasting_storage()
+        has_own_files = F.expr("table_type = 'MANAGED' AND table_location IS NOT NULL")
+        return has_own_files & ~self.on_lasting_storage()
 
     def action(self) -> Column:
-        provider = F.col("table_provider")
-        in_place = F.when(provider == SERDE_PROVIDER, RECREATE).otherwise(REGISTER)
-        is_copied = F.lower(provider).isin(list(self.copy_providers))
+        in_place = F.expr(f"if(table_provider = '{SERDE_PROVIDER}', '{RECREATE}', '{REGISTER}')")
+        is_copied = F.lower("table_provider").isin(*self.copy_providers)
         copied = F.when(is_copied, COPY).otherwise(CONVERT if self.convert_others else UNSUPPORTED)
         return (
             F.when(is_view(), CREATE_VIEW)
@@ -84,16 +80,15 @@ class Policy:
             .otherwise(UNROUTED)
         )
 
-    def _on_lasting_storage(self) -> Column:
-        return starts_with_any(F.col("table_location"), self.in_place_prefixes)
-
 
 def is_view() -> Column:
-    return F.col("table_type") == "VIEW"
+    return F.expr("table_type = 'VIEW'")
 
 
-def phase_of(action: Column) -> Column:
-    return F.create_map(*(F.lit(item) for entry in PHASES.items() for item in entry))[action]
+def phase() -> Column:
+    """The phase in which a row's ``action`` runs."""
+    cases = (f"WHEN '{action}' THEN {number}" for action, number in PHASES.items())
+    return F.expr(f"CASE action {' '.join(cases)} END AS phase")
 
 
 def as_mapping(rows: DataFrame) -> DataFrame:
@@ -127,36 +122,42 @@ def same_name_mapping(objects: DataFrame, target_catalog: str) -> DataFrame:
 
 def row_fault() -> Column:
     """Why a mapping row is unusable when looked at alone; null if it is sound."""
-    source, target = (F.lower(F.trim(name)) for name in ("source_catalog", "target_catalog"))
-    return (
-        F.when(target == SOURCE_CATALOG, RESERVED_TARGET)
-        .when(target == source, SAME_CATALOG)
-        .when(clean_name(*SOURCE_PARTS, *TARGET_PARTS).isNull(), MISSING_NAME)
-    )
+    is_named = " AND ".join(f"trim({part}) <> ''" for part in (*SOURCE_PARTS, *TARGET_PARTS))
+    return F.expr(f"""CASE
+        WHEN lower(trim(target_catalog)) = '{SOURCE_CATALOG}' THEN '{RESERVED_TARGET}'
+        WHEN lower(trim(target_catalog)) = lower(trim(source_catalog)) THEN '{SAME_CATALOG}'
+        WHEN ({is_named}) IS NOT TRUE THEN '{MISSING_NAME}'
+    END""")
+
+
+def _cleaned(parts: Sequence[str]) -> list[str]:
+    return [f"lower(trim({part})) AS {part}" for part in parts]
 
 
 def with_reason(mapping: DataFrame) -> DataFrame:
     """The mapping with ``reason``: why each row must not be migrated, or null."""
-    source, target = (map(clean_part, parts) for parts in (SOURCE_PARTS, TARGET_PARTS))
-    rows = as_mapping(mapping).withColumns({"fault": row_fault(), "target": F.struct(*target)})
+    source, target = (", ".join(_cleaned(parts)) for parts in (SOURCE_PARTS, TARGET_PARTS))
+    rows = as_mapping(mapping).withColumns(
+        {"fault": row_fault(), "target": F.expr(f"struct({target})")}
+    )
     # Comparing the sources by their hashes keeps this a hash aggregate of fixed width.
-    source_hash = F.xxhash64(*source)
+    source_hash = f"xxhash64(struct({source}))"
     contested = (
         rows.where("fault IS NULL")
         .groupBy("target")
-        .agg((F.min(source_hash) != F.max(source_hash)).alias("is_contested"))
+        .agg(F.expr(f"min({source_hash}) <> max({source_hash}) AS is_contested"))
         .where("is_contested")
     )
-    reason = F.coalesce("fault", F.when(F.col("is_contested"), DUPLICATE_TARGET))
-    return lookup(rows, contested, "target").select(*MAPPING.names, reason.alias("reason"))
+    reason = f"coalesce(fault, if(is_contested, '{DUPLICATE_TARGET}', NULL)) AS reason"
+    return lookup(rows, contested, "target").selectExpr(*MAPPING.names, reason)
 
 
 def invalid_rows(mapping: DataFrame) -> DataFrame:
-    return with_reason(mapping).where(F.col("reason").isNotNull())
+    return with_reason(mapping).where("reason IS NOT NULL")
 
 
 def valid_rows(mapping: DataFrame) -> DataFrame:
-    return with_reason(mapping).where(F.col("reason").isNull()).drop("reason")
+    return with_reason(mapping).where("reason IS NULL").drop("reason")
 
 
 def require_allowed_targets(mapping: DataFrame) -> None:
@@ -196,7 +197,7 @@ def with_plan(mapping: DataFrame, policy: Policy = Policy()) -> DataFrame:
             "target_name": clean_name(*TARGET_PARTS),
             "action": policy.action(),
         }
-    ).withColumn("phase", phase_of(F.col("action")))
+    ).select("*", phase())
 
 
 def as_moves(valid: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -205,14 +206,16 @@ def as_moves(valid: DataFrame, policy: Policy = Policy()) -> DataFrame:
     The six name parts are cleaned, ``source_name`` and ``target_name`` are qualified,
     ``object_name`` is the source's ``database.table``, and ``action`` is what happens to it.
     """
-    parts = {part: F.lower(F.trim(part)) for part in (*SOURCE_PARTS, *TARGET_PARTS)}
-    return valid.withColumns(parts).withColumns(
-        {
-            "source_name": dotted(*SOURCE_PARTS),
-            "target_name": dotted(*TARGET_PARTS),
-            "object_name": dotted("source_database", "source_table"),
-            "action": policy.action(),
-        }
+    parts = (*SOURCE_PARTS, *TARGET_PARTS)
+    return (
+        valid.selectExpr(*_cleaned(parts), f"* EXCEPT ({', '.join(parts)})")
+        .withColumn("action", policy.action())
+        .selectExpr(
+            "*",
+            f"concat_ws('.', {', '.join(SOURCE_PARTS)}) AS source_name",
+            f"concat_ws('.', {', '.join(TARGET_PARTS)}) AS target_name",
+            "concat_ws('.', source_database, source_table) AS object_name",
+        )
     )
 
 

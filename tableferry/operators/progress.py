@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tableferry.functions.locations import starts_with_any, without_trailing_slashes
+from tableferry.functions.locations import without_trailing_slashes
 from tableferry.functions.log_rows import is_real_success, lowered, or_empty, utc_day
 from tableferry.functions.names import in_source_catalog
 from tableferry.operators.audit import real_attempts
@@ -94,7 +94,7 @@ def reconcile_targets(
 def view_readiness(moves: DataFrame, reads: DataFrame, log: DataFrame) -> DataFrame:
     """For each readable view in scope that has not moved: which of its reads are still to move?
 
-    ``reads`` is the result of :func:`tableferry.operators.definitions.view_reads`.
+    ``reads`` is the result of :func:`tableferry.operators.view_text.view_reads`.
     """
     moved = log.where(is_real_success()).select(lowered("source_table")).distinct()
     pending = (
@@ -127,8 +127,7 @@ def retirement_verdicts(
     log: DataFrame, dependencies: DataFrame, target_objects: DataFrame, policy: Policy = Policy()
 ) -> DataFrame:
     """For each migrated source, whether dropping it is ``SAFE``, or else why not. Drops nothing."""
-    on_lasting_storage = starts_with_any(F.col("table_location"), policy.in_place_prefixes)
-    shares_files = (F.col("table_type") == "MANAGED") & on_lasting_storage
+    shares_files = (F.col("table_type") == "MANAGED") & policy.on_lasting_storage()
     successes = log.where(is_real_success()).select(
         lowered("source_table"),
         F.lower("target_table").alias("target_name"),

@@ -13,7 +13,7 @@ from tableferry.functions.locations import (
     path_and_ancestors,
     without_trailing_slashes,
 )
-from tableferry.functions.names import SOURCE_PARTS, clean_name, clean_part
+from tableferry.functions.names import SOURCE_PARTS, clean_name
 from tableferry.operators.skew import lookup
 from tableferry.sources.scratch import checkpointed
 
@@ -24,7 +24,7 @@ def find_overlaps(external_rows: DataFrame) -> DataFrame:
     paths = checkpointed(
         external_rows.where((path != "") & clean_name(*SOURCE_PARTS).isNotNull())
         .groupBy(path.alias("path"))
-        .agg(F.count_distinct(*map(clean_part, SOURCE_PARTS)).alias("sources"))
+        .agg(F.count_distinct(*map(clean_name, SOURCE_PARTS)).alias("sources"))
     ).withColumn("folder", parent_folder(F.col("path")))
 
     # Paths in one folder have the same ancestors, so only the folders are expanded.

@@ -9,7 +9,6 @@ from pyspark.sql import Row
 from tableferry.errors import MigrationError
 from tableferry.functions.log_rows import ERROR, SUCCESS
 from tableferry.functions.names import SOURCE_PARTS, TARGET_PARTS, quote_name, quote_text
-from tableferry.functions.view_text import REPLACE_VIEW
 from tableferry.operators.mapping import (
     CONVERT,
     COPY,
@@ -19,6 +18,7 @@ from tableferry.operators.mapping import (
     SERDE_PROVIDER,
     UNSUPPORTED,
 )
+from tableferry.operators.view_text import REPLACE_VIEW
 from tableferry.sources.catalogs import Catalogs
 from tableferry.sources.partitions import mirror_partitions
 from tableferry.sources.scratch import unique_name

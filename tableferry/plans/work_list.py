@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tableferry.functions.log_rows import is_real_success
 from tableferry.functions.names import SOURCE_CATALOG
-from tableferry.operators.definitions import dependencies, object_targets, rewrite_views
+from tableferry.operators.definitions import object_targets, rewrite_views
 from tableferry.operators.lineage import require_order
-from tableferry.operators.mapping import CREATE_VIEW, UNROUTED, phase_of
+from tableferry.operators.mapping import CREATE_VIEW, UNROUTED, phase
+from tableferry.operators.view_text import dependencies
 from tableferry.plans.attempt import Attempt
 from tableferry.schemas import OUTCOMES
 from tableferry.sources.catalog_reader import fetch_view_definitions
@@ -33,7 +34,7 @@ def prepare_steps(catalogs: Catalogs, moves: DataFrame) -> DataFrame:
     steps, found = checkpointed_with(
         moves.where(action != UNROUTED)
         .groupBy("target_name")
-        .agg(F.min(F.struct(phase_of(action).alias("phase"), *details)).alias("step"))
+        .agg(F.min(F.struct(phase(), *details)).alias("step"))
         .select("target_name", "step.*"),
         views=F.count_if(action == CREATE_VIEW),
     )
@@ -75,10 +76,10 @@ def work_through(
     """
     spark = catalogs.spark
 
-    def outcomes(phase: Iterable[Row]) -> Iterator[dict]:
-        for _, level in groupby(phase, itemgetter("level")):
+    def outcomes(of_phase: Iterable[Row]) -> Iterator[dict]:
+        for _, level in groupby(of_phase, itemgetter("level")):
             yield from in_parallel(spark, level, lambda s: Attempt(catalogs, s).run(), workers)
 
     in_order = steps.orderBy("phase", "level", "target_name").toLocalIterator()
-    for _, phase in groupby(in_order, itemgetter("phase")):
-        write_in_chunks(spark, outcomes(phase), OUTCOMES, partial(log.record, batch=batch))
+    for _, of_phase in groupby(in_order, itemgetter("phase")):
+        write_in_chunks(spark, outcomes(of_phase), OUTCOMES, partial(log.record, batch=batch))

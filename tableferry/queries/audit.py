@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tableferry.operators import assessment, audit, definitions, mapping, progress
+from tableferry.operators import assessment, audit, mapping, progress, view_text
 from tableferry.plans import planning
 from tableferry.sources.datasets import read_dataset, read_datasets
 from tableferry.sources.migration_log import MigrationLog
@@ -101,7 +101,7 @@ def target_reconciliation(
 
 def ready_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which unmigrated views can go in the next batch, as all that they read has moved."""
-    reads = definitions.view_reads(read_dataset(spark, data_dir, "view_defs"))
+    reads = view_text.view_reads(read_dataset(spark, data_dir, "view_defs"))
     return progress.view_readiness(_moves(spark, data_dir), reads, _log(spark, data_dir))
 
 
@@ -109,7 +109,7 @@ def source_retirement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which migrated source objects could be dropped safely. Nothing is dropped."""
     names = ("migration_log", "view_defs", "target_objects")
     log, view_defs, targets = read_datasets(spark, data_dir, *names)
-    return progress.retirement_verdicts(log, definitions.dependencies(view_defs), targets)
+    return progress.retirement_verdicts(log, view_text.dependencies(view_defs), targets)
 
 
 def spot_check_sample(

@@ -12,3 +12,4 @@ FROM (
     FROM current_calls
 )
 GROUP BY CUBE (kind, provider, scheme)
+HAVING count(*) > 0

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tableferry.operators import definitions, lineage, mapping
+from tableferry.operators import definitions, lineage, mapping, view_text
 from tableferry.operators.column_lineage import trace_columns
 from tableferry.operators.columns import column_lists
 from tableferry.operators.compile_check import check_views
@@ -38,12 +38,12 @@ def _described(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def view_body(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each view's definition into the rest of its header and its query."""
-    return definitions.split_views(_definitions(spark, data_dir))
+    return view_text.split_views(_definitions(spark, data_dir))
 
 
 def view_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source tables and views that each view reads directly, from its SQL text."""
-    return definitions.dependencies(_definitions(spark, data_dir))
+    return view_text.dependencies(_definitions(spark, data_dir))
 
 
 def view_order(spark: SparkSession, data_dir: str) -> DataFrame:

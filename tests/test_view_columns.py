@@ -8,9 +8,10 @@ from pyspark.errors import AnalysisException
 from tableferry.operators.column_lineage import trace_columns
 from tableferry.operators.columns import column_lists
 from tableferry.operators.compile_check import check_views
-from tableferry.operators.definitions import object_targets, split_views
+from tableferry.operators.definitions import object_targets
 from tableferry.operators.mapping import as_moves
 from tableferry.operators.view_columns import resolve_views
+from tableferry.operators.view_text import split_views
 from tableferry.queries import views as reports
 from tableferry.queries.sql import statement
 from tableferry.schemas import DESCRIBE_ROWS, MAPPING, VIEW_DEFS

@@ -3,8 +3,9 @@
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from tableferry.operators.definitions import object_targets, rewrite_views, split_views, view_reads
+from tableferry.operators.definitions import object_targets, rewrite_views
 from tableferry.operators.mapping import as_moves
+from tableferry.operators.view_text import split_views, view_reads
 from tableferry.schemas import MAPPING, VIEW_DEFS
 from tests.support import frame, move
 
