@@ -13,24 +13,27 @@ from pyspark.sql import functions as F
 from tableferry.errors import MigrationError
 from tableferry.functions.log_rows import is_failure
 from tableferry.functions.names import SOURCE_CATALOG
-from tableferry.operators.comparison import verify_partitions
 from tableferry.operators.mapping import Policy, mapping_from_query
 from tableferry.plans import migration
-from tableferry.plans.refresh import refresh_copy
-from tableferry.plans.scan import scan_catalog
+from tableferry.plans.export import export_catalog
+from tableferry.plans.refresh import differing_partitions, refresh_copy
+from tableferry.plans.scan import append_inventory, scan_catalog
 from tableferry.queries import audit, copies, inventory, learning, planning, views
 from tableferry.schemas import DESCRIBE_ROWS, MIGRATION_LOG
 from tableferry.session import build_session
 from tableferry.sources.catalogs import Catalogs
 from tableferry.sources.datasets import read_arrivals
+from tableferry.sources.metastore import read_inventory
 from tableferry.sources.remote import Connection
-from tableferry.sources.statements import DEFAULT_WORKERS
 from tableferry.sources.versions import compact
 from tableferry.streaming import intake, monitoring
 from tableferry.streaming.sinks import StreamOptions
+from tableferry.threads import DEFAULT_WORKERS
 
 EXIT_FINDINGS, EXIT_REFUSED = 1, 2
 
+_PAIRS = {"nargs": 2, "action": "append", "default": []}
+
 REPORTS = {
     name: report
     for module in (inventory, planning, views, audit, copies, learning)
@@ -54,6 +57,13 @@ def _tally(rows: DataFrame, *columns: str) -> None:
     rows.groupBy(*columns).count().orderBy(*columns).show(100, truncate=False)
 
 
+def _connection(args: argparse.Namespace) -> Connection:
+    def credentials() -> dict[str, str]:
+        return {option: os.environ[variable] for option, variable in args.secret}
+
+    return Connection("remote", args.url, dict(args.option), credentials)
+
+
 def _scan(spark: SparkSession, args: argparse.Namespace) -> None:
     """List and describe a live catalog, and append one row per object to an inventory table."""
     scanned = scan_catalog(
@@ -67,6 +77,17 @@ def _scan(spark: SparkSession, args: argparse.Namespace) -> None:
     _tally(scanned.withColumn("failed", F.col("error") != ""), "failed", "table_type")
 
 
+def _scan_metastore(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append the same inventory from the metastore's own database, for very large catalogs."""
+    rows = read_inventory(spark, _connection(args), args.splits)
+    _tally(append_inventory(rows, args.inventory_table, args.scan_id), "table_type")
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a live catalog's listing, descriptions and definitions as datasets for the reports."""
+    export_catalog(Catalogs.of_session(spark), args.data_dir, args.databases)
+
+
 def _migrate(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Assess the objects that a mapping names, or move them, and log every outcome."""
     batch = migration.migrate(
@@ -94,8 +115,7 @@ def _copy_database(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def _verify(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Show the partitions in which a copy does not hold exactly the rows of its source."""
-    verified = verify_partitions(spark.table(args.source), spark.table(args.target), args.by)
-    different = verified.where("NOT is_equal")
+    different = differing_partitions(spark.table(args.source), spark.table(args.target), args.by)
     different.show(truncate=False)
     return not different.isEmpty()
 
@@ -112,11 +132,7 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
     """Read a table of a remote SQL database in parallel, and store it as a catalog table."""
-
-    def credentials() -> dict[str, str]:
-        return {option: os.environ[variable] for option, variable in args.secret}
-
-    remote = Connection("remote", args.url, dict(args.option), credentials)
+    remote = _connection(args)
     landed = remote.land_table(spark, args.source, args.target, args.split_on, args.splits)
     print(f"{args.target} holds {landed.count()} rows")
 
@@ -141,10 +157,16 @@ def _summary(function: Callable) -> str:
     return function.__doc__.splitlines()[0]
 
 
+def _add_connection(option: Callable) -> None:
+    option("url", help="a JDBC URL without secrets")
+    option("--splits", type=int, default=8, help="connections used at once")
+    option("--option", metavar=("KEY", "VALUE"), help="a JDBC option", **_PAIRS)
+    option("--secret", metavar=("KEY", "VARIABLE"), help="one read from the environment", **_PAIRS)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tableferry", description=__doc__)
-    pairs = {"nargs": 2, "action": "append", "default": []}
-    parser.add_argument("--conf", metavar=("KEY", "VALUE"), help="a Spark setting", **pairs)
+    parser.add_argument("--conf", metavar=("KEY", "VALUE"), help="a Spark setting", **_PAIRS)
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Callable, choices: dict[str, Callable] | None = None) -> Callable:
@@ -166,6 +188,15 @@ def build_parser() -> argparse.ArgumentParser:
     option("--databases", nargs="+", default=(), help="scan only these")
     option("--descriptions-table", help="also keep every description line in this table")
 
+    option = command("scan-metastore", _scan_metastore)
+    _add_connection(option)
+    option("inventory_table")
+    option("--scan-id", required=True)
+
+    option = command("export", _export)
+    option("data_dir")
+    option("--databases", nargs="+", default=(), help="export only these")
+
     option = command("migrate", _migrate)
     option("mapping_query", help="SQL that gives the nine mapping columns")
     option("--owner", required=True, help="the principal that should own the targets")
@@ -198,13 +229,10 @@ def build_parser() -> argparse.ArgumentParser:
     option("--sort-by", nargs="+", default=())
 
     option = command("land", _land)
-    option("url", help="a JDBC URL without secrets")
+    _add_connection(option)
     option("source", help="the remote table")
     option("target", help="the catalog table")
     option("--split-on", required=True, help="an integer column, best an indexed one")
-    option("--splits", type=int, default=8, help="connections used at once")
-    option("--option", metavar=("KEY", "VALUE"), help="a JDBC option", **pairs)
-    option("--secret", metavar=("KEY", "VARIABLE"), help="one read from the environment", **pairs)
 
     option = command("follow", _follow, {name: job for name, (_, job) in STREAMS.items()})
     option("job", choices=STREAMS)

@@ -9,8 +9,6 @@ ERROR = "ERROR"
 DRY_RUN_PASSED = "DRY_RUN"
 NOT_ASSESSED = ""
 
-_SECONDS_PER_DAY = 86_400
-
 
 def is_real() -> Column:
     return F.expr("NOT dry_run")
@@ -23,18 +21,3 @@ def is_real_success() -> Column:
 def is_failure() -> Column:
     """An error or refusal, in a dry or a real run."""
     return F.expr(f"status NOT IN ('{SUCCESS}', '{DRY_RUN_PASSED}', '{NOT_ASSESSED}')")
-
-
-def lowered(column: str) -> Column:
-    """A name column in lower case, under its own name. The log keeps names as they were typed."""
-    return F.expr(f"lower({column}) AS {column}")
-
-
-def or_empty(column: str) -> Column:
-    """A text column with null as '', under its own name."""
-    return F.expr(f"coalesce({column}, '') AS {column}")
-
-
-def utc_day(instant: Column | str) -> Column:
-    """The UTC date of an instant, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))

@@ -35,7 +35,7 @@ _CLAUSE = "|".join(
 _NO_BRACKET = rf"""[^()'"`/-]++|{STRING}|`[^`]*+`|{COMMENT}|[/-]"""
 _SHALLOW_BRACKETS = rf"\((?:{_NO_BRACKET}|\((?:{_NO_BRACKET})*+\))*+\)"
 _MARK = (
-    rf"(?i)\G(?:{FILLER}|{_SHALLOW_BRACKETS}|(?!{_CLAUSE}){PART})*+"
+    rf"(?i)\G(?:{FILLER}|{_SHALLOW_BRACKETS}|(?!{_CLAUSE}){PART}(?:\.{PART})*+)*+"
     rf"([()]|,{GAP}{PART}?+|{_CLAUSE})"
 )
 

@@ -11,8 +11,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.functions.log_rows import SUCCESS, is_real, lowered, or_empty
+from tableferry.functions.log_rows import SUCCESS, is_real
 from tableferry.functions.names import first_part
+from tableferry.functions.values import lowered, or_empty
 from tableferry.models.training import in_fixed_order
 from tableferry.operators.mapping import Policy
 

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.functions.log_rows import DRY_RUN_PASSED, ERROR, NOT_ASSESSED, or_empty
+from tableferry.functions.log_rows import DRY_RUN_PASSED, ERROR, NOT_ASSESSED
 from tableferry.functions.names import SOURCE_PARTS, TARGET_PARTS
 from tableferry.functions.table_text import renamed_table
+from tableferry.functions.values import or_empty
 from tableferry.operators.definitions import object_targets, rewrite_views
 from tableferry.operators.descriptions import listed_objects
 from tableferry.operators.lineage import view_levels
@@ -23,6 +24,7 @@ from tableferry.operators.skew import lookup
 from tableferry.operators.view_text import dependencies
 from tableferry.schemas import OUTCOMES
 from tableferry.sources.scratch import checkpointed
+from tableferry.threads import side_by_side
 
 SOURCE_MISSING = "SOURCE_MISSING"
 NO_LOCATION = "NO_LOCATION"
@@ -99,7 +101,12 @@ def script_steps(
     action = F.col("action")
     step = ["source_name", "target_name", "action"]
     distinct = moves.select(*step, "object_name", "source_database", "source_table").distinct()
-    steps = checkpointed(_with_is_listed(distinct.where(action != UNROUTED), listing))
+    steps, commands, levels = side_by_side(
+        moves.sparkSession,
+        lambda: checkpointed(_with_is_listed(distinct.where(action != UNROUTED), listing)),
+        lambda: checkpointed(rewrite_views(view_defs, object_targets(moves))),
+        lambda: view_levels(views, dependencies(view_defs)),
+    )
 
     replayed = renamed_table(F.col("ddl"), F.col("target_name"))
     recreated = lookup(steps.where(action == RECREATE), table_defs, "source_name")
@@ -110,8 +117,7 @@ def script_steps(
         .withColumn("level", F.lit(0))
     )
     view_steps = (
-        rewrite_views(view_defs, object_targets(moves))
-        .join(view_levels(views, dependencies(view_defs)), "view_name", "left")
+        commands.join(levels, "view_name", "left")
         .withColumnRenamed("view_name", "object_name")
         .join(steps.where(action == CREATE_VIEW), ["object_name", "target_name"])
     )

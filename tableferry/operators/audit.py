@@ -16,15 +16,12 @@ from tableferry.functions.log_rows import (
     is_failure,
     is_real,
     is_real_success,
-    lowered,
-    or_empty,
 )
 from tableferry.functions.names import first_part
+from tableferry.functions.values import MICROS_PER_HOUR, lowered, or_empty
 from tableferry.operators.skew import lookup
 from tableferry.schemas import MIGRATION_LOG
 
-_MICROS_PER_HOUR = 3_600_000_000
-
 
 def next_batch(log: DataFrame) -> DataFrame:
     """One row with the ``batch_id`` of the next run: the highest plus one, but never null or 0."""
@@ -138,7 +135,7 @@ def score_dry_runs(log: DataFrame) -> DataFrame:
         .otherwise("FAILED")
     )
     wait = (F.unix_micros("attempt.execution_time") - F.unix_micros(time)).cast("decimal(28,0)")
-    mean_wait = F.sum(wait).cast("double") / F.count("*") / _MICROS_PER_HOUR
+    mean_wait = F.sum(wait).cast("double") / F.count("*") / MICROS_PER_HOUR
     return (
         matched.where(is_assessment)
         .groupBy("dry_status", outcome.alias("outcome"))

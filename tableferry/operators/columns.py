@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.functions.log_rows import or_empty
 from tableferry.functions.names import dotted
+from tableferry.functions.values import or_empty
 from tableferry.operators.descriptions import (
     CALL,
     IS_MARKER,

@@ -5,6 +5,7 @@ rows of a view, a problem and a detail. They err towards passing: functions are
 only the types of plain columns and literals are compared, by Spark's ANSI rules.
 """
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from tableferry.operators.columns import type_family
 from tableferry.operators.outline import BOUNDARIES, COMPARISONS, MAIN_QUERY
 from tableferry.operators.skew import lookup
 from tableferry.operators.view_columns import READS_SUBQUERY, ResolvedViews
+from tableferry.sources.scratch import spooled
 
 # A view is reported with the first of these that it has. The last is no fault, only a doubt.
 PROBLEMS = (
@@ -41,14 +43,13 @@ _TYPE_CLASSES = {
 _COMBINING = text_list("coalesce", "nvl", "ifnull", "array", "greatest", "least")
 
 
-def _unusable_sources(resolved: ResolvedViews, described: DataFrame) -> DataFrame:
-    known = described.selectExpr("object_name AS source", "true AS is_described")
+def _unusable_sources(resolved: ResolvedViews) -> DataFrame:
     problem = f"""CASE
         WHEN source IS NULL THEN 'UNCHECKED_SOURCE'
         WHEN source = view_name THEN 'READS_ITSELF'
         WHEN is_described IS NULL AND NOT {READS_SUBQUERY} THEN 'UNDESCRIBED_OBJECT'
     END"""
-    entries = lookup(resolved.sources.where("clause = 'from'"), known, "source")
+    entries = resolved.sources.where("clause = 'from'")
     return entries.selectExpr("view_name", problem, "coalesce(source, written)")
 
 
@@ -190,17 +191,18 @@ def _type_mismatches(resolved: ResolvedViews) -> DataFrame:
     )
 
 
-def check_views(resolved: ResolvedViews, described: DataFrame, targets: DataFrame) -> DataFrame:
+def check_views(resolved: ResolvedViews, targets: DataFrame) -> DataFrame:
     """For each view among the targets: whether it ``compiles``, else its first ``problem``.
 
     ``compiles`` is null if nothing is wrong but the view reads a source that cannot be known from
     the descriptions. Each view is judged by itself, as if all that it reads had been moved.
     """
+    resolved = replace(resolved, mentions=spooled(resolved.mentions))
     views = targets.where("is_view").selectExpr("object_name AS view_name", "target.target_name")
     unreadable = views.join(resolved.views, "view_name", "left_anti")
     findings = [
         unreadable.selectExpr("view_name", "'NO_DEFINITION' AS problem", "string(NULL) AS detail"),
-        _unusable_sources(resolved, described),
+        _unusable_sources(resolved),
         _unmatched_columns(resolved),
         _stale_qualifiers(resolved, targets),
         _uneven_widths(resolved),

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableferry.functions.locations import without_trailing_slashes
-from tableferry.functions.log_rows import is_real_success, lowered, or_empty, utc_day
+from tableferry.functions.log_rows import is_real_success
 from tableferry.functions.names import in_source_catalog
+from tableferry.functions.values import lowered, or_empty, utc_day
 from tableferry.operators.audit import real_attempts
 from tableferry.operators.mapping import ACTIONS_WITHOUT_TARGET, Policy, is_view
 from tableferry.operators.skew import lookup

@@ -17,6 +17,7 @@ from tableferry.operators import graph
 from tableferry.operators.outline import ITEM_ENDS, MAIN_QUERY, outline_queries
 from tableferry.operators.skew import lookup
 from tableferry.sources.scratch import checkpointed, checkpointed_with, spooled
+from tableferry.threads import side_by_side
 
 READS_SUBQUERY = "startswith(source, view_name || '#')"
 
@@ -35,7 +36,8 @@ class ResolvedViews:
     Attributes:
         views: Each ``view_name`` with the ``declared`` names of its column list, possibly none.
         words: The result of :func:`tableferry.operators.outline.outline_queries`.
-        sources: Each entry of a ``FROM`` list, with its ``alias`` and the ``source`` it reads.
+        sources: Each entry of a ``FROM`` list, with its ``alias``, the ``source`` that it reads
+            and whether that ``is_described``.
         columns: Each result column of each block, at its ``position``. One that a star brought in
             is the column at ``offset`` of its ``source``.
         outputs: The ``position`` and ``name`` of each column of a view itself, and whether its
@@ -237,14 +239,25 @@ def resolve_views(bodies: DataFrame, described: DataFrame) -> ResolvedViews:
     bodies = checkpointed(bodies.where("body IS NOT NULL"))
     declared = F.regexp_extract_all(F.lower("header_tail"), F.lit(_DECLARED_COLUMN), 1)
     views = bodies.select("view_name", F.transform(declared, unquoted).alias("declared"))
-    words = spooled(outline_queries(bodies))
+    words, schemas = side_by_side(
+        bodies.sparkSession,
+        lambda: spooled(outline_queries(bodies)),
+        lambda: spooled(described.toDF("source", "columns")),
+    )
     items = spooled(_list_items(words))
+    is_described = schemas.selectExpr("source", "true AS is_described")
     sources = checkpointed(_sources(items))
 
-    schemas, expanded = described.toDF("source", "columns"), []
+    expanded = []
     for entries in _by_star_depth(_select_lists(items, sources)):
         expanded.append(spooled(_expand_stars(entries, schemas)))
         schemas = schemas.union(_subquery_schemas(expanded[-1]))
     columns = reduce(DataFrame.union, expanded)
-    mentions = spooled(_mentions(words, sources, schemas))
-    return ResolvedViews(views, words, sources, columns, _outputs(views, columns), mentions)
+    return ResolvedViews(
+        views=views,
+        words=words,
+        sources=lookup(sources, is_described, "source"),
+        columns=columns,
+        outputs=_outputs(views, columns),
+        mentions=_mentions(words, sources, schemas),
+    )

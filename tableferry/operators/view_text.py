@@ -41,17 +41,20 @@ _HEADER = (
     rf"(?:IF{THEN}NOT{THEN}EXISTS{THEN})?+{OBJECT_NAME}"
 )
 _LEAD_WORD = _keyword("as", "from", "join", *_COLUMN_LISTS, *_FUNCTIONS_WITH_FROM)
-_LEAD = rf"(?:{_HEADER}|(?:[(),]|{_LEAD_WORD})(?:{GAP}\()*+{GAP})"
+_LIST_LEAD = _keyword(*_COLUMN_LISTS)
+_LEAD = rf"(?:{_HEADER}|{_LIST_LEAD}|(?:[(),]|{_LEAD_WORD})(?:{GAP}\()*+{GAP})"
 _FRACTION = r"[0-9]++\.[0-9]*+"
 _DISTINCT_FROM = rf"distinct{THEN}from{WORD_END}"
 _NEXT_PART = rf"{DOT}(?:{PART}|\*)"
 _ANY_NAME = rf"(?!{_LEAD_WORD}|{_FRACTION}|{_DISTINCT_FROM}){PART}(?:{_NEXT_PART})*+"
 # A name of three or more parts may be a column qualified by its table, so it starts a piece.
 _SHORT_NAME = rf"(?!{_LEAD_WORD}){PART}(?:{_NEXT_PART})?+(?!{_NEXT_PART})"
-_PLAIN = rf"{FILLER}|{_FRACTION}|{_DISTINCT_FROM}|{_SHORT_NAME}"
+_FLAT = rf"{FILLER}|{_FRACTION}|{_DISTINCT_FROM}|{_SHORT_NAME}"
+# Brackets with nothing of note inside, like a column list, start no piece.
+_PLAIN = rf"{_FLAT}|\((?:{_FLAT}|,)*+\)"
 _COMMA_WITHOUT_TABLE = rf",(?!{GAP}(?:\(|{PART}{DOT}))"
 _PIECE = (
-    rf"\G(?:{_keyword(*_COLUMN_LISTS)}(?:{_PLAIN}|,)*+"
+    rf"\G(?:{_LIST_LEAD}(?:{_PLAIN}|,)*+"
     rf"|(?:{_LEAD}(?:{_ANY_NAME})?+|{_ANY_NAME})(?:{_PLAIN}|{_COMMA_WITHOUT_TABLE})*+)"
 )
 _BLANKS = quote_text(" \t\r\n")
@@ -109,9 +112,11 @@ def _pieces(view_defs: DataFrame) -> DataFrame:
     cut = _with_once(spread(view_defs, "view_name"), "pieces", pieces)
 
     is_whole = f"ddl RLIKE {_pattern(_HEADER)} AND array_join(pieces.text, '') = ddl"
-    bare = f"transform(pieces.lead, l -> regexp_replace(l, {_pattern(rf'\s|{COMMENT}')}, ''))"
+    # The leads after the header lose their gaps in one go: 'FROM ( (' becomes 'from(('.
+    joined = "concat_ws(';', '', slice(pieces.lead, 2, size(pieces)))"
+    bare = f"split(lower(regexp_replace({joined}, {_pattern(rf'\s|{COMMENT}')}, '')), ';')"
     word = "trim(TRAILING '(' FROM l)"
-    parts = f"struct(lower({word}) AS word, length(l) - length({word}) AS opens)"
+    parts = f"struct({word} AS word, length(l) - length({word}) AS opens)"
     leads = f"if({is_whole}, transform({bare}, l -> {parts}), NULL) AS leads"
     placed = _with_once(cut.selectExpr("*", leads), "roles", _ROLES)
 

@@ -25,8 +25,9 @@ from tableferry.sources.catalog_reader import describe_in_bulk, list_objects
 from tableferry.sources.catalogs import Catalogs
 from tableferry.sources.migration_log import MigrationLog
 from tableferry.sources.scratch import checkpointed, checkpointed_with
-from tableferry.sources.statements import DEFAULT_WORKERS, local_rows
+from tableferry.sources.statements import local_rows
 from tableferry.sources.tables import store
+from tableferry.threads import DEFAULT_WORKERS
 
 
 @dataclass(frozen=True)

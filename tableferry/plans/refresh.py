@@ -1,19 +1,37 @@
-"""Bringing an outdated copy in line with its source before cut-over."""
+"""Finding where a copy has fallen behind its source, and bringing it in line before cut-over."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tableferry.errors import MigrationError
 from tableferry.functions.names import quote_name
-from tableferry.operators.comparison import as_stored_partitions, compare_partitions, in_partitions
+from tableferry.operators.comparison import (
+    as_stored_partitions,
+    compare_partitions,
+    in_partitions,
+    verify_partitions,
+)
 from tableferry.sources import tables
 from tableferry.sources.partitions import drop_partitions
-from tableferry.sources.scratch import checkpointed_with
+from tableferry.sources.scratch import checkpointed, checkpointed_with
 from tableferry.sources.table_specs import TableSpec
 
 ADDED, REMOVED, KEPT, REWRITTEN = "ADDED", "REMOVED", "KEPT", "REWRITTEN"
 
 
+def differing_partitions(
+    source: DataFrame, target: DataFrame, partition_by: Sequence[str]
+) -> DataFrame:
+    """The partitions that differ, with their missing and extra rows. Equal ones are read once."""
+    unequal = compare_partitions(source, target, partition_by).where("NOT is_equal")
+    unequal = checkpointed(unequal.select(*map(quote_name, partition_by)))
+    sides = (as_stored_partitions(side, partition_by) for side in (source, target))
+    verified = verify_partitions(*(in_partitions(side, unequal) for side in sides), partition_by)
+    return checkpointed(verified.where("NOT is_equal"))
+
+
 def refresh_copy(source: DataFrame, target_table: str) -> DataFrame:
     """Rewrite only the partitions of the target that differ, and return each one's ``change``.
 

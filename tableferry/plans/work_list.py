@@ -16,11 +16,12 @@ from tableferry.operators.mapping import CREATE_VIEW, UNROUTED, phase
 from tableferry.operators.view_text import dependencies
 from tableferry.plans.attempt import Attempt
 from tableferry.schemas import OUTCOMES
-from tableferry.sources.catalog_reader import fetch_view_definitions
+from tableferry.sources.catalog_reader import fetch_definitions
 from tableferry.sources.catalogs import Catalogs
 from tableferry.sources.migration_log import Batch, MigrationLog
 from tableferry.sources.scratch import checkpointed, checkpointed_with
-from tableferry.sources.statements import in_parallel, write_in_chunks
+from tableferry.sources.statements import write_in_chunks
+from tableferry.threads import in_parallel, side_by_side
 
 
 def prepare_steps(catalogs: Catalogs, moves: DataFrame) -> DataFrame:
@@ -49,11 +50,15 @@ def prepare_steps(catalogs: Catalogs, moves: DataFrame) -> DataFrame:
 def _view_commands(catalogs: Catalogs, targets: DataFrame) -> DataFrame:
     """Each view's ``command`` and ``level``, or the ``error`` that fetching its definition gave."""
     source = catalogs.address(SOURCE_CATALOG)
-    views = targets.where("is_view").selectExpr("object_name AS view_name")
-    definitions = fetch_view_definitions(catalogs, views)
+    views = targets.where("is_view").selectExpr("object_name", "false AS is_serde")
+    definitions = fetch_definitions(catalogs, views).withColumnRenamed("object_name", "view_name")
+    commands, levels = side_by_side(
+        catalogs.spark,
+        lambda: checkpointed(rewrite_views(definitions, targets, source, catalogs.spell)),
+        lambda: require_order(definitions, dependencies(definitions, source)),
+    )
     return (
-        rewrite_views(definitions, targets, source, catalogs.spell)
-        .join(require_order(views, dependencies(definitions, source)), "view_name")
+        commands.join(levels, "view_name")
         .join(definitions.drop("ddl"), "view_name")
         .withColumnRenamed("view_name", "object_name")
     )

@@ -21,7 +21,7 @@ _PARTITION = ["object_name", "site"]
 def copy_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each partition, how many rows its copy lacks and how many it has too many."""
     verified = comparison.verify_partitions(*read_datasets(spark, data_dir, *_SIDES), _PARTITION)
-    return verified.fillna("", subset="site")
+    return verified.fillna("", subset=_PARTITION)
 
 
 def copy_differences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,10 +40,10 @@ def copy_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     source, outdated = read_datasets(spark, data_dir, *_SIDES)
     table = new_table_name(spark, "copy")
     store(outdated, table, _PARTITION)
-    changes = refresh_copy(source, table).fillna("", subset="site")
+    changes = refresh_copy(source, table).fillna("", subset=_PARTITION)
     contents = (
         read_table(spark, table)
-        .fillna("", subset="site")
+        .fillna("", subset=_PARTITION)
         .groupBy(*_PARTITION)
         .agg(
             F.count("*").alias("row_count"),

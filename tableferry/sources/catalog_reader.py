@@ -23,12 +23,14 @@ from tableferry.operators.descriptions import (
 )
 from tableferry.schemas import DESCRIBE_ROWS, OBJECT_LISTING, TEXT, struct_of
 from tableferry.sources.catalogs import Catalogs
-from tableferry.sources.statements import OBJECT_FAILURES, gather, in_parallel
+from tableferry.sources.statements import OBJECT_FAILURES, gather
+from tableferry.sources.table_specs import stored_definition
+from tableferry.threads import in_parallel
 
 OBJECTS_PER_SUMMARY = 200
 
 _SUMMARIES = struct_of(**{name: DESCRIBE_ROWS[name].dataType for name in CALL}, information=TEXT)
-_FETCHED_VIEWS = struct_of(view_name=TEXT, ddl=TEXT, error=TEXT)
+_DEFINITIONS = struct_of(object_name=TEXT, ddl=TEXT, error=TEXT)
 
 
 def list_databases(catalogs: Catalogs, catalog: str = SOURCE_CATALOG) -> list[str]:
@@ -137,19 +139,20 @@ def describe_in_bulk(
     return singly.unionByName(summarized, allowMissingColumns=True)
 
 
-def fetch_view_definitions(
-    catalogs: Catalogs, views: DataFrame, catalog: str = SOURCE_CATALOG
-) -> DataFrame:
-    """For each ``view_name``, its ``ddl``, or the ``error`` that fetching it gave."""
+def fetch_definitions(catalogs: Catalogs, objects: DataFrame) -> DataFrame:
+    """For each source ``object_name``, its ``ddl``, or the ``error`` that fetching it gave.
+
+    An object that ``is_serde`` is shown in Hive's own syntax, since Spark's would lose its format.
+    """
     spark = catalogs.spark
 
-    def fetch(view: Row) -> dict:
-        database, _, name = view.view_name.partition(".")
+    def fetch(found: Row) -> dict:
+        name = catalogs.identifier(SOURCE_CATALOG, *found.object_name.split(".", 1))
         try:
-            shown = spark.sql(f"SHOW CREATE TABLE {catalogs.identifier(catalog, database, name)}")
-            return {"view_name": view.view_name, "ddl": shown.collect()[0][0]}
+            answer = {"ddl": stored_definition(spark, name, found.is_serde)}
         except OBJECT_FAILURES as failure:
-            return {"view_name": view.view_name, "error": str(failure)}
+            answer = {"error": str(failure)}
+        return {"object_name": found.object_name, **answer}
 
-    answers = in_parallel(spark, views.select("view_name").toLocalIterator(), fetch)
-    return gather(spark, answers, _FETCHED_VIEWS)
+    wanted = objects.select("object_name", "is_serde").toLocalIterator()
+    return gather(spark, in_parallel(spark, wanted, fetch), _DEFINITIONS)

@@ -12,6 +12,7 @@ from tableferry.sources.tables import store
 
 ROWS_PER_FETCH = 10_000
 
+_BACKTICK_DATABASES = ("jdbc:mysql", "jdbc:mariadb")
 _CELLS_PER_SPLIT = 16
 _JDBC_CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
 
@@ -28,7 +29,6 @@ class Connection:
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     credentials: Callable[[], Mapping[str, str]] = field(default=dict, repr=False)
-    identifier_quote: str = field(default='"', repr=False)
 
     def declare(self, spark: SparkSession) -> None:
         """Make the database a catalog of the session, so SQL can say ``name.schema.table``.
@@ -40,6 +40,11 @@ class Connection:
             spark.conf.set(f"{setting}.{option}", value)
         spark.conf.set(setting, _JDBC_CATALOG)
 
+    def quote(self, name: str) -> str:
+        """A name as the remote database must see it to keep its case."""
+        mark = "`" if self.url.startswith(_BACKTICK_DATABASES) else '"'
+        return mark + name.replace(mark, mark * 2) + mark
+
     def read_query(self, spark: SparkSession, query: str) -> DataFrame:
         """The result of a query that the remote database runs, over one connection."""
         return spark.read.jdbc(self.url, f"({query}) answer", properties=self._properties())
@@ -52,8 +57,7 @@ class Connection:
         ``split_on`` is an integer column, best an indexed one. Its values may be null, repeated and
         spaced in any way. Filters and column choices on the result reach the remote database.
         """
-        quote = self.identifier_quote
-        key = quote + split_on.replace(quote, quote * 2) + quote
+        key = self.quote(split_on)
         cuts = self._cuts(spark, table, key, splits)
         predicates = ["1 = 1"]
         if cuts:

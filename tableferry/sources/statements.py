@@ -5,13 +5,11 @@ therefore streamed to the session a chunk at a time, and the answers streamed ba
 """
 
 import time
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor, as_completed
+from collections.abc import Callable, Iterable, Sequence
 from itertools import batched
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
-from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -23,29 +21,10 @@ from tableferry.sources.scratch import new_folder
 # What one object can fail with. A lost session or a programming error stops the whole job instead.
 OBJECT_FAILURES = (PySparkException, Py4JJavaError, MigrationError)
 
-DEFAULT_WORKERS = 8
-CALLS_PER_CHUNK = 1_000
 ROWS_PER_WRITE = 100_000
 SECONDS_BETWEEN_WRITES = 60
 
 
-def in_parallel[Item, Result](
-    spark: SparkSession,
-    items: Iterable[Item],
-    call: Callable[[Item], Result],
-    workers: int = DEFAULT_WORKERS,
-) -> Iterator[Result]:
-    """The results of ``call`` for all items, in the order in which they finish."""
-    pool = ThreadPoolExecutor(workers)
-    try:
-        for chunk in batched(items, CALLS_PER_CHUNK):
-            running = [pool.submit(inheritable_thread_target(spark)(call), item) for item in chunk]
-            for finished in as_completed(running):
-                yield finished.result()
-    finally:
-        pool.shutdown(cancel_futures=True)
-
-
 def local_rows(spark: SparkSession, rows: Sequence[dict], schema: StructType) -> DataFrame:
     """A DataFrame of rows held by the session. Going through Arrow starts no Python worker."""
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)

@@ -89,10 +89,15 @@ class TableSpec:
         return _without_secrets("\n".join(filter(None, clauses)))
 
 
+def stored_definition(spark: SparkSession, name: str, as_serde: bool) -> str:
+    """The ``CREATE`` statement that the catalog gives for a table or view."""
+    return spark.sql(f"SHOW CREATE TABLE {name}{' AS SERDE' if as_serde else ''}").collect()[0][0]
+
+
 def replayed_definition(spark: SparkSession, source: str, target: str, as_serde: bool) -> str:
     """The source's stored ``CREATE TABLE`` statement with only the name changed."""
-    shown = spark.sql(f"SHOW CREATE TABLE {source}{' AS SERDE' if as_serde else ''}")
-    statement = shown.select(renamed_table(shown[0], F.lit(target))).first()[0]
+    shown = spark.sql("VALUES (?) AS shown(ddl)", [stored_definition(spark, source, as_serde)])
+    statement = shown.select(renamed_table(F.col("ddl"), F.lit(target))).first()[0]
     if statement is None:
         raise MigrationError(f"The definition of {source} does not create a table")
 

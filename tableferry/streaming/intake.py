@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
-from tableferry.functions.log_rows import or_empty
+from tableferry.functions.values import or_empty
 from tableferry.operators.descriptions import (
     CALL,
     OBJECT,

@@ -5,22 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tableferry.functions.digests import DIGEST_HALVES, row_digest
-from tableferry.functions.log_rows import (
-    DRY_RUN_PASSED,
-    NOT_ASSESSED,
-    SUCCESS,
-    is_real,
-    lowered,
-    utc_day,
-)
+from tableferry.functions.log_rows import DRY_RUN_PASSED, NOT_ASSESSED, SUCCESS, is_real
 from tableferry.functions.names import first_part
+from tableferry.functions.values import MICROS_PER_HOUR, lowered, utc_day
 from tableferry.schemas import MIGRATION_LOG
 from tableferry.sources import tables
 from tableferry.sources.scratch import checkpointed_with
 from tableferry.streaming.sinks import StreamOptions, keep_current
 
-_MICROS_PER_HOUR = 3_600_000_000
-
 
 def collect_log(arriving: DataFrame, log_table: str, options: StreamOptions) -> StreamingQuery:
     """Append to a log table, created if absent, the rows that it does not hold yet.
@@ -123,7 +115,7 @@ def flag_unassessed(
         # The events are distinct, so a target has at most three of them per run.
         history = Window.partitionBy("target_table").orderBy(time)
         age = F.unix_micros(time) - F.unix_micros(F.max(F.when(condition, time)).over(history))
-        return age <= within_hours * _MICROS_PER_HOUR
+        return age <= within_hours * MICROS_PER_HOUR
 
     finding = (
         F.when(~is_attempt | is_recent(F.col("passed")), None)

@@ -36,9 +36,19 @@ def test_scan_migrate_verify_and_refresh(spark, capsys):
     assert "ADDED" in capsys.readouterr().out
 
 
-def test_a_report_is_written_as_parquet(spark, data_dir, tmp_path):
-    assert main(["report", "next_batch_id", data_dir, "--output", str(tmp_path / "out")]) == 0
-    assert spark.read.parquet(str(tmp_path / "out")).columns == ["batch_id"]
+def test_an_exported_catalog_feeds_the_reports(spark, tmp_path):
+    database = new_database(spark, "sales")
+    spark.sql(f"CREATE TABLE {database}.t (id INT, p STRING) USING orc PARTITIONED BY (p)")
+    spark.sql(f"CREATE VIEW {database}.v AS SELECT id FROM {database}.t")
+    assert main(["export", str(tmp_path), "--databases", database]) == 0
+
+    def report(name: str):
+        assert main(["report", name, str(tmp_path), "--output", str(tmp_path / name)]) == 0
+        return spark.read.parquet(str(tmp_path / name))
+
+    assert_rows(report("view_dependencies"), (f"{database}.v", f"{database}.t"))
+    assert report("table_ddl_profile").first()[:3] == (f"hive_metastore.{database}.t", "orc", "p")
+    assert report("column_inventory").count() == 3
 
 
 def test_a_stream_works_off_its_inbox(spark, table, tmp_path):

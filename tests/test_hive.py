@@ -9,6 +9,8 @@ from tableferry.plans.migration import migrate
 from tableferry.plans.scan import scan_catalog
 from tableferry.session import build_session
 from tableferry.sources.catalogs import Catalogs
+from tableferry.sources.metastore import read_inventory
+from tableferry.sources.remote import Connection
 from tableferry.sources.table_specs import TableSpec
 from tests.support import bag
 
@@ -18,8 +20,8 @@ DELIMITED = (
 )
 
 
-def migrate_twice(folder: str) -> tuple[list, dict]:
-    """Scan and migrate a small metastore. Returns the log, and what each target is and holds."""
+def migrate_twice(folder: str) -> tuple[list, dict, list]:
+    """Migrate a small metastore. Returns the log, facts on the targets, and both kinds of scan."""
     os.chdir(folder)
     settings = {
         "spark.sql.catalogImplementation": "hive",
@@ -38,7 +40,8 @@ def migrate_twice(folder: str) -> tuple[list, dict]:
     both = "SELECT * FROM legacy.outside UNION SELECT * FROM legacy.moving"
     spark.sql(f"CREATE VIEW legacy.both AS {both}")
 
-    mapping = same_name_mapping(scan_catalog(Catalogs.of_session(spark), "admin.scan", "1"), "main")
+    catalogs = Catalogs.of_session(spark)
+    mapping = same_name_mapping(scan_catalog(catalogs, "admin.scan", "first"), "main")
     policy = Policy((f"file:{folder}/spark-warehouse/legacy.db/staying",), convert_others=True)
     for _ in range(2):
         migrate(mapping, owner="stewards", log_table="admin.log", dry_run=False, policy=policy)
@@ -53,15 +56,19 @@ def migrate_twice(folder: str) -> tuple[list, dict]:
 
     log = [(row.status, row.description) for row in spark.table("admin.log").collect()]
     if any(status != "SUCCESS" for status, _ in log):
-        return log, {}
-    return log, {name: facts(name) for name in ("outside", "staying", "moving", "both")}
+        return log, {}, []
+    metastore = Connection("metastore", "jdbc:derby:memory:metastore")
+    scans = scan_catalog(catalogs, "admin.rescan", "second"), read_inventory(spark, metastore, 1)
+    targets = {name: facts(name) for name in ("outside", "staying", "moving", "both")}
+    return log, targets, [bag(scan.where("table_name <> 'rescan'")) for scan in scans]
 
 
 def test_serde_tables_are_recreated_or_converted(tmp_path):
     with ProcessPoolExecutor(1, multiprocessing.get_context("spawn")) as process:
-        log, targets = process.submit(migrate_twice, str(tmp_path)).result(timeout=600)
+        log, targets, scans = process.submit(migrate_twice, str(tmp_path)).result(timeout=600)
     assert [description for status, description in log if status != "SUCCESS"] == []
     assert len(log) == 8
+    assert scans[0] == scans[1]
     assert targets == {
         "outside": (True, "EXTERNAL", "hive"),
         "staying": (True, "EXTERNAL", "hive"),

@@ -225,8 +225,8 @@ def test_a_dry_run_reads_the_live_catalogs_and_changes_no_target(estate, table):
 def test_refusals_come_before_any_write(estate, monkeypatch):
     # Spark itself creates no cycle, so these definitions are made up.
     texts = [(f"d.{a}", f"CREATE VIEW {a} AS FROM {estate.old}.{b}") for a, b in ("ab", "ba")]
-    definitions = frame(estate.spark, "view_name string, ddl string, error string", *texts)
-    monkeypatch.setattr(work_list, "fetch_view_definitions", lambda *_: definitions)
+    definitions = frame(estate.spark, "object_name string, ddl string, error string", *texts)
+    monkeypatch.setattr(work_list, "fetch_definitions", lambda *_: definitions)
 
     with pytest.raises(CircularViews):
         estate.migrate(move("d.t"), view("d.a"), view("d.b"))

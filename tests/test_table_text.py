@@ -26,6 +26,7 @@ def declares(table_format="", partition_columns="", buckets=0, location="") -> t
 # What follows CREATE TABLE t.
 CLAUSES = {
     "(a INT)": declares(),
+    "LIKE db.using USING csv": declares("csv"),
     "(location STRING COMMENT 'USING x', `using` INT) using DELTA": declares("delta"),
     "PARTITIONED  BY(`A b` DECIMAL(9,2) COMMENT 'x, y', D) STORED AS x": declares("hive", "a b,d"),
     "CLUSTERED BY (a, b) into 16 buckets LOCATION 'it\\'s'": declares("", "", 16, "it\\'s"),

@@ -15,7 +15,6 @@ from tableferry.operators.view_text import split_views
 from tableferry.queries import views as reports
 from tableferry.queries.sql import statement
 from tableferry.schemas import DESCRIBE_ROWS, MAPPING, VIEW_DEFS
-from tableferry.sources.scratch import checkpointed
 from tests.support import bag, complete_call, frame, move, run_sql
 
 TABLES = {
@@ -128,7 +127,7 @@ def described(spark, accepted):
     names = [*TABLES, *filter(accepted.get, accepted)]
     calls = (complete_call(name, 1, dict(spark.table(name).dtypes)) for name in names)
     lines = (line for call in calls for line in call)
-    return checkpointed(column_lists(frame(spark, DESCRIBE_ROWS, *lines)))
+    return column_lists(frame(spark, DESCRIBE_ROWS, *lines))
 
 
 @pytest.fixture(scope="module")
@@ -153,10 +152,10 @@ def test_columns_are_traced_to_their_base_columns(resolved, definitions):
         assert list(found[f"shop.{name}"].items()) == wanted, name
 
 
-def test_the_check_agrees_with_the_analyzer(spark, resolved, described, accepted):
+def test_the_check_agrees_with_the_analyzer(spark, resolved, accepted):
     moves = [move(f"shop.{name}", kind="VIEW") for name in TEXTS]
     mapping = frame(spark, MAPPING, move("shop.renamed", "main.shop.other"), *moves)
-    checked = check_views(resolved, described, object_targets(as_moves(mapping))).collect()
+    checked = check_views(resolved, object_targets(as_moves(mapping))).collect()
     found = {row.view_name: row for row in checked}
 
     assert {name: found[name].compiles for name in accepted} == accepted
