@@ -7,6 +7,7 @@ import os
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -256,7 +257,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         has_findings = args.run(build_session(settings=dict(args.conf)), args)
-    except MigrationError as refusal:
+    except (MigrationError, AnalysisException) as refusal:
         print(f"tableferry: {refusal}", file=sys.stderr)
         return EXIT_REFUSED
     return EXIT_FINDINGS if has_findings else 0

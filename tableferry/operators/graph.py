@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.operators.skew import lookup
+from tableferry.operators.skew import can_broadcast, lookup
 from tableferry.sources.scratch import checkpointed, checkpointed_with, spooled
 
 # Doubling may produce this many hops per original edge, or the floor if that is more.
@@ -44,6 +44,14 @@ def _doubling_fits(hops: DataFrame, hop_count: int, budget: int) -> bool:
     return ends.groupBy("end").agg(pairs.alias("pairs")).agg(F.sum("pairs")).first()[0] <= budget
 
 
+def _touched(values: DataFrame, hops: DataFrame, hop_bytes: int) -> DataFrame:
+    """The values of the nodes at which a hop starts or ends."""
+    ends = hops.selectExpr("explode(array(node, next)) AS node")
+    if can_broadcast(hops.sparkSession, hop_bytes):
+        return lookup(values, ends, "node", "left_semi", hop_bytes)
+    return lookup(values, ends.distinct(), "node", "left_semi")
+
+
 def _propagate(
     edges: DataFrame,
     values: DataFrame,
@@ -76,8 +84,7 @@ def _propagate(
     while found["hops"] and found["open"]:
         hops, known = state.where(is_hop), state.where(~is_hop)
         doubling = doubling and _doubling_fits(hops, found["hops"], budget)
-        ends = hops.selectExpr("explode(array(node, next)) AS node")
-        kept = lookup(known, ends, "node", "left_semi", found["bytes"])
+        kept = _touched(known, hops, found["bytes"])
         kept, onward = (kept, state) if doubling else (kept.unionByName(hops), known)
         backwards = hops.selectExpr("next AS node", "node AS origin", "steps AS stride")
         arrived = lookup(onward, backwards, "node", "inner", found["bytes"]).select(*arrival)

@@ -16,11 +16,11 @@ _SAMPLED_ROWS_PER_HOT_KEY = 100
 _SIZE_UNITS = "bkmgtp"
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's limit in bytes for a broadcast side; negative if it allows none."""
+def can_broadcast(spark: SparkSession, size_in_bytes: int) -> bool:
+    """Whether a measured size is within the session's limit for a broadcast side."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").lower()
     number, unit = re.match(rf"\s*(-?\d+)([{_SIZE_UNITS}]?)", setting).groups()
-    return int(number) * 1024 ** _SIZE_UNITS.index(unit)
+    return size_in_bytes <= int(number) * 1024 ** _SIZE_UNITS.index(unit)
 
 
 def lookup(
@@ -38,7 +38,7 @@ def lookup(
     aggregate on the same keys. Joining on the keys' hash as well gives the join its own shuffles.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    if table_bytes is not None and table_bytes <= broadcast_limit(rows.sparkSession):
+    if table_bytes is not None and can_broadcast(rows.sparkSession, table_bytes):
         return rows.join(F.broadcast(table), keys, how)
     key_hash = F.xxhash64(*keys)
     left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, table))
@@ -50,11 +50,8 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
 
     The number of partitions is stated, so that they are not merged again for being small.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) >= cores:
-        return rows
-    return rows.repartition(cores, key)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores, key)
 
 
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:

@@ -19,6 +19,7 @@ from tableferry.functions.sql_text import (
     GAP,
     OBJECT_NAME,
     PART,
+    STRING,
     THEN,
     WORD_END,
 )
@@ -26,9 +27,11 @@ from tableferry.operators.skew import spread
 
 REPLACE_VIEW = "CREATE OR REPLACE VIEW "
 
-# Functions whose arguments may hold the word FROM, and the words that start a list of columns.
+# Functions whose arguments may hold the word FROM, the words that start a list of columns, and
+# those that may stand where a table could.
 _FUNCTIONS_WITH_FROM = ("extract", "trim", "substring", "substr", "overlay")
 _COLUMN_LISTS = ("select", "by")
+_OTHER_RELATIONS = ("lateral", "table", "values", "with")
 
 
 def _keyword(*words: str) -> str:
@@ -52,13 +55,16 @@ _SHORT_NAME = rf"(?!{_LEAD_WORD}){PART}(?:{_NEXT_PART})?+(?!{_NEXT_PART})"
 _FLAT = rf"{FILLER}|{_FRACTION}|{_DISTINCT_FROM}|{_SHORT_NAME}"
 # Brackets with nothing of note inside, like a column list, start no piece.
 _PLAIN = rf"{_FLAT}|\((?:{_FLAT}|,)*+\)"
-_COMMA_WITHOUT_TABLE = rf",(?!{GAP}(?:\(|{PART}{DOT}))"
 _PIECE = (
     rf"\G(?:{_LIST_LEAD}(?:{_PLAIN}|,)*+"
-    rf"|(?:{_LEAD}(?:{_ANY_NAME})?+|{_ANY_NAME})(?:{_PLAIN}|{_COMMA_WITHOUT_TABLE})*+)"
+    rf"|(?:{_LEAD}(?:{_ANY_NAME})?+|{_ANY_NAME})(?:{_PLAIN})*+)"
 )
 _BLANKS = quote_text(" \t\r\n")
 
+# Piece i after its lead. With the next lead, which may be a bracket, it tells table from function.
+_REST = "substr(pieces[i].text, length(pieces[i].lead) + 1)"
+_AFTER_LEAD = f"concat_ws('', {_REST}, get(pieces, i + 1).lead)"
+
 # A lead's role is Q for the AS before the query, T if a table may follow it, and else '-'.
 # The stack has a letter per open bracket, innermost first, for where the text stands in it: in the
 # Header, in a From list, in a function like eXtract, or Elsewhere. It is null after a stray ')'.
@@ -96,6 +102,11 @@ def _pattern(text: str) -> str:
     return quote_text(f"(?i){text}")
 
 
+def _plain(part: str) -> str:
+    """SQL for a name part in lower case and without its backticks."""
+    return f"lower(regexp_replace({part}, {_pattern(BACKTICKS)}, '$1'))"
+
+
 def _with_once(rows: DataFrame, name: str, sql: str) -> DataFrame:
     """Add a column behind a generator, which keeps Spark from copying the SQL into each use."""
     return rows.selectExpr("*", f"explode(array({sql})) AS {name}")
@@ -138,6 +149,27 @@ def split_views(view_defs: DataFrame) -> DataFrame:
     )
 
 
+def qualify_tables(view_defs: DataFrame) -> DataFrame:
+    """Put a view's ``namespace`` before each table that its ``ddl`` names without a database.
+
+    A catalog resolves such names where the view was first created. Left as they are, they would
+    fail in a new place, or go on reading the old objects.
+    """
+    defined = _pattern(rf"({PART}){GAP}(?:\([^()]*+\){GAP})?+AS{THEN}\(|{PART}|{STRING}|{COMMENT}")
+    after_header = "array_join(slice(pieces.text, 2, size(pieces)), '')"
+    common_tables = f"transform(regexp_extract_all({after_header}, {defined}), n -> {_plain('n')})"
+    name = _pattern(rf"\A(?!{_keyword(*_OTHER_RELATIONS)})({PART})(?!{GAP}[.(])")
+    written = f"regexp_extract({_AFTER_LEAD}, {name})"
+    qualified = f"""transform(roles, (role, i) -> if(
+        role = 'T' AND {written} <> '' AND NOT array_contains(common_tables, {_plain(written)}),
+        pieces[i].lead || ' ' || namespace || '.' || {_REST},
+        pieces[i].text
+    ))"""
+    ddl = f"if(namespace IS NULL OR roles IS NULL, ddl, array_join({qualified}, '')) AS ddl"
+    others = (column for column in view_defs.columns if column not in ("ddl", "namespace"))
+    return _with_once(_pieces(view_defs), "common_tables", common_tables).selectExpr(*others, ddl)
+
+
 def _source_name(source: CatalogAddress) -> str:
     """A pattern for a leading name in the source catalog. Its groups are database and table."""
     catalog = rf"\Q{source.catalog}\E"
@@ -154,11 +186,8 @@ def _as_qualifier(source: CatalogAddress) -> str:
 
 def _leading_object(text: str, pattern: str, source: CatalogAddress) -> str:
     """SQL for the ``database.table`` with which the text starts, or null."""
-    database, table = (
-        f"regexp_replace(regexp_extract({text}, {pattern}, {group}), {_pattern(BACKTICKS)}, '$1')"
-        for group in (1, 2)
-    )
-    name = f"lower({database} || '.' || {table})"
+    database, table = (_plain(f"regexp_extract({text}, {pattern}, {group})") for group in (1, 2))
+    name = f"({database} || '.' || {table})"
     if prefix := source.database_prefix:
         unprefixed = f"substr({name}, {len(prefix) + 1})"
         name = f"if(startswith({name}, {quote_text(prefix)}), {unprefixed}, NULL)"
@@ -167,10 +196,7 @@ def _leading_object(text: str, pattern: str, source: CatalogAddress) -> str:
 
 def _with_tables(view_defs: DataFrame, source: CatalogAddress) -> DataFrame:
     """:func:`_pieces` with ``tables``: for each piece, the source table after its lead, or null."""
-    # The next lead tells a table from a table function, whose bracket it would be.
-    rest = "substr(pieces[i].text, length(pieces[i].lead) + 1)"
-    text = f"concat_ws('', {rest}, get(pieces, i + 1).lead)"
-    table = _leading_object(text, _as_table(source), source)
+    table = _leading_object(_AFTER_LEAD, _as_table(source), source)
     tables = f"transform(roles, (role, i) -> if(role = 'T', {table}, NULL))"
     return _with_once(_pieces(view_defs), "tables", tables)
 
@@ -193,22 +219,21 @@ def view_templates(view_defs: DataFrame, source: CatalogAddress) -> DataFrame:
     for each name that is not null, gives the statement that creates or replaces the view in a new
     place. The names are the view's own and those of its tables, also where they qualify a column.
     """
-    rest = "substr(piece.text, length(piece.lead) + 1)"
-    qualifier = _leading_object(rest, _as_qualifier(source), source)
+    qualifier = _leading_object(_REST, _as_qualifier(source), source)
 
     def slot(lead: str, name: str, remainder: str) -> str:
         return f"struct({lead} AS lead, {name} AS name, {remainder} AS rest)"
 
     def without(pattern: str) -> str:
-        return f"regexp_replace({rest}, {pattern}, '')"
+        return f"regexp_replace({_REST}, {pattern}, '')"
 
     template = f"""transform(pieces, (piece, i) -> CASE
-        WHEN i = 0 THEN {slot(quote_text(REPLACE_VIEW), "view_name", rest)}
+        WHEN i = 0 THEN {slot(quote_text(REPLACE_VIEW), "view_name", _REST)}
         WHEN tables[i] IS NOT NULL
             THEN {slot("piece.lead", "tables[i]", without(_as_table(source)))}
         WHEN roles[i] <> 'T' AND array_contains(tables, {qualifier})
             THEN {slot("piece.lead", qualifier, without(_as_qualifier(source)))}
-        ELSE {slot("piece.lead", "NULL", rest)}
+        ELSE {slot("piece.lead", "NULL", _REST)}
     END)"""
     readable = _with_tables(view_defs, source).where("roles IS NOT NULL")
     return _with_once(readable, "template", template).select("view_name", "template")

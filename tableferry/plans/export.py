@@ -8,6 +8,7 @@ from tableferry.functions.names import dotted, in_source_catalog
 from tableferry.operators.descriptions import OBJECT, listed_objects
 from tableferry.operators.inventory import scan_rows
 from tableferry.operators.mapping import SERDE_PROVIDER, is_view
+from tableferry.operators.view_text import qualify_tables
 from tableferry.sources.catalog_reader import describe_each, fetch_definitions, list_objects
 from tableferry.sources.catalogs import Catalogs
 from tableferry.sources.datasets import dataset_path, read_dataset
@@ -32,6 +33,7 @@ def export_catalog(catalogs: Catalogs, data_dir: str, databases: Sequence[str] =
     objects = objects.selectExpr("*", f"table_provider = '{SERDE_PROVIDER}' AS is_serde")
     views = fetch_definitions(catalogs, objects.where(is_view()))
     tables = fetch_definitions(catalogs, objects.where(~is_view()))
-    stored("view_defs", views.selectExpr("object_name AS view_name", "ddl"))
+    views = qualify_tables(views.withColumnRenamed("object_name", "view_name"))
+    stored("view_defs", views.select("view_name", "ddl"))
     source_name = in_source_catalog("object_name").alias("source_name")
     stored("table_defs", tables.select(source_name, "ddl"))

@@ -13,7 +13,7 @@ from tableferry.functions.names import SOURCE_CATALOG
 from tableferry.operators.definitions import object_targets, rewrite_views
 from tableferry.operators.lineage import require_order
 from tableferry.operators.mapping import CREATE_VIEW, UNROUTED, phase
-from tableferry.operators.view_text import dependencies
+from tableferry.operators.view_text import dependencies, qualify_tables
 from tableferry.plans.attempt import Attempt
 from tableferry.schemas import OUTCOMES
 from tableferry.sources.catalog_reader import fetch_definitions
@@ -51,7 +51,8 @@ def _view_commands(catalogs: Catalogs, targets: DataFrame) -> DataFrame:
     """Each view's ``command`` and ``level``, or the ``error`` that fetching its definition gave."""
     source = catalogs.address(SOURCE_CATALOG)
     views = targets.where("is_view").selectExpr("object_name", "false AS is_serde")
-    definitions = fetch_definitions(catalogs, views).withColumnRenamed("object_name", "view_name")
+    fetched = fetch_definitions(catalogs, views).withColumnRenamed("object_name", "view_name")
+    definitions = checkpointed(qualify_tables(fetched))
     commands, levels = side_by_side(
         catalogs.spark,
         lambda: checkpointed(rewrite_views(definitions, targets, source, catalogs.spell)),

@@ -25,12 +25,13 @@ from tableferry.schemas import DESCRIBE_ROWS, OBJECT_LISTING, TEXT, struct_of
 from tableferry.sources.catalogs import Catalogs
 from tableferry.sources.statements import OBJECT_FAILURES, gather
 from tableferry.sources.table_specs import stored_definition
+from tableferry.sources.tables import table_details
 from tableferry.threads import in_parallel
 
 OBJECTS_PER_SUMMARY = 200
 
 _SUMMARIES = struct_of(**{name: DESCRIBE_ROWS[name].dataType for name in CALL}, information=TEXT)
-_DEFINITIONS = struct_of(object_name=TEXT, ddl=TEXT, error=TEXT)
+_DEFINITIONS = struct_of(object_name=TEXT, ddl=TEXT, namespace=TEXT, error=TEXT)
 
 
 def list_databases(catalogs: Catalogs, catalog: str = SOURCE_CATALOG) -> list[str]:
@@ -143,6 +144,7 @@ def fetch_definitions(catalogs: Catalogs, objects: DataFrame) -> DataFrame:
     """For each source ``object_name``, its ``ddl``, or the ``error`` that fetching it gave.
 
     An object that ``is_serde`` is shown in Hive's own syntax, since Spark's would lose its format.
+    A view also has the ``namespace`` in which it was created.
     """
     spark = catalogs.spark
 
@@ -150,6 +152,8 @@ def fetch_definitions(catalogs: Catalogs, objects: DataFrame) -> DataFrame:
         name = catalogs.identifier(SOURCE_CATALOG, *found.object_name.split(".", 1))
         try:
             answer = {"ddl": stored_definition(spark, name, found.is_serde)}
+            if answer["ddl"].startswith("CREATE VIEW"):
+                answer["namespace"] = table_details(spark, name).get("View Catalog and Namespace")
         except OBJECT_FAILURES as failure:
             answer = {"error": str(failure)}
         return {"object_name": found.object_name, **answer}

@@ -32,6 +32,7 @@ def test_scan_migrate_verify_and_refresh(spark, capsys):
     assert main(["verify", source, target, "--by", "p"]) == EXIT_FINDINGS
     assert main(["refresh", source, target]) == 0
     assert main(["verify", source, target]) == 0
+    assert main(["verify", source, f"{target}_mistyped"]) == EXIT_REFUSED
     assert main(["compact", f"{admin}.log"]) == 0
     assert "ADDED" in capsys.readouterr().out
 

@@ -118,6 +118,20 @@ def test_a_mixed_run_moves_what_it_can_and_logs_everything(estate, table, tmp_pa
     assert_rows(estate.sql("TABLE NEW.a"), (14,))
 
 
+def test_views_made_in_a_current_database_come_to_read_the_targets(estate):
+    estate.sql(f"USE {estate.old}")
+    try:
+        estate.sql(f"CREATE TABLE t USING parquet AS {ROWS}")
+        estate.sql("CREATE VIEW z AS SELECT id AS `the id` FROM t")
+        estate.sql("CREATE VIEW a AS SELECT count(`the id`) AS n FROM z")
+        found = estate.statuses(managed("d.t", "main.d.u"), view("d.a"), view("d.z"))
+    finally:
+        estate.sql("USE default")
+    assert found == dict.fromkeys("uaz", "SUCCESS")
+    estate.sql(f"DROP DATABASE {estate.old} CASCADE")
+    assert_rows(estate.sql("TABLE NEW.a"), (4,))
+
+
 @pytest.mark.parametrize("provider", ["csv", "hive"])
 def test_a_table_in_place_keeps_its_options_and_exactly_its_partitions(estate, tmp_path, provider):
     estate.sql(
@@ -225,7 +239,8 @@ def test_a_dry_run_reads_the_live_catalogs_and_changes_no_target(estate, table):
 def test_refusals_come_before_any_write(estate, monkeypatch):
     # Spark itself creates no cycle, so these definitions are made up.
     texts = [(f"d.{a}", f"CREATE VIEW {a} AS FROM {estate.old}.{b}") for a, b in ("ab", "ba")]
-    definitions = frame(estate.spark, "object_name string, ddl string, error string", *texts)
+    schema = "object_name string, ddl string, namespace string, error string"
+    definitions = frame(estate.spark, schema, *texts)
     monkeypatch.setattr(work_list, "fetch_definitions", lambda *_: definitions)
 
     with pytest.raises(CircularViews):

@@ -1,11 +1,11 @@
 """Reading and rewriting view statements. All statements, broken ones too, are made up."""
 
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
 from tableferry.operators.definitions import object_targets, rewrite_views
 from tableferry.operators.mapping import as_moves
-from tableferry.operators.view_text import split_views, view_reads
+from tableferry.operators.view_text import qualify_tables, split_views, view_reads
 from tableferry.schemas import MAPPING, VIEW_DEFS
 from tests.support import frame, move
 
@@ -93,6 +93,17 @@ def test_very_long_and_very_deep_statements(spark):
     assert [len(found) for found in reads_of(spark, [wide, deep])] == [3_000, 1]
 
 
+def test_bare_table_names_get_the_namespace_of_their_view(spark):
+    statement = (
+        "CREATE VIEW t AS (WITH `C`(a) AS (SELECT t FROM {0}t), d AS (VALUES 1) SELECT 'u AS (' "
+        "FROM c, {0}u JOIN{0}`v`, s.t, range(1), LATERAL (FROM D), VALUES 1)"
+    )
+    bare = statement.format("")
+    rows = [("a", bare, "ns"), ("b", bare, None), ("c", "cut off", "ns")]
+    found = qualify_tables(frame(spark, "view_name string, ddl string, namespace string", *rows))
+    assert dict(found.collect()) == {"a": statement.format(" ns."), "b": bare, "c": "cut off"}
+
+
 def rewritten(spark, statements: dict[str, str], *moves: dict) -> dict[str, str | None]:
     targets = object_targets(as_moves(frame(spark, MAPPING, *moves)))
     commands = rewrite_views(frame(spark, VIEW_DEFS, *statements.items()), targets)
@@ -142,7 +153,13 @@ GAPS = st.sampled_from([" ", "\r\n\t", " /* FROM s.t0 ( */ ", " -- JOIN s.t1 )\n
 QUERIES = st.builds(str.replace, st.recursive(st.just("SELECT 1"), selects), st.just("~"), GAPS)
 
 
-@settings(max_examples=4, deadline=None, database=None, suppress_health_check=list(HealthCheck))
+@settings(
+    max_examples=4,
+    deadline=None,
+    derandomize=True,
+    phases=[Phase.generate],
+    suppress_health_check=list(HealthCheck),
+)
 @given(queries=st.lists(QUERIES, min_size=30, max_size=30))
 def test_any_query_is_rewritten_exactly_at_its_tables(spark, queries):
     old, new = ["s.t0", "`S`.`T1`", "HIVE_METASTORE.s.t2"], ["c.x.a", "d.y.b", "main.s.t2"]
