@@ -54,10 +54,10 @@ def quote_name(*parts: str) -> str:
 
 
 def quote_text(text: str | None) -> str:
-    """A SQL string literal, or ``NULL``."""
+    """A SQL string literal in which Spark substitutes no ``${variable}``, or ``NULL``."""
     if text is None:
         return "NULL"
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
 def text_list(*texts: str) -> str:

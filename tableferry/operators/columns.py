@@ -84,8 +84,9 @@ def column_changes(lines: DataFrame) -> DataFrame:
         _complete_layouts(lines).select(*CALL, "break_at"),
         previous_at=greatest_before(time),
         next_at=least_after(time),
-    ).where(F.coalesce("previous_at", "next_at").isNotNull())
-    columns = lookup(lines, calls, CALL, "inner").where(F.col("ordinal") < F.col("break_at"))
+    )
+    compared = calls.where("previous_at IS NOT NULL OR next_at IS NOT NULL")
+    columns = lookup(lines, compared, CALL, "inner").where("ordinal < break_at")
 
     # A column is the new side of its own call's comparison and the old side of the next call's.
     comparisons = F.array(F.when(F.col("previous_at").isNotNull(), time), "next_at")
@@ -121,8 +122,8 @@ def type_family(data_type: Column | str) -> Column:
 def estimate_type_usage(lines: DataFrame) -> DataFrame:
     """Estimate how many objects, databases and column names use each family of types.
 
-    The counts are exact up to 4,096 and have a standard error of 1.6% beyond. Only one sketch per
-    task and family is shuffled, however common the family.
+    The counts are exact up to 4,096 and have a standard error of 1.6% beyond. Once the lines are
+    joined to their calls, a task sends one sketch per family, however common the family.
     """
 
     def estimate(*values: Column | str) -> Column:

@@ -3,15 +3,18 @@
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tableferry.sources.folders import Folder
 from tableferry.sources.scratch import checkpointed
 
 # A key with about this many rows is no longer left to a single task.
 HOT_KEY_ROWS = 10_000
 
+_BYTES_PER_SPLIT = 64 * 1024 * 1024
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _SIZE_UNITS = "bkmgtp"
 
@@ -45,13 +48,17 @@ def lookup(
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of the rows before heavy per-row work, unless each has a file.
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a share of the rows before heavy per-row work, unless their files do so.
 
     The number of partitions is stated, so that they are not merged again for being small.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores, key)
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    sizes = (Folder(spark, unquote(file)).size_in_bytes() for file in files)
+    if len(files) >= cores or sum(sizes) >= cores * _BYTES_PER_SPLIT:
+        return rows
+    return rows.repartition(cores, *keys)
 
 
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:

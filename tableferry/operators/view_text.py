@@ -1,7 +1,7 @@
 """Reading ``CREATE VIEW`` statements: where the query starts and which objects it names.
 
-No syntax tree is built. A pattern cuts the statement into *pieces*, each starting with a *lead*: a
-bracket, a comma or one of a few keywords. A fold over the leads then tracks whether the innermost
+No syntax tree is built. The statement is cut into the pieces of
+:mod:`tableferry.functions.view_patterns`. A fold over their leads then tracks whether the innermost
 bracket is in a ``FROM`` list, which is all it takes to tell a table from a column.
 
 A statement is *unreadable* if it lacks the header or a query, or leaves a string, backtick, comment
@@ -10,55 +10,14 @@ or bracket unclosed.
 
 from pyspark.sql import DataFrame
 
+from tableferry.functions import view_patterns as patterns
 from tableferry.functions.names import CatalogAddress, quote_text, text_list
-from tableferry.functions.sql_text import (
-    BACKTICKS,
-    COMMENT,
-    DOT,
-    FILLER,
-    GAP,
-    OBJECT_NAME,
-    PART,
-    STRING,
-    THEN,
-    WORD_END,
-)
 from tableferry.operators.skew import spread
 
 REPLACE_VIEW = "CREATE OR REPLACE VIEW "
 
-# Functions whose arguments may hold the word FROM, the words that start a list of columns, and
-# those that may stand where a table could.
-_FUNCTIONS_WITH_FROM = ("extract", "trim", "substring", "substr", "overlay")
-_COLUMN_LISTS = ("select", "by")
-_OTHER_RELATIONS = ("lateral", "table", "values", "with")
-
-
-def _keyword(*words: str) -> str:
-    """A pattern for any of the words, unless it is the first part of a dotted name."""
-    return rf"(?:{'|'.join(words)}){WORD_END}(?!{DOT}\D)"
-
-
-_HEADER = (
-    rf"\A\s*+CREATE{THEN}(?:OR{THEN}REPLACE{THEN})?+VIEW{THEN}"
-    rf"(?:IF{THEN}NOT{THEN}EXISTS{THEN})?+{OBJECT_NAME}"
-)
-_LEAD_WORD = _keyword("as", "from", "join", *_COLUMN_LISTS, *_FUNCTIONS_WITH_FROM)
-_LIST_LEAD = _keyword(*_COLUMN_LISTS)
-_LEAD = rf"(?:{_HEADER}|{_LIST_LEAD}|(?:[(),]|{_LEAD_WORD})(?:{GAP}\()*+{GAP})"
-_FRACTION = r"[0-9]++\.[0-9]*+"
-_DISTINCT_FROM = rf"distinct{THEN}from{WORD_END}"
-_NEXT_PART = rf"{DOT}(?:{PART}|\*)"
-_ANY_NAME = rf"(?!{_LEAD_WORD}|{_FRACTION}|{_DISTINCT_FROM}){PART}(?:{_NEXT_PART})*+"
-# A name of three or more parts may be a column qualified by its table, so it starts a piece.
-_SHORT_NAME = rf"(?!{_LEAD_WORD}){PART}(?:{_NEXT_PART})?+(?!{_NEXT_PART})"
-_FLAT = rf"{FILLER}|{_FRACTION}|{_DISTINCT_FROM}|{_SHORT_NAME}"
-# Brackets with nothing of note inside, like a column list, start no piece.
-_PLAIN = rf"{_FLAT}|\((?:{_FLAT}|,)*+\)"
-_PIECE = (
-    rf"\G(?:{_LIST_LEAD}(?:{_PLAIN}|,)*+"
-    rf"|(?:{_LEAD}(?:{_ANY_NAME})?+|{_ANY_NAME})(?:{_PLAIN})*+)"
-)
+_FUNCTIONS_WITH_FROM = text_list(*patterns.FUNCTIONS_WITH_FROM)
+_COLUMN_LISTS = text_list(*patterns.COLUMN_LISTS)
 _BLANKS = quote_text(" \t\r\n")
 
 # Piece i after its lead. With the next lead, which may be a bracket, it tells table from function.
@@ -83,10 +42,10 @@ _ROLES = f"""aggregate(
             seen.roles || 'T' AS roles
         )
         ELSE struct(
-            repeat(if(lead.word IN ({text_list(*_FUNCTIONS_WITH_FROM)}), 'X', 'E'), lead.opens)
+            repeat(if(lead.word IN ({_FUNCTIONS_WITH_FROM}), 'X', 'E'), lead.opens)
             || CASE
                 WHEN lead.word = ')' THEN if(length(seen.stack) > 1, substr(seen.stack, 2), NULL)
-                WHEN lead.word IN ({text_list(*_COLUMN_LISTS)}) AND startswith(seen.stack, 'F')
+                WHEN lead.word IN ({_COLUMN_LISTS}) AND startswith(seen.stack, 'F')
                     THEN 'E' || substr(seen.stack, 2)
                 ELSE seen.stack
             END AS stack,
@@ -97,14 +56,9 @@ _ROLES = f"""aggregate(
 )"""
 
 
-def _pattern(text: str) -> str:
-    """A pattern as a SQL literal that matches in any case."""
-    return quote_text(f"(?i){text}")
-
-
 def _plain(part: str) -> str:
     """SQL for a name part in lower case and without its backticks."""
-    return f"lower(regexp_replace({part}, {_pattern(BACKTICKS)}, '$1'))"
+    return f"lower(regexp_replace({part}, {patterns.QUOTING}, '$1'))"
 
 
 def _with_once(rows: DataFrame, name: str, sql: str) -> DataFrame:
@@ -117,15 +71,15 @@ def _pieces(view_defs: DataFrame) -> DataFrame:
 
     The first lead is the header with the view's name. The roles are null if it is unreadable.
     """
-    texts = f"regexp_extract_all(ddl, {_pattern(_PIECE)}, 0)"
-    lead = f"regexp_extract(text, {_pattern(rf'\A{_LEAD}')}, 0)"
+    texts = f"regexp_extract_all(ddl, {patterns.PIECE}, 0)"
+    lead = f"regexp_extract(text, {patterns.LEAD}, 0)"
     pieces = f"transform({texts}, text -> struct({lead} AS lead, text))"
     cut = _with_once(spread(view_defs, "view_name"), "pieces", pieces)
 
-    is_whole = f"ddl RLIKE {_pattern(_HEADER)} AND array_join(pieces.text, '') = ddl"
+    is_whole = f"ddl RLIKE {patterns.HEADER} AND array_join(pieces.text, '') = ddl"
     # The leads after the header lose their gaps in one go: 'FROM ( (' becomes 'from(('.
     joined = "concat_ws(';', '', slice(pieces.lead, 2, size(pieces)))"
-    bare = f"split(lower(regexp_replace({joined}, {_pattern(rf'\s|{COMMENT}')}, '')), ';')"
+    bare = f"split(lower(regexp_replace({joined}, {patterns.SPACE_OR_COMMENT}, '')), ';')"
     word = "trim(TRAILING '(' FROM l)"
     parts = f"struct({word} AS word, length(l) - length({word}) AS opens)"
     leads = f"if({is_whole}, transform({bare}, l -> {parts}), NULL) AS leads"
@@ -155,11 +109,10 @@ def qualify_tables(view_defs: DataFrame) -> DataFrame:
     A catalog resolves such names where the view was first created. Left as they are, they would
     fail in a new place, or go on reading the old objects.
     """
-    defined = _pattern(rf"({PART}){GAP}(?:\([^()]*+\){GAP})?+AS{THEN}\(|{PART}|{STRING}|{COMMENT}")
     after_header = "array_join(slice(pieces.text, 2, size(pieces)), '')"
-    common_tables = f"transform(regexp_extract_all({after_header}, {defined}), n -> {_plain('n')})"
-    name = _pattern(rf"\A(?!{_keyword(*_OTHER_RELATIONS)})({PART})(?!{GAP}[.(])")
-    written = f"regexp_extract({_AFTER_LEAD}, {name})"
+    defined = f"regexp_extract_all({after_header}, {patterns.COMMON_TABLE})"
+    common_tables = f"transform({defined}, name -> {_plain('name')})"
+    written = f"regexp_extract({_AFTER_LEAD}, {patterns.BARE_TABLE})"
     qualified = f"""transform(roles, (role, i) -> if(
         role = 'T' AND {written} <> '' AND NOT array_contains(common_tables, {_plain(written)}),
         pieces[i].lead || ' ' || namespace || '.' || {_REST},
@@ -170,20 +123,6 @@ def qualify_tables(view_defs: DataFrame) -> DataFrame:
     return _with_once(_pieces(view_defs), "common_tables", common_tables).selectExpr(*others, ddl)
 
 
-def _source_name(source: CatalogAddress) -> str:
-    """A pattern for a leading name in the source catalog. Its groups are database and table."""
-    catalog = rf"\Q{source.catalog}\E"
-    return rf"\A(?!{_FRACTION})(?:(?:{catalog}|`{catalog}`){DOT})?({PART}){DOT}({PART})"
-
-
-def _as_table(source: CatalogAddress) -> str:
-    return _pattern(rf"{_source_name(source)}(?!{GAP}[.(])")
-
-
-def _as_qualifier(source: CatalogAddress) -> str:
-    return _pattern(rf"{_source_name(source)}(?={DOT})")
-
-
 def _leading_object(text: str, pattern: str, source: CatalogAddress) -> str:
     """SQL for the ``database.table`` with which the text starts, or null."""
     database, table = (_plain(f"regexp_extract({text}, {pattern}, {group})") for group in (1, 2))
@@ -196,7 +135,7 @@ def _leading_object(text: str, pattern: str, source: CatalogAddress) -> str:
 
 def _with_tables(view_defs: DataFrame, source: CatalogAddress) -> DataFrame:
     """:func:`_pieces` with ``tables``: for each piece, the source table after its lead, or null."""
-    table = _leading_object(_AFTER_LEAD, _as_table(source), source)
+    table = _leading_object(_AFTER_LEAD, patterns.source_table(source), source)
     tables = f"transform(roles, (role, i) -> if(role = 'T', {table}, NULL))"
     return _with_once(_pieces(view_defs), "tables", tables)
 
@@ -219,7 +158,8 @@ def view_templates(view_defs: DataFrame, source: CatalogAddress) -> DataFrame:
     for each name that is not null, gives the statement that creates or replaces the view in a new
     place. The names are the view's own and those of its tables, also where they qualify a column.
     """
-    qualifier = _leading_object(_REST, _as_qualifier(source), source)
+    as_table, as_qualifier = patterns.source_table(source), patterns.source_qualifier(source)
+    qualifier = _leading_object(_REST, as_qualifier, source)
 
     def slot(lead: str, name: str, remainder: str) -> str:
         return f"struct({lead} AS lead, {name} AS name, {remainder} AS rest)"
@@ -230,9 +170,9 @@ def view_templates(view_defs: DataFrame, source: CatalogAddress) -> DataFrame:
     template = f"""transform(pieces, (piece, i) -> CASE
         WHEN i = 0 THEN {slot(quote_text(REPLACE_VIEW), "view_name", _REST)}
         WHEN tables[i] IS NOT NULL
-            THEN {slot("piece.lead", "tables[i]", without(_as_table(source)))}
+            THEN {slot("piece.lead", "tables[i]", without(as_table))}
         WHEN roles[i] <> 'T' AND array_contains(tables, {qualifier})
-            THEN {slot("piece.lead", qualifier, without(_as_qualifier(source)))}
+            THEN {slot("piece.lead", qualifier, without(as_qualifier))}
         ELSE {slot("piece.lead", "NULL", _REST)}
     END)"""
     readable = _with_tables(view_defs, source).where("roles IS NOT NULL")

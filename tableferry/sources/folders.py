@@ -6,7 +6,7 @@ from tableferry.sources.scratch import unique_name
 
 
 class Folder:
-    """A folder on any storage that the session can reach."""
+    """A folder, or a file, on any storage that the session can reach."""
 
     def __init__(self, spark: SparkSession, url: str):
         self.url = url
