@@ -99,9 +99,9 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
     return duck(data_dir).sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(rows: DataFrame, data_dir: str, sql: str) -> None:
+def assert_matches_sql(rows: DataFrame | pa.Table, data_dir: str, sql: str) -> None:
     expected = run_sql(data_dir, sql)
-    assert rows.columns == expected.column_names
+    assert rows.schema.names == expected.column_names
     found, wanted = bag(rows), bag(expected)
     assert (found - wanted).most_common(3) == (wanted - found).most_common(3) == []
 

@@ -1,5 +1,7 @@
 """Every report whose result SQL can state, against that SQL on the sample datasets."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tableferry.cli import REPORTS
@@ -10,12 +12,26 @@ from tests.support import assert_matches_sql, executed_plan
 EXACT_REPORTS = [name for name in REPORTS if (SQL_FOLDER / f"{name}.sql").exists()]
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The rows and plan of each selected report. They run at once, as each leaves cores idle."""
+
+    def run(name: str) -> tuple:
+        rows = REPORTS[name](spark, data_dir)
+        return rows.toArrow(), executed_plan(rows)
+
+    tests = (test for test in request.session.items if "results" in test.fixturenames)
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 @pytest.mark.parametrize("name", EXACT_REPORTS)
-def test_report_matches_its_sql_with_a_plan_that_scales(spark, data_dir, name):
-    rows = REPORTS[name](spark, data_dir)
+def test_report_matches_its_sql_with_a_plan_that_scales(results, data_dir, name):
+    rows, plan = results[name].result()
     assert_matches_sql(rows, data_dir, statement(name))
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "Python"):
-        assert operator not in executed_plan(rows)
+        assert operator not in plan
 
 
 @pytest.mark.parametrize(

@@ -1,11 +1,14 @@
 """Reading and rewriting view statements. All statements, broken ones too, are made up."""
 
+import re
+
 from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
 from tableferry.operators.definitions import object_targets, rewrite_views
 from tableferry.operators.mapping import as_moves
 from tableferry.operators.view_text import qualify_tables, split_views, view_reads
+from tableferry.queries import views
 from tableferry.schemas import MAPPING, VIEW_DEFS
 from tests.support import frame, move
 
@@ -163,15 +166,27 @@ QUERIES = st.builds(str.replace, st.recursive(st.just("SELECT 1"), selects), st.
 @given(queries=st.lists(QUERIES, min_size=30, max_size=30))
 def test_any_query_is_rewritten_exactly_at_its_tables(spark, queries):
     old, new = ["s.t0", "`S`.`T1`", "HIVE_METASTORE.s.t2"], ["c.x.a", "d.y.b", "main.s.t2"]
-    views = {f"s.v{number}": query for number, query in enumerate(queries)}
+    named = {f"s.v{number}": query for number, query in enumerate(queries)}
     found = rewritten(
         spark,
-        {name: f"CREATE VIEW {name} AS {query.format(*old)}" for name, query in views.items()},
+        {name: f"CREATE VIEW {name} AS {query.format(*old)}" for name, query in named.items()},
         move("s.t0", new[0]),
         move("s.t1", new[1]),
-        *(move(name, kind="VIEW") for name in views),
+        *(move(name, kind="VIEW") for name in named),
     )
     assert found == {
         name: f"CREATE OR REPLACE VIEW main.{name} AS {query.format(*new)}"
-        for name, query in views.items()
+        for name, query in named.items()
     }
+
+
+def test_sample_dependencies_are_those_that_spark_itself_parses(spark, data_dir):
+    parser, expected = spark._jsparkSession.sessionState().sqlParser(), set()
+    for view_name, _, body in views.view_body(spark, data_dir).dropna().collect():
+        # Plain Spark has no table functions in databases, so their names lose the database.
+        plan = parser.parsePlan(re.sub(r"\w+\.(\w+\()", r"\1", body)).treeString().lower()
+        for relation in re.findall(r"'unresolvedrelation \[(?:hive_metastore, )?(.*?)\]", plan):
+            if relation.count(", ") == 1:
+                expected.add((view_name, relation.replace(", ", ".")))
+    found = set(views.view_dependencies(spark, data_dir).collect())
+    assert found == {(view_name, name) for view_name, name in expected if name != view_name}
