@@ -44,7 +44,7 @@ _LEAD_WORD = _keyword("as", "from", "join", *COLUMN_LISTS, *FUNCTIONS_WITH_FROM)
 _LEAD = rf"(?:{_HEADER}|{_LIST_WORD}|(?:[(),]|{_LEAD_WORD})(?:{GAP}\()*+{GAP})"
 
 # Two things that only look like a dotted name and like the start of a FROM list.
-_FRACTION = r"[0-9]++\.[0-9]*+"
+_FRACTION = rf"[0-9]++\.[0-9]*+(?:e[+-]?[0-9]++)?+(?:bd|[df])?+{WORD_END}"
 _DISTINCT_FROM = rf"distinct{THEN}from{WORD_END}"
 
 # A name of three or more parts may be a column qualified by its table. It is kept right after a

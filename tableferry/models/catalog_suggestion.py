@@ -61,7 +61,8 @@ def suggest_catalogs(moves: DataFrame, listing: DataFrame) -> DataFrame:
     votes = objects.groupBy("db_name", "catalog").agg((F.count("*") * _VOTE).alias("votes"))
     votes = checkpointed(votes)
 
-    # Taking one vote away can only let the second catalog pass the first, so two are enough.
+    # A database has one contender per catalog. Taking a vote away can only let the second pass
+    # the first, so two are kept.
     contender = F.struct((-F.col("votes")).alias("deficit"), "catalog")
     ballots = (
         votes.dropna()

@@ -7,11 +7,10 @@ Doubling stops where a hub would multiply the hops beyond a budget; the passes t
 stride reached. There is no depth limit, and every pass ends in a reliable checkpoint.
 """
 
-from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.operators.skew import can_broadcast, lookup
@@ -21,12 +20,31 @@ from tableferry.sources.scratch import checkpointed, checkpointed_with, spooled
 HOP_BUDGET_PER_EDGE = 8
 HOP_BUDGET_FLOOR = 8_000_000
 
+_IS_HOP, _IS_VALUE = "next IS NOT NULL", "next IS NULL"
 _ROW_OVERHEAD_BYTES = 32
 _SKETCH_BITS = 12
 # Spark's size estimate of a checkpoint squares with every self-join; a written table resets it.
 _PASSES_PER_SPOOL = 8
 
 
+@dataclass(frozen=True)
+class _Rule:
+    """How values travel, as SQL over the column ``value``.
+
+    Attributes:
+        extended: A value after it has travelled ``stride`` edges.
+        merged: The aggregate that makes one of the values that meet at a node.
+        is_open: Holds for some row as long as longer walks could change a value. It may read the
+            ``previous`` value, and ``{length}`` is the length of the walks covered so far.
+        per: Further columns for each of which a node has a value of its own.
+    """
+
+    extended: str
+    merged: str
+    is_open: str
+    per: tuple[str, ...] = ()
+
+
 @dataclass(frozen=True)
 class _Outcome:
     """``values`` reflect every walk of up to ``length`` edges. ``hops`` are left if walks go on."""
@@ -52,59 +70,56 @@ def _touched(values: DataFrame, hops: DataFrame, hop_bytes: int) -> DataFrame:
     return lookup(values, ends.distinct(), "node", "left_semi")
 
 
-def _propagate(
-    edges: DataFrame,
-    values: DataFrame,
-    *,
-    per: Sequence[str] = (),
-    extended: Column,
-    merged: Column,
-    is_open: Callable[[int], Column],
-) -> _Outcome:
-    """Give each node the ``merged`` ``value`` of all nodes that it reaches, one for each ``per``.
+def _advance(state: DataFrame, rule: _Rule, hop_bytes: int, doubling: bool) -> DataFrame:
+    """One pass. Hops and values share the state, so that one join advances both."""
+    hops, known = state.where(_IS_HOP), state.where(_IS_VALUE)
+    kept = _touched(known, hops, hop_bytes)
+    kept, onward = (kept, state) if doubling else (kept.unionByName(hops), known)
+    backwards = hops.selectExpr("next AS node", "node AS origin", "steps AS stride")
+    arrived = lookup(onward, backwards, "node", "inner", hop_bytes).selectExpr(
+        "origin AS node", "next", "stride + steps AS steps", *rule.per, f"{rule.extended} AS value"
+    )
+    return (
+        kept.selectExpr("*", "value AS previous")
+        .unionByName(arrived, allowMissingColumns=True)
+        .groupBy("node", "next", "steps", *rule.per)
+        .agg(F.expr(f"{rule.merged} AS value"), F.expr("max(previous) AS previous"))
+    )
+
 
-    ``extended`` is a ``value`` after it has travelled ``stride`` edges. The passes go on while
-    ``is_open`` holds for some row, given the walk length covered; it may also read ``previous``.
+def _measured(state: DataFrame, is_open: str) -> tuple[DataFrame, dict]:
+    hop_bytes = f"octet_length(string(node)) + octet_length(string(next)) + {_ROW_OVERHEAD_BYTES}"
+    state, found = checkpointed_with(
+        state,
+        hops=F.count("next"),
+        bytes=F.expr(f"sum({hop_bytes})"),
+        open=F.expr(f"count_if({is_open})"),
+    )
+    return state.drop("previous"), found
 
-    Hops and values share one DataFrame, told apart by ``next``, so that one join advances both.
-    """
-    is_hop = F.col("next").isNotNull()
-    hop_bytes = F.expr("octet_length(string(node)) + octet_length(string(next))")
-    measures = {"hops": F.count("next"), "bytes": F.sum(hop_bytes + _ROW_OVERHEAD_BYTES)}
-    arrival = [F.expr("origin AS node"), "next", F.expr("stride + steps AS steps"), *per]
-    arrival.append(extended.alias("value"))
-    merges = [merged.alias("value"), F.max("previous").alias("previous")]
 
+def _propagate(edges: DataFrame, values: DataFrame, rule: _Rule) -> _Outcome:
+    """Give each node the merge of its own ``value`` and those of all nodes that it reaches."""
     first_hops = edges.selectExpr("node", "next", "1 AS steps")
-    state = values.unionByName(first_hops, allowMissingColumns=True)
-    state, found = checkpointed_with(state, **measures, open=F.count("value"))
+    state, found = _measured(values.unionByName(first_hops, allowMissingColumns=True), _IS_VALUE)
     budget = max(HOP_BUDGET_FLOOR, HOP_BUDGET_PER_EDGE * found["hops"])
     states, length, stride, doubling = [state], 0, 1, True
 
     while found["hops"] and found["open"]:
-        hops, known = state.where(is_hop), state.where(~is_hop)
-        doubling = doubling and _doubling_fits(hops, found["hops"], budget)
-        kept = _touched(known, hops, found["bytes"])
-        kept, onward = (kept, state) if doubling else (kept.unionByName(hops), known)
-        backwards = hops.selectExpr("next AS node", "node AS origin", "steps AS stride")
-        arrived = lookup(onward, backwards, "node", "inner", found["bytes"]).select(*arrival)
-        state = (
-            kept.selectExpr("*", "value AS previous")
-            .unionByName(arrived, allowMissingColumns=True)
-            .groupBy("node", "next", "steps", *per)
-            .agg(*merges)
-        )
+        doubling = doubling and _doubling_fits(state.where(_IS_HOP), found["hops"], budget)
         length += stride
         stride *= 2 if doubling else 1
-        state, found = checkpointed_with(state, **measures, open=F.count_if(is_open(length)))
-        state = state.drop("previous")
+        advanced = _advance(state, rule, found["bytes"], doubling)
+        state, found = _measured(advanced, rule.is_open.format(length=length))
         if len(states) % _PASSES_PER_SPOOL == 0:
             state = spooled(state)
         states.append(state)
 
-    versions = reduce(DataFrame.unionByName, states).where(~is_hop)
-    last_hops = state.where(is_hop).select("node", "next") if found["hops"] else None
-    return _Outcome(versions.groupBy("node", *per).agg(merges[0]), length, last_hops)
+    # The nodes that were set aside have their final values in earlier states.
+    versions = reduce(DataFrame.unionByName, states).where(_IS_VALUE)
+    final = versions.groupBy("node", *rule.per).agg(F.expr(f"{rule.merged} AS value"))
+    last_hops = state.where(_IS_HOP).select("node", "next") if found["hops"] else None
+    return _Outcome(final, length, last_hops)
 
 
 def within(edges: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -124,13 +139,8 @@ def _leading_on(edges: DataFrame) -> DataFrame:
 
 def _longest_walks(nodes: DataFrame, edges: DataFrame) -> _Outcome:
     # Levels leave no gaps, so once none is just below the length covered, no finite one is above.
-    return _propagate(
-        edges,
-        nodes.selectExpr("node", "0 AS value"),
-        extended=F.expr("value + stride"),
-        merged=F.max("value"),
-        is_open=lambda length: F.col("value") == length - 1,
-    )
+    rule = _Rule("value + stride", "max(value)", is_open="value = {length} - 1")
+    return _propagate(edges, nodes.selectExpr("node", "0 AS value"), rule)
 
 
 def levels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -151,25 +161,19 @@ def distances(edges: DataFrame, last_edges: DataFrame) -> DataFrame:
     The last edges are some of the edges. Only pairs with their ends are ever kept, so the work
     follows the size of the answer and not that of the whole closure.
     """
-    return _propagate(
-        _leading_on(edges),
-        last_edges.selectExpr("node", "next AS goal", "1 AS value"),
-        per=["goal"],
-        extended=F.expr("value + stride"),
-        merged=F.min("value"),
-        is_open=lambda length: F.col("value") == length + 1,
-    ).values.toDF("node", "goal", "distance")
+    rule = _Rule("value + stride", "min(value)", is_open="value = {length} + 1", per=("goal",))
+    arrivals = last_edges.selectExpr("node", "next AS goal", "1 AS value")
+    return _propagate(_leading_on(edges), arrivals, rule).values.toDF("node", "goal", "distance")
 
 
 def least_reached(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """For each ``node``, the least ``label`` among its own and those of the nodes it reaches."""
-    return _propagate(
-        edges,
-        labels.selectExpr("node", "struct(label, 0 AS distance) AS value"),
-        extended=F.col("value").withField("distance", F.expr("value.distance + stride")),
-        merged=F.min("value"),
-        is_open=lambda length: F.col("value.distance") == length,
-    ).values.select("node", "value.label")
+    farther = "struct(value.label, value.distance + stride AS distance)"
+    rule = _Rule(
+        f"if(value IS NULL, NULL, {farther})", "min(value)", is_open="value.distance = {length}"
+    )
+    own = labels.selectExpr("node", "struct(label, 0 AS distance) AS value")
+    return _propagate(edges, own, rule).values.select("node", "value.label")
 
 
 def estimate_reached(edges: DataFrame) -> DataFrame:
@@ -177,17 +181,17 @@ def estimate_reached(edges: DataFrame) -> DataFrame:
 
     A node carries one sketch of at most 32 KB, exact up to 4,096 nodes, instead of a row per pair.
     """
-    size = F.theta_sketch_estimate
+    grew = "theta_sketch_estimate(value) <> theta_sketch_estimate(previous)"
+    rule = _Rule("value", f"theta_union_agg(value, {_SKETCH_BITS})", is_open=grew)
     # Each node is put in its own sketch, so that lying on a cycle changes nothing.
-    members = edges.selectExpr("node", "explode(array(node, next)) AS member")
-    sketch = F.theta_sketch_agg(F.xxhash64("member"), _SKETCH_BITS)
-    return _propagate(
-        _leading_on(edges),
-        members.groupBy("node").agg(sketch.alias("value")),
-        extended=F.col("value"),
-        merged=F.theta_union_agg("value", _SKETCH_BITS),
-        is_open=lambda _: size("value") != size("previous"),
-    ).values.select("node", (F.round(size("value")).cast("bigint") - 1).alias("reached"))
+    sketches = (
+        edges.selectExpr("node", "explode(array(node, next)) AS member")
+        .groupBy("node")
+        .agg(F.theta_sketch_agg(F.xxhash64("member"), _SKETCH_BITS).alias("value"))
+    )
+    reached = F.round(F.theta_sketch_estimate("value")).cast("bigint") - 1
+    final = _propagate(_leading_on(edges), sketches, rule).values
+    return final.select("node", reached.alias("reached"))
 
 
 def _strong_components(edges: DataFrame) -> DataFrame:

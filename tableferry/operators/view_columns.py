@@ -3,6 +3,9 @@
 A *source* is a catalog object, named ``database.table``, or a subquery, named ``view#position``.
 One that cannot be known from here is null: an object of another catalog or without a database, a
 table function, a lateral view, a pivot, a join in brackets, or one whose columns are renamed.
+
+Every list, map and window here holds parts of one statement or the columns of one table. Only the
+joins to described objects cross statements, and those may be split however popular an object is.
 """
 
 from dataclasses import dataclass

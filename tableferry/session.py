@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -9,6 +10,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
@@ -24,3 +26,19 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of a running session for a while."""
+    before = {key: spark.conf.get(key, None) for key in changes}
+    try:
+        for key, value in changes.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

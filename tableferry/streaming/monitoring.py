@@ -11,7 +11,7 @@ from tableferry.functions.values import MICROS_PER_HOUR, lowered, utc_day
 from tableferry.schemas import MIGRATION_LOG
 from tableferry.sources import tables
 from tableferry.sources.scratch import checkpointed_with
-from tableferry.streaming.sinks import StreamOptions, keep_current
+from tableferry.streaming.sinks import StreamOptions, keep_current, state_on_disk
 
 
 def collect_log(arriving: DataFrame, log_table: str, options: StreamOptions) -> StreamingQuery:
@@ -78,20 +78,29 @@ def track_statuses(log: DataFrame, status_table: str, options: StreamOptions) ->
 def watch_failure_rate(
     log: DataFrame, rates_table: str, options: StreamOptions, alert_above: float = 0.5
 ) -> StreamingQuery:
-    """Keep the share of failed real outcomes per target catalog and UTC day, flagging bad days."""
+    """Keep the share of failed real outcomes per target catalog and UTC day, flagging bad days.
+
+    Spark's state store remembers the outcomes seen, so a batch costs the same on the busiest day.
+    """
     keys = {"target_catalog": first_part("target_table"), "day": utc_day("execution_time")}
-    outcomes = log.where(is_real()).select(lowered("target_table"), "execution_time", "status")
     failures = F.count_if(F.col("status") != SUCCESS)
     rate = F.col("failures") / F.col("outcomes")
+    rates = (
+        log.where(is_real())
+        .select(lowered("target_table"), "execution_time", "status")
+        .dropDuplicates()
+        .withColumns(keys)
+        .groupBy(*keys)
+        .agg(F.count("*").alias("outcomes"), failures.alias("failures"))
+        .withColumns({"failure_rate": rate, "is_alert": rate > alert_above})
+    )
 
-    def rates(known: DataFrame) -> DataFrame:
-        return (
-            known.groupBy(*keys)
-            .agg(F.count("*").alias("outcomes"), failures.alias("failures"))
-            .withColumns({"failure_rate": rate, "is_alert": rate > alert_above})
-        )
+    def newest(versions: DataFrame) -> DataFrame:
+        most_outcomes = F.max(F.struct("outcomes", "failures", "failure_rate", "is_alert"))
+        return versions.groupBy(*keys).agg(most_outcomes.alias("newest")).select(*keys, "newest.*")
 
-    return keep_current(outcomes.withColumns(keys), rates_table, options, [*keys], derive=rates)
+    with state_on_disk(log.sparkSession, options):
+        return keep_current(rates, rates_table, options, [*keys], merge=newest)
 
 
 def flag_unassessed(

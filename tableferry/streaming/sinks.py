@@ -1,21 +1,30 @@
 """What the streaming jobs share: how they are started, and how they keep a table current.
 
 These jobs drop no row for lateness, so no watermark could ever free their state. They keep it in
-tables instead of executor memory, and merge with ``min``, ``max`` and ``distinct`` only. A batch
-that is delivered again after a restart therefore changes nothing.
+tables or in RocksDB instead of executor memory, and merge with ``min``, ``max`` and ``distinct``
+only. A batch that is delivered again after a restart therefore changes nothing.
 """
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tableferry.session import changed_settings
 from tableferry.sources.bucketed import DEFAULT_BUCKETS, BucketedTable, read_buckets
 from tableferry.sources.statements import local_rows
 
 Step = Callable[[DataFrame], DataFrame]
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -24,8 +33,8 @@ class StreamOptions:
     Attributes:
         checkpoint: The shared folder from which a restart resumes.
         interval: Such as '1 minute'. Without one, the job works off what has arrived and ends.
-        buckets: The number of partitions of a new upserted table. A batch rewrites those that it
-            touches, so aim at a few hundred megabytes in each.
+        buckets: The number of partitions of a new job's tables and state. A batch rewrites the
+            table partitions that it touches, so aim at a few hundred megabytes in each.
     """
 
     checkpoint: str
@@ -37,6 +46,12 @@ class StreamOptions:
         return stream.writeStream.option("checkpointLocation", self.checkpoint).trigger(**trigger)
 
 
+def state_on_disk(spark: SparkSession, options: StreamOptions) -> AbstractContextManager:
+    """The settings under which to start a stateful stream. It keeps them from then on."""
+    partitions = {"spark.sql.shuffle.partitions": str(options.buckets)}
+    return changed_settings(spark, _STATE_ON_DISK | partitions)
+
+
 def _distinct(rows: DataFrame) -> DataFrame:
     return rows.distinct()
 
@@ -72,4 +87,4 @@ def keep_current(
         if derive:
             result.replace(derive(read_buckets(batch.sparkSession, state_table, touched)), touched)
 
-    return options.writer(stream).foreachBatch(apply).start()
+    return options.writer(stream).outputMode("update").foreachBatch(apply).start()

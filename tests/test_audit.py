@@ -9,7 +9,8 @@ from tableferry.operators import audit, progress
 from tableferry.operators.mapping import as_moves
 from tableferry.plans.planning import write_retry_mapping
 from tableferry.schemas import MAPPING, MIGRATION_LOG
-from tests.support import assert_rows, frame, hour, log_row, move, settings
+from tableferry.session import changed_settings
+from tests.support import assert_rows, frame, hour, log_row, move
 
 
 @pytest.mark.parametrize(("batches", "following"), [([], 1), ([1, 7, 2], 8), ([-1], 1), ([-5], -4)])
@@ -56,7 +57,7 @@ def test_spells_end_at_a_success(spark):
 def test_progress_counts_utc_days_in_any_time_zone(spark):
     moves = as_moves(frame(spark, MAPPING, move("d.a"), move("d.b"), move("d.never")))
     rows = [log_row(f"main.d.{name}", "SUCCESS", at) for name, at in zip("aba", (23, 24, 99))]
-    with settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
+    with changed_settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
         assert_rows(
             progress.daily_progress(moves, frame(spark, MIGRATION_LOG, *rows)),
             ("main", date(2025, 1, 1), 1, 1, 2),

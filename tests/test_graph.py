@@ -8,7 +8,8 @@ from itertools import pairwise
 import pytest
 
 from tableferry.operators import graph
-from tests.support import frame, settings
+from tableferry.session import changed_settings
+from tests.support import frame
 
 
 def make_edges() -> set[tuple[str, str]]:
@@ -91,7 +92,7 @@ def test_a_long_chain_takes_few_passes(spark):
 
 
 def test_distances_are_shortest_paths_also_without_broadcasts(spark, edges):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         found = graph.distances(edges, edges).collect()
     assert sorted(found) == sorted((n, *pair) for n in NODES for pair in REACHED[n].items())
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tableferry.operators import skew
 from tableferry.queries import inventory
 from tableferry.queries.sql import statement
-from tests.support import assert_matches_sql, bag, executed_plan, settings
+from tableferry.session import changed_settings
+from tests.support import assert_matches_sql, bag, executed_plan
 
 
 @pytest.fixture
@@ -30,14 +31,14 @@ def test_running_aggregates_carry_over_the_pieces_of_a_hot_key(spark, skewed):
             lowest=skew.least_after(F.col("value")),
         )
 
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert bag(running(True)) == bag(running(False))
 
 
 @pytest.mark.parametrize("report", [inventory.inventory_history, inventory.schema_changes])
 def test_reports_are_the_same_when_objects_count_as_hot(spark, data_dir, monkeypatch, report):
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 1)
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert_matches_sql(report(spark, data_dir), data_dir, statement(report.__name__))
 
 
@@ -48,7 +49,7 @@ def test_a_lookup_is_split_even_between_aggregates_on_its_key(spark, skewed):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
-    with settings(spark, small_limits):
+    with changed_settings(spark, small_limits):
         counts = skewed.groupBy("key").count()
         joined = skew.lookup(skewed.withColumn("text", F.expr("sha(string(id))")), counts, "key")
         totals = joined.groupBy("key").agg(F.sum("count"), F.max("text"))
@@ -61,6 +62,6 @@ def test_a_lookup_is_split_even_between_aggregates_on_its_key(spark, skewed):
     [("1k", 1_024, True), ("1KB", 1_025, False), ("1000", None, False), ("-1", 0, False)],
 )
 def test_only_a_measured_small_table_is_broadcast(spark, skewed, limit, table_bytes, is_broadcast):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
         joined = skew.lookup(skewed, skewed.select("id"), "id", "left_semi", table_bytes)
         assert ("Broadcast" in executed_plan(joined)) == is_broadcast
