@@ -26,6 +26,7 @@ from tableferry.sources.catalogs import Catalogs
 from tableferry.sources.datasets import read_arrivals
 from tableferry.sources.metastore import read_inventory
 from tableferry.sources.remote import Connection
+from tableferry.sources.scratch import disposable_scratch
 from tableferry.sources.versions import compact
 from tableferry.streaming import intake, monitoring
 from tableferry.streaming.sinks import StreamOptions
@@ -145,9 +146,20 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     job(read_arrivals(spark, args.inbox, schema), args.table, options).awaitTermination()
 
 
+def _parameters(report: Callable) -> dict[str, type]:
+    """The report's optional texts and numbers."""
+    types = {str: str, str | None: str, int: int, int | None: int}
+    optional = list(inspect.signature(report).parameters.values())[2:]
+    return {found.name: types[found.annotation] for found in optional if found.annotation in types}
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made report over a folder of Parquet datasets."""
-    rows = REPORTS[args.name](spark, args.data_dir)
+    report = REPORTS[args.name]
+    known = _parameters(report)
+    if unknown := [name for name, _ in args.set if name not in known]:
+        raise MigrationError(f"{args.name} has no parameter {unknown[0]}")
+    rows = report(spark, args.data_dir, **{name: known[name](value) for name, value in args.set})
     if args.output:
         rows.write.parquet(args.output)
     else:
@@ -171,6 +183,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Callable, choices: dict[str, Callable] | None = None) -> Callable:
+        """Add a command whose help lists the choices, and return how to give it arguments."""
         listing = "\n".join(f"{key}\n    {_summary(job)}" for key, job in (choices or {}).items())
         subparser = commands.add_parser(
             name,
@@ -243,10 +256,12 @@ def build_parser() -> argparse.ArgumentParser:
     option("--interval", help="such as '1 minute'; without it, stop when nothing is left")
     option("--buckets", type=int, default=StreamOptions.buckets)
 
-    option = command("report", _report, REPORTS)
+    signatures = {f"{name}({', '.join(_parameters(run))})": run for name, run in REPORTS.items()}
+    option = command("report", _report, signatures)
     option("name", choices=REPORTS, metavar="name")
     option("data_dir")
     option("--output", help="a new folder for the result as Parquet; by default it is shown")
+    option("--set", metavar=("PARAMETER", "VALUE"), help="as listed below", **_PAIRS)
     return parser
 
 
@@ -256,7 +271,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
-        has_findings = args.run(build_session(settings=dict(args.conf)), args)
+        with disposable_scratch():
+            has_findings = args.run(build_session(settings=dict(args.conf)), args)
     except (MigrationError, AnalysisException) as refusal:
         print(f"tableferry: {refusal}", file=sys.stderr)
         return EXIT_REFUSED

@@ -1,5 +1,6 @@
 """Object names: cleaning hand-edited parts, joining them, and quoting them for statements."""
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -20,6 +21,10 @@ class CatalogAddress:
     database_prefix: str = ""
 
 
+def unique_name(label: str) -> str:
+    return f"{label}_{uuid.uuid4().hex[:12]}"
+
+
 def clean_name(*parts: str) -> Column:
     """The named columns trimmed of spaces, lower-cased and joined by dots; null if one is blank."""
     cleaned = (f"if(trim({part}) <> '', lower(trim({part})), NULL)" for part in parts)

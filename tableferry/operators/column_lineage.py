@@ -25,7 +25,7 @@ def _edges(resolved: ResolvedViews, outputs: DataFrame) -> DataFrame:
     read = f"if({READS_SUBQUERY}, {by_position}, {by_name})"
     # A qualified name says where it comes from, even if the description is missing or outdated.
     named = (
-        resolved.mentions.where("clause = 'select'")
+        resolved.mentions.where("clause IN ('select', 'lateral view')")
         .where(f"is_found OR qualifier <> '' AND NOT {READS_SUBQUERY}")
         .selectExpr(*_ITEM, f"{read} AS mentioned")
     )

@@ -45,7 +45,8 @@ _WORD = (
 )
 
 # Brackets around the whole query or around a branch of a set operator open no subquery. The
-# brackets of a subquery count as words of the query around it.
+# brackets of a subquery count as words of the query around it. A comma after a join's condition
+# resumes the FROM list, and one among a lateral view's names starts no item.
 _OUTLINE = f"""
 WITH neighboured AS (
     SELECT *,
@@ -93,18 +94,22 @@ WITH neighboured AS (
     WINDOW same_layer AS (PARTITION BY view_name, layer ORDER BY at)
 ), listed AS (
     SELECT *,
-        max(if(is_nested OR separator IS NULL, NULL, at)) OVER same_layer AS item,
-        last(if(is_nested, NULL, separator), true) OVER same_layer AS item_start,
-        last(if(is_nested, NULL, nullif(separator, ',')), true) OVER same_layer AS keyword
+        max(if(is_nested OR separator IS NULL, NULL, at)) OVER same_layer AS separator_at,
+        max(if(NOT is_nested AND separator <> ',', at, NULL)) OVER same_layer AS keyword_at,
+        last(if(NOT is_nested AND separator <> ',', word, NULL), true) OVER same_layer AS keyword
     FROM blocked
     WINDOW same_layer AS (PARTITION BY view_name, layer ORDER BY at)
 )
-SELECT view_name, query, block, item, at, word, kind, before, after, bracket, called,
+SELECT view_name, query, block, at, word, kind, before, after, bracket, called,
     is_label, is_nested, opens_query,
-    if(keyword = 'join' OR keyword IN ('on', 'using') AND item_start = ',', 'from', keyword)
-        AS clause
+    if(keyword = 'lateral view', keyword_at, separator_at) AS item,
+    CASE
+        WHEN keyword = 'join' THEN 'from'
+        WHEN keyword IN ('on', 'using') AND separator_at > keyword_at THEN 'from'
+        ELSE keyword
+    END AS clause
 FROM listed
-WHERE kind IS NOT NULL OR opens_query OR word = '->' OR at = item + 1
+WHERE kind IS NOT NULL OR opens_query OR word = '->' OR at = separator_at + 1
 """
 
 

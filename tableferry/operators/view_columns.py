@@ -2,7 +2,8 @@
 
 A *source* is a catalog object, named ``database.table``, or a subquery, named ``view#position``.
 One that cannot be known from here is null: an object of another catalog or without a database, a
-table function, a lateral view, a pivot, a join in brackets, or one whose columns are renamed.
+table function, a pivot, a join in brackets, or one whose columns are renamed. A lateral view counts
+as a subquery whose columns are all computed from its function's arguments.
 
 Every list, map and window here holds parts of one statement or the columns of one table. Only the
 joins to described objects cross statements, and those may be split however popular an object is.
@@ -91,6 +92,7 @@ def _sources(items: DataFrame) -> DataFrame:
         .agg(F.min("tail.at").alias("defined_at"))
     )
     source = f"""CASE
+        WHEN clause = 'lateral view' AND tail.after NOT IN ({ITEM_ENDS}) THEN {subquery("item")}
         WHEN clause <> 'from' OR tail.kind = 'name' AND tail.after = '(' THEN NULL
         WHEN head.opens_query THEN {subquery("head.at")}
         WHEN head.after = '(' THEN NULL
@@ -137,6 +139,15 @@ def _select_lists(items: DataFrame, sources: DataFrame) -> DataFrame:
     return entries.join(_by_qualifier(sources), [*_BLOCK, "qualifier"], "left")
 
 
+def _generated_columns(words: DataFrame) -> DataFrame:
+    """The names that a lateral view gives after its alias, as entries of a block of its own."""
+    places = ("item AS block", "item AS query", "item", "at AS entry")
+    return (
+        words.where("clause = 'lateral view' AND NOT is_nested AND after <> '(' AND before <> ')'")
+        .selectExpr("view_name", *places, "btrim(word, '`') AS name")
+    )
+
+
 def _expand_stars(entries: DataFrame, schemas: DataFrame) -> DataFrame:
     """Number the columns of each block. A star over an unknown source is one that ``is_open``."""
     in_block = "PARTITION BY view_name, block ORDER BY item, entry, offset"
@@ -199,6 +210,7 @@ def _mentions(words: DataFrame, sources: DataFrame, schemas: DataFrame) -> DataF
         words.where("kind IS NOT NULL AND NOT is_label AND clause NOT IN ('with', 'from')")
         .where("after <> '(' AND before <> '.' AND NOT endswith(word, '*')")
         .where("NOT (called <=> 'extract' AND before = '(')")
+        .where("clause <> 'lateral view' OR is_nested")
         .withColumn("parts", F.when(F.expr("kind = 'name'"), _parts("word")))
         .join(aliases, "view_name", "left")
         .withColumn("cut", F.expr(f"CASE {longest_first} WHEN kind = 'name' THEN 0 END"))
@@ -251,8 +263,10 @@ def resolve_views(bodies: DataFrame, described: DataFrame) -> ResolvedViews:
     is_described = schemas.selectExpr("source", "true AS is_described")
     sources = checkpointed(_sources(items))
 
+    lists = _select_lists(items, sources)
+    lists = lists.unionByName(_generated_columns(words), allowMissingColumns=True)
     expanded = []
-    for entries in _by_star_depth(_select_lists(items, sources)):
+    for entries in _by_star_depth(lists):
         expanded.append(spooled(_expand_stars(entries, schemas)))
         schemas = schemas.union(_subquery_schemas(expanded[-1]))
     columns = reduce(DataFrame.union, expanded)

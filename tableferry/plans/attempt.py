@@ -8,7 +8,13 @@ from pyspark.sql import Row
 
 from tableferry.errors import MigrationError
 from tableferry.functions.log_rows import ERROR, SUCCESS
-from tableferry.functions.names import SOURCE_PARTS, TARGET_PARTS, quote_name, quote_text
+from tableferry.functions.names import (
+    SOURCE_PARTS,
+    TARGET_PARTS,
+    quote_name,
+    quote_text,
+    unique_name,
+)
 from tableferry.operators.mapping import (
     CONVERT,
     COPY,
@@ -21,7 +27,6 @@ from tableferry.operators.mapping import (
 from tableferry.operators.view_text import REPLACE_VIEW
 from tableferry.sources.catalogs import Catalogs
 from tableferry.sources.partitions import mirror_partitions
-from tableferry.sources.scratch import unique_name
 from tableferry.sources.statements import OBJECT_FAILURES
 from tableferry.sources.table_specs import TableSpec, replayed_definition
 from tableferry.sources.tables import table_details

@@ -13,8 +13,9 @@ from tableferry.functions.names import (
     quote_name,
     quote_text,
     quoted,
+    unique_name,
 )
-from tableferry.sources.scratch import new_folder, unique_name
+from tableferry.sources.scratch import new_folder
 
 SESSION_CATALOG = "spark_catalog"
 CATALOG_SETTING = "spark.sql.catalog."

@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from tableferry.sources.scratch import unique_name
+from tableferry.functions.names import unique_name
 
 
 class Folder:

@@ -4,18 +4,18 @@ Nothing is kept on an executor's own disk, so losing an executor loses no interm
 """
 
 import tempfile
-import uuid
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tableferry.errors import MigrationError
-from tableferry.functions.names import quote_text
+from tableferry.functions.names import quote_text, unique_name
+from tableferry.sources.folders import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-
-def unique_name(label: str) -> str:
-    return f"{label}_{uuid.uuid4().hex[:12]}"
+_open_cleanups: list[ExitStack] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,15 +31,41 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+@contextmanager
+def disposable_scratch() -> Iterator[None]:
+    """At the end of the block, remove the scratch databases and spools that were made within it.
+
+    This covers all threads, so results must be stored or shown before the block ends. Outside such
+    a block they stay, since nothing tells when the last DataFrame on them is done.
+    """
+    with ExitStack() as cleanups:
+        _open_cleanups.append(cleanups)
+        cleanups.callback(_open_cleanups.pop)
+        yield
+
+
+def _when_disposed(cleanup: Callable[[], object]) -> None:
+    if _open_cleanups:
+        _open_cleanups[-1].callback(cleanup)
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """The path of a folder that nothing has used yet."""
     return f"{shared_folder(spark)}/{unique_name(label)}"
 
 
+def new_spool(spark: SparkSession) -> str:
+    """Create an empty folder for an intermediate result and return its path."""
+    folder = OwnFolder(spark, shared_folder(spark), "spool")
+    _when_disposed(folder.remove)
+    return folder.url
+
+
 def new_database(spark: SparkSession, label: str) -> str:
     """Create an empty database in the shared folder and return its name."""
     name = unique_name(label)
     spark.sql(f"CREATE DATABASE {name} LOCATION {quote_text(f'{shared_folder(spark)}/{name}')}")
+    _when_disposed(lambda: spark.sql(f"DROP DATABASE {name} CASCADE"))
     return name
 
 
@@ -64,6 +90,6 @@ def checkpointed_with(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame,
 def spooled(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpointed`, but through Parquet, so that Spark learns the rows' true size."""
     spark = rows.sparkSession
-    folder = new_folder(spark, "spool")
-    rows.write.parquet(folder)
+    folder = new_spool(spark)
+    rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

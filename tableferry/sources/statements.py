@@ -6,7 +6,7 @@ therefore streamed to the session a chunk at a time, and the answers streamed ba
 
 import time
 from collections.abc import Callable, Iterable, Sequence
-from itertools import batched
+from itertools import batched, chain
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tableferry.errors import MigrationError
-from tableferry.sources.scratch import new_folder
+from tableferry.sources.scratch import new_spool
 
 # What one object can fail with. A lost session or a programming error stops the whole job instead.
 OBJECT_FAILURES = (PySparkException, Py4JJavaError, MigrationError)
@@ -58,8 +58,7 @@ def gather(spark: SparkSession, rows: Iterable[dict], schema: StructType) -> Dat
     first = next(pending, [])
     if len(first) < ROWS_PER_WRITE:
         return local_rows(spark, first, schema)
-    folder = new_folder(spark, "answers")
-    local_rows(spark, first, schema).write.parquet(folder)
-    for chunk in pending:
+    folder = new_spool(spark)
+    for chunk in chain([first], pending):
         local_rows(spark, chunk, schema).write.mode("append").parquet(folder)
     return spark.read.schema(schema).parquet(folder)

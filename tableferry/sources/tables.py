@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from tableferry.errors import MigrationError
-from tableferry.functions.names import quote_name
+from tableferry.functions.names import quote_name, unique_name
 from tableferry.operators.descriptions import DETAILS_MARKER
 from tableferry.schemas import TEXT
 from tableferry.sources.partitions import partition_clause
-from tableferry.sources.scratch import unique_name
 
 DELIVERY = "delivery_id"
 

@@ -14,9 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.errors import MigrationError
-from tableferry.functions.names import quote_name, quote_text
+from tableferry.functions.names import quote_name, quote_text, unique_name
 from tableferry.sources.folders import Folder
-from tableferry.sources.scratch import unique_name
 from tableferry.sources.table_specs import TableSpec
 from tableferry.sources.tables import read_table
 

@@ -52,6 +52,16 @@ def test_an_exported_catalog_feeds_the_reports(spark, tmp_path):
     assert report("column_inventory").count() == 3
 
 
+def test_a_report_keeps_only_the_tables_that_it_is_given(spark, data_dir, table):
+    databases = spark.catalog.listDatabases()
+    report = ["report", "ownership_worklist", data_dir, "--set", "owner", "finance"]
+    assert main(report) == 0
+    assert main([*report, "--set", "worklist_table", table]) == 0
+    assert main([*report, "--set", "mistyped", "1"]) == EXIT_REFUSED
+    assert spark.catalog.listDatabases() == databases
+    assert spark.table(table).first().owner == "finance"
+
+
 def test_a_stream_works_off_its_inbox(spark, table, tmp_path):
     inbox, progress = str(tmp_path / "inbox"), str(tmp_path / "progress")
     frame(spark, MIGRATION_LOG, log_row("c.d.t", "ERROR", 1)).write.parquet(inbox)

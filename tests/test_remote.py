@@ -3,11 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tableferry.functions.names import unique_name
 from tableferry.plans.migration import copy_database
 from tableferry.plans.scan import scan_catalog
 from tableferry.sources.catalogs import Catalogs
 from tableferry.sources.remote import Connection
-from tableferry.sources.scratch import unique_name
 from tests.support import assert_rows, bag, executed_plan, frame
 
 # Made up for the test. The database asks for no password.

@@ -1,11 +1,18 @@
 """Intermediate results go to the shared folder, and never to one machine of a cluster."""
 
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
 from tableferry.errors import MigrationError
-from tableferry.sources.scratch import SHARED_FOLDER_SETTING, shared_folder, spooled
+from tableferry.sources.scratch import (
+    SHARED_FOLDER_SETTING,
+    disposable_scratch,
+    new_table_name,
+    shared_folder,
+    spooled,
+)
 
 
 def session_without_folder(master: str) -> Mock:
@@ -21,6 +28,15 @@ def test_results_lie_in_the_folder_that_the_session_names(spark):
     assert folder in spark.sparkContext.getCheckpointDir()
 
 
+def test_only_what_was_made_within_a_disposable_block_is_removed(spark):
+    folder = Path(spark.conf.get(SHARED_FOLDER_SETTING))
+    earlier, contents = spooled(spark.range(3)), set(folder.iterdir())
+    with disposable_scratch():
+        spooled(earlier).write.saveAsTable(new_table_name(spark, "passing"))
+        assert len(set(folder.iterdir()) - contents) == 2
+    assert set(folder.iterdir()) == contents and earlier.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_folder(master):
     with pytest.raises(MigrationError, match=SHARED_FOLDER_SETTING):

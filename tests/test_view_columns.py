@@ -57,6 +57,11 @@ LINEAGES = {
         "CASE WHEN name LIKE 'a%' THEN CAST(id AS string) END label FROM shop.buyer b",
         {"top": "sale.total buyer.id", "label": "buyer.name buyer.id"},
     ),
+    "exploded": (
+        "AS SELECT e.tag, n, f.* FROM shop.extra LATERAL VIEW posexplode(tags) e AS n, tag "
+        "LATERAL VIEW OUTER explode(array(tag, attrs['k'])) f word",
+        {"tag": "extra.tags", "n": "extra.tags", "word": "extra.tags extra.attrs"},
+    ),
     "counted": (
         "AS SELECT count(*) n, EXTRACT(YEAR FROM day) AS y FROM shop.sale GROUP BY y ORDER BY n",
         {"n": "", "y": "sale.day"},
@@ -68,7 +73,7 @@ PROBLEMS = {
     "SELECT transform(tags, (x, i) -> x) AS t FROM shop.extra": None,
     "SELECT id FROM shop.sale JOIN shop.buyer USING (id)": None,
     "SELECT id FROM shop.sale NATURAL JOIN shop.buyer": None,
-    "SELECT e.tag, n FROM shop.extra LATERAL VIEW posexplode(tags) e AS n, tag": None,
+    "SELECT e.col FROM shop.extra LATERAL VIEW explode(tags) e": None,
     "SELECT id FROM shop.sale WHERE day > date '2025-01-01' - INTERVAL 1 day AND id = '7'": None,
     "SELECT sum(id) OVER (PARTITION BY buyer ORDER BY day DESC NULLS LAST) s FROM shop.sale": None,
     "SELECT id FROM shop.sale WHERE buyer IN (SELECT id FROM shop.buyer WHERE total > 0)": None,
