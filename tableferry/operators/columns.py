@@ -14,8 +14,11 @@ from tableferry.operators.descriptions import (
     first_line,
     latest_per_object,
 )
-from tableferry.operators.skew import greatest_before, least_after, lookup
+from tableferry.operators.skew import Timeline, count_before, greatest_before, least_after, lookup
 
+WIDEST_PACKED_TABLE = 50_000
+
+_COLUMN_LINE = ("ordinal", "col_name", "data_type", "col_comment")
 # A line that ends the list of columns.
 _IS_BREAK = "(col_name IS NULL OR col_name = '' OR startswith(col_name, '#'))"
 _SKETCH_BITS = 12
@@ -39,41 +42,59 @@ def _complete_layouts(lines: DataFrame) -> DataFrame:
     return _layouts(lines).where("marker_at IS NOT NULL AND error_at IS NULL").drop("error_at")
 
 
-def _column_lines(lines: DataFrame) -> DataFrame:
-    """Each object's ``columns`` in order and its ``partition_columns``, as last described."""
-    ordinal = F.col("ordinal")
-    is_column = ordinal < F.col("break_at")
-    is_partition = (ordinal > F.col("partitions_at")) & (ordinal < F.col("marker_at"))
-    column = F.struct("ordinal", "col_name", "data_type", "col_comment")
-    # A set holds the columns of one table. Copies of a line collapse before the shuffle.
+def _current_lines(lines: DataFrame) -> DataFrame:
+    """The lines of each latest complete call that name a column or, if not, a partition column."""
     return (
         lookup(lines, latest_per_object(_complete_layouts(lines)), CALL, "inner")
-        .where(is_column | is_partition)
-        .groupBy(*OBJECT)
-        .agg(
-            F.sort_array(F.collect_set(F.when(is_column, column))).alias("columns"),
-            F.collect_set(F.when(is_partition, F.col("col_name"))).alias("partition_columns"),
-        )
+        .selectExpr("*", "ordinal < break_at AS is_column")
+        .where("is_column OR ordinal > partitions_at AND ordinal < marker_at")
+    )
+
+
+def _packed(current: DataFrame) -> DataFrame:
+    """One row per table. Copies of a line collapse before the shuffle."""
+    column = f"struct({', '.join(_COLUMN_LINE)})"
+    return current.groupBy(*OBJECT).agg(
+        F.expr(f"sort_array(collect_set(if(is_column, {column}, NULL))) AS columns"),
+        F.expr("collect_set(if(is_column, NULL, col_name)) AS partition_columns"),
     )
 
 
+def _numbered_per_table(current: DataFrame) -> DataFrame:
+    numbered = _packed(current).selectExpr("*", "posexplode(columns) AS (position, line)")
+    is_partition = "array_contains(partition_columns, line.col_name) AS is_partition"
+    return numbered.selectExpr(*OBJECT, "position", "line.*", is_partition)
+
+
+def _numbered_in_pieces(current: DataFrame) -> DataFrame:
+    """The slower way, in which no task holds all columns of a table."""
+    columns = current.where("is_column").select(*OBJECT, *_COLUMN_LINE).distinct()
+    name = [*OBJECT, "col_name"]
+    partitions = current.where("NOT is_column").selectExpr(*name, "true AS is_partition").distinct()
+    in_order = Timeline(OBJECT, "ordinal", is_skewed=True)
+    numbered = in_order.with_running(columns, position=count_before())
+    return lookup(numbered, partitions, name).fillna(False, subset="is_partition")
+
+
 def column_lists(lines: DataFrame) -> DataFrame:
     """Each ``object_name`` with its ``columns``, structs of lower-cased name and ``data_type``."""
     columns = F.expr("transform(columns, c -> struct(lower(c.col_name) AS name, c.data_type))")
-    return _column_lines(lines).select(dotted(*OBJECT), columns).toDF("object_name", "columns")
+    tables = _packed(_current_lines(lines))
+    return tables.select(dotted(*OBJECT), columns).toDF("object_name", "columns")
 
 
 def current_columns(lines: DataFrame) -> DataFrame:
     """One row per column of each object's latest complete call."""
-    numbered = F.posexplode("columns").alias("column_position", "line")
-    columns = _column_lines(lines).select("*", numbered)
-    return columns.select(
+    # File statistics answer this without a scan.
+    has_huge_call = not lines.where(f"ordinal >= {WIDEST_PACKED_TABLE}").isEmpty()
+    number = _numbered_in_pieces if has_huge_call else _numbered_per_table
+    return number(_current_lines(lines)).selectExpr(
         *OBJECT,
-        "column_position",
-        F.col("line.col_name").alias("column_name"),
-        "line.data_type",
-        "line.col_comment",
-        F.array_contains("partition_columns", F.col("line.col_name")).alias("is_partition"),
+        "int(position) AS column_position",
+        "col_name AS column_name",
+        "data_type",
+        "col_comment",
+        "is_partition",
     )
 
 

@@ -90,6 +90,10 @@ def least_after(value: Column) -> Running:
     return Running(value, F.min, F.least, F.desc)
 
 
+def count_before() -> Running:
+    return Running(F.lit(1), F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b), F.asc)
+
+
 @dataclass(frozen=True)
 class Timeline:
     """The rows of each key in the sequence of a column that is unique within the key.

@@ -1,5 +1,7 @@
 """Folding description lines into inventory rows, histories and columns."""
 
+import pytest
+
 from tableferry.operators import columns, inventory
 from tableferry.operators.descriptions import DETAILS_MARKER, PARTITIONS_MARKER
 from tableferry.schemas import DESCRIBE_ROWS, OBJECT_LISTING
@@ -57,7 +59,9 @@ def test_a_value_that_returns_starts_a_new_period(spark):
     )
 
 
-def test_columns_are_numbered_without_gaps(spark):
+@pytest.mark.parametrize("widest_packed", [0, 1_000])
+def test_columns_are_numbered_without_gaps(spark, monkeypatch, widest_packed):
+    monkeypatch.setattr(columns, "WIDEST_PACKED_TABLE", widest_packed)
     head = [("lost", "int"), ("Type", None), ("day", "date"), ("Day", "date")]
     partitions = [(PARTITIONS_MARKER, ""), ("# col_name", ""), ("day", "date"), ("", "")]
     latest = call("d.t", 2, *head, *partitions, MARKER, ("Type", "MANAGED"))[1:]

@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tableferry.operators import skew
+from tableferry.operators.columns import current_columns
+from tableferry.operators.descriptions import DETAILS_MARKER
 from tableferry.queries import inventory
 from tableferry.queries.sql import statement
 from tableferry.session import changed_settings
@@ -42,6 +44,18 @@ def test_reports_are_the_same_when_objects_count_as_hot(spark, data_dir, monkeyp
         assert_matches_sql(report(spark, data_dir), data_dir, statement(report.__name__))
 
 
+def test_the_columns_of_an_enormous_table_are_numbered_in_pieces(spark):
+    lines = spark.range(60_001).selectExpr(
+        *("'d' AS db_name", "'t' AS table_name", "timestamp_seconds(0) AS described_at"),
+        "int(2 * id) AS ordinal",
+        f"if(id < 60000, string(id), '{DETAILS_MARKER}') AS col_name",
+        *("'int' AS data_type", "'' AS col_comment", "'' AS error"),
+    )
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        in_place = current_columns(lines).selectExpr("column_position = int(column_name)")
+        assert bag(in_place) == {(True,): 60_000}
+
+
 def test_a_lookup_is_split_even_between_aggregates_on_its_key(spark, skewed):
     small_limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
