@@ -160,10 +160,14 @@ def valid_rows(mapping: DataFrame) -> DataFrame:
     return with_reason(mapping).where("reason IS NULL").drop("reason")
 
 
-def require_allowed_targets(mapping: DataFrame) -> None:
-    """Raise if any row targets the legacy catalog or its own source catalog."""
+def require_allowed_targets(mapping: DataFrame, fault: Column | None = None) -> None:
+    """Raise if any row targets the legacy catalog or its own source catalog.
+
+    ``fault`` stands in for :func:`row_fault` where the rows have already been judged.
+    """
+    fault = row_fault() if fault is None else fault
     offender = (
-        mapping.select(*SOURCE_PARTS, "target_catalog", row_fault().alias("fault"))
+        mapping.select(*SOURCE_PARTS, "target_catalog", fault.alias("fault"))
         .where(F.col("fault").isin(RESERVED_TARGET, SAME_CATALOG))
         .first()
     )

@@ -6,12 +6,19 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.functions.names import SOURCE_PARTS, TARGET_PARTS, dotted
+from tableferry.functions.names import (
+    SOURCE_CATALOG,
+    SOURCE_PARTS,
+    TARGET_PARTS,
+    clean_name,
+    dotted,
+)
 from tableferry.operators.assessment import assess_in_place, refusals
 from tableferry.operators.audit import ownership_changes, require_owner
 from tableferry.operators.descriptions import OBJECT, current_details
 from tableferry.operators.mapping import (
     COPY,
+    RESERVED_TARGET,
     VIEW_PHASE,
     Policy,
     as_mapping,
@@ -83,22 +90,14 @@ def migrate(
     spark = mapping.sparkSession
     require_owner(owner)
     catalogs = catalogs or Catalogs.of_session(spark)
-    # The mapping is fixed first, so that the rows that are checked are the rows that are applied.
-    checked, found = checkpointed_with(
-        with_reason(checkpointed(as_mapping(mapping))), invalid=F.count("reason")
-    )
-    invalid = checked.where(F.col("reason").isNotNull())
-    if quarantine_table:
-        store(invalid, quarantine_table)
-    elif found["invalid"]:
-        require_allowed_targets(invalid)
-    moves = as_moves(checked.where(F.col("reason").isNull()).drop("reason"), policy)
+    valid, refused = _screen(mapping, catalogs, quarantine_table)
+    moves = as_moves(valid, policy)
     steps = None if is_dry(dry_run) else prepare_steps(catalogs, moves)
 
     log = MigrationLog(spark, log_table)
     batch = log.begin(is_dry(dry_run))
-    if found["invalid"] and not quarantine_table:
-        log.record(refusals(invalid), batch)
+    if refused is not None:
+        log.record(refusals(refused), batch)
     if batch.dry_run:
         seen = snapshot or take_snapshot(catalogs, moves)
         log.record(assess_in_place(moves, seen.listing, seen.target_objects, policy), batch)
@@ -112,6 +111,25 @@ def migrate(
     return log.rows(batch)
 
 
+def _screen(
+    mapping: DataFrame, catalogs: Catalogs, quarantine_table: str | None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The valid mapping rows, and the invalid ones if there are any that must be logged."""
+    into_source = clean_name("target_catalog").isin(catalogs.other_names(SOURCE_CATALOG))
+    reason = F.when(into_source, RESERVED_TARGET).otherwise(F.col("reason"))
+    # The mapping is fixed first, so that the rows that are checked are the rows that are applied.
+    checked = with_reason(checkpointed(as_mapping(mapping))).withColumn("reason", reason)
+    checked, found = checkpointed_with(checked, invalid=F.count("reason"))
+    valid = checked.where("reason IS NULL").drop("reason")
+    invalid = checked.where("reason IS NOT NULL")
+    if quarantine_table:
+        store(invalid, quarantine_table)
+    elif found["invalid"]:
+        require_allowed_targets(invalid, F.col("reason"))
+        return valid, invalid
+    return valid, None
+
+
 def take_snapshot(catalogs: Catalogs, moves: DataFrame) -> Snapshot:
     """Read from the live catalogs what a dry run of the moves needs to know."""
 

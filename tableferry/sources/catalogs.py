@@ -56,6 +56,11 @@ class Catalogs:
             return CatalogAddress(self.known[catalog])
         return CatalogAddress(SESSION_CATALOG, f"{self.prefix}{catalog}{_FOLD_SEPARATOR}")
 
+    def other_names(self, catalog: str) -> list[str]:
+        """The further names under which the session knows the very same catalog."""
+        address = self.address(catalog)
+        return [name for name in self.known if name != catalog and self.address(name) == address]
+
     def identifier(self, catalog: str, database: str, *table: str) -> str:
         """The quoted name of a database, or of a table in it."""
         address = self.address(catalog)

@@ -23,7 +23,11 @@ def test_scan_migrate_verify_and_refresh(spark, capsys):
             table_name AS source_table, 'main' AS target_catalog, db_name AS target_database,
             table_name AS target_table, * FROM {admin}.inventory
     """
-    run = ["migrate", query, "--log-table", f"{admin}.log", "--dry-run", "false", "--owner"]
+    migrate = ["migrate", query, "--log-table", f"{admin}.log"]
+    assert main([*migrate, "--owner", "stewards", "--in-place", "file:"]) == 0
+    assert not spark.catalog.tableExists(target)
+
+    run = [*migrate, "--dry-run", "false", "--owner"]
     assert main([*run, " "]) == EXIT_REFUSED
     assert main([*run, "stewards"]) == EXIT_FINDINGS
     assert main([*run, "stewards", "--copy-providers", "ORC", "--resume"]) == 0

@@ -253,6 +253,12 @@ def test_refusals_come_before_any_write(estate, monkeypatch):
     assert list_databases(estate.catalogs, "main") == []
 
 
+def test_the_source_catalog_is_no_target_under_another_name(spark, table):
+    mapping = frame(spark, MAPPING, managed("d.t", " Spark_Catalog.d.precious"))
+    with pytest.raises(InvalidMapping, match="RESERVED_TARGET"):
+        migrate(mapping, owner="stewards", log_table=table, dry_run=False)
+
+
 def test_a_database_is_copied_without_its_views(estate, tmp_path):
     estate.sql(f"CREATE TABLE OLD.a USING json LOCATION '{tmp_path}' AS {ROWS}")
     estate.sql("CREATE TABLE OLD.b USING parquet AS SELECT array(1.5, NULL) AS xs")
