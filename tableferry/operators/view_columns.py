@@ -142,10 +142,8 @@ def _select_lists(items: DataFrame, sources: DataFrame) -> DataFrame:
 def _generated_columns(words: DataFrame) -> DataFrame:
     """The names that a lateral view gives after its alias, as entries of a block of its own."""
     places = ("item AS block", "item AS query", "item", "at AS entry")
-    return (
-        words.where("clause = 'lateral view' AND NOT is_nested AND after <> '(' AND before <> ')'")
-        .selectExpr("view_name", *places, "btrim(word, '`') AS name")
-    )
+    is_column = "clause = 'lateral view' AND NOT is_nested AND after <> '(' AND before <> ')'"
+    return words.where(is_column).selectExpr("view_name", *places, "btrim(word, '`') AS name")
 
 
 def _expand_stars(entries: DataFrame, schemas: DataFrame) -> DataFrame:

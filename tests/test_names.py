@@ -2,6 +2,7 @@
 
 from tableferry.functions.names import quote_name, quote_text, text_list
 
+# Made up for the test, the attempt at injection too.
 TEXTS = ["", "it's", "back\\slash\\", "two\nlines", "50\\%", "${spark.master}", "'; DROP TABLE t"]
 
 
