@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.functions.names import dotted
 from tableferry.functions.values import or_empty
 from tableferry.operators.descriptions import (
     CALL,
@@ -76,13 +75,6 @@ def _numbered_in_pieces(current: DataFrame) -> DataFrame:
     return lookup(numbered, partitions, name).fillna(False, subset="is_partition")
 
 
-def column_lists(lines: DataFrame) -> DataFrame:
-    """Each ``object_name`` with its ``columns``, structs of lower-cased name and ``data_type``."""
-    columns = F.expr("transform(columns, c -> struct(lower(c.col_name) AS name, c.data_type))")
-    tables = _packed(_current_lines(lines))
-    return tables.select(dotted(*OBJECT), columns).toDF("object_name", "columns")
-
-
 def current_columns(lines: DataFrame) -> DataFrame:
     """One row per column of each object's latest complete call."""
     # File statistics answer this without a scan.

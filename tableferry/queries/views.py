@@ -3,12 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.operators import definitions, lineage, mapping, view_text
-from tableferry.operators.column_lineage import trace_columns
-from tableferry.operators.columns import column_lists
-from tableferry.operators.compile_check import check_views
-from tableferry.operators.view_columns import ResolvedViews, resolve_views
 from tableferry.sources.datasets import read_dataset
-from tableferry.threads import side_by_side
 
 
 def _definitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,11 +27,6 @@ def _scope(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, Da
     )
 
 
-def _resolved(spark: SparkSession, data_dir: str) -> ResolvedViews:
-    described = column_lists(read_dataset(spark, data_dir, "describe_rows"))
-    return resolve_views(view_body(spark, data_dir), described)
-
-
 def view_body(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each view's definition into the rest of its header and its query."""
     return view_text.split_views(_definitions(spark, data_dir))
@@ -108,18 +98,3 @@ def migration_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def database_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which databases read from which others, to decide the order in which teams move."""
     return lineage.reads_between_databases(view_dependencies(spark, data_dir))
-
-
-def view_column_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace each column of every view, through all layers of views, to base table columns."""
-    return trace_columns(_resolved(spark, data_dir), _definitions(spark, data_dir))
-
-
-def view_compile_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each view in scope would compile after its rewrite, which no dry run tries."""
-    resolved, targets = side_by_side(
-        spark,
-        lambda: _resolved(spark, data_dir),
-        lambda: definitions.object_targets(_moves(spark, data_dir)),
-    )
-    return check_views(resolved, targets)
