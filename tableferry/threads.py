@@ -1,16 +1,14 @@
 """Submitting independent catalog calls and Spark jobs from several threads of one session."""
 
 from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor, as_completed
-from itertools import batched
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
+from itertools import islice
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_WORKERS = 8
 
-_CALLS_PER_CHUNK = 1_000
-
 
 def in_parallel[Item, Result](
     spark: SparkSession,
@@ -18,13 +16,21 @@ def in_parallel[Item, Result](
     call: Callable[[Item], Result],
     workers: int = DEFAULT_WORKERS,
 ) -> Iterator[Result]:
-    """The results of ``call`` for any number of items, in the order in which they finish."""
-    pool = ThreadPoolExecutor(workers)
+    """The results of ``call`` for any number of items, in the order in which they finish.
+
+    A call starts only when a worker is free, so no more answers are held than there are workers.
+    """
+    pool, waiting, running = ThreadPoolExecutor(workers), iter(items), set()
     try:
-        for chunk in batched(items, _CALLS_PER_CHUNK):
-            running = [pool.submit(inheritable_thread_target(spark)(call), item) for item in chunk]
-            for finished in as_completed(running):
-                yield finished.result()
+        while True:
+            for item in islice(waiting, workers - len(running)):
+                running.add(pool.submit(inheritable_thread_target(spark)(call), item))
+            if not running:
+                return
+            finished, running = wait(running, return_when=FIRST_COMPLETED)
+            # A failure comes last, so that it hides no answer that is already there.
+            for job in sorted(finished, key=lambda job: job.exception() is not None):
+                yield job.result()
     finally:
         pool.shutdown(cancel_futures=True)
 
