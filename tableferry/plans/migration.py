@@ -33,7 +33,7 @@ from tableferry.sources.catalogs import Catalogs
 from tableferry.sources.migration_log import MigrationLog
 from tableferry.sources.scratch import checkpointed, checkpointed_with
 from tableferry.sources.statements import local_rows
-from tableferry.sources.tables import store
+from tableferry.sources.tables import DEFAULT_FORMAT, store
 from tableferry.threads import DEFAULT_WORKERS
 
 
@@ -55,6 +55,7 @@ def migrate(
     *,
     owner: str,
     log_table: str,
+    log_format: str = DEFAULT_FORMAT,
     dry_run: bool | str = True,
     catalogs: Catalogs | None = None,
     policy: Policy = Policy(),
@@ -76,6 +77,7 @@ def migrate(
         mapping: Rows with the nine mapping columns.
         owner: The principal that should own the targets.
         log_table: The migration log, created if absent and compacted after a real run.
+        log_format: The format of a new log. An existing one keeps its own.
         dry_run: The run is real only if this is ``False`` or that word in any case.
         catalogs: Where the mapping's names live. By default, the session's own catalogs.
         policy: Which locations stay in place, and which formats are copied or converted.
@@ -94,7 +96,7 @@ def migrate(
     moves = as_moves(valid, policy)
     steps = None if is_dry(dry_run) else prepare_steps(catalogs, moves)
 
-    log = MigrationLog(spark, log_table)
+    log = MigrationLog(spark, log_table, log_format)
     batch = log.begin(is_dry(dry_run))
     if refused is not None:
         log.record(refusals(refused), batch)

@@ -24,13 +24,15 @@ from tableferry.sources.versions import switch_contents
 CURRENT_INVENTORY = struct_of(**dict.fromkeys((*OBJECT, *STORAGE_DETAILS, "change"), TEXT))
 
 
-def append_inventory(rows: DataFrame, inventory_table: str, scan_id: str) -> DataFrame:
-    """Append inventory rows to a table, created if absent, and return the whole table.
+def append_inventory(
+    rows: DataFrame, inventory_table: str, scan_id: str, table_format: str = tables.DEFAULT_FORMAT
+) -> DataFrame:
+    """Append inventory rows to a table, created in this format if absent, and return all of it.
 
     A new ``scan_id`` adds to what is there. Repeating one, as after a stop, stores its rows once.
     """
     spark = rows.sparkSession
-    tables.create_for_deliveries(spark, inventory_table, INVENTORY)
+    tables.create_for_deliveries(spark, inventory_table, INVENTORY, table_format)
     tables.append_once(rows.select(*INVENTORY.names), inventory_table, scan_id)
     return tables.read_deliveries(spark, inventory_table)
 
@@ -46,6 +48,14 @@ def append_scan(
     return append_inventory(scan_rows(listing, lines, catalog), inventory_table, scan_id)
 
 
+def read_catalog(
+    catalogs: Catalogs, catalog: str = SOURCE_CATALOG, databases: Sequence[str] = ()
+) -> DataFrame:
+    """List and describe a live catalog, as one inventory row per object."""
+    listing = list_objects(catalogs, catalog, databases)
+    return scan_rows(listing, describe_in_bulk(catalogs, listing, catalog), catalog)
+
+
 def scan_catalog(
     catalogs: Catalogs,
     inventory_table: str,
@@ -53,20 +63,22 @@ def scan_catalog(
     catalog: str = SOURCE_CATALOG,
     databases: Sequence[str] = (),
     descriptions_table: str | None = None,
+    table_format: str = tables.DEFAULT_FORMAT,
 ) -> DataFrame:
     """List and describe a live catalog, append it to the inventory table and return that table.
 
     With ``descriptions_table``, full descriptions are fetched and kept there for the reports on
     columns. That takes one call per object instead of one per few hundred.
     """
-    listing = list_objects(catalogs, catalog, databases)
     if descriptions_table:
+        listing = list_objects(catalogs, catalog, databases)
         lines = describe_each(catalogs, listed_objects(listing), catalog)
         tables.create_for_deliveries(catalogs.spark, descriptions_table, DESCRIBE_ROWS)
         tables.append_once(lines, descriptions_table, scan_id)
+        rows = scan_rows(listing, lines, catalog)
     else:
-        lines = describe_in_bulk(catalogs, listing, catalog)
-    return append_scan(listing, lines, inventory_table, scan_id, catalog)
+        rows = read_catalog(catalogs, catalog, databases)
+    return append_inventory(rows, inventory_table, scan_id, table_format)
 
 
 def start_current_inventory(appended: DataFrame, table: str) -> DataFrame:

@@ -1,7 +1,10 @@
 """The few file-system calls that Spark's Python API lacks, for any Hadoop-compatible storage."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
+from tableferry.errors import MigrationError
 from tableferry.functions.names import unique_name
 
 
@@ -10,15 +13,37 @@ class Folder:
 
     def __init__(self, spark: SparkSession, url: str):
         self.url = url
-        self.path = spark._jvm.org.apache.hadoop.fs.Path(url)
+        self.path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(url)
         self.file_system = self.path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._spark = spark
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self._spark, f"{self.url}/{name}")
+
+    def exists(self) -> bool:
+        return self.file_system.exists(self.path)
 
     def size_in_bytes(self) -> int:
         return self.file_system.getContentSummary(self.path).getLength()
 
+    def files(self) -> Iterator[tuple[str, int]]:
+        """The name and size of each file directly in the folder."""
+        for entry in self.file_system.listStatus(self.path):
+            if entry.isFile():
+                yield entry.getPath().getName(), entry.getLen()
+
+    def matching(self, pattern: str) -> list[str]:
+        """The URLs of what a glob pattern finds below the folder."""
+        found = self.file_system.globStatus((self / pattern).path) or ()
+        return [entry.getPath().toString() for entry in found]
+
     def create(self) -> None:
         self.file_system.mkdirs(self.path)
 
+    def move_to(self, place: "Folder") -> None:
+        if not self.file_system.rename(self.path, place.path):
+            raise MigrationError(f"{self.url} could not be moved to {place.url}")
+
 
 class OwnFolder(Folder):
     """A folder made here under a name that nothing had before. Only such a one can be removed."""

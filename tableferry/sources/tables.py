@@ -7,14 +7,15 @@ import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tableferry.errors import MigrationError
 from tableferry.functions.names import quote_name, unique_name
 from tableferry.operators.descriptions import DETAILS_MARKER
 from tableferry.schemas import TEXT
 from tableferry.sources.partitions import partition_clause
 
+DEFAULT_FORMAT = "parquet"
 DELIVERY = "delivery_id"
 
 _LAST_PART = re.compile(r"\.(?:\w+|(?:`[^`]*`)+)\Z")
@@ -39,11 +40,16 @@ def _create_database_of(spark: SparkSession, table: str) -> None:
 
 
 def create_if_absent(
-    spark: SparkSession, table: str, schema: StructType, partition_by: Sequence[str] = ()
+    spark: SparkSession,
+    table: str,
+    schema: StructType,
+    partition_by: Sequence[str] = (),
+    table_format: str = DEFAULT_FORMAT,
 ) -> None:
-    """Create a Parquet table, and its database, unless they exist."""
+    """Create a table, and its database, unless they exist."""
     _create_database_of(spark, table)
-    statement = f"CREATE TABLE IF NOT EXISTS {table} ({schema.toNullable().toDDL()}) USING parquet"
+    columns = schema.toNullable().toDDL()
+    statement = f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING {table_format}"
     if partition_by:
         statement += f" PARTITIONED BY ({', '.join(map(quote_name, partition_by))})"
     spark.sql(statement)
@@ -65,16 +71,40 @@ def store(rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> Data
     return spark.table(table)
 
 
-def create_for_deliveries(spark: SparkSession, table: str, schema: StructType) -> None:
-    """Create, if absent, a table for :func:`append_once`."""
-    create_if_absent(spark, table, StructType([*schema, StructField(DELIVERY, TEXT)]), [DELIVERY])
-    if DELIVERY not in spark.table(table).columns:
-        raise MigrationError(f"{table} needs the partition column {DELIVERY} to take each row once")
+def create_for_deliveries(
+    spark: SparkSession, table: str, schema: StructType, table_format: str = DEFAULT_FORMAT
+) -> None:
+    """Create, if absent, a table in which each delivery of :func:`append_once` is a partition."""
+    with_delivery = StructType([*schema, StructField(DELIVERY, TEXT)])
+    create_if_absent(spark, table, with_delivery, [DELIVERY], table_format)
+
+
+def _top_up(rows: DataFrame, table: str, delivery_id: str) -> None:
+    """Note beside the table how often it must come to hold each row, and append what it lacks."""
+    spark, ledger = rows.sparkSession, re.sub(r"(`?)\Z", r"_deliveries\1", table, count=1)
+    held = read_table(spark, table).select(*map(quote_name, rows.columns))
+
+    def noted() -> DataFrame:
+        return read_table(spark, ledger).where(F.col(DELIVERY) == delivery_id).drop(DELIVERY)
+
+    create_for_deliveries(spark, ledger, rows.schema)
+    if noted().isEmpty():
+        whole_held, whole_new = (side.select(F.struct("*").alias("row")) for side in (held, rows))
+        twins = whole_held.join(whole_new.distinct(), "row", "left_semi").select("row.*")
+        append_once(twins.union(rows), ledger, delivery_id)
+    append(noted().exceptAll(held), table)
 
 
 def append_once(rows: DataFrame, table: str, delivery_id: str) -> None:
-    """Append rows as a partition of their own; repeating a delivery replaces its first attempt."""
+    """Append rows such that repeating the delivery, as after a stop, stores none of them twice.
+
+    In a table from :func:`create_for_deliveries` a repeat replaces its partition. Any other table
+    keeps its format and columns, and gets a ledger ``<table>_deliveries`` beside it.
+    """
     spark, view = rows.sparkSession, unique_name("delivery")
+    if DELIVERY not in spark.table(table).columns:
+        _top_up(rows, table, delivery_id)
+        return
     rows.createTempView(view)
     try:
         partition = partition_clause({DELIVERY: delivery_id})

@@ -1,4 +1,4 @@
-"""Replacing all files of a Parquet table in one step, as a merge or a compaction must.
+"""Replacing all files of a Parquet table in one step, as a merge into it must.
 
 The new files go to a folder beside the old one, and a single catalog update then points the table
 there, so a stop at any moment leaves it wholly old or wholly new. The old folder is not deleted:
@@ -6,75 +6,28 @@ readers may still be on it, and it was not made here. There must be no other wri
 """
 
 import logging
-import math
 import re
-from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tableferry.errors import MigrationError
 from tableferry.functions.names import quote_name, quote_text, unique_name
-from tableferry.sources.folders import Folder
 from tableferry.sources.table_specs import TableSpec
-from tableferry.sources.tables import read_table
-
-SMALLEST_FILE_BYTES = 8 * 1024 * 1024
-LARGEST_FILE_BYTES = 256 * 1024 * 1024
 
 _VERSION_SUFFIX = re.compile(r"(__version_[0-9a-f]+)?/*\Z")
 
 logger = logging.getLogger(__name__)
 
 
-def _is_plain_parquet(spec: TableSpec) -> bool:
-    return spec.provider == "parquet" and not spec.partition_columns and not spec.buckets
-
-
-def switch_contents(rows: DataFrame, table: str, keeps_row_count: bool = False) -> str:
+def switch_contents(rows: DataFrame, table: str) -> str:
     """Make the rows, which may be read from the table, its contents. Returns the old folder."""
     spark = rows.sparkSession
     spec = TableSpec.of(spark, table)
-    if not _is_plain_parquet(spec):
+    if spec.provider != "parquet" or spec.partition_columns or spec.buckets:
         raise MigrationError(f"{table} is not a Parquet table without partitions and buckets")
     folder = f"{_VERSION_SUFFIX.sub('', spec.location)}__{unique_name('version')}"
     rows.select(*map(quote_name, spec.schema.names)).write.parquet(folder)
-    if keeps_row_count:
-        written = spark.read.schema(spec.schema).parquet(folder).count()
-        if written != (held := read_table(spark, table).count()):
-            raise MigrationError(f"{table} keeps its {held} rows, as {folder} holds {written}")
     spark.sql(f"ALTER TABLE {table} SET LOCATION {quote_text(folder)}")
     spark.catalog.refreshTable(table)
     logger.info("%s no longer uses the folder %s", table, spec.location)
     return spec.location
-
-
-@dataclass(frozen=True)
-class Compaction:
-    """What :func:`compact` did. ``retired_folder`` is None if it left the table alone."""
-
-    files_before: int
-    files_after: int
-    retired_folder: str | None = None
-
-
-def compact(spark: SparkSession, table: str, sort_by: Sequence[str] = ()) -> Compaction:
-    """Rewrite an unpartitioned Parquet table into few files of even size, keeping every row.
-
-    Within the bounds on file size, each core writes one file. Nothing is done unless that at least
-    halves the number of files, so a large table is rewritten rarely. Other kinds of table are left
-    to their own format's maintenance.
-    """
-    spec = TableSpec.of(spark, table)
-    rows = spark.table(table)
-    files = len(rows.inputFiles())
-    if files < 2 or not _is_plain_parquet(spec):
-        return Compaction(files, files)
-    size = Folder(spark, spec.location).size_in_bytes()
-    writers = min(spark.sparkContext.defaultParallelism, size // SMALLEST_FILE_BYTES)
-    wanted = max(writers, math.ceil(size / LARGEST_FILE_BYTES))
-    if files < 2 * wanted:
-        return Compaction(files, files)
-    even = rows.repartition(wanted)
-    even = even.sortWithinPartitions(*sort_by) if sort_by else even
-    return Compaction(files, wanted, switch_contents(even, table, keeps_row_count=True))

@@ -2,12 +2,11 @@
 
 import pytest
 
-from tableferry.errors import MigrationError
 from tableferry.operators.columns import current_columns
 from tableferry.plans import scan
 from tableferry.schemas import DESCRIBE_ROWS, INVENTORY, OBJECT_LISTING
-from tableferry.sources import catalog_reader, statements
-from tableferry.sources.tables import read_deliveries, store
+from tableferry.sources import catalog_reader, statements, tables
+from tableferry.sources.tables import read_deliveries
 from tests.support import assert_rows, bag, complete_call, frame
 
 
@@ -65,10 +64,22 @@ def test_a_repeated_scan_is_stored_once_and_a_new_one_again(spark, table):
     assert counts == [1, 1, 2]
 
 
-def test_a_table_that_cannot_tell_scans_apart_is_refused(spark, table):
-    rows = store(frame(spark, INVENTORY), table)
-    with pytest.raises(MigrationError, match="partition column"):
+def test_a_restarted_scan_adds_each_row_once_to_a_plain_table(spark, table, monkeypatch):
+    old, new = ("d", "t", "VIEW", "", "", None), ("d", "u", "VIEW", "", "", "")
+    frame(spark, INVENTORY, old, old).write.format("orc").saveAsTable(table)
+    rows, append = frame(spark, INVENTORY, old, new), tables.append
+
+    def stop_halfway(missing, name: str) -> None:
+        append(missing.where("table_name = 't'"), name)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(tables, "append", stop_halfway)
         scan.append_inventory(rows, table, "first")
+    for _ in range(2):
+        assert_rows(scan.append_inventory(rows, table, "first"), old, old, old, new)
+    assert scan.append_inventory(rows, table, "second").count() == 6
+    assert spark.table(table).columns == INVENTORY.names
 
 
 def test_merging_a_scan_twice_changes_no_value(spark, table):
