@@ -19,6 +19,7 @@ from tableferry.operators.skew import Timeline, has_hot_key
 DETAILS_MARKER = "# Detailed Table Information"
 PARTITIONS_MARKER = "# Partition Information"
 IS_MARKER = f"col_name = '{DETAILS_MARKER}'"
+IS_COMPLETE = "marker_at IS NOT NULL AND error IS NULL"
 
 # The detail keys that are read, by the name of the column that holds each.
 DETAIL_KEYS = {
@@ -42,7 +43,7 @@ def first_line(condition: str, name: str) -> Column:
 
 def is_complete() -> Column:
     """Whether a row of :func:`summarize_calls` stands for a complete call."""
-    return F.expr("marker_at IS NOT NULL AND error IS NULL")
+    return F.expr(IS_COMPLETE)
 
 
 def telling_lines(lines: DataFrame, details: Sequence[str]) -> DataFrame:
@@ -61,21 +62,18 @@ def summarize_calls(lines: DataFrame, details: Sequence[str]) -> DataFrame:
     )
 
 
-def merge_summaries(summaries: DataFrame, details: Sequence[str]) -> DataFrame:
-    """Combine summaries of parts of calls into what summarizing all the lines would give."""
-    return summaries.groupBy(*CALL).agg(
-        F.min("marker_at").alias("marker_at"),
-        *(F.max(name).alias(name) for name in ("error", *details)),
-    )
-
-
-def read_details(summaries: DataFrame, details: Sequence[str]) -> DataFrame:
-    """Replace each detail's last line by its value, or by '' if it has none.
+def detail_value(name: str) -> str:
+    """SQL for the value in a summary's last line of a detail, or '' if it has none.
 
     A line above the marker is a data column that merely shares a key's name.
     """
-    value = "coalesce(if(marker_at IS NULL OR {0}.ordinal > marker_at, {0}.data_type, NULL), '')"
-    return summaries.withColumns({name: F.expr(value.format(name)) for name in details})
+    is_detail = f"marker_at IS NULL OR {name}.ordinal > marker_at"
+    return f"coalesce(if({is_detail}, {name}.data_type, NULL), '')"
+
+
+def read_details(summaries: DataFrame, details: Sequence[str]) -> DataFrame:
+    """Replace each detail's last line by its :func:`detail_value`."""
+    return summaries.withColumns({name: F.expr(detail_value(name)) for name in details})
 
 
 def complete_calls(lines: DataFrame, details: Sequence[str] = STORAGE_DETAILS) -> DataFrame:

@@ -9,13 +9,9 @@ from pyspark.sql.types import StructField, StructType
 
 from tableferry.functions.values import or_empty
 from tableferry.operators.descriptions import (
-    CALL,
-    OBJECT,
+    IS_COMPLETE,
     STORAGE_DETAILS,
-    is_complete,
-    latest_per_object,
-    merge_summaries,
-    read_details,
+    detail_value,
     summarize_calls,
     telling_lines,
 )
@@ -26,6 +22,22 @@ from tableferry.streaming.sinks import StreamOptions, keep_current
 
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
+# Summaries of parts of calls, combined into what summarizing all their lines would give.
+_WHOLE_CALLS = f"""
+    SELECT db_name, table_name, described_at, min(marker_at) AS marker_at, max(error) AS error,
+        {", ".join(f"max({name}) AS {name}" for name in STORAGE_DETAILS)}
+    FROM {{rows}} GROUP BY db_name, table_name, described_at
+"""
+_LATEST_COMPLETE_CALLS = f"""
+    SELECT db_name, table_name, newest.*
+    FROM (
+        SELECT db_name, table_name, max(struct(
+            described_at, {", ".join(f"{detail_value(name)} AS {name}" for name in STORAGE_DETAILS)}
+        )) AS newest
+        FROM {{rows}} WHERE {IS_COMPLETE} GROUP BY db_name, table_name
+    )
+"""
+
 
 def follow_descriptions(
     lines: DataFrame, inventory_table: str, options: StreamOptions
@@ -34,19 +46,13 @@ def follow_descriptions(
 
     A summary of every call is kept, since a late error line can put an older call back in force.
     """
-
-    def current(calls: DataFrame) -> DataFrame:
-        complete = read_details(calls.where(is_complete()), STORAGE_DETAILS)
-        return latest_per_object(complete.select(*CALL, *STORAGE_DETAILS))
-
     return keep_current(
         telling_lines(lines, STORAGE_DETAILS),
         inventory_table,
         options,
-        keys=OBJECT,
         summarize=lambda batch: summarize_calls(batch, STORAGE_DETAILS),
-        merge=lambda calls: merge_summaries(calls, STORAGE_DETAILS),
-        derive=current,
+        merge=_WHOLE_CALLS,
+        derive=_LATEST_COMPLETE_CALLS,
     )
 
 

@@ -1,6 +1,6 @@
 """Streams that follow the migration log while runs are under way."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,6 +13,27 @@ from tableferry.sources import tables
 from tableferry.sources.scratch import checkpointed_with
 from tableferry.streaming.sinks import StreamOptions, keep_current, state_on_disk
 
+# Each target's newest row. Within one run, a failure outweighs a success.
+_LATEST_STATUSES = f"""
+    SELECT target_table, latest.*, first_success_at
+    FROM (
+        SELECT target_table, min(first_success_at) AS first_success_at, min_by(
+            struct(status, batch_id, execution_time),
+            struct(-unix_micros(execution_time), status = '{SUCCESS}', status, ~batch_id)
+        ) AS latest
+        FROM {{rows}} GROUP BY target_table
+    )
+"""
+
+# A day's figures only grow, so the greatest are the newest.
+_NEWEST_RATES = """
+    SELECT target_catalog, day, newest.*
+    FROM (
+        SELECT target_catalog, day, max(struct(outcomes, failures, failure_rate, is_alert)) newest
+        FROM {rows} GROUP BY target_catalog, day
+    )
+"""
+
 
 def collect_log(arriving: DataFrame, log_table: str, options: StreamOptions) -> StreamingQuery:
     """Append to a log table, created if absent, the rows that it does not hold yet.
@@ -46,25 +67,6 @@ def collect_log(arriving: DataFrame, log_table: str, options: StreamOptions) ->
     return options.writer(arriving.select(*MIGRATION_LOG.names)).foreachBatch(apply).start()
 
 
-def _merge_statuses(statuses: DataFrame) -> DataFrame:
-    """Keep each target's newest row; within one run, a failure outweighs a success."""
-    status = F.col("status")
-    precedence = F.struct(
-        (-F.unix_micros("execution_time")).alias("age"),
-        (status == SUCCESS).alias("succeeded"),
-        status,
-        F.bitwise_not("batch_id").alias("batch_age"),
-    )
-    return (
-        statuses.groupBy("target_table")
-        .agg(
-            F.min_by(F.struct(status, "batch_id", "execution_time"), precedence).alias("latest"),
-            F.min("first_success_at").alias("first_success_at"),
-        )
-        .select("target_table", "latest.*", "first_success_at")
-    )
-
-
 def track_statuses(log: DataFrame, status_table: str, options: StreamOptions) -> StreamingQuery:
     """Keep each target's latest real status, and the time of its first success."""
     time = F.col("execution_time")
@@ -72,7 +74,7 @@ def track_statuses(log: DataFrame, status_table: str, options: StreamOptions) ->
     statuses = log.where(is_real()).select(
         lowered("target_table"), "status", "batch_id", time, success_time
     )
-    return keep_current(statuses, status_table, options, ["target_table"], merge=_merge_statuses)
+    return keep_current(statuses, status_table, options, merge=_LATEST_STATUSES)
 
 
 def watch_failure_rate(
@@ -95,12 +97,8 @@ def watch_failure_rate(
         .withColumns({"failure_rate": rate, "is_alert": rate > alert_above})
     )
 
-    def newest(versions: DataFrame) -> DataFrame:
-        most_outcomes = F.max(F.struct("outcomes", "failures", "failure_rate", "is_alert"))
-        return versions.groupBy(*keys).agg(most_outcomes.alias("newest")).select(*keys, "newest.*")
-
     with state_on_disk(log.sparkSession, options):
-        return keep_current(rates, rates_table, options, [*keys], merge=newest)
+        return keep_current(rates, rates_table, options, merge=_NEWEST_RATES)
 
 
 def flag_unassessed(
@@ -110,7 +108,7 @@ def flag_unassessed(
 
     A dry run that arrives after its attempt withdraws the finding.
     """
-    time, status, is_attempt = F.col("execution_time"), F.col("status"), F.col("is_attempt")
+    time, status = F.col("execution_time"), F.col("status")
     is_external = F.col("table_type") == "EXTERNAL"
     is_relevant = F.when(is_real(), is_external).otherwise(status != NOT_ASSESSED)
     events = log.where(is_relevant).select(
@@ -120,19 +118,18 @@ def flag_unassessed(
         (~is_real() & (status == DRY_RUN_PASSED)).alias("passed"),
     )
 
-    def is_recent(condition: Column) -> Column:
-        # The events are distinct, so a target has at most three of them per run.
-        history = Window.partitionBy("target_table").orderBy(time)
-        age = F.unix_micros(time) - F.unix_micros(F.max(F.when(condition, time)).over(history))
-        return age <= within_hours * MICROS_PER_HOUR
-
-    finding = (
-        F.when(~is_attempt | is_recent(F.col("passed")), None)
-        .when(is_recent(~is_attempt), "FAILED_DRY_RUN")
-        .otherwise("NOT_ASSESSED")
-    )
-
-    def findings(known: DataFrame) -> DataFrame:
-        return known.select("target_table", time, finding.alias("finding")).dropna(subset="finding")
-
-    return keep_current(events, findings_table, options, ["target_table"], derive=findings)
+    # The events are distinct, so a target has at most three of them per run.
+    findings = f"""
+        SELECT target_table, execution_time, if(assessed, 'FAILED_DRY_RUN', 'NOT_ASSESSED') finding
+        FROM (
+            SELECT *, max(passed) OVER recent AS cleared,
+                max(NOT is_attempt) OVER recent AS assessed
+            FROM {{rows}}
+            WINDOW recent AS (
+                PARTITION BY target_table ORDER BY unix_micros(execution_time)
+                RANGE {within_hours * MICROS_PER_HOUR} PRECEDING
+            )
+        )
+        WHERE is_attempt AND NOT cleared
+    """
+    return keep_current(events, findings_table, options, derive=findings)

@@ -5,7 +5,7 @@ tables or in RocksDB instead of executor memory, and merge with ``min``, ``max``
 only. A batch that is delivered again after a restart therefore changes nothing.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
@@ -13,11 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tableferry.session import changed_settings
-from tableferry.sources.bucketed import DEFAULT_BUCKETS, BucketedTable, read_buckets
+from tableferry.sources.changes import MergedTable
 from tableferry.sources.statements import local_rows
 
-Step = Callable[[DataFrame], DataFrame]
-
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -33,13 +32,13 @@ class StreamOptions:
     Attributes:
         checkpoint: The shared folder from which a restart resumes.
         interval: Such as '1 minute'. Without one, the job works off what has arrived and ends.
-        buckets: The number of partitions of a new job's tables and state. A batch rewrites the
-            table partitions that it touches, so aim at a few hundred megabytes in each.
+        state_partitions: How a new job divides its state store, for good. By default it takes the
+            session's number of shuffle partitions.
     """
 
     checkpoint: str
     interval: str | None = None
-    buckets: int = DEFAULT_BUCKETS
+    state_partitions: int | None = None
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -48,43 +47,32 @@ class StreamOptions:
 
 def state_on_disk(spark: SparkSession, options: StreamOptions) -> AbstractContextManager:
     """The settings under which to start a stateful stream. It keeps them from then on."""
-    partitions = {"spark.sql.shuffle.partitions": str(options.buckets)}
-    return changed_settings(spark, _STATE_ON_DISK | partitions)
-
-
-def _distinct(rows: DataFrame) -> DataFrame:
-    return rows.distinct()
+    partitions = options.state_partitions or spark.conf.get(_PARTITIONS)
+    return changed_settings(spark, _STATE_ON_DISK | {_PARTITIONS: str(partitions)})
 
 
 def keep_current(
     stream: DataFrame,
     table: str,
     options: StreamOptions,
-    keys: Sequence[str],
     *,
-    merge: Step = _distinct,
-    summarize: Step | None = None,
-    derive: Step | None = None,
+    merge: str = "SELECT DISTINCT * FROM {rows}",
+    derive: str = "SELECT * FROM {rows}",
+    summarize: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamingQuery:
-    """Upsert a summary of each batch, rewriting only the buckets of ``keys`` that it touches.
+    """Upsert a summary of each batch into a :class:`MergedTable`, writing only what it changes.
 
     Args:
-        merge: Combines stored and new summaries. Doing so twice must change nothing.
+        merge: SQL that combines summaries. Doing so twice must change nothing.
+        derive: SQL that computes the table from the merged summaries when it is read, so that a
+            late row can also withdraw a result.
         summarize: Reduces a batch to summaries, if ``merge`` cannot do that too.
-        derive: Computes the table from the summaries, which are then kept in ``<table>_state``.
-            The touched buckets are derived anew, so a late row can also withdraw a result.
-            Without it, the summaries are the table.
     """
-    spark, summarize = stream.sparkSession, summarize or merge
-    no_summaries = summarize(local_rows(spark, [], stream.schema))
-    state_table = f"{table}_state" if derive else table
-    state = BucketedTable(spark, state_table, no_summaries.schema, keys, options.buckets)
-    if derive:
-        result = BucketedTable(spark, table, derive(no_summaries).schema, keys, state.buckets)
+    spark = stream.sparkSession
+    schema = summarize(local_rows(spark, [], stream.schema)).schema
+    merged = MergedTable(spark, table, schema, merge, derive)
 
     def apply(batch: DataFrame, _: int) -> None:
-        touched = state.upsert(summarize(batch), merge)
-        if derive:
-            result.replace(derive(read_buckets(batch.sparkSession, state_table, touched)), touched)
+        merged.upsert(summarize(batch))
 
     return options.writer(stream).outputMode("update").foreachBatch(apply).start()

@@ -6,20 +6,37 @@ import pytest
 
 from tableferry.errors import MigrationError
 from tableferry.schemas import MIGRATION_LOG
-from tableferry.sources.bucketed import BucketedTable, read_buckets
+from tableferry.sources import changes, compaction
+from tableferry.sources.changes import MergedTable
+from tableferry.sources.compaction import Compaction, compact
+from tableferry.sources.folders import Folder
 from tableferry.sources.migration_log import MigrationLog
-from tableferry.sources.tables import read_table, store, table_details
-from tableferry.sources.versions import Compaction, compact, switch_contents
+from tableferry.sources.tables import append, read_table, store, table_details
+from tableferry.sources.versions import switch_contents
 from tests.support import bag, frame, log_row
 
 
-def test_a_compacted_log_keeps_its_rows_and_takes_more(spark, table):
-    log = MigrationLog(spark, table)
+def files_of(spark, table: str) -> set[Path]:
+    return set(Path(table_details(spark, table)["Location"].removeprefix("file:")).rglob("part-*"))
+
+
+def fragmented_log(spark, table: str, table_format: str = "parquet") -> MigrationLog:
+    log = MigrationLog(spark, table, table_format)
     for batch_id in (2, 1, 1):
         log.append(frame(spark, MIGRATION_LOG, log_row("c.d.t", "", batch_id, description="")))
-    before = bag(log.rows())
+    return log
+
+
+@pytest.mark.parametrize("table_format", ["parquet", "orc"])
+def test_a_compacted_log_keeps_its_rows_and_format_and_takes_more(spark, table, table_format):
+    log = fragmented_log(spark, table, table_format)
+    before, old_files = bag(log.rows()), files_of(spark, table)
 
-    assert log.compact().files_after == len(log.rows().inputFiles()) == 1
+    done = log.compact()
+    (file,) = files_of(spark, table)
+    assert (done.files_before, done.files_after, file.suffix) == (3, 1, f".{table_format}")
+    retired = Path(done.retired_folder.removeprefix("file:")).glob("*/replaced/part-*")
+    assert {path.name for path in retired} == {path.name for path in old_files}
     assert bag(log.rows()) == before
     assert log.compact() == Compaction(1, 1)
 
@@ -28,31 +45,77 @@ def test_a_compacted_log_keeps_its_rows_and_takes_more(spark, table):
     assert (batch.batch_id, log.rows(batch).count(), log.rows().count()) == (3, 1, 4)
 
 
-def test_a_table_keeps_its_files_if_the_new_ones_fail_or_lack_rows(spark, table):
+def test_seven_files_of_five_megabytes_become_one(spark, table):
+    store(spark.range(0, 7 * 640_000, numPartitions=7).selectExpr("xxhash64(id) AS value"), table)
+    assert all(file.stat().st_size > 5_000_000 for file in files_of(spark, table))
+    assert (compact(spark, table).files_before, len(files_of(spark, table))) == (7, 1)
+
+
+def test_large_files_are_not_rewritten(spark, table, monkeypatch):
+    monkeypatch.setattr(compaction, "FILE_BYTES", 20_000)
+    store(spark.range(0, 10_000, numPartitions=1), table)
+    large = files_of(spark, table)
+    append(spark.range(0, 3, numPartitions=3), table)
+    assert compact(spark, table).files_after == 2
+    assert large < files_of(spark, table) and read_table(spark, table).count() == 10_003
+
+
+@pytest.mark.parametrize("moves_made", [0, 1, 2, 4])
+def test_a_stopped_compaction_loses_no_row_and_is_finished_later(
+    spark, table, monkeypatch, moves_made
+):
+    log = fragmented_log(spark, table)
+    before, move_to, moves = bag(log.rows()), Folder.move_to, iter(range(moves_made))
+
+    def stopping(folder: Folder, place: Folder) -> None:
+        if next(moves, None) is None:
+            raise InterruptedError
+        move_to(folder, place)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "move_to", stopping)
+        log.compact()
+    assert bag(log.rows()) >= before
+    assert bag(MigrationLog(spark, table).rows()) == before and len(files_of(spark, table)) == 1
+
+
+def test_files_stay_if_the_merged_ones_lack_rows(spark, table, monkeypatch):
+    rows = store(spark.range(10), table)
+    files = files_of(spark, table)
+    monkeypatch.setattr(type(rows), "repartition", lambda rows, _: rows.where("id > 0"))
+    with pytest.raises(MigrationError, match="10 rows gave 9"):
+        compact(spark, table)
+    assert files_of(spark, table) == files
+
+
+def test_a_table_keeps_its_contents_if_writing_the_new_ones_fails(spark, table):
     rows = store(spark.range(10), table)
-    with pytest.raises(MigrationError, match="keeps its 10 rows"):
-        switch_contents(rows.where("id > 0"), table, keeps_row_count=True)
     with pytest.raises(Exception, match="stopped"):
         switch_contents(rows.where("id < 9 OR isnull(raise_error('stopped'))"), table)
     assert bag(read_table(spark, table)) == bag(spark.range(10))
 
 
-def test_a_partitioned_table_is_not_compacted(spark, table):
+def test_a_partitioned_table_is_skipped_aloud(spark, table, caplog):
     store(spark.range(4).selectExpr("id", "id AS part"), table, ["part"])
-    assert compact(spark, table) == Compaction(4, 4)
+    assert compact(spark, table) == Compaction(4, 4, skipped="it has partitions or buckets")
+    assert "not compacted" in caplog.text
 
 
-def test_an_upsert_rewrites_only_touched_buckets_and_tidies_up(spark, table):
-    def upsert(rows) -> set[str]:
-        bucketed.upsert(rows, lambda merged: merged.distinct())
-        return set(read_buckets(spark, table).inputFiles())
+def test_an_upsert_writes_only_its_rows_and_no_writer_strands_a_file(spark, table, monkeypatch):
+    def writer() -> MergedTable:
+        schema = spark.range(0).schema
+        return MergedTable(spark, table, schema, "SELECT DISTINCT * FROM {rows}", "FROM {rows}")
 
-    bucketed = BucketedTable(spark, table, spark.range(0).schema, ["id"], buckets=4)
-    first = upsert(spark.range(100))
-    for _ in range(4):
-        assert len(first & upsert(spark.range(100, 101))) == 3
-    assert bag(read_buckets(spark, table)) == bag(spark.range(101))
+    monkeypatch.setattr(changes, "SEGMENTS_PER_FOLD", 3)
+    writer().upsert(spark.range(20_000))
+    restarted = writer()
+    first = files_of(spark, restarted.changes)
+    restarted.upsert(spark.range(19_990, 20_040))
+    assert spark.read.parquet(*map(str, files_of(spark, restarted.changes) - first)).count() == 50
 
-    folder = Path(table_details(spark, table)["Location"].removeprefix("file:"))
-    assert len(list(folder.glob("version_*"))) == 3
-    assert BucketedTable(spark, table, spark.range(0).schema, ["id"], buckets=9).buckets == 4
+    for _ in range(2):
+        restarted.upsert(spark.range(19_990, 20_040))
+    stored = read_table(spark, restarted.changes)
+    assert stored.count() == 20_050
+    assert len(stored.inputFiles()) == len(files_of(spark, restarted.changes))
+    assert bag(spark.table(table)) == bag(spark.range(20_040))

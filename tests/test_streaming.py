@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tableferry.schemas import DESCRIBE_ROWS, MAPPING, MIGRATION_LOG
-from tableferry.sources.bucketed import read_buckets
 from tableferry.sources.datasets import read_arrivals
 from tableferry.sources.tables import read_deliveries, read_table
 from tableferry.streaming import intake, monitoring
@@ -22,7 +21,7 @@ def deliver(spark, tmp_path):
 
     def run(rows: DataFrame, job, *arguments) -> None:
         def work_off() -> int:
-            options = StreamOptions(str(progress), buckets=2)
+            options = StreamOptions(str(progress))
             query = job(read_arrivals(spark, inbox, rows.schema), *arguments, options)
             query.awaitTermination()
             return query.recentProgress[0].batchId
@@ -56,7 +55,7 @@ def test_calls_split_over_batches_come_together(spark, deliver, table):
     for lines in (first, second):
         deliver(frame(spark, DESCRIBE_ROWS, *lines), intake.follow_descriptions, table)
     assert_rows(
-        read_buckets(spark, table).drop("db_name", "table_provider"),
+        spark.table(table).drop("db_name", "table_provider"),
         ("split", hour(2), "VIEW", ""),
         ("late", hour(5), "NEWER", ""),
         ("undone", hour(1), "OLDER", ""),
@@ -103,18 +102,20 @@ def test_a_late_row_counts_for_the_first_success_but_replaces_nothing(spark, del
     late = [log_row("C.D.T", "SUCCESS", 1), log_row("c.d.t", "DRY_RUN", 9, dry_run=True)]
     for rows in (newest, late):
         deliver(log_of(spark, *rows), monitoring.track_statuses, table)
-    assert_rows(read_buckets(spark, table), ("c.d.t", "ZONE_REFUSED", 5, hour(5), hour(1)))
+    assert_rows(spark.table(table), ("c.d.t", "ZONE_REFUSED", 5, hour(5), hour(1)))
 
 
-def test_late_rows_correct_the_failure_rate(spark, deliver, table):
+def test_late_rows_correct_the_failure_rate(spark, deliver, table, tmp_path):
     failure = log_row("c.d.t", "ERROR", 1)
     for rows in ([failure, log_row("x", "", 24)], [failure, log_row("C.d.u", "SUCCESS", 2)]):
         deliver(log_of(spark, *rows), monitoring.watch_failure_rate, table)
     assert_rows(
-        read_buckets(spark, table),
+        spark.table(table),
         ("c", date(2025, 1, 1), 2, 1, 0.5, False),
         ("x", date(2025, 1, 2), 1, 1, 1.0, True),
     )
+    state_partitions = list((tmp_path / "progress" / "state" / "0").glob("[0-9]*"))
+    assert len(state_partitions) == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def test_a_late_dry_run_withdraws_a_finding(spark, deliver, table):
@@ -131,7 +132,7 @@ def test_a_late_dry_run_withdraws_a_finding(spark, deliver, table):
     for rows in (attempts, assessments):
         deliver(log_of(spark, *rows), monitoring.flag_unassessed, table)
     assert_rows(
-        read_buckets(spark, table).drop("execution_time"),
+        spark.table(table).drop("execution_time"),
         ("refused", "FAILED_DRY_RUN"),
         *((name, "NOT_ASSESSED") for name in ("stale", "after", "skipped")),
     )
