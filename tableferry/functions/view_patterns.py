@@ -13,16 +13,17 @@ from tableferry.functions.sql_text import (
     GAP,
     OBJECT_NAME,
     PART,
-    STRING,
     THEN,
     WORD_END,
 )
 
-# Functions whose arguments may hold the word FROM, the words that start a list of columns, and
-# those that may stand where a table could.
+# Functions whose arguments may hold the word FROM; the leads, without their gaps, that start a list
+# of anything but tables; and the words that may stand where a table could.
 FUNCTIONS_WITH_FROM = ("extract", "trim", "substring", "substr", "overlay")
-COLUMN_LISTS = ("select", "by")
+OTHER_LISTS = ("select", "by", "lateralview", "window")
 _OTHER_RELATIONS = ("lateral", "table", "values", "with")
+# The words that may follow a whole query.
+_AFTER_QUERY = "union except minus intersect order sort cluster distribute limit offset".split()
 
 
 def _literal(pattern: str) -> str:
@@ -38,8 +39,12 @@ _HEADER = (
     rf"\A\s*+CREATE{THEN}(?:OR{THEN}REPLACE{THEN})?+VIEW{THEN}"
     rf"(?:IF{THEN}NOT{THEN}EXISTS{THEN})?+{OBJECT_NAME}"
 )
-_LIST_WORD = _keyword(*COLUMN_LISTS)
-_LEAD_WORD = _keyword("as", "from", "join", *COLUMN_LISTS, *FUNCTIONS_WITH_FROM)
+_LIST_WORD = _keyword("select", "by", f"lateral{THEN}view", f"window(?={THEN}{PART}{GAP}as{THEN})")
+# TABLE name is a whole query. Elsewhere the word may be the name of a column.
+_TABLE_QUERY = rf"table(?={THEN}{OBJECT_NAME}{GAP}(?:\z|[);]|\|>|{_keyword(*_AFTER_QUERY)}))"
+_LEAD_WORD = _keyword(
+    "as", "from", "join", "values", _TABLE_QUERY, _LIST_WORD, *FUNCTIONS_WITH_FROM
+)
 # A lead takes along the opening brackets after it, so that FROM ((a JOIN b)) finds its first table.
 _LEAD = rf"(?:{_HEADER}|{_LIST_WORD}|(?:[(),]|{_LEAD_WORD})(?:{GAP}\()*+{GAP})"
 
@@ -64,12 +69,11 @@ PIECE = _literal(rf"\G(?:{_LIST_PIECE}|{_OTHER_PIECE})")
 LEAD = _literal(rf"\A{_LEAD}")
 SPACE_OR_COMMENT = _literal(rf"\s|{COMMENT}")
 QUOTING = _literal(BACKTICKS)
+RECURSION = _literal(rf"\bWITH{THEN}RECURSIVE{WORD_END}")
 
-# In both, group 1 is a name: one that WITH defines, and a leading one without a database.
-COMMON_TABLE = _literal(
-    rf"({PART}){GAP}(?:\([^()]*+\){GAP})?+AS{THEN}\(|{PART}|{STRING}|{COMMENT}"
-)
-BARE_TABLE = _literal(rf"\A(?!{_keyword(*_OTHER_RELATIONS)})({PART})(?!{GAP}[.(])")
+# In both, group 1 is a name: the one before the AS of a WITH, and a leading one without a database.
+COMMON_TABLE = _literal(rf"({PART}){GAP}(?:\([^()]*+\){GAP})?+\z")
+BARE_TABLE = _literal(rf"\A(?!{_keyword(*_OTHER_RELATIONS, '[0-9]++')})({PART})(?!{GAP}[.(])")
 
 
 def _source_name(source: CatalogAddress) -> str:

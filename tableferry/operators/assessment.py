@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.log_rows import DRY_RUN_PASSED, ERROR, NOT_ASSESSED
-from tableferry.functions.names import SOURCE_PARTS, TARGET_PARTS
+from tableferry.functions.names import SOURCE_PARTS, TARGET_PARTS, CatalogAddress
 from tableferry.functions.table_text import renamed_table
 from tableferry.functions.values import or_empty
-from tableferry.operators.definitions import object_targets, rewrite_views
+from tableferry.operators.definitions import fill_templates, object_targets
 from tableferry.operators.descriptions import listed_objects
 from tableferry.operators.lineage import view_levels
 from tableferry.operators.mapping import (
@@ -21,7 +21,7 @@ from tableferry.operators.mapping import (
     phase,
 )
 from tableferry.operators.skew import lookup
-from tableferry.operators.view_text import dependencies
+from tableferry.operators.view_text import template_dependencies, view_templates
 from tableferry.schemas import OUTCOMES
 from tableferry.sources.scratch import checkpointed
 from tableferry.threads import side_by_side
@@ -101,11 +101,17 @@ def script_steps(
     action = F.col("action")
     step = ["source_name", "target_name", "action"]
     distinct = moves.select(*step, "object_name", "source_database", "source_table").distinct()
-    steps, commands, levels = side_by_side(
+    in_scope = view_defs.join(views, "view_name", "left_semi")
+    steps, targets, templates = side_by_side(
         moves.sparkSession,
         lambda: checkpointed(_with_is_listed(distinct.where(action != UNROUTED), listing)),
-        lambda: checkpointed(rewrite_views(view_defs, object_targets(moves))),
-        lambda: view_levels(views, dependencies(view_defs)),
+        lambda: object_targets(moves),
+        lambda: checkpointed(view_templates(in_scope, CatalogAddress())),
+    )
+    commands, levels = side_by_side(
+        moves.sparkSession,
+        lambda: checkpointed(fill_templates(templates, targets)),
+        lambda: view_levels(views, template_dependencies(templates)),
     )
 
     replayed = renamed_table(F.col("ddl"), F.col("target_name"))

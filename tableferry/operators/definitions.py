@@ -59,12 +59,12 @@ def object_targets(moves: DataFrame) -> DataFrame:
     return checkpointed(targets)
 
 
-def rewrite_views(
-    view_defs: DataFrame,
-    targets: DataFrame,
-    source: CatalogAddress = CatalogAddress(),
-    spell: Spelling = dotted,
-) -> DataFrame:
+def rewrite_views(view_defs: DataFrame, targets: DataFrame) -> DataFrame:
+    """:func:`fill_templates` straight from the views' definitions."""
+    return fill_templates(view_templates(view_defs, CatalogAddress()), targets)
+
+
+def fill_templates(templates: DataFrame, targets: DataFrame, spell: Spelling = dotted) -> DataFrame:
     """The ``command`` that creates each view of :func:`object_targets` over the migrated objects.
 
     An object outside the mapping is expected in the view's own target catalog. ``spell`` writes a
@@ -75,7 +75,7 @@ def rewrite_views(
     new_name = spell(*(target[part] for part in TARGET_PARTS))
     # The template travels with the first of its names, so only the other names are repeated.
     names = "array_distinct(array_compact(template.name))"
-    named = view_templates(view_defs, source).selectExpr(
+    named = templates.selectExpr(
         "view_name", f"inline(arrays_zip({names}, array(template))) AS (object_name, template)"
     )
     # A group holds the names of one statement, so it is no larger than the row they came from.

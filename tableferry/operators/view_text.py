@@ -17,7 +17,7 @@ from tableferry.operators.skew import spread
 REPLACE_VIEW = "CREATE OR REPLACE VIEW "
 
 _FUNCTIONS_WITH_FROM = text_list(*patterns.FUNCTIONS_WITH_FROM)
-_COLUMN_LISTS = text_list(*patterns.COLUMN_LISTS)
+_OTHER_LISTS = text_list(*patterns.OTHER_LISTS)
 _BLANKS = quote_text(" \t\r\n")
 
 # Piece i after its lead. With the next lead, which may be a bracket, it tells table from function.
@@ -26,7 +26,8 @@ _AFTER_LEAD = f"concat_ws('', {_REST}, get(pieces, i + 1).lead)"
 
 # A lead's role is Q for the AS before the query, T if a table may follow it, and else '-'.
 # The stack has a letter per open bracket, innermost first, for where the text stands in it: in the
-# Header, in a From list, in a function like eXtract, or Elsewhere. It is null after a stray ')'.
+# Header, in a From list, among the rows of Values there until their alias, in the own bracket of a
+# function like eXtract, or Elsewhere. It is null after a stray ')'.
 _ROLES = f"""aggregate(
     leads,
     struct('H' AS stack, '' AS roles),
@@ -34,25 +35,32 @@ _ROLES = f"""aggregate(
         WHEN lead.word = 'as' AND seen.stack = 'H'
             THEN struct(repeat('E', lead.opens + 1) AS stack, seen.roles || 'Q' AS roles)
         WHEN NOT endswith(seen.stack, 'H') AND (
-            lead.word = 'join'
+            lead.word IN ('join', 'table')
             OR lead.word = 'from' AND NOT startswith(seen.stack, 'X')
             OR lead.word = ',' AND startswith(seen.stack, 'F')
+            OR lead.word = ',' AND startswith(seen.stack, 'V') AND lead.opens = 0
         ) THEN struct(
             repeat('F', lead.opens + 1) || substr(seen.stack, 2) AS stack,
             seen.roles || 'T' AS roles
         )
         ELSE struct(
-            repeat(if(lead.word IN ({_FUNCTIONS_WITH_FROM}), 'X', 'E'), lead.opens)
+            lpad(if(lead.word IN ({_FUNCTIONS_WITH_FROM}), 'X', 'E'), lead.opens, 'E')
             || CASE
+                WHEN lead.word IN (')', 'as') AND lead.has_text
+                    AND substr(seen.stack, if(lead.word = ')', 2, 1), 1) = 'V'
+                    THEN 'F' || substr(seen.stack, if(lead.word = ')', 3, 2))
                 WHEN lead.word = ')' THEN if(length(seen.stack) > 1, substr(seen.stack, 2), NULL)
-                WHEN lead.word IN ({_COLUMN_LISTS}) AND startswith(seen.stack, 'F')
+                WHEN (lead.word IN ({_OTHER_LISTS}) OR lead.word = 'as' AND lead.opens > 0)
+                    AND seen.stack <> 'H'
                     THEN 'E' || substr(seen.stack, 2)
+                WHEN lead.word = 'values' AND lead.opens > 0 AND startswith(seen.stack, 'F')
+                    THEN 'V' || substr(seen.stack, 2)
                 ELSE seen.stack
             END AS stack,
             seen.roles || '-' AS roles
         )
     END,
-    seen -> if(seen.stack IN ('F', 'E'), split(seen.roles, ''), NULL)
+    seen -> if(seen.stack IN ('F', 'V', 'E'), split(seen.roles, ''), NULL)
 )"""
 
 
@@ -81,8 +89,9 @@ def _pieces(view_defs: DataFrame) -> DataFrame:
     joined = "concat_ws(';', '', slice(pieces.lead, 2, size(pieces)))"
     bare = f"split(lower(regexp_replace({joined}, {patterns.SPACE_OR_COMMENT}, '')), ';')"
     word = "trim(TRAILING '(' FROM l)"
-    parts = f"struct({word} AS word, length(l) - length({word}) AS opens)"
-    leads = f"if({is_whole}, transform({bare}, l -> {parts}), NULL) AS leads"
+    has_text = "piece.text <> piece.lead AS has_text"
+    parts = f"struct({word} AS word, length(l) - length({word}) AS opens, {has_text})"
+    leads = f"if({is_whole}, zip_with({bare}, pieces, (l, piece) -> {parts}), NULL) AS leads"
     placed = _with_once(cut.selectExpr("*", leads), "roles", _ROLES)
 
     last_text = f"btrim(try_element_at(pieces, -1).text, {_BLANKS})"
@@ -103,24 +112,54 @@ def split_views(view_defs: DataFrame) -> DataFrame:
     )
 
 
+def _needs_namespace() -> str:
+    """SQL for a '1' per piece that names a table without its database, and else a '0'.
+
+    A fold keeps the names that ``WITH`` has defined. Each hides a table from the end of its own
+    definition to the end of the bracket around it.
+    """
+    bare = _plain(f"regexp_extract({_AFTER_LEAD}, {patterns.BARE_TABLE})")
+    defined = _plain(f"regexp_extract(pieces[i - 1].text, {patterns.COMMON_TABLE})")
+
+    def entry(name: str, depth: str, hides: str) -> str:
+        return f"struct({name} AS name, {depth} AS depth, {hides} AS hides)"
+
+    return f"""aggregate(
+        sequence(1, size(pieces) - 1),
+        struct(0 AS depth, array({entry("''", "0", "true")}) AS scope, '0' AS marks),
+        (seen, i) -> struct(
+            seen.depth - int(leads[i].word = ')') + leads[i].opens AS depth,
+            CASE
+                WHEN leads[i].word = ')' THEN transform(
+                    filter(seen.scope, c -> c.depth < seen.depth),
+                    c -> {entry("c.name", "c.depth", "c.hides OR c.depth + 1 = seen.depth")}
+                )
+                WHEN leads[i].word = 'as' AND leads[i].opens > 0 AND roles[i] <> 'Q' THEN
+                    seen.scope || array({entry(defined, "seen.depth", "recurs")})
+                ELSE seen.scope
+            END AS scope,
+            seen.marks || string(int(
+                roles[i] = 'T' AND {_REST} <> ''
+                AND NOT array_contains(filter(seen.scope, c -> c.hides).name, {bare})
+            )) AS marks
+        ),
+        seen -> split(seen.marks, '')
+    )"""
+
+
 def qualify_tables(view_defs: DataFrame) -> DataFrame:
     """Put a view's ``namespace`` before each table that its ``ddl`` names without a database.
 
     A catalog resolves such names where the view was first created. Left as they are, they would
     fail in a new place, or go on reading the old objects.
     """
-    after_header = "array_join(slice(pieces.text, 2, size(pieces)), '')"
-    defined = f"regexp_extract_all({after_header}, {patterns.COMMON_TABLE})"
-    common_tables = f"transform({defined}, name -> {_plain('name')})"
-    written = f"regexp_extract({_AFTER_LEAD}, {patterns.BARE_TABLE})"
-    qualified = f"""transform(roles, (role, i) -> if(
-        role = 'T' AND {written} <> '' AND NOT array_contains(common_tables, {_plain(written)}),
-        pieces[i].lead || ' ' || namespace || '.' || {_REST},
-        pieces[i].text
-    ))"""
-    ddl = f"if(namespace IS NULL OR roles IS NULL, ddl, array_join({qualified}, '')) AS ddl"
+    rows = _pieces(view_defs).selectExpr("*", f"ddl RLIKE {patterns.RECURSION} AS recurs")
+    marks = f"if(namespace IS NULL OR roles IS NULL, NULL, {_needs_namespace()})"
+    qualified = f"""transform(marks, (mark, i) ->
+        if(mark = '1', pieces[i].lead || ' ' || namespace || '.' || {_REST}, pieces[i].text))"""
+    ddl = f"coalesce(array_join({qualified}, ''), ddl) AS ddl"
     others = (column for column in view_defs.columns if column not in ("ddl", "namespace"))
-    return _with_once(_pieces(view_defs), "common_tables", common_tables).selectExpr(*others, ddl)
+    return _with_once(rows, "marks", marks).selectExpr(*others, ddl)
 
 
 def _leading_object(text: str, pattern: str, source: CatalogAddress) -> str:
@@ -177,3 +216,9 @@ def view_templates(view_defs: DataFrame, source: CatalogAddress) -> DataFrame:
     END)"""
     readable = _with_tables(view_defs, source).where("roles IS NOT NULL")
     return _with_once(readable, "template", template).select("view_name", "template")
+
+
+def template_dependencies(templates: DataFrame) -> DataFrame:
+    """:func:`dependencies` from :func:`view_templates`, without reading the statements again."""
+    reads = "array_except(template.name, array(view_name, lower(view_name), NULL))"
+    return templates.selectExpr("view_name", f"explode({reads}) AS dependency")

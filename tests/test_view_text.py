@@ -1,6 +1,8 @@
 """Reading and rewriting view statements. All statements, broken ones too, are made up."""
 
+import random
 import re
+from itertools import count
 
 from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
@@ -35,6 +37,11 @@ READS = {
     "SELECT * FROM extract.t, by.u, `2024`.`1`": "extract.t by.u 2024.1",
     "SELECT s.t.*, s.t.c - 1 / 2 FROM s.t": "s.t",
     "VALUES (1)": "",
+    "SELECT substr((SELECT max(d) FROM s.u), 1, 4) FROM s.t": "s.t s.u",
+    "SELECT substring(((SELECT d FROM s.u)) FROM t.a), trim((FROM s.w SELECT d)) FROM t": "s.u s.w",
+    "SELECT overlay((SELECT d FROM s.u, s.w) PLACING a FROM t.b), trim((t.a) FROM t.b)": "s.u s.w",
+    "TABLE s.t UNION ALL (TABLE s.u) EXCEPT table s.w": "s.t s.u s.w",
+    "SELECT table, values, window FROM s.t values, s.u window, s.w WHERE table = a": "s.t s.u s.w",
 }
 
 SPLITS = {
@@ -107,6 +114,21 @@ def test_bare_table_names_get_the_namespace_of_their_view(spark):
     assert dict(found.collect()) == {"a": statement.format(" ns."), "b": bare, "c": "cut off"}
 
 
+def test_a_common_table_hides_a_table_only_within_its_scope(spark):
+    queries = [
+        "WITH t AS (SELECT id FROM{0} t) SELECT id FROM t",
+        "WITH a AS (FROM{0} b), b AS (FROM a, (FROM{0} b)) FROM a, b",
+        "SELECT * FROM (WITH t AS (VALUES 1), u AS (FROM t) FROM t, u),{0} t JOIN{0} u",
+        "WITH RECURSIVE t(n) AS (FROM{0} u UNION ALL FROM t) FROM t",
+        "SELECT * FROM{0} t LATERAL VIEW OUTER explode(m) e AS k, v WINDOW a AS (), b AS ()",
+        "SELECT * FROM VALUES 1, 2, VALUES (true), (false) v(x),{0} t WHERE table IS NULL",
+    ]
+    statements = [f"CREATE VIEW v AS {query}" for query in queries]
+    rows = ((text, text.format(""), "ns") for text in statements)
+    found = qualify_tables(frame(spark, "view_name string, ddl string, namespace string", *rows))
+    assert dict(found.collect()) == {text: text.replace("{0} ", "  ns.") for text in statements}
+
+
 def rewritten(spark, statements: dict[str, str], *moves: dict) -> dict[str, str | None]:
     targets = object_targets(as_moves(frame(spark, MAPPING, *moves)))
     commands = rewrite_views(frame(spark, VIEW_DEFS, *statements.items()), targets)
@@ -180,13 +202,61 @@ def test_any_query_is_rewritten_exactly_at_its_tables(spark, queries):
     }
 
 
+def parsed_by_spark(spark, query: str) -> set[str]:
+    plan = spark._jsparkSession.sessionState().sqlParser().parsePlan(query).treeString().lower()
+    relations = re.findall(r"'unresolvedrelation \[(?:hive_metastore, )?(.*?)\]", plan)
+    return {relation.replace(", ", ".") for relation in relations if relation.count(", ") == 1}
+
+
+# A grammar of valid queries (Q), relations (R) and expressions (E). Each # is a new table.
+# Window definitions hold no subquery, since Spark leaves them out when it prints a plan.
+GRAMMAR = {
+    "Q": [
+        "table s.#",
+        "select E, E from R",
+        "select E from R, R where E group by E, E",
+        "from R join R on E select E",
+        "select E from R lateral view explode(E) e as k, v",
+        "select E from R window w as (order by a.b, a.c), x as ()",
+        "with c as (Q), d(n) as (Q) select * from c, R",
+        "(Q) union all (Q)",
+    ],
+    "R": ["s.#", "s.# a", "(Q) b", "(s.# join R on E)", "lateral (Q)", "values (E), (E) v(n)"],
+    "E": [
+        "a.b",
+        "(Q)",
+        "(exists (Q))",
+        "(E is distinct from E)",
+        "cast(E as map<int, int>)",
+        "extract(year from E)",
+        "trim(E)",
+        "trim(both E from E)",
+        "substr(E, 1, E)",
+        "substring(E from E for E)",
+        "overlay(E placing E from E)",
+    ],
+}
+
+
+def test_generated_queries_read_what_spark_itself_parses(spark):
+    draw, numbers = random.Random(0), count()
+
+    def expand(symbol: str, depth: int) -> str:
+        if symbol == "#":
+            return f"t{next(numbers)}"
+        form = draw.choice(GRAMMAR[symbol]) if depth else GRAMMAR[symbol][0]
+        return re.sub("[QRE#]", lambda found: expand(found[0], max(depth - 1, 0)), form)
+
+    queries = sorted((expand("Q", 2 + number % 4) for number in range(400)), key=len)
+    for query, found in zip(queries, reads_of(spark, queries)):
+        assert found == parsed_by_spark(spark, query), query
+
+
 def test_sample_dependencies_are_those_that_spark_itself_parses(spark, data_dir):
-    parser, expected = spark._jsparkSession.sessionState().sqlParser(), set()
-    for view_name, _, body in views.view_body(spark, data_dir).dropna().collect():
-        # Plain Spark has no table functions in databases, so their names lose the database.
-        plan = parser.parsePlan(re.sub(r"\w+\.(\w+\()", r"\1", body)).treeString().lower()
-        for relation in re.findall(r"'unresolvedrelation \[(?:hive_metastore, )?(.*?)\]", plan):
-            if relation.count(", ") == 1:
-                expected.add((view_name, relation.replace(", ", ".")))
-    found = set(views.view_dependencies(spark, data_dir).collect())
-    assert found == {(view_name, name) for view_name, name in expected if name != view_name}
+    # Plain Spark has no table functions in databases, so their names lose the database.
+    expected = {
+        (view_name, name)
+        for view_name, _, body in views.view_body(spark, data_dir).dropna().collect()
+        for name in parsed_by_spark(spark, re.sub(r"\w+\.(\w+\()", r"\1", body)) - {view_name}
+    }
+    assert set(views.view_dependencies(spark, data_dir).collect()) == expected
