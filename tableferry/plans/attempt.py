@@ -4,6 +4,8 @@ Every move can be repeated. What replaces a target is ready before the old targe
 is ever changed, and a table's rows travel in an ordinary Spark job, without a shuffle.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Row
 
 from tableferry.errors import MigrationError
@@ -26,6 +28,7 @@ from tableferry.operators.mapping import (
 )
 from tableferry.operators.view_text import REPLACE_VIEW
 from tableferry.sources.catalogs import Catalogs
+from tableferry.sources.live_views import objects_read
 from tableferry.sources.partitions import mirror_partitions
 from tableferry.sources.statements import OBJECT_FAILURES
 from tableferry.sources.table_specs import TableSpec, replayed_definition
@@ -40,8 +43,9 @@ _FOLDER_FORMATS = ("avro", "csv", "json", "orc", "parquet", "text", "xml", SERDE
 class Attempt:
     """One step of a work list, and the statements issued for it."""
 
-    def __init__(self, catalogs: Catalogs, step: Row):
+    def __init__(self, catalogs: Catalogs, step: Row, target_catalogs: Sequence[str]):
         self.catalogs, self.spark, self.step = catalogs, catalogs.spark, step
+        self.target_catalogs = target_catalogs
         self.source = catalogs.identifier(*(step[part] for part in SOURCE_PARTS))
         self.target = catalogs.identifier(*(step[part] for part in TARGET_PARTS))
         self.issued: list[str] = []
@@ -91,13 +95,22 @@ class Attempt:
             self._issue(f"DROP TABLE {self.target}")
         self._issue(statement)
         if _has_partition_folders(spec):
-            self._issue(f"ALTER TABLE {self.target} RECOVER PARTITIONS")
-            if table_details(self.spark, self.source).get("Partition Provider") == "Catalog":
-                mirror_partitions(self.spark, self.source, self.target)
+            self._add_partitions()
         if spec.kind == "MANAGED":
             return "now reads the source's files, which dropping the managed source would delete"
         return "now reads the source's files"
 
+    def _add_partitions(self) -> None:
+        """A target that would lack some of the source's partitions does not stay."""
+        try:
+            if table_details(self.spark, self.source).get("Partition Provider") == "Catalog":
+                mirror_partitions(self.spark, self.source, self.target)
+            else:
+                self._issue(f"ALTER TABLE {self.target} RECOVER PARTITIONS")
+        except OBJECT_FAILURES:
+            self._issue(f"DROP TABLE {self.target}")
+            raise
+
     def _copy(self) -> str:
         spec = self._source_spec()
         must_convert = self.step.action == CONVERT or spec.provider in (SERDE_PROVIDER, None)
@@ -113,6 +126,11 @@ class Attempt:
         if command is None or not command.startswith(REPLACE_VIEW + self.target):
             unusable = "The source's definition gives no view in the target catalog"
             raise MigrationError(self.step.error or unusable)
+        if self.step.unmade:
+            raise MigrationError(f"It reads {self.step.unmade}, which was not migrated")
+        for name in objects_read(self.spark, command):
+            if self.catalogs.is_in_source(*name[:2], self.target_catalogs):
+                raise MigrationError(f"It would still read the source object {'.'.join(name)}")
         self._issue(command)
         return "now reads the migrated objects"
 

@@ -1,19 +1,17 @@
 """The work list of a real run: building it from the live catalog, and working through it."""
 
-from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tableferry.functions.log_rows import is_real_success
+from tableferry.functions.log_rows import is_failure, is_real_success
 from tableferry.functions.names import SOURCE_CATALOG
-from tableferry.operators.definitions import object_targets, rewrite_views
+from tableferry.operators.definitions import fill_templates, object_targets
 from tableferry.operators.lineage import require_order
-from tableferry.operators.mapping import CREATE_VIEW, UNROUTED, phase
-from tableferry.operators.view_text import dependencies, qualify_tables
+from tableferry.operators.mapping import CREATE_VIEW, UNROUTED, VIEW_PHASE, phase
+from tableferry.operators.skew import lookup
+from tableferry.operators.view_text import qualify_tables, template_dependencies, view_templates
 from tableferry.plans.attempt import Attempt
 from tableferry.schemas import OUTCOMES
 from tableferry.sources.catalog_reader import fetch_definitions
@@ -47,20 +45,39 @@ def prepare_steps(catalogs: Catalogs, moves: DataFrame) -> DataFrame:
     return checkpointed(table_steps.unionByName(view_steps, allowMissingColumns=True))
 
 
+def _targets_read(edges: DataFrame, targets: DataFrame) -> DataFrame:
+    """For each view, the targets that it ``reads``, and one of them that will stay ``unmade``."""
+    own = targets.selectExpr("object_name AS view_name", "target.target_catalog AS catalog")
+    read = targets.selectExpr("object_name AS dependency", "target.target_name", "gets_target")
+    # A group holds the names of one statement.
+    return (
+        lookup(edges, read, "dependency")
+        .join(own, "view_name")
+        .groupBy("view_name")
+        .agg(
+            F.expr("collect_set(coalesce(target_name, catalog || '.' || dependency)) AS reads"),
+            F.expr("min(target_name) FILTER (WHERE NOT gets_target) AS unmade"),
+        )
+    )
+
+
 def _view_commands(catalogs: Catalogs, targets: DataFrame) -> DataFrame:
-    """Each view's ``command`` and ``level``, or the ``error`` that fetching its definition gave."""
-    source = catalogs.address(SOURCE_CATALOG)
+    """Each view's ``command``, ``level`` and ``reads``, or the ``error`` that fetching it gave."""
     views = targets.where("is_view").selectExpr("object_name", "false AS is_serde")
     fetched = fetch_definitions(catalogs, views).withColumnRenamed("object_name", "view_name")
-    definitions = checkpointed(qualify_tables(fetched))
-    commands, levels = side_by_side(
+    source = catalogs.address(SOURCE_CATALOG)
+    templates = checkpointed(view_templates(checkpointed(qualify_tables(fetched)), source))
+    edges = template_dependencies(templates)
+    commands, levels, reads = side_by_side(
         catalogs.spark,
-        lambda: checkpointed(rewrite_views(definitions, targets, source, catalogs.spell)),
-        lambda: require_order(definitions, dependencies(definitions, source)),
+        lambda: checkpointed(fill_templates(templates, targets, catalogs.spell)),
+        lambda: require_order(fetched, edges),
+        lambda: checkpointed(_targets_read(edges, targets)),
     )
     return (
         commands.join(levels, "view_name")
-        .join(definitions.drop("ddl"), "view_name")
+        .join(fetched.select("view_name", "error"), "view_name")
+        .join(reads, "view_name", "left")
         .withColumnRenamed("view_name", "object_name")
     )
 
@@ -73,19 +90,36 @@ def without_successes(steps: DataFrame, log: DataFrame) -> DataFrame:
     return checkpointed(steps.join(done.distinct(), done.columns, "left_anti"))
 
 
+def _with_failed_reads(views: DataFrame, logged: DataFrame) -> DataFrame:
+    """Name as ``unmade`` a target that a view reads and whose own step has failed."""
+    failed = logged.where(is_failure()).selectExpr("lower(target_table) AS failed")
+    reads = views.selectExpr("target_name", "explode(reads) AS failed")
+    first = F.min("failed").alias("failed")
+    blocked = reads.join(failed, "failed", "left_semi").groupBy("target_name").agg(first)
+    unmade = F.coalesce("unmade", "failed")
+    return views.join(blocked, "target_name", "left").withColumn("unmade", unmade)
+
+
 def work_through(
     catalogs: Catalogs, steps: DataFrame, log: MigrationLog, batch: Batch, workers: int
 ) -> None:
     """Attempt every step and log its outcome. The list is fetched one partition at a time.
 
-    Steps of one level run side by side, and each phase is wholly logged before the next starts.
+    Steps of one level run side by side, and each level is wholly logged before the next starts. So
+    a view fails if anything beneath it has failed, whatever may stand under that target's name.
     """
     spark = catalogs.spark
+    stages, target_catalogs = steps.agg(
+        F.collect_set(F.struct("phase", "level")), F.collect_set("target_catalog")
+    ).first()
 
-    def outcomes(of_phase: Iterable[Row]) -> Iterator[dict]:
-        for _, level in groupby(of_phase, itemgetter("level")):
-            yield from in_parallel(spark, level, lambda s: Attempt(catalogs, s).run(), workers)
+    def attempt(step: Row) -> dict:
+        return Attempt(catalogs, step, target_catalogs).run()
 
-    in_order = steps.orderBy("phase", "level", "target_name").toLocalIterator()
-    for _, of_phase in groupby(in_order, itemgetter("phase")):
-        write_in_chunks(spark, outcomes(of_phase), OUTCOMES, partial(log.record, batch=batch))
+    for stage in sorted(stages):
+        due = steps.where((F.col("phase") == stage.phase) & (F.col("level") == stage.level))
+        if stage.phase == VIEW_PHASE:
+            due = _with_failed_reads(due, log.rows(batch))
+        in_order = due.sortWithinPartitions("target_name").toLocalIterator()
+        outcomes = in_parallel(spark, in_order, attempt, workers)
+        write_in_chunks(spark, outcomes, OUTCOMES, partial(log.record, batch=batch))

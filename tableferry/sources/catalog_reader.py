@@ -23,6 +23,7 @@ from tableferry.operators.descriptions import (
 )
 from tableferry.schemas import DESCRIBE_ROWS, OBJECT_LISTING, TEXT, struct_of
 from tableferry.sources.catalogs import Catalogs
+from tableferry.sources.live_views import in_plain_spelling
 from tableferry.sources.statements import OBJECT_FAILURES, gather
 from tableferry.sources.table_specs import stored_definition
 from tableferry.sources.tables import table_details
@@ -48,15 +49,15 @@ def list_objects(
     spark = catalogs.spark
     databases = databases or list_databases(catalogs, catalog)
 
-    def objects_of(database: str) -> list[dict]:
-        shown = spark.sql(f"SHOW TABLES IN {catalogs.identifier(catalog, database)}").collect()
-        return [
-            {"db_name": database, "table_name": row.tableName, "is_temporary": row.isTemporary}
-            for row in shown
-        ]
+    def ask(database: str) -> tuple[str, DataFrame]:
+        return database, spark.sql(f"SHOW TABLES IN {catalogs.identifier(catalog, database)}")
 
-    answers = in_parallel(spark, databases, objects_of)
-    return gather(spark, chain.from_iterable(answers), OBJECT_LISTING)
+    objects = (
+        {"db_name": database, "table_name": row.tableName, "is_temporary": row.isTemporary}
+        for database, shown in in_parallel(spark, databases, ask)
+        for row in shown.coalesce(1).toLocalIterator()
+    )
+    return gather(spark, objects, OBJECT_LISTING)
 
 
 def describe_each(
@@ -153,6 +154,7 @@ def fetch_definitions(catalogs: Catalogs, objects: DataFrame) -> DataFrame:
         try:
             answer = {"ddl": stored_definition(spark, name, found.is_serde)}
             if answer["ddl"].startswith("CREATE VIEW"):
+                answer["ddl"] = in_plain_spelling(answer["ddl"])
                 answer["namespace"] = table_details(spark, name).get("View Catalog and Namespace")
         except OBJECT_FAILURES as failure:
             answer = {"error": str(failure)}

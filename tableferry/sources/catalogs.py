@@ -1,6 +1,6 @@
 """Where the ``catalog.database.table`` names of a mapping live in a Spark session."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -61,6 +61,15 @@ class Catalogs:
         address = self.address(catalog)
         return [name for name in self.known if name != catalog and self.address(name) == address]
 
+    def is_in_source(self, catalog: str, database: str, target_catalogs: Sequence[str]) -> bool:
+        """Whether a database of the session is the source's, and not a target's folded into it."""
+
+        def holds(name: str) -> bool:
+            place = self.address(name)
+            return place.catalog.lower() == catalog and database.startswith(place.database_prefix)
+
+        return holds(SOURCE_CATALOG) and not any(map(holds, target_catalogs))
+
     def identifier(self, catalog: str, database: str, *table: str) -> str:
         """The quoted name of a database, or of a table in it."""
         address = self.address(catalog)

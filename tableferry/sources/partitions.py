@@ -1,17 +1,19 @@
 """The partitions that a catalog keeps for a table."""
 
 from collections.abc import Iterable, Mapping
-from itertools import batched
+from itertools import batched, dropwhile
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 
 from tableferry.functions.names import quote_name, quote_text
+from tableferry.threads import in_parallel
 
 Partition = Mapping[str, str | None]
 
 # How a partition's name spells null.
 _NULL_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_DETAILS_MARKER = "# Detailed Partition Information"
 _PARTITIONS_PER_STATEMENT = 100
 
 
@@ -26,24 +28,20 @@ def drop_partitions(spark: SparkSession, table: str, partitions: Iterable[Partit
 
 
 def mirror_partitions(spark: SparkSession, source: str, target: str) -> None:
-    """Give an external table over the source's folder exactly the source's partitions.
+    """Give a table without partitions those of the source, each where the catalog says it lies.
 
-    Recovering partitions from the folder does most of that in one parallel listing. This removes
-    the folders that the source does not use, and adds the partitions that it keeps elsewhere.
+    Folders are no guide: a partition may have been moved or dropped and left its folder behind.
+    The partitions are streamed, described side by side, and added many to a statement.
     """
-    wanted, found = _names(spark, source), _names(spark, target)
-    drop_partitions(spark, target, map(_values, found - wanted))
-    for name in sorted(wanted - found):
-        partition = partition_clause(_values(name))
-        lines = spark.sql(f"DESCRIBE EXTENDED {source} {partition}").collect()
-        location = next(value for key, value, _ in lines if key == "Location" and "/" in value)
-        spark.sql(f"ALTER TABLE {target} ADD {partition} LOCATION {quote_text(location)}")
 
-
-def _names(spark: SparkSession, table: str) -> set[str]:
-    return {row[0] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}
-
-
-def _values(name: str) -> Partition:
-    levels = (map(unquote, level.split("=", 1)) for level in name.split("/"))
-    return {column: None if value == _NULL_VALUE else value for column, value in levels}
+    def located(row: Row) -> str:
+        values = dict(map(unquote, level.split("=", 1)) for level in row[0].split("/"))
+        lines = spark.sql(f"DESCRIBE EXTENDED {source} {partition_clause(values)}").collect()
+        details = dropwhile(lambda line: line[0] != _DETAILS_MARKER, lines)
+        location = next(value for key, value, _ in details if key == "Location")
+        values = {key: None if value == _NULL_VALUE else value for key, value in values.items()}
+        return f"{partition_clause(values)} LOCATION {quote_text(location)}"
+
+    names = spark.sql(f"SHOW PARTITIONS {source}").coalesce(1).toLocalIterator()
+    for chunk in batched(in_parallel(spark, names, located), _PARTITIONS_PER_STATEMENT):
+        spark.sql(f"ALTER TABLE {target} ADD {' '.join(chunk)}")

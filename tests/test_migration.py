@@ -132,6 +132,62 @@ def test_views_made_in_a_current_database_come_to_read_the_targets(estate):
     assert_rows(estate.sql("TABLE NEW.a"), (4,))
 
 
+AWKWARD_VIEWS = {
+    "whole": "TABLE t",
+    "named": "SELECT id FROM IDENTIFIER('t')",
+    "nested": "SELECT id FROM /* a /* b */ it's */ t WHERE note <> r'\\' AND id IN (TABLE one)",
+    "inner": "SELECT substr((SELECT max(site) FROM t), 1, 4) s, trim((SELECT 'x' FROM one)) x",
+    "lateral": "SELECT k, v FROM t LATERAL VIEW explode(map(id, note)) e AS k, v",
+    "shadow": "WITH t AS (SELECT id + 1 AS id FROM t) SELECT id FROM t",
+    "frames": "SELECT max(id) OVER a x, max(id) OVER b y FROM t WINDOW a AS (), b AS (ORDER BY id)",
+    "listed": "SELECT n FROM VALUES (1), (NULL), (2) AS v(n), one",
+}
+
+
+def test_every_view_logged_as_a_success_outlives_the_sources(estate):
+    estate.sql(f"USE {estate.old}")
+    try:
+        estate.sql(f"CREATE TABLE t USING parquet AS {ROWS}")
+        estate.sql("CREATE VIEW one AS SELECT 1 AS id")
+        for name, query in AWKWARD_VIEWS.items():
+            estate.sql(f"CREATE VIEW `{name}` AS {query}")
+        estate.sql("CREATE VIEW built AS SELECT (SELECT max(id) FROM IDENTIFIER('OLD.' || 't')) n")
+    finally:
+        estate.sql("USE default")
+    expected = {name: bag(estate.sql(f"TABLE OLD.`{name}`")) for name in ("one", *AWKWARD_VIEWS)}
+
+    logged = estate.migrate(managed("d.t"), *(view(f"d.{name}") for name in ("built", *expected)))
+    failed = dict(logged.where("status = 'ERROR'").select("target_table", "description").collect())
+    assert "read the source" in failed.pop("main.d.built") and not failed, failed
+    estate.sql(f"DROP DATABASE {estate.old} CASCADE")
+    assert {name: bag(estate.sql(f"TABLE NEW.`{name}`")) for name in expected} == expected
+    assert not estate.spark.catalog.tableExists(f"{estate.new}.built")
+
+
+def test_views_fail_over_what_was_not_migrated_even_if_its_name_is_taken(estate, tmp_path):
+    estate.catalogs.create_database("main", "d")
+    for name in ("refused", "unrouted"):
+        estate.sql(f"CREATE TABLE OLD.{name} (id INT) USING parquet LOCATION '{tmp_path}'")
+        estate.sql(f"CREATE TABLE NEW.{name} (id INT) USING parquet")
+    for name, read in {"a": "refused", "b": "a", "c": "unrouted"}.items():
+        estate.sql(f"CREATE VIEW OLD.{name} AS SELECT id FROM OLD.{read}")
+    estate.sql("CREATE VIEW NEW.a AS SELECT 0 AS id")
+    views = (view(f"d.{name}") for name in "abc")
+    found = estate.statuses(move("d.refused"), managed("d.unrouted", location=None), *views)
+    assert found == dict.fromkeys(("refused", *"abc"), "ERROR")
+    assert_rows(estate.sql(f"SHOW VIEWS IN {estate.new}").select("viewName"), ("a",))
+
+
+def test_partitions_of_any_type_are_registered(estate, tmp_path):
+    rows = "VALUES (1, 7, DATE '2025-01-02', TIMESTAMP '2025-01-02 03:04'), (2, NULL, NULL, NULL)"
+    estate.sql(
+        f"CREATE TABLE OLD.t USING parquet PARTITIONED BY (n, `The Day`, at) LOCATION '{tmp_path}' "
+        f"AS SELECT * FROM {rows} AS t(Location, n, `The Day`, at)"
+    )
+    assert estate.statuses(move("d.t")) == {"t": "SUCCESS"}
+    estate.assert_same_rows("t")
+
+
 @pytest.mark.parametrize("provider", ["csv", "hive"])
 def test_a_table_in_place_keeps_its_options_and_exactly_its_partitions(estate, tmp_path, provider):
     estate.sql(
@@ -140,7 +196,8 @@ def test_a_table_in_place_keeps_its_options_and_exactly_its_partitions(estate, t
     )
     estate.sql("ALTER TABLE OLD.t DROP PARTITION (site = '007')")
     estate.sql(f"ALTER TABLE OLD.t ADD PARTITION (site = 'far=1') LOCATION '{tmp_path}/far'")
-    estate.sql("INSERT INTO OLD.t VALUES (9, 'N', 'far=1')")
+    estate.sql(f"ALTER TABLE OLD.t PARTITION (site = 'east/2') SET LOCATION '{tmp_path}/moved'")
+    estate.sql("INSERT INTO OLD.t VALUES (9, 'N', 'far=1'), (8, 'current', 'east/2')")
 
     assert estate.statuses(move("d.t", provider=provider)) == {"t": "SUCCESS"}
     estate.assert_same_rows("t")
