@@ -2,18 +2,24 @@
 
 import math
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import suppress
 from dataclasses import dataclass, field
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegralType, StringType
 
+from tableferry.functions.names import quote_name
 from tableferry.sources.catalogs import CATALOG_SETTING
+from tableferry.sources.statements import OBJECT_FAILURES
 from tableferry.sources.tables import store
 
 ROWS_PER_FETCH = 10_000
 
 _BACKTICK_DATABASES = ("jdbc:mysql", "jdbc:mariadb")
 _CELLS_PER_SPLIT = 16
+_DEFAULTS = {"fetchsize": str(ROWS_PER_FETCH), "preferTimestampNTZ": "true"}
+_HIDDEN_SETTINGS = "spark.sql.redaction.options.regex"
 _JDBC_CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
 
 
@@ -33,13 +39,35 @@ class Connection:
     def declare(self, spark: SparkSession) -> None:
         """Make the database a catalog of the session, so SQL can say ``name.schema.table``.
 
-        The credentials are fetched now and kept in the session's settings, where Spark hides them.
+        The credentials are fetched now and kept in the session's settings. ``SET`` hides them and
+        the URL, whatever their keys, but code in the session can read them with ``spark.conf.get``.
+        The other methods leave nothing in the settings.
         """
-        setting = CATALOG_SETTING + self.name
-        for option, value in {"url": self.url, **self._properties()}.items():
+        setting, credentials = CATALOG_SETTING + self.name, self.credentials()
+        hidden = (rf"\A\Q{setting}.{option}\E\z" for option in ("url", *credentials))
+        spark.conf.set(_HIDDEN_SETTINGS, "|".join([spark.conf.get(_HIDDEN_SETTINGS), *hidden]))
+        for option, value in {"url": self.url, **_DEFAULTS, **self.options, **credentials}.items():
             spark.conf.set(f"{setting}.{option}", value)
         spark.conf.set(setting, _JDBC_CATALOG)
 
+    def without_secrets(self, message: str) -> str:
+        """A message of the database or its client library, without the URL and the credentials."""
+        for secret in sorted(filter(None, {self.url, *self.credentials().values()}), key=len)[::-1]:
+            message = message.replace(secret, "(hidden)")
+        return message
+
+    def list_tables(self, spark: SparkSession) -> list[tuple[str, str]]:
+        """The schema and name of every table, without views and the database's system tables."""
+        private, catalog = spark.newSession(), quote_name(self.name)
+        self.declare(private)
+        shown = (row[0] for row in private.sql(f"SHOW NAMESPACES IN {catalog}").collect())
+        schemas = (name[1:-1].replace("``", "`") if name[0] == "`" else name for name in shown)
+        return [
+            (schema, row.tableName)
+            for schema in schemas
+            for row in private.sql(f"SHOW TABLES IN {catalog}.{quote_name(schema)}").collect()
+        ]
+
     def quote(self, name: str) -> str:
         """A name as the remote database must see it to keep its case."""
         mark = "`" if self.url.startswith(_BACKTICK_DATABASES) else '"'
@@ -50,15 +78,17 @@ class Connection:
         return spark.read.jdbc(self.url, f"({query}) answer", properties=self._properties())
 
     def read_table(
-        self, spark: SparkSession, table: str, split_on: str, splits: int = 8
+        self, spark: SparkSession, table: str, split_on: str | None = None, splits: int = 8
     ) -> DataFrame:
         """A remote table, read over at most ``splits`` connections with about equal row counts.
 
         ``split_on`` is an integer column, best an indexed one. Its values may be null, repeated and
-        spaced in any way. Filters and column choices on the result reach the remote database.
+        spaced in any way. By default the first integer column serves, or else the length of a row's
+        texts; a table with neither is read over one connection. Filters and column choices on the
+        result reach the remote database.
         """
-        key = self.quote(split_on)
-        cuts = self._cuts(spark, table, key, splits)
+        key = self.quote(split_on) if split_on else self._default_key(spark, table)
+        cuts = self._cuts(spark, table, key, splits) if key else []
         predicates = ["1 = 1"]
         if cuts:
             predicates = [
@@ -70,22 +100,41 @@ class Connection:
         return spark.read.jdbc(self.url, table, predicates=predicates, properties=properties)
 
     def land_table(
-        self, spark: SparkSession, table: str, target: str, split_on: str, splits: int = 8
+        self,
+        spark: SparkSession,
+        table: str,
+        target: str,
+        split_on: str | None = None,
+        splits: int = 8,
     ) -> DataFrame:
         """Store a remote table as the catalog table ``target``, and return that."""
         return store(self.read_table(spark, table, split_on, splits), target)
 
     def _properties(self) -> dict[str, str]:
-        defaults = {"fetchsize": str(ROWS_PER_FETCH), "preferTimestampNTZ": "true"}
-        return {**defaults, **self.options, **self.credentials()}
+        return {**_DEFAULTS, **self.options, **self.credentials()}
+
+    def _default_key(self, spark: SparkSession, table: str) -> str | None:
+        """An integer expression that the database can compute for every row of the table."""
+        columns = spark.read.jdbc(self.url, table, properties=self._properties()).schema
+        integers = [self.quote(c.name) for c in columns if isinstance(c.dataType, IntegralType)]
+        texts = [self.quote(c.name) for c in columns if isinstance(c.dataType, StringType)]
+        length = "LEN" if self.url.startswith("jdbc:sqlserver") else "LENGTH"
+        lengths = " + ".join(f"COALESCE({length}({text}), 0)" for text in texts)
+        for key in [*integers[:1], *([f"({lengths})"] if texts else [])]:
+            # Spark reads some types as text or integer that the database cannot use as such.
+            with suppress(*OBJECT_FAILURES):
+                self.read_query(spark, f"SELECT MIN({key}) AS low FROM {table} WHERE 1 = 0").first()
+                return key
+        return None
 
     def _cuts(self, spark: SparkSession, table: str, key: str, splits: int) -> list[int]:
         """Key values that divide the rows evenly, from histograms that the database computes.
 
         Equal key ranges would give one reader nearly everything as soon as one key is an outlier.
         """
-        extent = f"SELECT MIN({key}) AS low, MAX({key}) AS high, COUNT({key}) AS total"
-        low, high, total = self.read_query(spark, f"{extent} FROM {table}").first()
+        extent = "SELECT MIN(split_key) AS low, MAX(split_key) AS high, COUNT(split_key) AS total"
+        keys = f"(SELECT {key} AS split_key FROM {table}) keyed"
+        low, high, total = self.read_query(spark, f"{extent} FROM {keys}").first()
         if not total or splits < 2:
             return []
         share = int(total) / splits
@@ -93,8 +142,8 @@ class Connection:
         def cells(low: int, high: int) -> Iterator[tuple[int, int]]:
             width = math.ceil((high - low + 1) / (splits * _CELLS_PER_SPLIT))
             placed = (
-                f"SELECT {key}, FLOOR({key} / {width} - ({low // width})) AS cell "
-                f"FROM {table} WHERE {key} BETWEEN {low} AND {high}"
+                f"SELECT split_key, FLOOR(split_key / {width} - ({low // width})) AS cell "
+                f"FROM {keys} WHERE split_key BETWEEN {low} AND {high}"
             )
             histogram = f"{extent} FROM ({placed}) placed GROUP BY cell"
             found = self.read_query(spark, histogram).collect()

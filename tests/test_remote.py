@@ -3,11 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tableferry.errors import MigrationError
 from tableferry.functions.names import unique_name
 from tableferry.plans.migration import copy_database
+from tableferry.plans.remote_import import import_database
 from tableferry.plans.scan import scan_catalog
 from tableferry.sources.catalogs import Catalogs
 from tableferry.sources.remote import Connection
+from tableferry.sources.scratch import new_database
 from tests.support import assert_rows, bag, executed_plan, frame
 
 # Made up for the test. The database asks for no password.
@@ -48,6 +51,42 @@ def test_filters_reach_the_database_and_the_password_shows_nowhere(spark):
     assert PASSWORD not in shown
 
 
+def test_no_credential_is_listed_whatever_its_key(spark):
+    secrets = {key: f"{PASSWORD}-{key}" for key in ("PWD", "pem_private_key", "a.b(c")}
+    session = spark.newSession()
+    Connection("remote", "jdbc:derby:memory:unused", credentials=lambda: secrets).declare(session)
+    listed = str(session.sql("SET").collect())
+    assert "pem_private_key" in listed and PASSWORD not in listed
+
+
+def test_a_table_of_texts_alone_is_still_read_in_parallel(spark):
+    rows = spark.range(200).selectExpr("nullif(repeat('é ', int(id % 40)), 'é ') AS `the note`")
+    read = warehouse(rows).read_table(spark, "items", splits=4)
+    assert bag(read) == bag(rows) and len(bag(read.select(F.spark_partition_id()))) == 4
+
+
+def test_an_import_lands_every_table_and_logs_a_failure_without_secrets(spark, table, monkeypatch):
+    remote, database = warehouse(spark.range(3)), new_database(spark, "landed")
+    others = {"shop.items": spark.range(0), "app.flags": spark.sql("SELECT true AS flag")}
+    for name, rows in (others | {"app.broken": spark.range(1)}).items():
+        rows.write.jdbc(remote.url, name)
+    read_table = Connection.read_table
+
+    def read_or_fail(connection, spark, name, *more):
+        if "BROKEN" in name:
+            raise MigrationError(f"{PASSWORD} was refused")
+        return read_table(connection, spark, name, *more)
+
+    monkeypatch.setattr(Connection, "read_table", read_or_fail)
+    for _ in range(2):
+        logged = import_database(spark, remote, database, table)
+    sizes = {"app__items": 3, "shop__items": 0, "flags": 1}
+    assert {name: spark.table(f"{database}.{name}").count() for name in sizes} == sizes
+    assert bag(logged.select("status")) == {("SUCCESS",): 3, ("ERROR",): 1}
+    assert "(hidden) was refused" in str(logged.collect())
+    assert not any(remote.name in key for key in spark.conf.getAll)
+
+
 def test_a_declared_connection_is_a_catalog_to_scan_and_copy_from(spark, table):
     connection = warehouse(spark.range(3))
     connection.declare(spark)
