@@ -26,9 +26,9 @@ def wording(description: Column | str) -> Column:
 
 
 def _cluster(wordings: DataFrame, families: int, seed: int) -> DataFrame:
-    if wordings.count() <= families:
-        in_order = wordings.coalesce(1).sortWithinPartitions("words")
-        return in_order.withColumn("cluster_id", F.monotonically_increasing_id().cast("int"))
+    families = min(families, wordings.count())
+    if families < 2:
+        return wordings.withColumn("cluster_id", F.lit(0))
     stages = [
         HashingTF(inputCol="words", outputCol="counts", numFeatures=_HASHED_WORDS),
         IDF(inputCol="counts", outputCol="weighted"),

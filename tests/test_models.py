@@ -61,6 +61,11 @@ def test_error_families_follow_the_codes_and_repeat(spark, data_dir):
 
 
 def test_error_families_of_few_or_no_messages(spark):
+    texts = ("disk full", "disk full 7", "access denied", "no such table", "42")
+    few = frame(spark, MIGRATION_LOG, *(log_row("c.d.t", "ERROR", 1, description=t) for t in texts))
+    families = {row.description: row.cluster_id for row in cluster_failures(few).collect()}
+    assert len(set(families.values())) == 4 and families["disk full"] == families["disk full 7"]
+
     wordless = log_row("c.d.t", "ERROR", 1, description="42 a.b")
     assert cluster_failures(frame(spark, MIGRATION_LOG, wordless, wordless)).collect() == [
         ("42 a.b", 2, 0)
