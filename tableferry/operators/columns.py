@@ -41,10 +41,15 @@ def _complete_layouts(lines: DataFrame) -> DataFrame:
     return _layouts(lines).where("marker_at IS NOT NULL AND error_at IS NULL").drop("error_at")
 
 
+def _named_lines(lines: DataFrame) -> DataFrame:
+    """What can be left out before a line's call is known: headings, gaps and errors."""
+    return lines.where(f"NOT {_IS_BREAK}").select(*CALL, *_COLUMN_LINE)
+
+
 def _current_lines(lines: DataFrame) -> DataFrame:
     """The lines of each latest complete call that name a column or, if not, a partition column."""
     return (
-        lookup(lines, latest_per_object(_complete_layouts(lines)), CALL, "inner")
+        lookup(_named_lines(lines), latest_per_object(_complete_layouts(lines)), CALL, "inner")
         .selectExpr("*", "ordinal < break_at AS is_column")
         .where("is_column OR ordinal > partitions_at AND ordinal < marker_at")
     )
@@ -99,7 +104,7 @@ def column_changes(lines: DataFrame) -> DataFrame:
         next_at=least_after(time),
     )
     compared = calls.where("previous_at IS NOT NULL OR next_at IS NOT NULL")
-    columns = lookup(lines, compared, CALL, "inner").where("ordinal < break_at")
+    columns = lookup(_named_lines(lines), compared, CALL, "inner").where("ordinal < break_at")
 
     # A column is the new side of its own call's comparison and the old side of the next call's.
     comparisons = F.array(F.when(F.col("previous_at").isNotNull(), time), "next_at")

@@ -21,15 +21,15 @@ from tableferry.sources.table_specs import TableSpec
 ADDED, REMOVED, KEPT, REWRITTEN = "ADDED", "REMOVED", "KEPT", "REWRITTEN"
 
 
-def differing_partitions(
-    source: DataFrame, target: DataFrame, partition_by: Sequence[str]
-) -> DataFrame:
-    """The partitions that differ, with their missing and extra rows. Equal ones are read once."""
-    unequal = compare_partitions(source, target, partition_by).where("NOT is_equal")
-    unequal = checkpointed(unequal.select(*map(quote_name, partition_by)))
+def verify_copy(source: DataFrame, target: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Every partition with its missing and extra rows. Equal ones shuffle only their checksums."""
+    keys = [quote_name(name) for name in partition_by]
+    compared = checkpointed(compare_partitions(source, target, partition_by))
+    unequal = compared.where("NOT is_equal").select(*keys)
     sides = (as_stored_partitions(side, partition_by) for side in (source, target))
-    verified = verify_partitions(*(in_partitions(side, unequal) for side in sides), partition_by)
-    return checkpointed(verified.where("NOT is_equal"))
+    counted = verify_partitions(*(in_partitions(side, unequal) for side in sides), partition_by)
+    none = dict.fromkeys(("missing_rows", "extra_rows"), F.lit(0))
+    return counted.where("NOT is_equal").unionByName(compared.where("is_equal").withColumns(none))
 
 
 def refresh_copy(source: DataFrame, target_table: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tableferry.functions.names import SOURCE_CATALOG
 from tableferry.operators import comparison
 from tableferry.plans import migration
-from tableferry.plans.refresh import refresh_copy
+from tableferry.plans.refresh import refresh_copy, verify_copy
 from tableferry.sources.catalogs import Catalogs
 from tableferry.sources.datasets import dataset_path, read_datasets
 from tableferry.sources.scratch import new_table_name
@@ -20,7 +20,7 @@ _PARTITION = ["object_name", "site"]
 
 def copy_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each partition, how many rows its copy lacks and how many it has too many."""
-    verified = comparison.verify_partitions(*read_datasets(spark, data_dir, *_SIDES), _PARTITION)
+    verified = verify_copy(*read_datasets(spark, data_dir, *_SIDES), _PARTITION)
     return verified.fillna("", subset=_PARTITION)
 
 
