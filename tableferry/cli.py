@@ -17,17 +17,20 @@ from tableferry.functions.names import SOURCE_CATALOG
 from tableferry.operators.mapping import Policy, mapping_from_query
 from tableferry.plans import migration
 from tableferry.plans.export import export_catalog
-from tableferry.plans.refresh import differing_partitions, refresh_copy
+from tableferry.plans.refresh import refresh_copy, verify_copy
+from tableferry.plans.remote_import import import_database
 from tableferry.plans.scan import append_inventory, scan_catalog
+from tableferry.plans.takeover import take_over
 from tableferry.queries import audit, copies, inventory, learning, planning, views
 from tableferry.schemas import DESCRIBE_ROWS, MIGRATION_LOG
 from tableferry.session import build_session
 from tableferry.sources.catalogs import Catalogs
+from tableferry.sources.compaction import compact
 from tableferry.sources.datasets import read_arrivals
 from tableferry.sources.metastore import read_inventory
 from tableferry.sources.remote import Connection
-from tableferry.sources.scratch import disposable_scratch
-from tableferry.sources.versions import compact
+from tableferry.sources.scratch import checkpointed, disposable_scratch
+from tableferry.sources.tables import DEFAULT_FORMAT
 from tableferry.streaming import intake, monitoring
 from tableferry.streaming.sinks import StreamOptions
 from tableferry.threads import DEFAULT_WORKERS
@@ -66,6 +69,16 @@ def _connection(args: argparse.Namespace) -> Connection:
     return Connection("remote", args.url, dict(args.option), credentials)
 
 
+def _policy(args: argparse.Namespace) -> Policy:
+    return Policy(tuple(args.in_place), tuple(args.copy_providers), args.convert_others)
+
+
+def _has_failures(logged: DataFrame) -> bool:
+    """Show how the batches went, and tell whether any object failed."""
+    _tally(logged, "batch_id", "dry_run", "status")
+    return not logged.where(is_failure()).isEmpty()
+
+
 def _scan(spark: SparkSession, args: argparse.Namespace) -> None:
     """List and describe a live catalog, and append one row per object to an inventory table."""
     scanned = scan_catalog(
@@ -75,6 +88,7 @@ def _scan(spark: SparkSession, args: argparse.Namespace) -> None:
         args.catalog,
         args.databases,
         args.descriptions_table,
+        args.format,
     )
     _tally(scanned.withColumn("failed", F.col("error") != ""), "failed", "table_type")
 
@@ -82,7 +96,7 @@ def _scan(spark: SparkSession, args: argparse.Namespace) -> None:
 def _scan_metastore(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the same inventory from the metastore's own database, for very large catalogs."""
     rows = read_inventory(spark, _connection(args), args.splits)
-    _tally(append_inventory(rows, args.inventory_table, args.scan_id), "table_type")
+    _tally(append_inventory(rows, args.inventory_table, args.scan_id, args.format), "table_type")
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -96,29 +110,49 @@ def _migrate(spark: SparkSession, args: argparse.Namespace) -> bool:
         mapping_from_query(spark, args.mapping_query),
         owner=args.owner,
         log_table=args.log_table,
+        log_format=args.format,
         dry_run=args.dry_run,
-        policy=Policy(tuple(args.in_place), tuple(args.copy_providers), args.convert_others),
+        policy=_policy(args),
         quarantine_table=args.quarantine_table,
         worklist_table=args.worklist_table,
         resume=args.resume,
         workers=args.workers,
     )
-    _tally(batch, "batch_id", "dry_run", "status")
-    return not batch.where(is_failure()).isEmpty()
+    return _has_failures(batch)
+
+
+def _take_over(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Scan, map, rehearse and migrate in one go, adding to an existing inventory and log."""
+    batches = take_over(
+        Catalogs.of_session(spark),
+        args.inventory_table,
+        args.mapping_query,
+        owner=args.owner,
+        log_table=args.log_table,
+        worklist_table=args.worklist_table,
+        table_format=args.format,
+        scan_id=args.scan_id,
+        policy=_policy(args),
+    )
+    return _has_failures(batches)
 
 
 def _copy_database(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Copy every table of one database to another, and log every outcome."""
     places = tuple(args.source), tuple(args.target)
     batch = migration.copy_database(Catalogs.of_session(spark), *places, args.log_table)
-    _tally(batch, "batch_id", "status")
-    return not batch.where(is_failure()).isEmpty()
+    return _has_failures(batch)
 
 
 def _verify(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Show the partitions in which a copy does not hold exactly the rows of its source."""
-    different = differing_partitions(spark.table(args.source), spark.table(args.target), args.by)
-    different.show(truncate=False)
+    """List every partition in which a copy does not hold exactly the rows of its source."""
+    verified = verify_copy(spark.table(args.source), spark.table(args.target), args.by)
+    different = checkpointed(verified.where("NOT is_equal").drop("is_equal"))
+    if args.output:
+        different.write.parquet(args.output)
+    else:
+        for row in different.toLocalIterator():
+            print(", ".join(f"{name}={value}" for name, value in row.asDict().items()))
     return not different.isEmpty()
 
 
@@ -139,10 +173,16 @@ def _land(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"{args.target} holds {landed.count()} rows")
 
 
+def _import(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Land every table of a remote SQL database, and log every outcome."""
+    logged = import_database(spark, _connection(args), args.database, args.log_table, args.splits)
+    return _has_failures(logged)
+
+
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table current from the Parquet files that arrive in a folder."""
     schema, job = STREAMS[args.job]
-    options = StreamOptions(args.checkpoint, args.interval, args.buckets)
+    options = StreamOptions(args.checkpoint, args.interval, args.state_partitions)
     job(read_arrivals(spark, args.inbox, schema), args.table, options).awaitTermination()
 
 
@@ -177,6 +217,21 @@ def _add_connection(option: Callable) -> None:
     option("--secret", metavar=("KEY", "VARIABLE"), help="one read from the environment", **_PAIRS)
 
 
+def _add_format(option: Callable) -> None:
+    option("--format", default=DEFAULT_FORMAT, help="of an inventory or log that must be created")
+
+
+def _add_run(option: Callable) -> None:
+    option("mapping_query", help="SQL that gives the nine mapping columns")
+    option("--owner", required=True, help="the principal that should own the targets")
+    option("--log-table", required=True)
+    option("--worklist-table", help="list the batch's targets and their new owner here")
+    option("--in-place", nargs="+", default=Policy.in_place_prefixes, help="locations that stay")
+    option("--copy-providers", nargs="+", type=str.lower, default=Policy.copy_providers)
+    option("--convert-others", action="store_true", help="make other managed tables Parquet")
+    _add_format(option)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tableferry", description=__doc__)
     parser.add_argument("--conf", metavar=("KEY", "VALUE"), help="a Spark setting", **_PAIRS)
@@ -201,29 +256,30 @@ def build_parser() -> argparse.ArgumentParser:
     option("--catalog", default=SOURCE_CATALOG)
     option("--databases", nargs="+", default=(), help="scan only these")
     option("--descriptions-table", help="also keep every description line in this table")
+    _add_format(option)
 
     option = command("scan-metastore", _scan_metastore)
     _add_connection(option)
     option("inventory_table")
     option("--scan-id", required=True)
+    _add_format(option)
 
     option = command("export", _export)
     option("data_dir")
     option("--databases", nargs="+", default=(), help="export only these")
 
     option = command("migrate", _migrate)
-    option("mapping_query", help="SQL that gives the nine mapping columns")
-    option("--owner", required=True, help="the principal that should own the targets")
-    option("--log-table", required=True)
+    _add_run(option)
     option("--dry-run", default="true", help="the run is real only if this is 'false'")
     option("--resume", action="store_true", help="skip what the log shows as migrated")
     option("--quarantine-table", help="set invalid mapping rows aside here, and go on")
-    option("--worklist-table", help="list the batch's targets and their new owner here")
-    option("--in-place", nargs="+", default=Policy.in_place_prefixes, help="locations that stay")
-    option("--copy-providers", nargs="+", type=str.lower, default=Policy.copy_providers)
-    option("--convert-others", action="store_true", help="make other managed tables Parquet")
     option("--workers", type=int, default=DEFAULT_WORKERS, help="objects moved at once")
 
+    option = command("take-over", _take_over)
+    option("inventory_table")
+    _add_run(option)
+    option("--scan-id", help="repeat it after a stop, and nothing is added twice")
+
     option = command("copy-database", _copy_database)
     option("--source", nargs=2, metavar=("CATALOG", "DATABASE"), required=True)
     option("--target", nargs=2, metavar=("CATALOG", "DATABASE"), required=True)
@@ -233,6 +289,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("source")
     option("target")
     option("--by", nargs="+", default=[], help="the partition columns")
+    option("--output", help="a new folder for the findings as Parquet; by default they are shown")
 
     option = command("refresh", _refresh)
     option("source")
@@ -246,7 +303,12 @@ def build_parser() -> argparse.ArgumentParser:
     _add_connection(option)
     option("source", help="the remote table")
     option("target", help="the catalog table")
-    option("--split-on", required=True, help="an integer column, best an indexed one")
+    option("--split-on", help="an integer column, best an indexed one; by default one is chosen")
+
+    option = command("import", _import)
+    _add_connection(option)
+    option("database", help="the catalog database that takes the tables")
+    option("--log-table", required=True)
 
     option = command("follow", _follow, {name: job for name, (_, job) in STREAMS.items()})
     option("job", choices=STREAMS)
@@ -254,7 +316,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("table")
     option("--checkpoint", required=True, help="the shared folder from which a restart resumes")
     option("--interval", help="such as '1 minute'; without it, stop when nothing is left")
-    option("--buckets", type=int, default=StreamOptions.buckets)
+    option("--state-partitions", type=int, help="by default the session's shuffle partitions")
 
     signatures = {f"{name}({', '.join(_parameters(run))})": run for name, run in REPORTS.items()}
     option = command("report", _report, signatures)

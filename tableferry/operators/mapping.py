@@ -5,6 +5,7 @@ location come from the catalog and are compared as they are.
 """
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +13,13 @@ from pyspark.sql import functions as F
 
 from tableferry.errors import InvalidMapping
 from tableferry.functions.locations import IN_PLACE_PREFIXES, starts_with_any
-from tableferry.functions.names import SOURCE_CATALOG, SOURCE_PARTS, TARGET_PARTS, clean_name
+from tableferry.functions.names import (
+    SOURCE_CATALOG,
+    SOURCE_PARTS,
+    TARGET_PARTS,
+    clean_name,
+    unique_name,
+)
 from tableferry.operators.skew import lookup
 from tableferry.schemas import MAPPING
 
@@ -101,8 +108,18 @@ def as_mapping(rows: DataFrame) -> DataFrame:
 
 
 def mapping_from_query(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
-    """Run the SQL that picks the objects in scope; ``{name}`` stands for a given DataFrame."""
-    return as_mapping(spark.sql(query, **tables))
+    """Run the SQL that picks the objects in scope.
+
+    Each given DataFrame is offered as a temporary view, for which ``{name}`` stands in the query.
+    Any other braces are ordinary text.
+    """
+    with ExitStack() as views:
+        for name, rows in tables.items():
+            view = unique_name(name)
+            rows.createTempView(view)
+            views.callback(spark.catalog.dropTempView, view)
+            query = query.replace(f"{{{name}}}", view)
+        return as_mapping(spark.sql(query))
 
 
 def same_name_mapping(objects: DataFrame, target_catalog: str) -> DataFrame:

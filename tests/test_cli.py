@@ -6,9 +6,11 @@ import sys
 import pytest
 
 from tableferry.cli import EXIT_FINDINGS, EXIT_REFUSED, REPORTS, main
+from tableferry.queries.planning import SAME_NAMES_IN_MAIN
 from tableferry.schemas import MIGRATION_LOG
-from tableferry.sources.bucketed import read_buckets
+from tableferry.sources.catalogs import Catalogs
 from tableferry.sources.scratch import new_database
+from tableferry.sources.table_specs import TableSpec
 from tests.support import assert_rows, frame, log_row
 
 
@@ -41,6 +43,32 @@ def test_scan_migrate_verify_and_refresh(spark, capsys):
     assert "ADDED" in capsys.readouterr().out
 
 
+def test_verify_gives_all_its_findings(spark, table, capsys, tmp_path):
+    spark.range(60).write.saveAsTable(table)
+    spark.range(30).write.saveAsTable(f"{table}_copy")
+    verify = ["verify", table, f"{table}_copy", "--by", "id"]
+    assert main(verify) == main([*verify, "--output", str(tmp_path / "found")]) == EXIT_FINDINGS
+    assert capsys.readouterr().out.count("missing_rows=1") == 30
+    assert spark.read.parquet(str(tmp_path / "found")).count() == 30
+
+
+def test_taking_over_creates_absent_tables_in_the_chosen_format(spark, monkeypatch, catalogs):
+    catalogs.create_database("hive_metastore", "d")
+    for name in ("ab", "abc"):
+        source = catalogs.identifier("hive_metastore", "d", name)
+        spark.sql(f"CREATE TABLE {source} USING parquet AS SELECT 1 AS id")
+    monkeypatch.setattr(Catalogs, "of_session", lambda _: catalogs)
+    admin = new_database(spark, "admin")
+    query = SAME_NAMES_IN_MAIN + "AND table_name RLIKE '^.{2}$'"
+    options = ["--owner", "stewards", "--format", "orc", "--in-place", "file:"]
+    options += ["--log-table", f"{admin}.log"]
+    assert main(["take-over", f"{admin}.found", query, *options]) == 0
+
+    assert {TableSpec.of(spark, f"{admin}.{name}").provider for name in ("found", "log")} == {"orc"}
+    logged = spark.table(f"{admin}.log").select("target_table", "batch_id", "status")
+    assert_rows(logged, ("main.d.ab", 1, "DRY_RUN"), ("main.d.ab", 2, "SUCCESS"))
+
+
 def test_an_exported_catalog_feeds_the_reports(spark, tmp_path):
     database = new_database(spark, "sales")
     spark.sql(f"CREATE TABLE {database}.t (id INT, p STRING) USING orc PARTITIONED BY (p)")
@@ -70,7 +98,7 @@ def test_a_stream_works_off_its_inbox(spark, table, tmp_path):
     inbox, progress = str(tmp_path / "inbox"), str(tmp_path / "progress")
     frame(spark, MIGRATION_LOG, log_row("c.d.t", "ERROR", 1)).write.parquet(inbox)
     assert main(["follow", "status", inbox, table, "--checkpoint", progress]) == 0
-    assert_rows(read_buckets(spark, table).select("status"), ("ERROR",))
+    assert_rows(spark.table(table).select("status"), ("ERROR",))
 
 
 def test_a_remote_table_lands_with_its_user_from_the_environment(spark, table, monkeypatch):
