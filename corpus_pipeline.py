@@ -19,9 +19,9 @@ from tableferry.sources.datasets import read_dataset
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are in none of the languages that ``lang`` names.
+    """Drop texts that are null, have no letter, or are not clearly in one known language.
 
-    If no document is labelled there is nothing to judge by, and all of them stay.
+    The languages are learned from ``lang``. Without any label, nothing is judged and all stay.
     """
     docs = spread(docs, "doc_id")
     model = fit_language_model(docs)
