@@ -12,16 +12,17 @@ from itertools import combinations
 import numpy as np
 
 Term = tuple[int, ...]
+Shape = tuple[int, ...]
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """``bins`` per feature, ``pair_bins`` per side of a pair, and ``rounds`` of one tree per term."""
+    """``bins`` per feature, ``pair_bins`` per side of a pair, ``cycles`` of one tree per term."""
 
     bins: int = 256
     pair_bins: int = 16
     pairs: int = 10
-    rounds: int = 60
+    cycles: int = 60
     learning_rate: float = 0.05
     leaf_penalty: float = 1.0
 
@@ -41,7 +42,7 @@ class AdditiveModel:
     def binned(self, features: np.ndarray) -> list[np.ndarray]:
         return [np.searchsorted(edges, values) for edges, values in zip(self.edges, features.T)]
 
-    def cells(self, bins: list[np.ndarray], term: Term, shape: tuple[int, ...]) -> np.ndarray:
+    def cells(self, bins: list[np.ndarray], term: Term, shape: Shape) -> np.ndarray:
         """Each row's place in a term's flattened table, which may be coarser than the bins."""
         places = [bins[at] * size // (len(self.edges[at]) + 1) for at, size in zip(term, shape)]
         return np.ravel_multi_index(places, shape)
@@ -67,11 +68,12 @@ def _edges(values: np.ndarray, bins: int) -> np.ndarray:
 
 
 def _best_tree(
-    cells: np.ndarray, shape: tuple[int, ...], labels: np.ndarray, predicted: np.ndarray, penalty: float
+    cells: np.ndarray, shape: Shape, labels: np.ndarray, log_odds: np.ndarray, penalty: float
 ) -> tuple[float, np.ndarray]:
     """The gain and the table of the best tree that cuts each of a term's features once."""
+    predicted = _sigmoid(log_odds)
     derivatives = labels - predicted, predicted * (1 - predicted)
-    sums = np.stack([np.bincount(cells, each, np.prod(shape)).reshape(shape) for each in derivatives])
+    sums = np.reshape([np.bincount(cells, of, np.prod(shape)) for of in derivatives], (2, *shape))
     # For every place of the cuts, the sums on each side of each: one more axis per feature.
     for axis in range(1, len(shape) + 1):
         below = sums.cumsum(axis)
@@ -91,25 +93,25 @@ def fit_additive_model(
     model = AdditiveModel([_edges(values, boosting.bins) for values in features.T], intercept)
     bins = model.binned(features)
 
-    def layout(term: Term) -> tuple[np.ndarray, tuple[int, ...]]:
+    def layout(term: Term) -> tuple[np.ndarray, Shape]:
         most = boosting.bins if len(term) == 1 else boosting.pair_bins
         shape = tuple(min(most, len(model.edges[at]) + 1) for at in term)
         return model.cells(bins, term, shape), shape
 
     def boost(terms: Iterable[Term]) -> np.ndarray:
         layouts, log_odds = {term: layout(term) for term in terms}, model.log_odds(bins)
-        for _ in range(boosting.rounds):
+        for _ in range(boosting.cycles):
             for term, (cells, shape) in layouts.items():
-                _, tree = _best_tree(cells, shape, labels, _sigmoid(log_odds), boosting.leaf_penalty)
+                _, tree = _best_tree(cells, shape, labels, log_odds, boosting.leaf_penalty)
                 model.tables[term] = model.tables.get(term, 0) + boosting.learning_rate * tree
                 log_odds += boosting.learning_rate * tree.ravel()[cells]
-        return _sigmoid(log_odds)
+        return log_odds
 
     varying = [at for at, edges in enumerate(model.edges) if len(edges)]
-    predicted = boost(combinations(varying, 1))
+    so_far = boost(combinations(varying, 1))
     # The pairs that best explain what the single features have left get a table as well.
     gains = {
-        pair: _best_tree(*layout(pair), labels, predicted, boosting.leaf_penalty)[0]
+        pair: _best_tree(*layout(pair), labels, so_far, boosting.leaf_penalty)[0]
         for pair in combinations(varying, 2)
     }
     boost(sorted(gains, key=gains.get, reverse=True)[: boosting.pairs])

@@ -74,7 +74,7 @@ def _compare_tile(key: tuple, tile: pa.Table, threshold: float) -> pa.Table:
         is_new = (probe[ones] >= cell) | (probe[ones, None] != probes[others]).all(axis=1)
         ones, others = ones[is_new], others[is_new]
 
-    links = np.bincount(ones, copies[others], len(tile)) + np.bincount(others, copies[ones], len(tile))
+    links = np.bincount(np.append(ones, others), copies[np.append(others, ones)], len(tile))
     roots = tile["vec_id"].take(least_connected(len(tile), ones, others))
     found = pa.table({"vec_id": tile["vec_id"], "links": links.astype(np.int64), "root": roots})
     return found.filter(links > 0)
@@ -100,7 +100,7 @@ def _linked_in_cells(vectors: DataFrame, threshold: float, store: Store) -> Data
 def with_embedding_groups(
     embeddings: DataFrame, threshold: float = 0.93, cells: Cells = Cells()
 ) -> DataFrame:
-    """Add ``n_links``, ``component_id`` and ``kept`` to rows of ``vec_id``, ``embedding``, ``label``.
+    """To ``vec_id``, ``embedding`` and ``label``, add ``n_links``, ``component_id`` and ``kept``.
 
     Two vectors are linked if they have the same label and size, share a cell, and have a cosine of
     at least ``threshold`` in double precision. A group is all that links connect. It is named by

@@ -114,7 +114,7 @@ class OnePermutation:
             shifted = (F.shiftrightunsigned(ours.bitwiseXOR(theirs), by) for by in range(self.bits))
             return F.bit_count(reduce(lambda a, b: a.bitwiseOR(b), shifted).bitwiseAND(lowest_bits))
 
-        differing = F.aggregate(F.zip_with(one, other, differing_bins), F.lit(0), lambda a, b: a + b)
+        differing = F.aggregate(F.zip_with(one, other, differing_bins), F.lit(0), F.try_add)
         estimate = 1 - differing / (self.bins * (1 - 2.0**-self.bits))
         return F.when(estimate < 0, 0.0).otherwise(estimate)
 

@@ -40,7 +40,8 @@ def _both_ways(rows: np.ndarray) -> np.ndarray:
 
 def _side_by_side(states: np.ndarray) -> np.ndarray:
     """For each position, the states of both directions when they have just read it."""
-    return np.concatenate([states[:, 0], states[::-1, 1]], axis=-1).reshape(-1, 2 * states.shape[-1])
+    both = np.concatenate([states[:, 0], states[::-1, 1]], axis=-1)
+    return both.reshape(-1, both.shape[-1])
 
 
 @dataclass
@@ -70,7 +71,7 @@ class Network:
         return [self.inputs, self.recurrent, self.output, self.bias]
 
     def _states(self, symbols: np.ndarray, trace: list | None = None) -> np.ndarray:
-        states = np.zeros((len(symbols), *symbols.shape[1:], self.inputs.shape[-1]), self.bias.dtype)
+        states = np.zeros((*symbols.shape, self.inputs.shape[-1]), self.bias.dtype)
         state = np.zeros_like(states[0])
         for time, read in enumerate(symbols):
             given, recalled = self.inputs.take(read, axis=1), state @ self.recurrent

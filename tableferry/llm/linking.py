@@ -72,9 +72,9 @@ def least_linked(links: DataFrame, store: Store) -> DataFrame:
     """From links of ``node`` and ``other``, each linked ``node`` with the ``least`` id it reaches.
 
     Every task reduces its share of the links to trees. Trees that share a node are linked by their
-    roots, and those links go round again. Roots are the lowest hashes among their neighbours, so a
-    pass leaves a fraction of the nodes even of a long chain. The links of a hub are spread over
-    tasks, and no task holds more than about ``LINKS_AT_ONCE``.
+    roots, and the next pass takes those links. Roots are the lowest hashes among their neighbours,
+    so a pass leaves a fraction of the nodes even of a long chain. The links of a hub are spread
+    over tasks, and no task holds more than about ``LINKS_AT_ONCE``.
     """
     labels = _labels(links.where("node <> other"), store)
     least = labels.groupBy("label").agg(F.min("node").alias("least"))

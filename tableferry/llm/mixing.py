@@ -19,6 +19,8 @@ from tableferry.llm.frames import stored, with_lookup, workspace
 HASH_BITS = 60
 BUCKET_BITS = 10
 
+_GOAL = ("source", "source_size", "target")
+
 
 def _hash(seed: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 64 - HASH_BITS)
@@ -66,7 +68,7 @@ def _boundary_buckets(hashed: DataFrame, sought: DataFrame, shift: int) -> DataF
         .join(sought.select("key", "prefix", "target", "need"), ["key", "prefix"])
         .withColumn("need", F.col("need") - (F.sum("words").over(in_order) - F.col("words")))
         .where("need >= 0 AND need < words")
-        .select("key", "target", F.col("bucket").alias("prefix"), "need", "words", "hash", "is_single")
+        .selectExpr("key", "target", "bucket AS prefix", "need", "words", "hash", "is_single")
     )
 
 
@@ -80,7 +82,7 @@ def hash_thresholds(sizes: DataFrame, targets: DataFrame, seed: int = 0) -> Data
     key = F.array("source").alias("key")
     hashed = sizes.select(key, _hash(seed).alias("hash"), "size")
     passes = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
-    goals = targets.select("source", "source_size", "target", key, passes.alias("passes")).distinct()
+    goals = targets.select(*_GOAL, key, passes.alias("passes")).distinct()
     sought = goals.selectExpr("*", "target - passes * source_size AS need", "0L AS prefix")
     sought, settled = sought.where("need > 0"), []
 
@@ -97,7 +99,7 @@ def hash_thresholds(sizes: DataFrame, targets: DataFrame, seed: int = 0) -> Data
             "key", "target", "hash + int(2 * need > words) AS threshold"
         )
         found = goals.join(thresholds, ["key", "target"], "left").fillna({"threshold": 0})
-        return stored(found.select("source", "source_size", "target", "passes", "threshold"))
+        return stored(found.select(*_GOAL, "passes", "threshold"))
 
 
 def with_copies(rows: DataFrame, thresholds: DataFrame, seed: int = 0) -> DataFrame:
@@ -112,6 +114,6 @@ def with_copies(rows: DataFrame, thresholds: DataFrame, seed: int = 0) -> DataFr
 
 def mixed(docs: DataFrame, thresholds: DataFrame, seed: int = 0) -> DataFrame:
     """The mix itself: each row, unchanged, as many times as it is taken."""
-    rows = with_copies(docs.select("doc_id", "source", F.struct("*").alias("row")), thresholds, seed)
+    rows = docs.select("doc_id", "source", F.struct("*").alias("row"))
     repeats = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
-    return rows.select("row", repeats).select("row.*")
+    return with_copies(rows, thresholds, seed).select("row", repeats).select("row.*")

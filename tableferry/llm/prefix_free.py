@@ -98,7 +98,8 @@ def suffix_order(
 ) -> np.ndarray:
     """Indices into ``positions`` that sort the text suffixes there by their first ``depth`` bytes.
 
-    A suffix ends with its text. The order of suffixes that agree so far is left open.
+    The positions must ascend. A suffix ends with its text, and the order of suffixes that agree
+    that far is left open.
     """
     parsed = parse(data, offsets)
     held = np.diff(np.searchsorted(positions, np.append(parsed.starts, len(data))))

@@ -57,8 +57,9 @@ def fit_centroids(
     centroids = unit_rows(first.combine_chunks()).astype(np.float32)
     for _ in range(passes):
         shared = context.broadcast(centroids)
+        summed_per_task = partial(_cell_sums, centroids=shared)
         found = (
-            sample.mapInArrow(partial(_cell_sums, centroids=shared), "cell long, sums array<double>")
+            sample.mapInArrow(summed_per_task, "cell long, sums array<double>")
             .select("cell", F.posexplode("sums").alias("axis", "part"))
             .groupBy("cell", "axis")
             .agg(F.sum("part").alias("sum"))
@@ -76,7 +77,8 @@ def fit_centroids(
 
 def with_cells(vectors: DataFrame, centroids: np.ndarray, count: int) -> DataFrame:
     """Add the ``count`` nearest ``cells`` of each ``embedding``, or all if there are fewer."""
-    shared, count = vectors.sparkSession.sparkContext.broadcast(centroids), min(count, len(centroids))
+    shared = vectors.sparkSession.sparkContext.broadcast(centroids)
+    count = min(count, len(centroids))
 
     def assign(batches: Iterator[pa.Array]) -> Iterator[list]:
         return ([_as_lists(_nearest(unit_rows(batch), shared.value, count))] for batch in batches)

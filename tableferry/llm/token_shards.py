@@ -79,7 +79,7 @@ class ShardReader:
         return np.frombuffer(data, _SIGNED)
 
     def ids(self, start: int, stop: int) -> np.ndarray:
-        """The shard's ids from ``start`` up to ``stop``. Only the blocks that hold them are read."""
+        """The ids from ``start`` up to ``stop``. Only the blocks that hold them are read."""
         block, skipped = divmod(start, BLOCK_VALUES)
         first, last = self._blocks[[block, -(-stop // BLOCK_VALUES)]]
         return unpack(self._read(first, last - first).view(_WORD))[skipped : skipped + stop - start]

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableferry.functions.values import or_empty
 from tableferry.llm.frames import stored, with_lookup, workspace
 from tableferry.llm.host_rank import KINDS, host_ranks
 
@@ -53,7 +54,7 @@ def host_links(pages: DataFrame) -> DataFrame:
 def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     """For each host that rules fit, as ``rule``, the list of them with the one that wins first."""
     rules = rules.where(F.col("verdict").isin(ALLOW, BLOCK) & (F.col("host") != "")).select(
-        _ascii_lower(F.col("host")).alias("domain"), F.coalesce("path", F.lit("")).alias("path"), "verdict"
+        _ascii_lower(F.col("host")).alias("domain"), or_empty("path"), "verdict"
     )
     (labels,) = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()
     domains = (F.substring_index("host", ".", -count) for count in range(1, (labels or 1) + 1))

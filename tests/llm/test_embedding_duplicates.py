@@ -47,7 +47,8 @@ def test_a_hot_group_and_a_chain_are_counted_exactly_across_tiles_and_cells(spar
 def test_recall_just_above_the_threshold_and_nothing_just_below(spark):
     random = np.random.default_rng(1)
     bases = unit(random.normal(size=(3_000, 64)))
-    above, below = at_cosine(bases[:2_000], 0.930001, random), at_cosine(bases[2_000:], 0.929999, random)
+    above = at_cosine(bases[:2_000], 0.930001, random)
+    below = at_cosine(bases[2_000:], 0.929999, random)
     found = grouped(spark, np.vstack([bases, above, below]), np.zeros(6_000, int), Cells())
     links = np.array([row.n_links for row in found])
     assert links.max() == 1 and links[:2_000].mean() > 0.98 and not links[2_000:3_000].any()

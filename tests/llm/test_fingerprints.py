@@ -49,8 +49,8 @@ def test_fingerprints_of_ordinary_and_odd_rows(spark):
 
 @pytest.mark.parametrize("form", [OnePermutation(), OnePermutation(256, 1), OnePermutation(64, 16)])
 def test_likeness_is_unbiased_for_full_and_for_sparse_bins(spark, form):
-    sizes = [(600, 40), (12, 1)] * 60
-    pairs = [(prose(n, size), edited(prose(n, size), edits, n)) for n, (size, edits) in enumerate(sizes)]
+    sizes = enumerate([(600, 40), (12, 1)] * 60)
+    pairs = [(prose(n, size), edited(prose(n, size), edits, n)) for n, (size, edits) in sizes]
     rows = frame(spark, "one string, other string", *pairs, ("same", "SAME"))
     likeness = form.likeness(*(form.fingerprint(F.col(side)) for side in rows.columns))
     *found, same = (value for (value,) in rows.select(likeness).collect())

@@ -12,7 +12,8 @@ SHORT = Training(steps=60)
 
 
 def network() -> Network:
-    return Network(*(w.astype(float) for w in Network.random(3, 4, np.random.default_rng(0)).weights))
+    single_precision = Network.random(3, 4, np.random.default_rng(0))
+    return Network(*(weights.astype(float) for weights in single_precision.weights))
 
 
 def test_gradients_agree_with_finite_differences():
@@ -72,7 +73,8 @@ def test_texts_without_letters_are_undetermined_and_rejected(spark, model):
 
 
 def test_a_text_in_no_one_language_is_rejected(spark, model):
-    medley = " ".join(prose(0, 400, lang).encode()[:900].decode(errors="ignore") for lang in LANGUAGES)
+    parts = (prose(0, 400, lang).encode()[:900] for lang in LANGUAGES)
+    medley = b" ".join(parts).decode(errors="ignore")
     assert keep_identified(documents(spark, (1, medley)), model).isEmpty()
 
 

@@ -32,11 +32,13 @@ def test_thresholds_take_what_sorting_would_and_are_nested(spark):
     rows = [(n, draw.choice(sources), draw.choice([0, 1, 20, 500])) for n in range(8_000)]
     sizes = frame(spark, "doc_id long, source string, size long", *rows)
     totals = {source: sum(size for _, own, size in rows if own == source) for source in sources}
-    goals = [(s, total, total * share) for s, total in totals.items() for share in (0, 0.3, 0.31, 1, 1.7)]
+    shares = (0, 0.3, 0.31, 1, 1.7)
+    goals = [(source, total, total * share) for source, total in totals.items() for share in shares]
 
     thresholds = mixing.hash_thresholds(sizes, frame(spark, TARGETS, *goals), seed=5)
     in_order = F.shiftrightunsigned(F.xxhash64(F.lit(5), "doc_id"), 1)
-    found = mixing.with_copies(sizes.where("size > 0"), thresholds, seed=5).orderBy(in_order).collect()
+    taken = mixing.with_copies(sizes.where("size > 0"), thresholds, seed=5)
+    found = taken.orderBy(in_order).collect()
     for source, total, target in goals:
         own = [row for row in found if (row.source, row.target) == (source, target)]
         passes, need = divmod(target, total)

@@ -57,9 +57,11 @@ def text_of(doc_id: int) -> str:
 
 
 def test_held_out_texts_and_odd_rows(spark):
-    odd = [(None, prose(0)), (-1, None), (-2, ""), (-3, prose(0) + " junk###" * 300_000), (0, text_of(0))]
+    spoiled_late = prose(0) + " junk###" * 300_000
+    odd = [(None, prose(0)), (-1, None), (-2, ""), (-3, spoiled_late), (0, text_of(0))]
     docs = documents(spark, *((n, text_of(n)) for n in range(400)), *odd)
-    marks = [*((n, 1 - n % 2) for n in range(300)), (0, 1), (-1, None), (-2, 7), (None, 0), (999, 1)]
+    marks = [(n, 1 - n % 2) for n in range(300)]
+    marks += [(0, 1), (-1, None), (-2, 7), (None, 0), (999, 1)]
     featured = with_text_features(with_clashes(docs))
     model = fit_quality_model(featured, with_clashes(frame(spark, LABELS, *marks)), sample_rows=200)
     assert max(map(len, model.edges)) < 200
@@ -77,4 +79,5 @@ def test_without_labels_every_score_is_one_half(spark):
     nothing = with_text_features(documents(spark))
     model = fit_quality_model(nothing, frame(spark, LABELS))
     assert with_quality(nothing, model).isEmpty()
-    assert with_quality(with_text_features(documents(spark, (1, "a"))), model).first()[-2:] == (0.5, 1)
+    scored = with_quality(with_text_features(documents(spark, (1, "a"))), model)
+    assert scored.first()[-2:] == (0.5, 1)

@@ -23,6 +23,10 @@ def docs(data_dir) -> pd.DataFrame:
     return run_sql(data_dir, joined).to_pandas().set_index("doc_id")
 
 
+def digest(data: bytes) -> str:
+    return sha256(data).hexdigest()
+
+
 def ids_by_library(name: str, texts: pd.Series) -> tuple[Tokenizer, list[list[int]]]:
     tokenizer = Tokenizer.from_file(queries.tokenizer_file(name))
     encodings = tokenizer.encode_batch(list(texts), add_special_tokens=False)
@@ -54,7 +58,7 @@ def test_held_out_labels_are_predicted_without_being_seen(
 
 
 def test_each_source_comes_near_its_target(spark, data_dir, docs):
-    found = queries.source_mix(spark, data_dir).toArrow().to_pandas().set_index("doc_id").sort_index()
+    found = queries.source_mix(spark, data_dir).toArrow().to_pandas().sort_values("doc_id")
     assert list(found["size"]) == [len(text.encode().split()) for text in docs.text]
     sources = found.groupby("source", dropna=False)
     targets, sizes = sources.target.first(), sources["size"].sum()
@@ -69,7 +73,7 @@ def test_token_digests_are_those_of_the_library(spark, data_dir, docs):
     tokenizer, lists = ids_by_library(queries.WORD_TOKENIZER, docs.text)
     texts = tokenizer.decode_batch(lists, skip_special_tokens=False)
     assert sorted(queries.token_round_trip(spark, data_dir).collect()) == [
-        (doc_id, len(ids), sha256(np.array(ids, TOKEN_ID)).hexdigest(), sha256(text.encode()).hexdigest())
+        (doc_id, len(ids), digest(np.array(ids, TOKEN_ID).tobytes()), digest(text.encode()))
         for doc_id, ids, text in zip(docs.index, lists, texts)
     ]
 
@@ -86,6 +90,6 @@ def test_token_files_give_back_the_library_ids(spark, data_dir, docs):
 def test_repeat_figures_are_those_of_remembering_every_string(spark, data_dir, docs):
     sizes = docs.text.str.encode("utf-8").map(len)
     assert sorted(queries.repeat_removal(spark, data_dir).collect()) == [
-        (doc_id, sizes[doc_id], sizes[doc_id] - len(kept), len(spans), sha256(kept).hexdigest())
+        (doc_id, sizes[doc_id], sizes[doc_id] - len(kept), len(spans), digest(kept))
         for doc_id, (spans, kept) in by_remembering(docs.text.to_dict(), 100).items()
     ]

@@ -21,8 +21,9 @@ from tests.llm.support import (
     with_clashes,
 )
 
-PARTS = st.sampled_from([b"\0", b"\xff", b"ab", b"a" * 40, *(prose(n, 6).encode() for n in range(3))])
-REPETITIVE = st.lists(st.lists(PARTS, min_size=1, max_size=12).map(b"".join), min_size=1, max_size=6)
+PARTS = [b"\0", b"\xff", b"ab", b"a" * 40, *(prose(n, 6).encode() for n in range(3))]
+TEXTS = st.lists(st.sampled_from(PARTS), min_size=1, max_size=12).map(b"".join)
+REPETITIVE = st.lists(TEXTS, min_size=1, max_size=6)
 
 
 @settings(max_examples=150, deadline=None, derandomize=True)
@@ -48,7 +49,8 @@ def test_every_string_is_in_one_segment_and_equal_ones_share_the_anchor(texts, l
         assert all(anchors.setdefault(string, anchor) == anchor for string in strings)
         assert may_repeat or len(set(strings)) == count
         places += [(text, at) for at in range(start, start + count)]
-    assert places == [(n, at) for n, text in enumerate(texts) for at in range(len(text) - length + 1)]
+    counts = (len(text) - length + 1 for text in texts)
+    assert places == [(text, at) for text, count in enumerate(counts) for at in range(count)]
 
 
 def by_remembering(texts: dict[int, str], length: int) -> dict[int, tuple]:

@@ -82,7 +82,8 @@ def test_ranks_solve_the_page_rank_equations(spark):
         return ranks / ranks.sum()
 
     links = frame(spark, LINKS, *(tuple(map(str, link)) for link in np.argwhere(is_link)))
-    seeds = frame(spark, "host string, trust double, distrust double", *zip(map(str, range(size)), *weights))
+    rows = zip(map(str, range(size)), *weights)
+    seeds = frame(spark, "host string, trust double, distrust double", *rows)
     found = np.zeros((size, 2))
     with workspace(spark) as store:
         for host, *ranks in host_ranks(links, seeds, store, damping, tolerance=1e-3).collect():
