@@ -33,22 +33,24 @@ def _steps(links: DataFrame) -> DataFrame:
 
 
 def _advance(ranks: DataFrame, steps: DataFrame, damping: float) -> tuple[DataFrame, float]:
-    """The ranks after one more pass, and by how much they have changed in all."""
+    """The ranks after one more pass, and by how much all that flows has changed. It is one job."""
     flows = ranks.join(steps, "host").select(
         F.col("next").alias("host"),
         *((damping * F.col(kind) * F.col(f"{kind}_share")).alias(f"{kind}_flow") for kind in KINDS),
     )
-    parts = ranks.unionByName(flows, allowMissingColumns=True)
+    before = ranks.drop(*KINDS).withColumnsRenamed({f"{kind}_flow": kind for kind in KINDS})
+    parts = before.unionByName(flows, allowMissingColumns=True)
     sums = (F.coalesce(F.sum(name), F.lit(0.0)).alias(name) for name in parts.columns[1:])
-    state, flowed = checkpointed_with(
-        parts.groupBy("host").agg(*sums), **{kind: F.sum(f"{kind}_flow") for kind in KINDS}
+    state, totals = checkpointed_with(
+        parts.groupBy("host").agg(*sums),
+        change=F.sum(sum(F.abs(F.col(f"{kind}_flow") - F.col(kind)) for kind in KINDS)),
+        **{kind: F.sum(f"{kind}_flow") for kind in KINDS},
     )
     new = {
-        kind: F.col(f"{kind}_flow") + (1 - (flowed[kind] or 0.0)) * F.col(f"{kind}_seed")
+        kind: F.col(f"{kind}_flow") + (1 - (totals[kind] or 0.0)) * F.col(f"{kind}_seed")
         for kind in KINDS
     }
-    (change,) = state.agg(F.sum(sum(F.abs(new[kind] - F.col(kind)) for kind in KINDS))).first()
-    return state.withColumns(new).select(ranks.columns).where(_IS_REACHED), change or 0.0
+    return state.withColumns(new).where(_IS_REACHED), totals["change"] or 0.0
 
 
 def host_ranks(
@@ -58,7 +60,7 @@ def host_ranks(
 
     ``links`` are distinct rows of ``host`` and ``target``. ``seeds`` give hosts their weights as
     ``trust`` and ``distrust``. Each rank sums to 1, or to 0 if it has no seed. What is damped away
-    or comes to a host without links returns to the seeds. The passes end when one changes the ranks
+    or comes to a host without links returns to the seeds. The passes end when one changes the flows
     by at most ``tolerance`` in all. A hub's share of the join is split adaptively, and what flows
     to it is summed before the shuffle.
     """
@@ -67,6 +69,7 @@ def host_ranks(
     ranks = (
         seeds.select("host", *((F.col(kind) / (totals[kind] or 1)).alias(kind) for kind in KINDS))
         .withColumns({f"{kind}_seed": F.col(kind) for kind in KINDS})
+        .withColumns({f"{kind}_flow": F.lit(0.0) for kind in KINDS})
         .where(_IS_REACHED)
     )
     # The change shrinks by the damping factor at least, so the passes come to an end.
