@@ -140,9 +140,9 @@ class Vocabulary:
             offsets.append(len(words))
         return words, offsets
 
-    def encode(self, texts: list[str]) -> pa.Array:
-        """The ids of each text, as one binary value."""
-        words, text_offsets = self._words(texts)
+    def encode(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each piece of text, as one binary value."""
+        words, text_offsets = self._words(pieces.to_pylist())
         letters = _letters("".join(words))
         word_offsets = offsets_of(np.fromiter(map(len, words), np.int64))
         ends_word = np.zeros(len(letters), bool)
@@ -170,7 +170,7 @@ def with_tokens(docs: DataFrame, vocabulary: Vocabulary, decode: bool = False) -
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[list]:
         for texts in batches:
-            for ids, offsets in encode_by_pieces(texts, vocabulary.tokenizer, vocabulary.encode):
+            for ids, offsets in encode_by_pieces(texts, vocabulary):
                 decoded = [vocabulary.decode(ids, offsets)] if decode else []
                 yield [np.diff(offsets), binary_array(ids, offsets), *decoded]
 

@@ -1,24 +1,28 @@
 """Tokenising a batch of texts by its distinct pieces, each of which is encoded only once.
 
-A piece starts at a space that a word follows. Tokenizers that never join a word with the one before
-give the same ids for the pieces in turn as for the whole text. Ids are handed on as binary values
-of little-endian unsigned 32-bit integers.
+A piece starts at a space that a word follows, or at a stop or comma that follows a letter.
+Tokenizers that join no word with its neighbours give the same ids for the pieces in turn as for the
+whole text. Ids are handed on as binary values of little-endian unsigned 32-bit integers.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
+from functools import partial
+from itertools import pairwise
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tableferry.llm.batches import binary_array, flat_bytes, slabs
+from tableferry.llm.batches import binary_array, flat_bytes, offsets_of, slabs
 
 TOKEN_ID = np.dtype("<u4")
 
 # The first bytes of all white space beyond ASCII.
 _SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 _PIECE_BYTES_AT_ONCE = 1 << 16
-_PROBE = "One of the 12 3 wörds . . It's  in a\n\n line,\n of the text "
+_PROBE = "One of the 12 3 wörds . . It's  in a\n\n line,\n of the text, e.g. a.com "
 
 
 def load_tokenizer(path: str) -> Tokenizer:
@@ -28,10 +32,11 @@ def load_tokenizer(path: str) -> Tokenizer:
     tokenizer.no_padding()
     added = tokenizer.get_added_tokens_decoder().values()
     pieces = _cut(pa.array([_PROBE]), _word_openers(tokenizer))[0].to_pylist()
-    whole, *parts = (tokenizer.encode(text, add_special_tokens=False).ids for text in [_PROBE, *pieces])
-    spans_spaces = any(token.lstrip or token.rstrip or " " in token.content for token in added)
-    if spans_spaces or whole != sum(parts, []):
-        raise ValueError(f"The tokens of {path} reach across spaces")
+    encode = partial(tokenizer.encode, add_special_tokens=False)
+    in_turn = [number for piece in pieces for number in encode(piece).ids]
+    may_be_cut = any(token.lstrip or token.rstrip or {*" .,"} & {*token.content} for token in added)
+    if may_be_cut or in_turn != encode(_PROBE).ids:
+        raise ValueError(f"The tokens of {path} reach beyond the ends of words")
     return tokenizer
 
 
@@ -48,23 +53,58 @@ def _cut(texts: pa.Array, opens_word: np.ndarray) -> tuple[pa.Array, np.ndarray]
     data, offsets = flat_bytes(texts)
     is_space = np.append(data == 0x20, False)
     is_space[offsets - 1] = False
-    spaces = np.flatnonzero(is_space)
-    cuts = np.sort(np.concatenate([offsets, spaces[opens_word[data[spaces + 1]]]]), kind="stable")
+    spaces, marks = np.flatnonzero(is_space), np.flatnonzero((data == 0x2C) | (data == 0x2E))
+    spaces, marks = spaces[opens_word[data[spaces + 1]]], marks[_IS_LETTER[data[marks - 1]]]
+    cuts = np.sort(np.concatenate([offsets, spaces, marks]), kind="stable")
     return binary_array(data, cuts).view(pa.string()), np.searchsorted(cuts, offsets)
 
 
-def encode_by_pieces(
-    batch: pa.Array, tokenizer: Tokenizer, encode: Callable[[list[str]], pa.Array]
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The ids of a batch's texts and their offsets, a slab at a time. Null is empty.
+class Encoder(Protocol):
+    """Gives the ids of some pieces, one binary value for each, as its ``tokenizer`` defines them."""
 
-    ``encode`` gives the ids of some pieces, one binary value for each.
+    tokenizer: Tokenizer
+
+    def encode(self, pieces: pa.Array) -> pa.Array: ...
+
+
+class LibraryEncoder:
+    """Encodes with the ``tokenizers`` library. The tokens must spell out every byte of a text.
+
+    Many pieces go to the library as one text, and its ids are divided again by their lengths.
     """
-    opens_word = _word_openers(tokenizer)
+
+    def __init__(self, path: str):
+        self.tokenizer = load_tokenizer(path)
+        self._opens_word = _word_openers(self.tokenizer)
+        sizes = {number: len(token) for token, number in self.tokenizer.get_vocab().items()}
+        for number, token in self.tokenizer.get_added_tokens_decoder().items():
+            sizes[number] = len(token.content.encode())
+        self._sizes = np.zeros(max(sizes) + 1, np.int64)
+        self._sizes[list(sizes)] = list(sizes.values())
+        spelled = self._sizes[self._ids([_PROBE])].sum()
+        if self.tokenizer.normalizer or spelled != len(_PROBE.encode()):
+            raise ValueError(f"The tokens of {path} do not spell out the bytes of a text")
+
+    def _ids(self, texts: list[str]) -> np.ndarray:
+        options = {"is_pretokenized": True, "add_special_tokens": False}
+        return np.array(self.tokenizer.encode_batch_fast([texts], **options)[0].ids, TOKEN_ID)
+
+    def encode(self, pieces: pa.Array) -> pa.Array:
+        data, offsets = flat_bytes(pieces)
+        long = np.flatnonzero(np.diff(offsets) > 1)
+        joinable = long[(data[offsets[long]] == 0x20) & self._opens_word[data[offsets[long] + 1]]]
+        cuts = np.delete(offsets, joinable[joinable > 0])
+        ids = self._ids([data[start:stop].tobytes().decode() for start, stop in pairwise(cuts)])
+        return binary_array(ids, np.searchsorted(offsets_of(self._sizes[ids]), offsets))
+
+
+def encode_by_pieces(batch: pa.Array, encoder: Encoder) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ids of a batch's texts and their offsets, a slab at a time. Null is empty."""
+    opens_word = _word_openers(encoder.tokenizer)
     cut = [_cut(texts, opens_word) for texts in slabs([batch])]
     numbered = pa.chunked_array([pieces for pieces, _ in cut]).dictionary_encode().chunks
-    distinct: Iterable[pa.Array] = slabs([numbered[0].dictionary], _PIECE_BYTES_AT_ONCE)
-    encoded = pa.concat_arrays([encode(pieces.to_pylist()) for pieces in distinct])
+    distinct = slabs([numbered[0].dictionary], _PIECE_BYTES_AT_ONCE)
+    encoded = pa.concat_arrays([encoder.encode(pieces) for pieces in distinct])
     for pieces, (_, offsets) in zip(numbered, cut, strict=True):
         data, piece_offsets = flat_bytes(encoded.take(pieces.indices))
         yield data.view(TOKEN_ID), piece_offsets[offsets] // TOKEN_ID.itemsize

@@ -11,6 +11,7 @@ from tableferry.llm.embedding_duplicates import with_embedding_groups
 from tableferry.llm.frames import stored
 from tableferry.llm.language import fit_language_model, with_language
 from tableferry.llm.near_duplicates import with_duplicate_classes
+from tableferry.llm.pieces import LibraryEncoder
 from tableferry.llm.quality import fit_quality_model, with_quality, with_text_features
 from tableferry.llm.repeats import with_repeats_removed
 from tableferry.llm.token_files import read_token_files, write_token_files
@@ -89,9 +90,9 @@ def token_file_index(
     spark: SparkSession, data_dir: str, folder: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write the documents as token files, and read back each one's place, size and checksum."""
-    folder, tokenizer = folder or new_spool(spark), tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
-    docs = read_dataset(spark, data_dir, "documents")
-    write_token_files(docs, folder, tokenizer, END_OF_DOCUMENT)
+    folder = folder or new_spool(spark)
+    encoder = LibraryEncoder(tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
+    write_token_files(read_dataset(spark, data_dir, "documents"), folder, encoder, END_OF_DOCUMENT)
     return read_token_files(spark, folder).select(
         "doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32")
     )

@@ -17,11 +17,10 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tableferry.llm.batches import binary_array, slab_slices
 from tableferry.llm.frames import text_or_empty
-from tableferry.llm.pieces import TOKEN_ID, encode_by_pieces, load_tokenizer
+from tableferry.llm.pieces import TOKEN_ID, Encoder, encode_by_pieces
 from tableferry.llm.token_shards import ShardReader, ShardWriter
 from tableferry.sources.folders import Folder
 
@@ -36,14 +35,8 @@ def _task_url(spark: SparkSession, folder: str) -> str:
     return re.sub("^s3a:", "s3:", place.file_system.makeQualified(place.path).toUri().toASCIIString())
 
 
-def _library_ids(tokenizer: Tokenizer, pieces: list[str]) -> pa.Array:
-    found = tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
-    offsets = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(pieces) + 1))
-    return binary_array(np.array(found.ids, TOKEN_ID), offsets)
-
-
 def _write_shard(
-    batches: Iterator[pa.RecordBatch], url: str, tokenizer: Tokenizer, end_id: int
+    batches: Iterator[pa.RecordBatch], url: str, encoder: Encoder, end_id: int
 ) -> Iterator[pa.RecordBatch]:
     first = next(batches, None)
     if first is None:
@@ -55,8 +48,7 @@ def _write_shard(
         writer = ShardWriter(file)
         for docs in chain([first], batches):
             doc_ids = docs["doc_id"]
-            encoded = encode_by_pieces(docs["text"], tokenizer, partial(_library_ids, tokenizer))
-            for ids, offsets in encoded:
+            for ids, offsets in encode_by_pieces(docs["text"], encoder):
                 count, ended = len(offsets) - 1, np.insert(ids, offsets[1:], end_id)
                 writer.append(doc_ids[:count], ended, offsets + np.arange(count + 1))
                 doc_ids = doc_ids[count:]
@@ -65,15 +57,15 @@ def _write_shard(
     yield pa.RecordBatch.from_pylist([row])
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int) -> None:
-    """Encode every text with the ``tokenizers`` library, append ``end_id``, and write the shards.
+def write_token_files(docs: DataFrame, folder: str, encoder: Encoder, end_id: int) -> None:
+    """Encode every whole text, append ``end_id``, and write the shards.
 
     Every row is written, by ascending ``doc_id``: rows without an id first, and rows that share one
     by their text. A null text is empty, so it gives the end id alone. There is one shard for each
     shuffle partition that has rows. A folder that already holds a manifest is refused.
     """
     url = _task_url(docs.sparkSession, folder)
-    write = partial(_write_shard, url=url, tokenizer=load_tokenizer(tokenizer_path), end_id=end_id)
+    write = partial(_write_shard, url=url, encoder=encoder, end_id=end_id)
     (
         docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
         .repartitionByRange("doc_id")

@@ -5,6 +5,7 @@ from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
+from hypothesis import strategies as st
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.llm.batches import flat_bytes
@@ -25,6 +26,14 @@ _SYLLABLES = {
     "ru": "ст но ова ие пр ль ен ть ка щи".split(),
 }
 
+_AWKWARD = [
+    *(" ", "  ", "\n", "\n\n", "\t", "\x1c", "\x85", "\xa0", "\u2003", "\u3000", "\0"),
+    *("'s", "'LL", "the", "aaaaa", "24", ",", ".", "ΟΔΟΣ", "İ", "e\u0301", "\u0301", "中文", "🙂"),
+    *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<", "</w>"),
+]
+_PARTS = st.sampled_from(_AWKWARD) | st.just(" ") | st.text(max_size=4)
+AWKWARD_TEXTS = st.lists(_PARTS).map("".join)
+
 
 def prose(seed: int, words: int = 80, lang: str = "en") -> str:
     """Sentences of invented words."""

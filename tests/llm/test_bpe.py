@@ -11,16 +11,9 @@ from hypothesis import strategies as st
 from tableferry.llm.bpe import Merges, Vocabulary, with_decoded, with_tokens
 from tableferry.llm.pieces import TOKEN_ID, encode_by_pieces
 from tableferry.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_file
-from tests.llm.support import assert_clashes_survive, documents, prose, with_clashes
+from tests.llm.support import AWKWARD_TEXTS, assert_clashes_survive, documents, prose, with_clashes
 from tests.support import frame
 
-AWKWARD = [
-    *(" ", "  ", "\n", "\n\n", "\t", "\x1c", "\x85", "\xa0", "\u2003", "\u3000", "\0"),
-    *("'s", "'LL", "the", "aaaaa", "2024", "...", "ΟΔΟΣ", "İ", "e\u0301", "\u0301", "中文", "🙂"),
-    *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<", "</w>"),
-]
-TEXTS = st.lists(st.sampled_from(AWKWARD) | st.just(" ") | st.text(max_size=4)).map("".join)
-
 
 @pytest.fixture(scope="module", params=[WORD_TOKENIZER, BYTE_TOKENIZER])
 def vocabulary(request) -> Vocabulary:
@@ -33,9 +26,9 @@ def by_library(vocabulary: Vocabulary, text: str) -> tuple[list[int], str]:
 
 
 @settings(max_examples=200, deadline=None, derandomize=True)
-@given(texts=st.lists(TEXTS, min_size=1, max_size=5))
+@given(texts=st.lists(AWKWARD_TEXTS, min_size=1, max_size=5))
 def test_any_text_is_encoded_and_decoded_as_the_library_does(vocabulary, texts):
-    ((ids, offsets),) = encode_by_pieces(pa.array(texts), vocabulary.tokenizer, vocabulary.encode)
+    ((ids, offsets),) = encode_by_pieces(pa.array(texts), vocabulary)
     lists = [part.tolist() for part in np.split(ids, offsets[1:-1])]
     found = list(zip(lists, vocabulary.decode(ids, offsets).to_pylist()))
     assert found == [by_library(vocabulary, text) for text in texts]
@@ -81,6 +74,7 @@ def test_any_ids_decode_as_the_library_does(spark, vocabulary):
     [{"normalizer": {"type": "Prepend", "prepend": "x"}}, {"decoder": {"type": "Fuse"}}],
 )
 def test_a_tokenizer_that_would_give_other_results_is_refused(vocabulary, tmp_path, change):
-    (tmp_path / "other.json").write_text(json.dumps(json.loads(vocabulary.tokenizer.to_str()) | change))
+    changed = json.loads(vocabulary.tokenizer.to_str()) | change
+    (tmp_path / "other.json").write_text(json.dumps(changed))
     with pytest.raises(ValueError):
         Vocabulary(str(tmp_path / "other.json"))

@@ -1,5 +1,7 @@
 """Simple-8b and the token files built on it: exact round trips."""
 
+from operator import mul
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -8,16 +10,16 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
-from tableferry.llm.pieces import TOKEN_ID
-from tableferry.llm.queries import BYTE_TOKENIZER, tokenizer_file
+from tableferry.llm.pieces import TOKEN_ID, LibraryEncoder, encode_by_pieces
+from tableferry.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_file
 from tableferry.llm.simple8b import BLOCK_VALUES, pack, unpack
 from tableferry.llm.token_files import read_token_files, write_token_files
 from tableferry.llm.token_shards import ShardReader, ShardWriter
 from tableferry.session import changed_settings
-from tests.llm.support import documents, prose, with_clashes
+from tests.llm.support import AWKWARD_TEXTS, documents, prose, with_clashes
 
 NUMBERS = st.integers(0, 64).flatmap(lambda bits: st.integers(max(0, 2**bits - 9), 2**bits - 1))
-STRETCHES = st.builds(lambda part, times: part * times, st.lists(NUMBERS, max_size=5), st.integers(1, 300))
+STRETCHES = st.builds(mul, st.lists(NUMBERS, max_size=5), st.integers(1, 300))
 
 
 @settings(max_examples=200, deadline=None, derandomize=True)
@@ -45,7 +47,8 @@ def test_the_layout_of_words_and_escapes(values, words):
 
 
 def test_any_stretch_of_a_shard_can_be_read_and_a_cut_shard_is_refused():
-    ids, sink = np.random.default_rng(0).integers(50_000, size=2 * BLOCK_VALUES), pa.BufferOutputStream()
+    ids = np.random.default_rng(0).integers(50_000, size=2 * BLOCK_VALUES)
+    sink = pa.BufferOutputStream()
     writer = ShardWriter(sink)
     writer.append(pa.array([-5, None]), ids[:700], np.array([0, 0, 700]))
     writer.append(pa.array([2**63 - 1]), ids[700:], np.array([0, len(ids) - 700]))
@@ -61,28 +64,45 @@ def test_any_stretch_of_a_shard_can_be_read_and_a_cut_shard_is_refused():
             ShardReader(pa.BufferReader(cut))
 
 
-def test_files_hold_all_rows_in_order(spark, tmp_path):
+@pytest.fixture(scope="module")
+def encoder() -> LibraryEncoder:
+    return LibraryEncoder(tokenizer_file(BYTE_TOKENIZER))
+
+
+@settings(max_examples=300, deadline=None, derandomize=True)
+@given(texts=st.lists(AWKWARD_TEXTS, min_size=1, max_size=5))
+def test_pieces_give_the_ids_of_whole_texts(encoder, texts):
+    ((ids, offsets),) = encode_by_pieces(pa.array(texts), encoder)
+    expected = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
+
+
+def test_a_tokenizer_that_changes_the_text_is_refused():
+    with pytest.raises(ValueError, match="spell out"):
+        LibraryEncoder(tokenizer_file(WORD_TOKENIZER))
+
+
+def test_files_hold_all_rows_in_order(spark, tmp_path, encoder):
     texts = ["", "a\n <|endoftext|> b \n\n c ", " 中文\u3000 🙂", prose(0, 150_000), "! " * 2_000]
     rows = [(None, "first"), (-7, None), *enumerate(texts), (9, "a"), (9, "b"), (9, "b")]
     rows += [(2**40 + n, prose(n, n, "de")) for n in range(200)]
     docs, folder = with_clashes(documents(spark, *reversed(rows))), tmp_path / "the tökens"
-    path = tokenizer_file(BYTE_TOKENIZER)
     with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        write_token_files(docs, str(folder), path, end_id=2)
+        write_token_files(docs, str(folder), encoder, end_id=2)
     assert len(list(folder.glob("*.s8b"))) == 4
     # A made-up leftover of a lost attempt.
     (folder / "shard-000001-lost.s8b").write_bytes(b"cut off")
 
     found = read_token_files(spark, str(folder)).orderBy("start").collect()
-    tokenizer, start = Tokenizer.from_file(path), 0
+    tokenizer, start = Tokenizer.from_file(tokenizer_file(BYTE_TOKENIZER)), 0
     for row, (doc_id, text) in zip(found, rows, strict=True):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
         assert row == (doc_id, start, len(ids), np.array(ids, TOKEN_ID).tobytes())
         start += len(ids)
     with pytest.raises(AnalysisException, match="exists"):
-        write_token_files(docs, str(folder), path, end_id=2)
+        write_token_files(docs, str(folder), encoder, end_id=2)
 
 
-def test_an_empty_table(spark, tmp_path):
-    write_token_files(documents(spark), str(tmp_path), tokenizer_file(BYTE_TOKENIZER), end_id=2)
+def test_an_empty_table(spark, tmp_path, encoder):
+    write_token_files(documents(spark), str(tmp_path), encoder, end_id=2)
     assert read_token_files(spark, str(tmp_path)).isEmpty()
