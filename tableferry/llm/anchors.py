@@ -10,7 +10,7 @@ from typing import NamedTuple
 import numpy as np
 
 from tableferry.llm.batches import ranges, run_offsets
-from tableferry.llm.hashing import RollingHash
+from tableferry.llm.hashing import RollingHash, mix
 
 MOST_STRINGS_PER_SEGMENT = 1024
 
@@ -53,7 +53,8 @@ def segments(data: np.ndarray, offsets: np.ndarray, length: int) -> Segments:
     texts = np.searchsorted(offsets, cuts[:-1], "right") - 1
     fits = cuts[:-1] < limits[texts]
     texts, starts, stops = texts[fits], cuts[:-1][fits], cuts[1:][fits]
-    anchors = hashes[least[starts] & _POSITION].view(np.int64)
+    # Mixing spreads the anchors of periodic text, whose least hashes are unusually high.
+    anchors = mix(hashes[least[starts] & _POSITION]).view(np.int64)
 
     # In periodic text the same anchor follows itself. Such runs are joined, up to a size.
     joined = run_offsets(texts, anchors)

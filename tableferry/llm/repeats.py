@@ -6,6 +6,7 @@ built in independent parts, since equal strings share their anchor (see :mod:`an
 1. The anchors alone are sorted. A segment whose anchor occurs once can repeat nothing.
 2. The other segments are sorted by anchor. That gives each task highly repetitive text, whose
    suffixes it orders by prefix-free parsing. Of equal strings, all but the earliest are repeats.
+   Equal segments that meet before this shuffle send their text only once.
 3. A frequent anchor is spread over many chunks and tasks. Each of them passes on only its earliest
    occurrence of each string, and those are compared by the strings themselves.
 
@@ -17,6 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,6 +43,7 @@ CHUNK_BYTES = 1 << 20
 _Batches = Iterator[pa.RecordBatch]
 # The checksum tells apart the texts of rows that share an id.
 _PLACE = ("doc_id", "checksum", "start")
+_FINDING = [*_PLACE, "stop", "undecided"]
 _PLACE_SCHEMA = "doc_id long, checksum long, start long"
 
 
@@ -76,6 +79,16 @@ def _suspect_starts(texts: DataFrame, length: int) -> DataFrame:
     )
 
 
+def _without_later_copies(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """A segment that equals an earlier one is all repeats, so it need not carry its ``text``."""
+    numbers = rows["text"].dictionary_encode().indices.to_numpy()
+    places = np.stack([rows[name].to_numpy() for name in _PLACE])
+    order = np.lexsort([*places[::-1], numbers])
+    earliest = order[run_offsets(numbers[order])[:-1]][numbers]
+    is_later = (places != places[:, earliest]).any(axis=0)
+    return rows.drop_columns("text").append_column("text", pc.if_else(is_later, None, rows["text"]))
+
+
 def _suspect_segments(batches: _Batches, length: int) -> _Batches:
     for docs in row_slabs(batches):
         data, offsets = flat_bytes(docs["text"])
@@ -87,19 +100,19 @@ def _suspect_segments(batches: _Batches, length: int) -> _Batches:
         positions = offsets[found.texts] + found.starts
         chosen = np.flatnonzero(is_suspect[positions])
         sizes = found.counts[chosen] + length - 1
-        yield pa.record_batch(
-            {
-                "anchor": found.anchors[chosen],
-                "doc_id": docs["doc_id"].take(found.texts[chosen]),
-                "checksum": docs["checksum"].take(found.texts[chosen]),
-                "start": found.starts[chosen],
-                "text": binary_array(data[ranges(positions[chosen], sizes)], offsets_of(sizes)),
-            }
-        )
+        columns = {
+            "anchor": found.anchors[chosen],
+            "doc_id": docs["doc_id"].take(found.texts[chosen]),
+            "checksum": docs["checksum"].take(found.texts[chosen]),
+            "start": found.starts[chosen],
+            "size": sizes,
+            "text": binary_array(data[ranges(positions[chosen], sizes)], offsets_of(sizes)),
+        }
+        yield _without_later_copies(pa.record_batch(columns))
 
 
 def _rows_in_chunk(rows: pa.RecordBatch) -> int:
-    return next(slab_slices(flat_bytes(rows["text"])[1], CHUNK_BYTES)).stop
+    return next(slab_slices(offsets_of(rows["size"].to_numpy()), CHUNK_BYTES)).stop
 
 
 def _chunks(batches: _Batches) -> Iterator[tuple[pa.RecordBatch, list[int]]]:
@@ -138,7 +151,7 @@ def _judge_chunk(chunk: pa.RecordBatch, shared: list[int], length: int) -> _Batc
         doc_ids, checksums, starts = chunk.select(_PLACE).take(rows[firsts]).columns
         starts = starts.to_numpy() + positions[firsts] - offsets[rows[firsts]]
         columns = [doc_ids, checksums, starts, starts + sizes + length - 1, undecided]
-        return pa.record_batch(columns, [*_PLACE, "stop", "undecided"])
+        return pa.record_batch(columns, _FINDING)
 
     alike = run_offsets(rows, is_earliest)
     repeats = ~is_earliest[alike[:-1]]
@@ -150,7 +163,11 @@ def _judge_chunk(chunk: pa.RecordBatch, shared: list[int], length: int) -> _Batc
 
 def _judge(batches: _Batches, length: int) -> _Batches:
     for chunk, shared in _chunks(batches):
-        yield from _judge_chunk(chunk, shared, length)
+        copies, others = chunk.filter(chunk["text"].is_null()), chunk.drop_null()
+        stops = pc.add(copies["start"], copies["size"])
+        yield pa.record_batch([*copies.select(_PLACE).columns, stops, copies["text"]], _FINDING)
+        if len(others):
+            yield from _judge_chunk(others, shared, length)
 
 
 def _repeated_spans(docs: DataFrame, length: int) -> DataFrame:
@@ -164,7 +181,7 @@ def _repeated_spans(docs: DataFrame, length: int) -> DataFrame:
             .withColumn("checksum", F.crc32("text"))
             .mapInArrow(
                 partial(_suspect_segments, length=length),
-                f"anchor long, {_PLACE_SCHEMA}, text binary",
+                f"anchor long, {_PLACE_SCHEMA}, size long, text binary",
             )
             .repartitionByRange("anchor", "doc_id")
             .sortWithinPartitions("anchor", *_PLACE)
