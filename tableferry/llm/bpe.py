@@ -87,7 +87,8 @@ class Vocabulary:
         spec = json.loads(self.tokenizer.to_str())
         self._check(spec, path)
         ids, suffix = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"] or ""
-        merges = [(ids[left], ids[right], ids[left + right]) for left, right in spec["model"]["merges"]]
+        pairs = spec["model"]["merges"]
+        merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
         self._merges = Merges(np.array(merges, np.int64).reshape(-1, 3))
 
         # An added token is treated as a word of one letter beyond the alphabet.
@@ -108,8 +109,10 @@ class Vocabulary:
         spellings = [b""] * (max((ids | added).values()) + 1)
         as_bytes = _bytes_of_letters()
         for token, number in (ids | added).items():
-            is_plain = token in added or not spec["decoder"]
-            spellings[number] = token.encode() if is_plain else token.translate(as_bytes).encode("latin-1")
+            if spec["decoder"] and token not in added:
+                spellings[number] = token.translate(as_bytes).encode("latin-1")
+            else:
+                spellings[number] = token.encode()
         self._spellings = pa.array(spellings, pa.binary())
         self._separator = b"" if spec["decoder"] else b" "
 
@@ -163,9 +166,9 @@ class Vocabulary:
 def with_tokens(docs: DataFrame, vocabulary: Vocabulary, decode: bool = False) -> DataFrame:
     """Add ``n_tokens`` and ``token_ids``, as little-endian unsigned 32-bit integers.
 
-    The ids are those that the ``tokenizers`` library gives for the whole text without adding special
-    tokens. With ``decode``, the same pass turns them back into the text ``decoded``. Each row is
-    encoded by its text alone; a null text has no tokens.
+    The ids are those that the ``tokenizers`` library gives for the whole text without adding
+    special tokens. With ``decode``, the same pass turns them back into the text ``decoded``. Each
+    row is encoded by its text alone; a null text has no tokens.
     """
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[list]:

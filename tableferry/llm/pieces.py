@@ -60,7 +60,7 @@ def _cut(texts: pa.Array, opens_word: np.ndarray) -> tuple[pa.Array, np.ndarray]
 
 
 class Encoder(Protocol):
-    """Gives the ids of some pieces, one binary value for each, as its ``tokenizer`` defines them."""
+    """Gives the ids of some pieces, one binary value for each, as its ``tokenizer`` would."""
 
     tokenizer: Tokenizer
 

@@ -32,7 +32,8 @@ _IDS_AT_ONCE = 1 << 18
 def _task_url(spark: SparkSession, folder: str) -> str:
     """The folder that Spark means by this name, as a URL that Arrow's file systems understand."""
     place = Folder(spark, folder)
-    return re.sub("^s3a:", "s3:", place.file_system.makeQualified(place.path).toUri().toASCIIString())
+    url = place.file_system.makeQualified(place.path).toUri().toASCIIString()
+    return re.sub("^s3a:", "s3:", url)
 
 
 def _write_shard(
