@@ -60,9 +60,11 @@ _SHORT_NAME = rf"(?!{_LEAD_WORD}){PART}(?:{_NEXT_PART})?+(?!{_NEXT_PART})"
 
 # To keep the pieces few, the commas of a column list and brackets without a lead inside start none.
 _FLAT = rf"{FILLER}|{_FRACTION}|{_DISTINCT_FROM}|{_SHORT_NAME}"
-_PLAIN = rf"{_FLAT}|\((?:{_FLAT}|,)*+\)"
+_FLAT_LIST = rf"\((?:{_FLAT}|,)*+\)"
+_PLAIN = rf"{_FLAT}|{_FLAT_LIST}"
 _LIST_PIECE = rf"{_LIST_WORD}(?:{_PLAIN}|,)*+"
 _OTHER_PIECE = rf"(?:{_LEAD}(?:{_ANY_NAME})?+|{_ANY_NAME})(?:{_PLAIN})*+"
+_BEFORE_COMMON_TABLE = r"(?:\A,|\b(?:with|recursive)\b)"
 
 HEADER = _literal(_HEADER)
 PIECE = _literal(rf"\G(?:{_LIST_PIECE}|{_OTHER_PIECE})")
@@ -71,8 +73,8 @@ SPACE_OR_COMMENT = _literal(rf"\s|{COMMENT}")
 QUOTING = _literal(BACKTICKS)
 RECURSION = _literal(rf"\bWITH{THEN}RECURSIVE{WORD_END}")
 
-# In both, group 1 is a name: the one before the AS of a WITH, and a leading one without a database.
-COMMON_TABLE = _literal(rf"({PART}){GAP}(?:\([^()]*+\){GAP})?+\z")
+# In both, group 1 is a name: one that WITH is about to define, and a leading one without database.
+COMMON_TABLE = _literal(rf"{_BEFORE_COMMON_TABLE}{GAP}({PART}){GAP}(?:{_FLAT_LIST}{GAP})?+\z")
 BARE_TABLE = _literal(rf"\A(?!{_keyword(*_OTHER_RELATIONS, '[0-9]++')})({PART})(?!{GAP}[.(])")
 
 

@@ -134,7 +134,7 @@ def _needs_namespace() -> str:
                     filter(seen.scope, c -> c.depth < seen.depth),
                     c -> {entry("c.name", "c.depth", "c.hides OR c.depth + 1 = seen.depth")}
                 )
-                WHEN leads[i].word = 'as' AND leads[i].opens > 0 AND roles[i] <> 'Q' THEN
+                WHEN leads[i].word IN ('as', '') AND leads[i].opens > 0 AND {defined} <> '' THEN
                     seen.scope || array({entry(defined, "seen.depth", "recurs")})
                 ELSE seen.scope
             END AS scope,

@@ -117,6 +117,7 @@ def test_bare_table_names_get_the_namespace_of_their_view(spark):
 def test_a_common_table_hides_a_table_only_within_its_scope(spark):
     queries = [
         "WITH t AS (SELECT id FROM{0} t) SELECT id FROM t",
+        "WITH t (FROM{0} t), u(n) (FROM t) FROM u, t",
         "WITH a AS (FROM{0} b), b AS (FROM a, (FROM{0} b)) FROM a, b",
         "SELECT * FROM (WITH t AS (VALUES 1), u AS (FROM t) FROM t, u),{0} t JOIN{0} u",
         "WITH RECURSIVE t(n) AS (FROM{0} u UNION ALL FROM t) FROM t",
