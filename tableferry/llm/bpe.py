@@ -35,15 +35,18 @@ def _bytes_of_letters() -> dict[int, int]:
 
 
 class Merges:
-    """A ranked list of merges, each a row of the left, the right and the merged id."""
+    """A ranked list of merges, each a row of the left, the right and the merged id.
 
-    def __init__(self, merges: np.ndarray):
+    No token is made of more than ``reach`` bytes.
+    """
+
+    def __init__(self, merges: np.ndarray, reach: int):
         last_made = np.full(merges.max(initial=0) + 1, -1)
         np.maximum.at(last_made, merges[:, 2], np.arange(len(merges)))
         if (last_made[merges[:, :2]] >= np.arange(len(merges))[:, None]).any():
             raise ValueError("A merge must rank after the merges that make its parts")
         pairs = merges[:, 0] << 32 | merges[:, 1]
-        self._none, self._merged = len(merges), merges[:, 2]
+        self._none, self._merged, self._reach = len(merges), merges[:, 2], reach
         self._pair_ranks = np.append(np.argsort(pairs), self._none)
         self._pairs = np.append(np.sort(pairs), np.iinfo(np.int64).max)
 
@@ -52,10 +55,22 @@ class Merges:
         places = np.searchsorted(self._pairs, pairs)
         return np.where(self._pairs[places] == pairs, self._pair_ranks[places], self._none)
 
+    def _due(self, ranks: np.ndarray, fragments: np.ndarray) -> np.ndarray:
+        """The pairs that are sure to be merged, as no better pair is near enough to take a part."""
+        offsets = run_offsets(fragments, np.arange(len(ranks)) // self._reach)
+        own = np.minimum.reduceat(ranks, offsets[:-1])
+        near, before = own.copy(), np.flatnonzero(np.diff(fragments[offsets[:-1]]) == 0)
+        near[before] = np.minimum(near[before], own[before + 1])
+        near[before + 1] = np.minimum(near[before + 1], own[before])
+        best = np.flatnonzero((ranks == np.repeat(near, np.diff(offsets))) & (ranks < self._none))
+        # In a run of one id the pairs overlap. Every other one is merged, counted from its start.
+        steps = ranges(0, np.diff(run_offsets(best - np.arange(len(best)))))
+        return best[(steps % 2 == 0) & (ranks[best - steps - 1] != ranks[best])]
+
     def apply(self, ids: np.ndarray, ends_fragment: np.ndarray) -> np.ndarray:
         """Merge within each fragment. An id that went into its left neighbour becomes -1.
 
-        In each pass every unfinished fragment merges all occurrences of its best pair.
+        Each pass makes at least one merge in every unfinished fragment, and many in a long one.
         """
         ids, places = ids.copy(), np.arange(len(ids))
         fragments = ends_fragment.cumsum() - ends_fragment
@@ -63,14 +78,8 @@ class Merges:
         while len(places):
             changed = changed[fragments[changed] == fragments[changed + 1]]
             ranks[changed] = self._ranks(ids[places[changed]], ids[places[changed + 1]])
-            offsets = run_offsets(fragments)
-            best = np.repeat(np.minimum.reduceat(ranks, offsets[:-1]), np.diff(offsets))
-            goes_on = best < self._none
-            chosen = np.flatnonzero(goes_on & (ranks == best))
-            # In a run of one id the pairs overlap, and every other one is merged.
-            overlapping = np.diff(run_offsets(chosen - np.arange(len(chosen))))
-            chosen = chosen[ranges(0, overlapping) % 2 == 0]
-
+            chosen = self._due(ranks, fragments)
+            goes_on = np.isin(fragments, fragments[chosen], kind="table")
             ids[places[chosen]], ids[places[chosen + 1]] = self._merged[ranks[chosen]], -1
             ranks[chosen], goes_on[chosen + 1] = -1, False
             places, fragments, ranks = places[goes_on], fragments[goes_on], ranks[goes_on]
@@ -89,7 +98,7 @@ class Vocabulary:
         ids, suffix = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"] or ""
         pairs = spec["model"]["merges"]
         merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
-        self._merges = Merges(np.array(merges, np.int64).reshape(-1, 3))
+        self._merges = Merges(np.array(merges, np.int64).reshape(-1, 3), max(map(len, ids)))
 
         # An added token is treated as a word of one letter beyond the alphabet.
         added = {token["content"]: token["id"] for token in spec["added_tokens"]}

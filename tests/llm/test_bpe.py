@@ -1,6 +1,7 @@
 """BPE by forced boundaries, against the tokenizers library."""
 
 import json
+import random
 
 import numpy as np
 import pyarrow as pa
@@ -41,12 +42,21 @@ def test_only_pairs_inside_no_token_force_a_cut(vocabulary):
 
 
 def test_fragments_merge_by_rank_from_the_left_and_never_across_a_cut():
-    merges = Merges(np.array([(0, 0, 2), (0, 1, 3), (2, 2, 4)]))
+    merges = Merges(np.array([(0, 0, 2), (0, 1, 3), (2, 2, 4)]), reach=4)
     ids = np.array([0, 0, 0, 0, 0, 1, 0, 0, 1])
     ends = np.array([0, 0, 0, 0, 0, 1, 1, 0, 1], bool)
     assert merges.apply(ids, ends).tolist() == [4, -1, -1, -1, 3, -1, 0, 3, -1]
     with pytest.raises(ValueError, match="rank"):
-        Merges(np.array([(2, 2, 4), (0, 0, 2)]))
+        Merges(np.array([(2, 2, 4), (0, 0, 2)]), reach=4)
+
+
+@pytest.mark.parametrize("letters", ["abcdefghijklmnopqrstuvwxyz", "aeht", "ao", "!.-="])
+def test_very_long_words_with_runs_of_one_letter(vocabulary, letters):
+    draw = random.Random(0)
+    runs = (draw.choice(letters) * draw.choice([1] * 60 + [2, 3, 9, 301]) for _ in range(8_000))
+    word = "".join(runs)
+    (ids,) = vocabulary.encode(pa.array([word])).to_pylist()
+    assert np.frombuffer(ids, TOKEN_ID).tolist() == by_library(vocabulary, word)[0]
 
 
 def test_odd_rows(spark, vocabulary):
