@@ -1,6 +1,7 @@
 """Made-up documents, the odd rows that every operator must take, and plain helpers."""
 
 import random
+import re
 from collections.abc import Iterable
 
 import numpy as np
@@ -77,3 +78,18 @@ def least_in_group(ids: Iterable[int], pairs: Iterable[tuple[int, int]]) -> dict
         if groups[one] is not groups[other]:
             groups.update(dict.fromkeys(joined := groups[one] | groups[other], joined))
     return {member: min(group) for member, group in groups.items()}
+
+
+def repeats_by_remembering(texts: dict[int, str], length: int) -> dict[int, tuple]:
+    """For each text, its runs of repeated bytes and its other bytes."""
+    seen, results = set(), {}
+    for doc_id, text in sorted(texts.items()):
+        data = text.encode()
+        marks = bytearray(len(data))
+        for at in range(len(data) - length + 1):
+            if data[at : at + length] in seen:
+                marks[at : at + length] = b"x" * length
+            seen.add(data[at : at + length])
+        kept = bytes(byte for byte, mark in zip(data, marks) if not mark)
+        results[doc_id] = [run.span() for run in re.finditer(b"x+", marks)], kept
+    return results

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from tableferry.llm import queries
 from tableferry.llm.pieces import TOKEN_ID
 from tableferry.sources.datasets import read_dataset
-from tests.llm.test_repeats import by_remembering
+from tests.llm.support import repeats_by_remembering
 from tests.support import bag, run_sql
 
 
@@ -91,5 +91,5 @@ def test_repeat_figures_are_those_of_remembering_every_string(spark, data_dir, d
     sizes = docs.text.str.encode("utf-8").map(len)
     assert sorted(queries.repeat_removal(spark, data_dir).collect()) == [
         (doc_id, sizes[doc_id], sizes[doc_id] - len(kept), len(spans), digest(kept))
-        for doc_id, (spans, kept) in by_remembering(docs.text.to_dict(), 100).items()
+        for doc_id, (spans, kept) in repeats_by_remembering(docs.text.to_dict(), 100).items()
     ]

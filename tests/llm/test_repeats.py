@@ -1,7 +1,5 @@
 """Suffix order and the removal of repeats, against sorting and remembering every string."""
 
-import re
-
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -18,6 +16,7 @@ from tests.llm.support import (
     edited,
     flat,
     prose,
+    repeats_by_remembering,
     with_clashes,
 )
 
@@ -53,20 +52,6 @@ def test_every_string_is_in_one_segment_and_equal_ones_share_the_anchor(texts, l
     assert places == [(text, at) for text, count in enumerate(counts) for at in range(count)]
 
 
-def by_remembering(texts: dict[int, str], length: int) -> dict[int, tuple]:
-    seen, results = set(), {}
-    for doc_id, text in sorted(texts.items()):
-        data = text.encode()
-        marks = bytearray(len(data))
-        for at in range(len(data) - length + 1):
-            if data[at : at + length] in seen:
-                marks[at : at + length] = b"x" * length
-            seen.add(data[at : at + length])
-        kept = bytes(byte for byte, mark in zip(data, marks) if not mark)
-        results[doc_id] = [run.span() for run in re.finditer(b"x+", marks)], kept
-    return results
-
-
 @pytest.mark.parametrize(("length", "chunk_bytes"), [(100, 1 << 20), (100, 2_000), (12, 2_000)])
 def test_exactly_the_repeated_bytes_go_however_anchors_are_split(
     spark, monkeypatch, length, chunk_bytes
@@ -87,7 +72,8 @@ def test_exactly_the_repeated_bytes_go_however_anchors_are_split(
     }
     with changed_settings(spark, many_tasks):
         found = with_repeats_removed(documents(spark, *texts.items()), length).collect()
-    assert {row.doc_id: (row.removed, row.kept) for row in found} == by_remembering(texts, length)
+    expected = repeats_by_remembering(texts, length)
+    assert {row.doc_id: (row.removed, row.kept) for row in found} == expected
 
 
 def test_odd_rows_and_whole_characters(spark):
