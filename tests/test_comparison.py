@@ -5,7 +5,7 @@ import pytest
 from tableferry.errors import MigrationError
 from tableferry.functions.digests import row_digest
 from tableferry.operators import comparison
-from tableferry.plans.refresh import differing_partitions, refresh_copy
+from tableferry.plans.refresh import refresh_copy, verify_copy
 from tableferry.sources import tables
 from tests.support import assert_rows, bag, frame
 
@@ -47,7 +47,8 @@ def test_partitions_are_compared_as_multisets(spark, monkeypatch, partitions_as_
     monkeypatch.setattr(comparison, "_PARTITIONS_AS_FILTERS", partitions_as_filters)
     source, target = frame(spark, SCHEMA, *SOURCE), frame(spark, SCHEMA, *TARGET)
     assert_rows(
-        differing_partitions(source, target, ["site"]),
+        verify_copy(source, target, ["site"]),
+        ("same", 1, 1, 0, 0, True),
         ("007", 2, 1, 1, 0, False),
         (None, 1, 1, 1, 1, False),
         ("a/b=%", 1, 0, 1, 0, False),
