@@ -20,7 +20,7 @@ from tableferry.functions.sql_text import (
 # Functions whose arguments may hold the word FROM; the leads, without their gaps, that start a list
 # of anything but tables; and the words that may stand where a table could.
 FUNCTIONS_WITH_FROM = ("extract", "trim", "substring", "substr", "overlay")
-OTHER_LISTS = ("select", "by", "lateralview", "window")
+OTHER_LISTS = ("select", "by", "lateralview")
 _OTHER_RELATIONS = ("lateral", "table", "values", "with")
 # The words that may follow a whole query.
 _AFTER_QUERY = "union except minus intersect order sort cluster distribute limit offset".split()
@@ -39,7 +39,7 @@ _HEADER = (
     rf"\A\s*+CREATE{THEN}(?:OR{THEN}REPLACE{THEN})?+VIEW{THEN}"
     rf"(?:IF{THEN}NOT{THEN}EXISTS{THEN})?+{OBJECT_NAME}"
 )
-_LIST_WORD = _keyword("select", "by", f"lateral{THEN}view", f"window(?={THEN}{PART}{GAP}as{THEN})")
+_LIST_WORD = _keyword("select", "by", f"lateral{THEN}view")
 # TABLE name is a whole query. Elsewhere the word may be the name of a column.
 _TABLE_QUERY = rf"table(?={THEN}{OBJECT_NAME}{GAP}(?:\z|[);]|\|>|{_keyword(*_AFTER_QUERY)}))"
 _LEAD_WORD = _keyword(
