@@ -206,7 +206,7 @@ def _duplicates(docs: DataFrame, likeness: Likeness) -> DataFrame:
         known = store(least_linked(_pivot_links(members, candidates, likeness), store))
         copies = signed.join(originals.selectExpr("digest", "doc_id AS other"), "digest")
         remaining = store(_remaining_links(members, candidates, known, likeness, store))
-        links = known.union(remaining).union(copies.select("doc_id", "other"))
+        links = remaining.union(known).union(copies.select("doc_id", "other"))
         return stored(least_linked(links, store).where("node <> least").toDF("doc_id", "class_id"))
 
 
