@@ -6,7 +6,7 @@ A tile returns one row per linked vector, never its pairs (cf. Abbas et al., "Se
 """
 
 from dataclasses import dataclass
-from math import ceil
+from math import acos, ceil
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,8 @@ class Cells:
         rows: The intended size of a cell for the most frequent label.
         sample_rows: The vectors per cell on which the centroids are fitted.
         passes: The iterations of k-means.
+        spacing: The least angle between two seeds, as a multiple of the widest angle of a link. A
+            crowd that is denser than this stays in one cell, so that it loses no link.
         most_values: The bound on all centroids together, which are broadcast. Beyond it cells grow.
     """
 
@@ -40,10 +42,11 @@ class Cells:
     rows: int = 256
     sample_rows: int = 64
     passes: int = 4
+    spacing: float = 1.5
     most_values: int = 1 << 23
 
 
-def _in_cells(vectors: DataFrame, cells: Cells, store: Store) -> DataFrame:
+def _in_cells(vectors: DataFrame, threshold: float, cells: Cells, store: Store) -> DataFrame:
     """Add ``cells``. Vectors of another size than the largest group's share a single cell."""
     single = vectors.withColumn("cells", F.array(F.lit(0).cast("long")))
     groups = vectors.groupBy("label", "axes").count()
@@ -53,7 +56,8 @@ def _in_cells(vectors: DataFrame, cells: Cells, store: Store) -> DataFrame:
     size, axes = largest
     count = max(1, min(ceil(size * cells.probes / cells.rows), cells.most_values // axes))
     usual = vectors.where(F.col("axes") == axes)
-    centroids = fit_centroids(usual, count, count * cells.sample_rows, cells.passes, store)
+    spacing = cells.spacing * acos(threshold)
+    centroids = fit_centroids(usual, count, count * cells.sample_rows, cells.passes, spacing, store)
     others = single.where(F.col("axes") != axes)
     return store(with_cells(usual, centroids, cells.probes).unionByName(others))
 
@@ -123,7 +127,8 @@ def with_embedding_groups(
             .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
             .withColumn("axes", F.size("embedding"))
         )
-        linked = store(_linked_in_cells(_in_cells(distinct, cells, store), threshold, store))
+        placed = _in_cells(distinct, threshold, cells, store)
+        linked = store(_linked_in_cells(placed, threshold, store))
         links = linked.groupBy("vec_id").agg(F.sum("links").alias("links"))
         groups = least_linked(linked.selectExpr("vec_id AS node", "root AS other"), store)
         findings = (

@@ -42,19 +42,30 @@ def _cell_sums(batches: Iterator[pa.RecordBatch], centroids: Broadcast) -> Itera
     yield pa.record_batch({"cell": cells, "sums": _as_lists(sums[cells])})
 
 
+def _spaced(seeds: np.ndarray, angle: float) -> np.ndarray:
+    """The seeds that have no earlier one within the angle."""
+    step, is_crowded = max(1, _PRODUCTS_AT_ONCE // len(seeds)), []
+    for at in range(0, len(seeds), step):
+        is_near = seeds[at : at + step] @ seeds[: at + step].T >= np.cos(min(angle, np.pi))
+        is_crowded.append(np.tril(is_near, at - 1).any(axis=1))
+    return seeds[~np.concatenate(is_crowded)]
+
+
 def fit_centroids(
-    vectors: DataFrame, cells: int, sample_rows: int, passes: int, store: Store
+    vectors: DataFrame, cells: int, sample_rows: int, passes: int, spacing: float, store: Store
 ) -> np.ndarray:
     """Up to ``cells`` unit centroids for rows of ``vec_id`` and ``embedding``, all of one size.
 
     They are fitted on a repeatable sample of about ``sample_rows``, which stays on the executors.
+    The seeds are more than the angle ``spacing`` apart. Otherwise a large group of near copies
+    would draw seeds in proportion to its size, and be cut into cells that never meet.
     """
     context = vectors.sparkSession.sparkContext
     drawn = vectors.select("embedding", uniform("vec_id").alias("draw"))
     drawn = drawn.where(F.col("draw") * vectors.count() < sample_rows)
     sample = store(drawn.hint("rebalance", "draw"))
     first = sample.orderBy("draw").limit(cells).toArrow()["embedding"]
-    centroids = unit_rows(first.combine_chunks()).astype(np.float32)
+    centroids = _spaced(unit_rows(first.combine_chunks()).astype(np.float32), spacing)
     for _ in range(passes):
         shared = context.broadcast(centroids)
         summed_per_task = partial(_cell_sums, centroids=shared)

@@ -1,6 +1,7 @@
 """Groups of embeddings, against the cosines of all pairs."""
 
 import numpy as np
+import pytest
 
 from tableferry.llm import embedding_duplicates
 from tableferry.llm.embedding_duplicates import Cells, with_embedding_groups
@@ -44,6 +45,17 @@ def test_a_hot_group_and_a_chain_are_counted_exactly_across_tiles_and_cells(spar
     assert {row.vec_id for row in found if row.kept} == set(groups.values())
 
 
+@pytest.mark.parametrize("cosine", [0.995, 0.96])
+def test_a_crowd_of_a_third_of_all_vectors_loses_no_link(spark, cosine):
+    random = np.random.default_rng(2)
+    singles = unit(random.normal(size=(2_000, 64)))
+    crowd = at_cosine(singles[[0] * 1_000], cosine, random)
+    vectors = random.permutation(np.vstack([singles, crowd]))
+    found = grouped(spark, vectors, np.zeros(len(vectors), int), Cells(rows=32))
+    expected = (vectors @ vectors.T >= 0.93).sum(axis=1) - 1
+    assert [row.n_links for row in found] == expected.tolist()
+
+
 def test_recall_just_above_the_threshold_and_nothing_just_below(spark):
     random = np.random.default_rng(1)
     bases = unit(random.normal(size=(3_000, 64)))
