@@ -3,6 +3,10 @@
 Equal vectors are reduced to one. Each of the rest joins its few nearest cells, so that a pair near
 a border still meets. A cell is compared with itself in tiles of bounded size, however large it is.
 A tile returns one row per linked vector, never its pairs (cf. Abbas et al., "SemDeDup", 2023).
+
+The *core* of a cell is the vectors so near its centroid that, by the triangle inequality, every two
+of them are linked. Those links are counted, not searched for, and a large core is compared only
+with its *fringe*, the others that can reach it. So a tight group of near copies takes linear time.
 """
 
 from dataclasses import dataclass
@@ -15,11 +19,13 @@ from pyspark.sql import functions as F
 
 from tableferry.llm.frames import Store, stored, with_lookup, workspace
 from tableferry.llm.linking import least_connected, least_linked
-from tableferry.llm.spherical_kmeans import fit_centroids, unit_rows, with_cells
+from tableferry.llm.spherical_kmeans import NO_CORE, fit_centroids, unit_rows, with_cells
+from tableferry.operators.skew import lookup
 
 BLOCK_ROWS = 1024
 
-_CELL = ("label", "axes", "cell")
+_CELL, _CORE = ("label", "axes", "cell"), ("label", "axes", "core")
+_COMPARED = ("vec_id", "embedding", "copies", "cells", "core", "block")
 _IS_USABLE = """vec_id IS NOT NULL AND label IS NOT NULL AND exists(embedding, x -> x <> 0)
     AND forall(embedding, x -> coalesce(abs(x) < double('Infinity'), false))"""
 
@@ -47,8 +53,11 @@ class Cells:
 
 
 def _in_cells(vectors: DataFrame, threshold: float, cells: Cells, store: Store) -> DataFrame:
-    """Add ``cells``. Vectors of another size than the largest group's share a single cell."""
-    single = vectors.withColumn("cells", F.array(F.lit(0).cast("long")))
+    """Place the vectors in cells. Those of another size than the largest group's share one."""
+    none = f"{NO_CORE}L"
+    single = vectors.selectExpr(
+        "*", "array(0L) AS cells", f"{none} AS core", f"array({none}) AS near_cores"
+    )
     groups = vectors.groupBy("label", "axes").count()
     (largest,) = groups.agg(F.max(F.struct("count", "axes"))).first()
     if largest is None:
@@ -56,19 +65,20 @@ def _in_cells(vectors: DataFrame, threshold: float, cells: Cells, store: Store)
     size, axes = largest
     count = max(1, min(ceil(size * cells.probes / cells.rows), cells.most_values // axes))
     usual = vectors.where(F.col("axes") == axes)
-    spacing = cells.spacing * acos(threshold)
-    centroids = fit_centroids(usual, count, count * cells.sample_rows, cells.passes, spacing, store)
+    reach, sample_rows = acos(threshold), count * cells.sample_rows
+    centroids = fit_centroids(usual, count, sample_rows, cells.passes, cells.spacing * reach, store)
     others = single.where(F.col("axes") != axes)
-    return store(with_cells(usual, centroids, cells.probes).unionByName(others))
+    return store(with_cells(usual, centroids, cells.probes, reach).unionByName(others))
 
 
 def _compare_tile(key: tuple, tile: pa.Table, threshold: float) -> pa.Table:
     """Each linked vector of two blocks: the copies that it is linked with, and a ``root``."""
     *_, cell, low, high = (part.as_py() for part in key)
-    blocks, copies = tile["block"].to_numpy(), tile["copies"].to_numpy()
+    blocks, copies, cores = (tile[name].to_numpy() for name in ("block", "copies", "core"))
     vectors = unit_rows(tile["embedding"].combine_chunks())
     left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
     is_link = vectors[left] @ vectors[right].T >= threshold
+    is_link &= (cores[left, None] != cores[right]) | (cores[right] == NO_CORE)
     ones, others = np.nonzero(np.triu(is_link, 1) if low == high else is_link)
     ones, others = left[ones], right[others]
 
@@ -84,21 +94,65 @@ def _compare_tile(key: tuple, tile: pa.Table, threshold: float) -> pa.Table:
     return found.filter(links > 0)
 
 
+def _linked_in_cores(vectors: DataFrame, store: Store) -> DataFrame:
+    """Each vector that shares a core: the copies of the others in it, and the core's ``root``."""
+    members = vectors.where(F.col("core") != NO_CORE).select(*_CORE, "vec_id", "copies")
+    cores = members.groupBy(*_CORE).agg(
+        F.sum("copies").alias("total"), F.min("vec_id").alias("root"), F.count("*").alias("size")
+    )
+    shared = lookup(members, store(cores.where("size > 1")), _CORE, "inner")
+    return shared.selectExpr("vec_id", "total - copies AS links", "root")
+
+
+def _cell_blocks(members: DataFrame) -> DataFrame:
+    """Each cell's blocks: ``inside`` a large core, of that core's ``fringe``, and ``outside``."""
+    in_core = F.count_if("in_core")
+    is_large = (in_core > BLOCK_ROWS).cast("int")
+    sizes = {
+        "inside": is_large * in_core,
+        "fringe": is_large * (F.count_if("near_core") - in_core),
+        "outside": F.count("*") - is_large * in_core,
+    }
+    blocks = (F.ceil(size / BLOCK_ROWS).alias(name) for name, size in sizes.items())
+    return members.groupBy(*_CELL).agg(*blocks, F.count("*").alias("size")).where("size > 1")
+
+
+def _tiles(vectors: DataFrame, store: Store) -> DataFrame:
+    """Each vector in each pair of blocks, ``low`` and ``high``, that its ``block`` belongs to."""
+    members = vectors.withColumn("cell", F.explode(F.array_distinct("cells"))).selectExpr(
+        "* EXCEPT (near_cores)",
+        "core = cell AS in_core",
+        "array_contains(near_cores, cell) AS near_core",
+    )
+    # Each part of a cell as its first block and its number of blocks.
+    outside, fringe = ("0", "outside"), ("outside", "fringe")
+    inside = ("outside + fringe", "inside")
+
+    def meeting(applies: str, own: tuple[str, str], others: tuple[str, str]) -> str:
+        block = f"{own[0]} + pmod(xxhash64(vec_id), {own[1]}) AS block"
+        partners = f"sequence({others[0]}, {others[0]} + {others[1]} - 1) AS partners"
+        return f"if({applies}, struct({block}, {partners}), NULL)"
+
+    meetings = (
+        meeting("inside = 0 OR NOT in_core", outside, outside),
+        meeting("fringe > 0 AND near_core AND NOT in_core", fringe, inside),
+        meeting("fringe > 0 AND in_core", inside, fringe),
+    )
+    return (
+        members.join(store(_cell_blocks(members)), list(_CELL))
+        .selectExpr("*", f"inline(array({', '.join(meetings)}))")
+        .select(*_CELL, *_COMPARED, F.explode("partners").alias("partner"))
+        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+    )
+
+
 def _linked_in_cells(vectors: DataFrame, threshold: float, store: Store) -> DataFrame:
     def compare(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
         return _compare_tile(key, tile, threshold)
 
-    members = vectors.withColumn("cell", F.explode("cells"))
-    shared = members.groupBy(*_CELL).count().where("count > 1")
-    blocks = store(shared.select(*_CELL, F.ceil(F.col("count") / BLOCK_ROWS).alias("blocks")))
-    return (
-        members.join(blocks, list(_CELL))
-        .withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .groupBy(*_CELL, "low", "high")
-        .applyInArrow(compare, "vec_id long, links long, root long")
-    )
+    tiles = _tiles(vectors, store).groupBy(*_CELL, "low", "high")
+    compared = tiles.applyInArrow(compare, "vec_id long, links long, root long")
+    return compared.union(_linked_in_cores(vectors, store))
 
 
 def with_embedding_groups(

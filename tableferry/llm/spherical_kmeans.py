@@ -11,7 +11,11 @@ from pyspark.sql import functions as F
 
 from tableferry.llm.frames import Store, uniform, with_computed
 
+NO_CORE = -1
+
 _PRODUCTS_AT_ONCE = 1 << 21
+# More than rounding can add to an angle or take from it.
+_ROUNDING = 1e-6
 
 
 def unit_rows(vectors: pa.Array) -> np.ndarray:
@@ -86,12 +90,33 @@ def fit_centroids(
     return centroids
 
 
-def with_cells(vectors: DataFrame, centroids: np.ndarray, count: int) -> DataFrame:
-    """Add the ``count`` nearest ``cells`` of each ``embedding``, or all if there are fewer."""
+def _placed(rows: np.ndarray, centroids: np.ndarray, count: int, reach: float) -> list:
+    cells = _nearest(rows, centroids, count)
+    centres = centroids[cells].astype(float)
+    cosines = np.einsum("ra,rca->rc", rows, centres) / np.linalg.norm(centres, axis=2)
+    angles = np.arccos(cosines.clip(-1, 1))
+    own = np.take_along_axis(cells, angles.argmin(axis=1, keepdims=True), axis=1)
+    least = angles.min(axis=1, keepdims=True)
+    core = np.where(least <= reach / 2 - _ROUNDING, own, NO_CORE).ravel()
+    near_cores = np.where(angles <= 1.5 * reach + _ROUNDING, cells, NO_CORE)
+    # Whatever is within reach of a row has its nearest centroid within this angle of that row.
+    cells = np.where(angles <= least + 2 * reach + _ROUNDING, cells, own)
+    return [_as_lists(cells), core, _as_lists(near_cores)]
+
+
+def with_cells(vectors: DataFrame, centroids: np.ndarray, count: int, reach: float) -> DataFrame:
+    """Add the ``cells`` in which each ``embedding`` seeks others within the angle ``reach``.
+
+    They are its ``count`` nearest; where one is too far away to matter, the nearest stands in its
+    place. ``core`` is the nearest cell if its centroid is within half the reach, else ``NO_CORE``.
+    So all vectors of one core reach each other. Of its cells' cores, a vector can reach only the
+    ``near_cores``.
+    """
     shared = vectors.sparkSession.sparkContext.broadcast(centroids)
     count = min(count, len(centroids))
 
     def assign(batches: Iterator[pa.Array]) -> Iterator[list]:
-        return ([_as_lists(_nearest(unit_rows(batch), shared.value, count))] for batch in batches)
+        return (_placed(unit_rows(batch), shared.value, count, reach) for batch in batches)
 
-    return with_computed(vectors, F.col("embedding"), assign, "cells array<long>")
+    schema = "cells array<long>, core long, near_cores array<long>"
+    return with_computed(vectors, F.col("embedding"), assign, schema)

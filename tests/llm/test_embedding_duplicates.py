@@ -56,6 +56,28 @@ def test_a_crowd_of_a_third_of_all_vectors_loses_no_link(spark, cosine):
     assert [row.n_links for row in found] == expected.tolist()
 
 
+def test_a_tight_crowd_is_compared_with_its_fringe_but_not_with_itself(spark, monkeypatch):
+    random = np.random.default_rng(3)
+    singles = unit(random.normal(size=(400, 64)))
+    crowd = at_cosine(singles[[0] * 2_000], 0.99, random)
+    fringe = at_cosine(singles[[0] * 30], 0.94, random)
+    vectors = np.vstack([crowd, crowd[:50], fringe, singles])
+    make_tiles, tiles_of = embedding_duplicates._tiles, {}
+
+    def counted(*arguments):
+        tiles = make_tiles(*arguments)
+        tiles_of.update(tiles.groupBy("vec_id").count().collect())
+        return tiles
+
+    monkeypatch.setattr(embedding_duplicates, "BLOCK_ROWS", 64)
+    monkeypatch.setattr(embedding_duplicates, "_tiles", counted)
+    found = grouped(spark, vectors, np.zeros(len(vectors), int), Cells())
+    expected = (vectors @ vectors.T >= 0.93).sum(axis=1) - 1
+    assert [row.n_links for row in found] == expected.tolist()
+    assert {row.component_id for row in found if row.n_links} == {0}
+    assert {tiles_of[vec_id] for vec_id in range(len(crowd))} == {1}
+
+
 def test_recall_just_above_the_threshold_and_nothing_just_below(spark):
     random = np.random.default_rng(1)
     bases = unit(random.normal(size=(3_000, 64)))
