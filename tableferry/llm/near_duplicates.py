@@ -5,8 +5,8 @@ the threshold. A class is all that such links connect. No bucket is capped, and
 into its pairs:
 
 1. Equal texts are reduced to one before banding.
-2. Each text is verified against the first text of each of its buckets, which joins a group of near
-   copies with work in proportion to its size.
+2. Each text is verified against the most central text of each of its buckets, which joins a group
+   of near copies with work in proportion to its size.
 3. Where a bucket still holds several classes, the texts outside its largest class are compared
    with all its texts, in tiles of bounded size that return only the links that join two classes.
 """
@@ -31,6 +31,7 @@ from tableferry.llm.frames import (
 )
 from tableferry.llm.linking import least_linked
 from tableferry.llm.probminhash import REGISTER, WeightedShingles
+from tableferry.operators.skew import lookup
 
 BLOCK_BYTES = 1 << 20
 
@@ -78,20 +79,30 @@ def with_signatures(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFra
 
 
 def _bucket_members(originals: DataFrame, likeness: Likeness, store: Store) -> DataFrame:
-    """Each text in each ``bucket`` that it shares, with the bucket's ``size`` and ``pivot``."""
+    """Each text in each ``bucket`` that it shares, with the bucket's ``size``."""
     width = likeness.band_size * REGISTER.itemsize
     keys = (
         F.xxhash64(F.lit(band), F.substring("signature", 1 + band * width, width))
         for band in range(likeness.bands)
     )
     entries = originals.select("doc_id", F.posexplode(F.array(*keys)).alias("band", "bucket"))
-    buckets = entries.groupBy("bucket").agg(
-        F.min("doc_id").alias("pivot"), F.count("*").alias("size")
-    )
+    buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"))
     return entries.join(store(buckets.where("size > 1")), "bucket")
 
 
-def _pivot_links(members: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
+def _pivot_pairs(members: DataFrame, company: DataFrame) -> DataFrame:
+    """Each text as ``node``, with the pivot of each of its buckets as ``other``.
+
+    A pivot is the member with the most ``company`` in all its buckets. Among many edits of a text,
+    which need not be like each other, that is the text itself.
+    """
+    pivot = F.min_by("doc_id", F.struct(-F.col("company"), "doc_id")).alias("other")
+    pivots = members.join(company, "doc_id").groupBy("bucket").agg(pivot)
+    pairs = lookup(members, pivots, "bucket", "inner").selectExpr("doc_id AS node", "other")
+    return pairs.where("node <> other").distinct()
+
+
+def _pivot_links(pairs: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slab_slices(flat_bytes(batch["text"])[1] + flat_bytes(batch["model"])[1]):
@@ -102,10 +113,8 @@ def _pivot_links(members: DataFrame, candidates: DataFrame, likeness: Likeness)
                 is_link = likeness.is_reached(np.fromiter(exact, float))
                 yield pairs.select(["node", "other"]).filter(is_link)
 
-    pairs = members.where("doc_id <> pivot").selectExpr("doc_id AS node", "pivot AS other")
     return (
-        pairs.distinct()
-        .join(candidates.selectExpr("doc_id AS other", "text AS model"), "other")
+        pairs.join(candidates.selectExpr("doc_id AS other", "text AS model"), "other")
         .join(candidates.selectExpr("doc_id AS node", "text"), "node")
         .mapInArrow(verify, _LINKS)
     )
@@ -196,14 +205,16 @@ def _duplicates(docs: DataFrame, likeness: Likeness) -> DataFrame:
         least = F.min("doc_id").alias("doc_id")
         originals = store(signed.groupBy("digest", "signature").agg(least))
         members = store(_bucket_members(originals, likeness, store))
-        sharing = originals.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+        company = members.groupBy("doc_id").agg(F.sum(F.col("size") - 1).alias("company"))
+        sharing = originals.join(company, "doc_id", "left_semi")
         candidates = store(
             texts.join(sharing, ["doc_id", "digest"])
             .distinct()
             .withColumn("bytes", F.octet_length("text") + F.octet_length("signature"))
             .drop("digest")
         )
-        known = store(least_linked(_pivot_links(members, candidates, likeness), store))
+        pairs = _pivot_pairs(members, company)
+        known = store(least_linked(_pivot_links(pairs, candidates, likeness), store))
         copies = signed.join(originals.selectExpr("digest", "doc_id AS other"), "digest")
         remaining = store(_remaining_links(members, candidates, known, likeness, store))
         links = remaining.union(known).union(copies.select("doc_id", "other"))

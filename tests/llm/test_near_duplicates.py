@@ -121,3 +121,17 @@ def test_odd_rows_and_a_pair_right_at_the_threshold(spark):
 def test_an_empty_table(spark):
     kept = drop_near_duplicates(documents(spark))
     assert kept.isEmpty() and kept.dtypes == documents(spark).dtypes
+
+
+def test_edits_that_are_like_only_their_original_need_no_tiles(spark, monkeypatch):
+    original = prose(7, 300)
+    texts = [*(edited(original, 5, seed) for seed in range(200)), original]
+    find_mixed, mixed = near_duplicates._mixed_buckets, []
+
+    def noted(members):
+        mixed.extend(find_mixed(members).collect())
+        return find_mixed(members)
+
+    monkeypatch.setattr(near_duplicates, "_mixed_buckets", noted)
+    found = with_duplicate_classes(documents(spark, *enumerate(texts))).collect()
+    assert {row.class_id for row in found} == {0} and not mixed
