@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from tableferry.llm import queries
 from tableferry.llm.pieces import TOKEN_ID
 from tableferry.sources.datasets import read_dataset
-from tests.llm.support import repeats_by_remembering
+from tests.llm.support import least_in_group, repeats_by_remembering
 from tests.support import bag, run_sql
 
 
@@ -93,3 +93,15 @@ def test_repeat_figures_are_those_of_remembering_every_string(spark, data_dir, d
         (doc_id, sizes[doc_id], sizes[doc_id] - len(kept), len(spans), digest(kept))
         for doc_id, (spans, kept) in repeats_by_remembering(docs.text.to_dict(), 100).items()
     ]
+
+
+def test_embedding_groups_are_those_of_comparing_all_pairs(spark, data_dir):
+    pairs = """SELECT a.vec_id AS one, b.vec_id AS other
+        FROM embeddings a JOIN embeddings b ON a.label = b.label AND a.vec_id <> b.vec_id
+        WHERE list_cosine_similarity(a.embedding::DOUBLE[], b.embedding::DOUBLE[]) >= 0.93"""
+    links = run_sql(data_dir, pairs).to_pandas()
+    ids = run_sql(data_dir, "SELECT vec_id FROM embeddings ORDER BY vec_id")["vec_id"].to_pylist()
+    groups, counts = least_in_group(ids, links.itertuples(index=False)), links.one.value_counts()
+    assert sorted(queries.embedding_groups(spark, data_dir).collect()) == [
+        (vec_id, counts.get(vec_id, 0), groups[vec_id], groups[vec_id] == vec_id) for vec_id in ids
+    ]
