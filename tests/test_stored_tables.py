@@ -60,6 +60,31 @@ def test_large_files_are_not_rewritten(spark, table, monkeypatch):
     assert large < files_of(spark, table) and read_table(spark, table).count() == 10_003
 
 
+def test_rows_that_compress_well_are_sorted_in_parts_that_fit_in_memory(spark, table, monkeypatch):
+    monkeypatch.setattr(compaction, "SORT_BYTES", 1_000_000, raising=False)
+    log = MigrationLog(spark, table, "orc")
+    rows = [log_row("c.d.t", "", number % 3, description="x" * 10_000) for number in range(36)]
+    for _ in range(7):
+        log.append(frame(spark, MIGRATION_LOG, *rows).coalesce(1))
+    before = bag(log.rows())
+    assert sum(file.stat().st_size for file in files_of(spark, table)) < 100_000
+
+    assert log.compact().files_after == 3
+    for file in files_of(spark, table):
+        batches = [row.batch_id for row in spark.read.orc(str(file)).collect()]
+        assert len(batches) == 84 and batches == sorted(batches)
+    assert bag(log.rows()) == before
+    assert log.compact() == Compaction(3, 3)
+
+
+def test_bytes_and_nested_values_count_towards_the_size_of_a_sort(spark, table, monkeypatch):
+    monkeypatch.setattr(compaction, "SORT_BYTES", 100_000, raising=False)
+    values = ("unhex(repeat('ff', 5000)) AS size", "array(repeat('x', 5000), NULL) AS url")
+    before = bag(store(spark.range(0, 12, numPartitions=6).selectExpr("id", *values), table))
+    assert compact(spark, table, ["id"]).files_after == 2
+    assert bag(read_table(spark, table)) == before
+
+
 @pytest.mark.parametrize("moves_made", [0, 1, 2, 4])
 def test_a_stopped_compaction_loses_no_row_and_is_finished_later(
     spark, table, monkeypatch, moves_made
