@@ -12,11 +12,13 @@ from tableferry.plans import work_list
 from tableferry.plans.attempt import Attempt
 from tableferry.plans.migration import copy_database, is_dry, migrate
 from tableferry.schemas import MAPPING, MIGRATION_LOG
+from tableferry.sources import compaction
 from tableferry.sources.catalog_reader import list_databases
 from tableferry.sources.catalogs import Catalogs
+from tableferry.sources.migration_log import MigrationLog
 from tableferry.sources.scratch import new_table_name
 from tableferry.sources.table_specs import TableSpec
-from tests.support import assert_rows, bag, frame, move
+from tests.support import assert_rows, bag, frame, log_row, move
 
 ROWS = """
     SELECT * FROM VALUES (1, ' a|b ', '007'), (1, ' a|b ', '007'), (2, '', 'east/2'),
@@ -325,3 +327,17 @@ def test_a_database_is_copied_without_its_views(estate, tmp_path):
     assert_rows(logged.select("status"), ("SUCCESS",), ("SUCCESS",))
     estate.assert_same_rows("a", "b")
     assert estate.specs("a")[1].kind == "MANAGED"
+
+
+def test_a_real_run_does_not_sort_a_long_history_in_one_task(estate, monkeypatch):
+    monkeypatch.setattr(compaction, "SORT_BYTES", 1_000_000, raising=False)
+    log = MigrationLog(estate.spark, estate.log_table)
+    rows = (log_row("main.d.t", "ERROR", batch, description="x" * 10_000) for batch in range(160))
+    history = frame(estate.spark, MIGRATION_LOG, *rows)
+    log.append(history.repartition(8))
+    estate.sql("CREATE TABLE OLD.t USING parquet AS SELECT 1 AS id")
+
+    assert_rows(estate.migrate(managed("d.t")).select("batch_id", "status"), (160, "SUCCESS"))
+    per_file = bag(log.rows().selectExpr("input_file_name()")).values()
+    assert len(per_file) == 2 and max(per_file) < 100
+    assert bag(log.rows().where("batch_id < 160")) == bag(history)
