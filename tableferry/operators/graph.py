@@ -266,10 +266,14 @@ def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     graph by a constant factor in expectation (Łącki, Mirrokni and Włodarczyk, "Connected
     Components at Scale via Local Contractions", 2018).
     """
-    numbered = checkpointed(nodes.selectExpr("node AS name", "monotonically_increasing_id() AS id"))
+    # Names compress so well that Spark's estimate would let it broadcast millions of them.
+    numbered, names = checkpointed_with(
+        nodes.selectExpr("node AS name", "monotonically_increasing_id() AS id"),
+        bytes=F.expr(f"sum(octet_length(string(name)) + {_ROW_OVERHEAD_BYTES})"),
+    )
     links = edges.select("node", "next")
     for end in ("node", "next"):
-        links = lookup(links, numbered.toDF(end, "id"), end, "inner")
+        links = lookup(links, numbered.toDF(end, "id"), end, "inner", names["bytes"])
         links = links.drop(end).withColumnRenamed("id", end)
     links, found = checkpointed_with(links, links=F.count("*"))
 

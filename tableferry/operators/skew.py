@@ -39,10 +39,15 @@ def lookup(
     adaptive execution splits oversized partitions. It can do so only if both sides come straight
     from a shuffle and nothing later relies on the join's partitioning, which fails next to an
     aggregate on the same keys. Joining on the keys' hash as well gives the join its own shuffles.
+
+    A table that is measured to be over the limit is never broadcast, whatever Spark estimates from
+    the size of compressed files.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    if table_bytes is not None and can_broadcast(rows.sparkSession, table_bytes):
-        return rows.join(F.broadcast(table), keys, how)
+    if table_bytes is not None:
+        if can_broadcast(rows.sparkSession, table_bytes):
+            return rows.join(F.broadcast(table), keys, how)
+        table = table.hint("merge")
     key_hash = F.xxhash64(*keys)
     left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, table))
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")

@@ -9,7 +9,8 @@ import pytest
 
 from tableferry.operators import graph
 from tableferry.session import changed_settings
-from tests.support import frame
+from tableferry.sources.scratch import checkpointed_with, spooled
+from tests.support import executed_plan, frame
 
 
 def make_edges() -> set[tuple[str, str]]:
@@ -127,6 +128,26 @@ def test_components_ignore_direction_and_unknown_nodes(nodes, edges):
     assert set(map(frozenset, groups.values())) == expected
 
 
+def test_names_that_are_small_only_when_compressed_are_not_broadcast(spark, monkeypatch):
+    def name(number: str) -> str:
+        return f"repeat('x', 1000) || ({number})"
+
+    nodes = spooled(spark.range(2_000).selectExpr(f"{name('id')} AS node"))
+    edges = spark.range(0, 2_000, 2).selectExpr(name("id"), name("id + 1")).toDF("node", "next")
+    plans = []
+
+    def recording(rows, **metrics):
+        plans.append(executed_plan(rows))
+        return checkpointed_with(rows, **metrics)
+
+    monkeypatch.setattr(graph, "checkpointed_with", recording)
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        sizes = graph.components(nodes, edges).groupBy("label").count().collect()
+    assert [size for _, size in sizes] == [2] * 1_000
+    broadcasts = [line for line in "\n".join(plans).splitlines() if "BroadcastExchange" in line]
+    assert not any("string" in line for line in broadcasts)
+
+
 def test_a_graph_without_edges(nodes, edges):
     no_edges = edges.limit(0)
     assert {row.level for row in graph.levels(nodes, no_edges).collect()} == {0}
